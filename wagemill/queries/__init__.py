@@ -4,3 +4,21 @@ They bind the operators, jobs and streams to their usual arguments. The input fo
 a query that changes data works on a store of its own in the shared work folder. Where SQL can state
 what a query returns, ``sql/<query>.sql`` does so for DuckDB, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wagemill.queries import analysis, audits, jobs, reports, responses, streams
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query, by name."""
+    return {
+        name: function
+        for module in (reports, responses, audits, jobs, analysis, streams)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters) == ["spark", "folder"]
+    }
