@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wagemill import schemas
 from wagemill.functions.clock import EXACT_TIMESTAMPS
 from wagemill.operators.responses import response_outcomes
-from wagemill.session import write_and_read
+from wagemill.session import configured, write_and_read
 
 _LINE = schemas.struct_of(*schemas.RESPONSES, broken_line=schemas.TEXT)
 
@@ -29,9 +29,8 @@ def write_landing(responses: DataFrame, folder: str) -> None:
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Read a landing folder. A line that does not fit the schema comes whole as ``broken_line``."""
-    reader = spark.read.schema(_LINE).option("timeZone", "UTC")
-    return reader.json(folder, columnNameOfCorruptRecord="broken_line")
+    """The responses in a landing folder. A broken line stops the job rather than go unseen."""
+    return configured(spark).read.schema(schemas.RESPONSES).json(folder, mode="FAILFAST")
 
 
 def ingest_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -41,7 +40,8 @@ def ingest_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
     are copied unchanged to ``<output>/quarantine`` and do not stop the job.
     """
     unreadable = F.when(F.col("outcome") == "unreadable", F.col("body")).alias("body")
-    lines = response_outcomes(read_landing(spark, landing))
+    reader = configured(spark).read.schema(_LINE)
+    lines = response_outcomes(reader.json(landing, columnNameOfCorruptRecord="broken_line"))
     decoded = write_and_read(
         lines.select(*OUTCOME_COLUMNS, unreadable, "broken_line").distinct(), f"{output}/responses"
     )
