@@ -1 +1,4 @@
-"""Column expressions. All are built-in Spark functions, so no row passes through Python."""
+"""Column expressions. All are built-in Spark functions, so no row passes through Python.
+
+Each node of an expression is a call into the JVM, so the large fixed ones are built only once.
+"""

@@ -14,9 +14,15 @@ from pyspark.sql import functions as F
 # The status of a response that the service answered.
 SUCCEEDED = "REQUEST_SUCCEEDED"
 
-_BARE_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A year or value given as a bare number, and a text field that holds anything but a string.
+_BARE_NUMBER = r'("(?:year|value)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+_NOT_TEXT = r'"(?:status|seriesID|year|value)"(?=\s*:(?!\s*"))'
+
+# Finds all of the above, and a little more, several times as fast: it starts at colons only.
+_MAYBE_NOT_TEXT = r':(?!\s*")(?<=(?:status"|seriesID"|year"|value"|\s):)'
+
 
 def _parse_sealed(text: Column, seal: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
@@ -34,7 +40,7 @@ def is_valid_json(text: Column) -> Column:
 def has_succeeded(body: Column) -> Column:
     """Whether the body is one complete JSON object that reports success; never null.
 
-    Everything but the status is only checked for syntax, which is about three times as fast as
+    Everything but the status is only checked for syntax, which takes half the time of
     ``parse_envelope``. Use it where nothing else of the body is needed yet.
     """
     seal = F.xxhash64(body).cast("string")
@@ -46,12 +52,12 @@ def has_succeeded(body: Column) -> Column:
 def parse_envelope(body: Column) -> Column:
     """Parse a body for the accessors below.
 
-    Bare numbers that stand for a year or value are quoted first, so that they keep the digits
-    they were written with instead of passing through a double.
+    A cast would turn any value into text, so the few bodies with other values in a text field are
+    rewritten first. A bare year or value is quoted, and so keeps the digits it was written with.
+    Any other such field loses its name, and so counts as missing.
     """
-    text = body
-    for field in ("year", "value"):
-        text = F.regexp_replace(text, rf'"{field}"(\s*:\s*)({_BARE_NUMBER})', f'"{field}"$1"$2"')
+    rewritten = F.regexp_replace(F.regexp_replace(body, _BARE_NUMBER, '$1"$2"'), _NOT_TEXT, '""')
+    text = F.when(body.rlike(_MAYBE_NOT_TEXT), rewritten).otherwise(body)
     return _parse_sealed(text, F.xxhash64(body))
 
 
@@ -60,20 +66,16 @@ def is_readable(envelope: Column, body: Column) -> Column:
     return _seal_holds(envelope, body) & F.ltrim(body, F.lit(" \t\r\n")).startswith("{")
 
 
-def text_of(value: Column) -> Column:
-    """A variant's text if it is a JSON string; null for every other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
 def status_of(envelope: Column) -> Column:
     """The body's own status."""
-    return text_of(F.try_variant_get(envelope, "$[0].status", "variant"))
+    return F.try_variant_get(envelope, "$[0].status", "string")
 
 
 def messages_of(envelope: Column) -> Column:
     """The text entries of the body's message list, in order; null without such a list."""
     entries = F.try_variant_get(envelope, "$[0].message", "array<variant>")
-    return F.array_compact(F.transform(entries, text_of))
+    texts = F.filter(entries, lambda entry: F.schema_of_variant(entry) == "STRING")
+    return texts.cast("array<string>")
 
 
 def series_count_of(envelope: Column) -> Column:
@@ -82,16 +84,11 @@ def series_count_of(envelope: Column) -> Column:
     return F.coalesce(F.array_size(listed), F.lit(0))
 
 
-def series_of(envelope: Column, point_fields: str) -> Column:
-    """The body's series as ``struct<series_id, points>``, each in its original position.
+def series_of(envelope: Column, point_fields: tuple[str, ...]) -> Column:
+    """The body's series, each in its original position, with its ``seriesID`` and its ``data``.
 
-    ``point_fields`` declares what to read of each point, such as ``"year: string"``. ``points``
-    is null where a series has no list of them.
+    ``data`` holds the named fields of each point, and is null where a series has no such list.
     """
-    shape = f"array<struct<seriesID: variant, data: array<struct<{point_fields}>>>>"
-    return F.transform(
-        F.try_variant_get(envelope, "$[0].Results.series", shape),
-        lambda series: F.struct(
-            text_of(series["seriesID"]).alias("series_id"), series["data"].alias("points")
-        ),
-    )
+    point = ", ".join(f"{name}: string" for name in point_fields)
+    shape = f"array<struct<seriesID: string, data: array<struct<{point}>>>>"
+    return F.try_variant_get(envelope, "$[0].Results.series", shape)

@@ -1,6 +1,7 @@
 """The store's rules for one row. A rule is a name and the condition under which it is broken."""
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ def code_rules() -> Rules:
     return {"bad_code": _missing_or("occupation_code", too_long)}
 
 
+@cache
 def description_rules() -> Rules:
     """An occupation needs a name and a category; its level and function are listed or null."""
     unlisted_category = ~F.col("occupation_category").isin(*domain.CATEGORIES)
@@ -33,6 +35,7 @@ def description_rules() -> Rules:
     }
 
 
+@cache
 def range_rules() -> Rules:
     """The year and the unrounded figures of a record must fit their stored types."""
     median, mean = F.col("median_wage"), F.col("mean_wage")

@@ -10,6 +10,7 @@ SERIES_PREFIX = "OEUN0000000000000"
 CODE_WIDTH = 6
 MEASURE_SUFFIXES = {"employment": "01", "mean_wage": "04", "median_wage": "13"}
 
+_PLAIN_DIGITS = r"\A[0-9]{1,14}\z"
 _NUMBER = r"\A *[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _YEAR = r"\A[0-9]{4}\z"
 
@@ -34,12 +35,13 @@ def measure_of(series_id: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """Decimal text to six places; null for withheld marks, other notations and 1e14 or more.
 
-    The size is looked at as a double first, because an exact cast of a value such as
-    ``1e-999999999`` would build the whole power of ten.
+    Unless the text is plain digits, its size is looked at as a double first, because an exact
+    cast of a value such as ``1e-999999999`` would build the whole power of ten.
     """
     size = F.abs(text.cast("double"))
     number = F.when(size < 1e-7, F.lit(0)).when(size <= 1e14, text.try_cast(UNROUNDED))
-    return F.when(text.rlike(_NUMBER), number)
+    whole = text.cast("long").cast(UNROUNDED)
+    return F.when(text.rlike(_PLAIN_DIGITS), whole).when(text.rlike(_NUMBER), number)
 
 
 def parse_year(text: Column) -> Column:

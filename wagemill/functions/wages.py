@@ -5,6 +5,7 @@ a second time cannot change the result.
 """
 
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +64,7 @@ def wage_distribution(median: Column, mean: Column) -> Column:
     return F.when((median > 0) & mean.isNotNull(), label)
 
 
+@cache
 def derived_fields() -> dict[str, Column]:
     """Both hourly wages, the ratio and its label, from a row's two annual wages."""
     median, mean = F.col("median_wage"), F.col("mean_wage")
@@ -74,6 +76,7 @@ def derived_fields() -> dict[str, Column]:
     }
 
 
+@cache
 def rounded_figures() -> dict[str, Column]:
     """A row's three figures in their stored types; null where one does not fit."""
     return {

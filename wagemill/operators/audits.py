@@ -74,11 +74,11 @@ def response_mismatch_audit(responses: DataFrame) -> DataFrame:
     """Succeeded responses whose series or years are not the ones that were asked for."""
     series = F.coalesce("series", F.array())
     expected = F.array(*series_ids(F.col("occupation_code")).values())
-    succeeded = with_decoded_body(responses).filter("succeeded")
+    succeeded = with_decoded_body(responses, point_fields=("year",)).filter("succeeded")
     listed = succeeded.withColumns({"series": series, "expected": expected}).withColumns(
         {
-            "matches": F.filter("series.series_id", lambda id_: F.array_contains("expected", id_)),
-            "points": F.flatten(F.array_compact("series.points")),
+            "matches": F.filter("series.seriesID", lambda id_: F.array_contains("expected", id_)),
+            "points": F.flatten(F.array_compact("series.data")),
         }
     )
     matches, found = F.array_size("matches"), F.array_size(F.array_distinct("matches"))
@@ -103,7 +103,7 @@ def response_mismatch_audit(responses: DataFrame) -> DataFrame:
 def archive_audit(facts: DataFrame) -> DataFrame:
     """Stored figures that differ from what the response archived on the same fact says."""
     archived = facts.dropna(subset="raw_api_response").select(
-        *FACT_KEY, "raw_api_response", F.struct(*FIGURES).alias("stored")
+        *FACT_KEY, F.col("raw_api_response").alias("body"), F.struct(*FIGURES).alias("stored")
     )
     comparisons = [
         F.struct(
@@ -114,7 +114,7 @@ def archive_audit(facts: DataFrame) -> DataFrame:
         for measure, places in {"employment": 0, "median_wage": 2, "mean_wage": 2}.items()
     ]
     return (
-        with_figures(archived, body="raw_api_response")
+        with_figures(archived)
         .select(*FACT_KEY, F.inline(F.array(*comparisons)))
         .filter(~F.col("stored_value").eqNullSafe(F.col("archived_value")))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from wagemill import domain
 from wagemill.domain import FACT_KEY, FIGURES
-from wagemill.functions.bodies import has_succeeded
 from wagemill.functions.wages import has_figure
 from wagemill.operators.facts import with_range_reasons
 from wagemill.operators.responses import (
@@ -18,6 +17,7 @@ from wagemill.operators.responses import (
     response_origin,
     single_year,
     with_figures,
+    with_success_flag,
 )
 from wagemill.schemas import INT, TEXT, TIME, struct_of
 from wagemill.session import small_table
@@ -65,8 +65,8 @@ def load_records(catalog: DataFrame, responses: DataFrame, loads: Mapping[int, L
 
     years = sorted({load.year for load in loads.values()})
     visible = (
-        single_year(responses.filter(F.col("start_year").isin(years)))
-        .withColumns({"succeeded": has_succeeded(F.col("body")), "origin": response_origin()})
+        with_success_flag(single_year(responses.filter(F.col("start_year").isin(years))))
+        .withColumn("origin", response_origin())
         .join(F.broadcast(small_table(spark, cutoffs, _CUTOFFS)), "data_year")
         .filter(F.isnull("landed_by") | (F.col("landed_at") <= F.col("landed_by")))
     )

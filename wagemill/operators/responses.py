@@ -4,19 +4,27 @@ A *request* is an occupation, a year range and the time it was asked. Each attem
 *response*, possibly more than once. The request's *answer* is its succeeded response with the
 lowest attempt number within the retry allowance, and on a tie the lowest response id.
 
-Where only figures are wanted, bodies are decoded before the shuffle, which then carries a few
-numbers per row. Where the body itself is kept, the answer is chosen first and only it is decoded.
+Decoding is the costliest step. Where only the latest answer counts, it is chosen by status alone
+and only it is decoded. Where all answers count, they are decoded first and no body is shuffled.
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.domain import FACT_KEY, FIGURES, MAX_ATTEMPTS, REQUEST_KEY
 from wagemill.functions import bodies
-from wagemill.functions.series import measure_of, parse_number, parse_year, series_ids
+from wagemill.functions.series import (
+    MEASURE_SUFFIXES,
+    measure_of,
+    parse_number,
+    parse_year,
+    series_ids,
+)
 from wagemill.functions.wages import has_figure
+from wagemill.schemas import UNROUNDED
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -29,54 +37,60 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def with_decoded_body(
-    rows: DataFrame, body: str = "body", point_fields: str = "year: string, value: string"
-) -> DataFrame:
-    """Parse each body once and add what it says.
+def with_success_flag(responses: DataFrame) -> DataFrame:
+    """Add ``succeeded``, without decoding anything else of the body."""
+    return responses.withColumn("succeeded", bodies.has_succeeded(F.col("body")))
 
-    ``readable`` and ``succeeded`` are never null. ``status``, ``messages``, ``series_count`` and
-    ``series`` are null unless the body is one complete JSON object. Only the columns that are
-    used later are ever extracted.
-    """
-    envelope, readable = F.col("_envelope"), F.col("readable")
+
+@cache
+def _body_content(point_fields: tuple[str, ...]) -> dict[str, Column]:
+    envelope = F.col("_envelope")
     content = {
         "status": bodies.status_of(envelope),
         "messages": bodies.messages_of(envelope),
         "series_count": bodies.series_count_of(envelope),
         "series": bodies.series_of(envelope, point_fields),
     }
+    columns = {name: F.when(F.col("readable"), value) for name, value in content.items()}
+    return {**columns, "succeeded": columns["status"].eqNullSafe(bodies.SUCCEEDED)}
+
+
+def with_decoded_body(
+    rows: DataFrame, point_fields: tuple[str, ...] = ("year", "value")
+) -> DataFrame:
+    """Parse each ``body`` once and add what it says.
+
+    ``readable`` and ``succeeded`` are never null. ``status``, ``messages``, ``series_count`` and
+    ``series`` are null unless the body is one complete JSON object. Only the columns that are
+    used later are ever extracted.
+    """
+    body = F.col("body")
     return (
-        computed_once(rows, _envelope=bodies.parse_envelope(F.col(body)))
-        .withColumn("readable", bodies.is_readable(envelope, F.col(body)))
-        .withColumns({name: F.when(readable, value) for name, value in content.items()})
-        .withColumn("succeeded", F.col("status").eqNullSafe(bodies.SUCCEEDED))
+        computed_once(rows, _envelope=bodies.parse_envelope(body))
+        .withColumn("readable", bodies.is_readable(F.col("_envelope"), body))
+        .withColumns(_body_content(point_fields))
         .drop("_envelope")
     )
 
 
-def with_figures(rows: DataFrame, body: str = "body") -> DataFrame:
-    """Decode each body and add its three unrounded figures, whatever its status.
+@cache
+def _figure(measure: str) -> Column:
+    def read(so_far: Column, series: Column) -> Column:
+        number = parse_number(F.get(series["data"], 0)["value"])
+        is_measure = series["seriesID"].endswith(MEASURE_SUFFIXES[measure])
+        return F.coalesce(F.when(is_measure, number), so_far)
+
+    return F.aggregate("series", F.lit(None).cast(UNROUNDED), read)
+
+
+def with_figures(rows: DataFrame) -> DataFrame:
+    """Decode each ``body`` and add its three unrounded figures, whatever its status.
 
     A series offers only its first point. Where a measure comes twice, the last number wins.
     Years and codes inside the body are not checked.
     """
-    readings = F.transform(
-        "series",
-        lambda series: F.struct(
-            measure_of(series["series_id"]).alias("measure"),
-            parse_number(F.get(series["points"], 0)["value"]).alias("number"),
-        ),
-    )
-
-    def last_number(measure: str) -> Column:
-        offered = F.filter("_readings", lambda r: (r.measure == measure) & r.number.isNotNull())
-        return F.try_element_at(offered, F.lit(-1))["number"]
-
-    return (
-        computed_once(with_decoded_body(rows, body, "value: string"), _readings=readings)
-        .withColumns({measure: last_number(measure) for measure in FIGURES})
-        .drop("_readings")
-    )
+    decoded = with_decoded_body(rows, point_fields=("value",))
+    return computed_once(decoded, **{measure: _figure(measure) for measure in FIGURES})
 
 
 def archived_body() -> Column:
@@ -157,16 +171,16 @@ def first_success(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Dat
 
 def flatten_series(responses: DataFrame) -> DataFrame:
     """One row per series with points in a succeeded response, with its first value."""
-    succeeded = with_decoded_body(responses, point_fields="value: variant").filter("succeeded")
+    succeeded = with_decoded_body(responses, point_fields=("value",)).filter("succeeded")
     return (
         succeeded.select("response_id", F.posexplode_outer("series").alias("series_position", "s"))
-        .filter(F.array_size("s.points") > 0)
+        .filter(F.array_size("s.data") > 0)
         .select(
             "response_id",
             "series_position",
-            "s.series_id",
-            measure_of(F.col("s.series_id")).alias("measure"),
-            bodies.text_of(F.get("s.points", 0)["value"]).alias("raw_value"),
+            F.col("s.seriesID").alias("series_id"),
+            measure_of(F.col("s.seriesID")).alias("measure"),
+            F.get("s.data", 0)["value"].alias("raw_value"),
         )
         .distinct()
         .withColumn("parsed_value", parse_number(F.col("raw_value")))
@@ -178,12 +192,12 @@ def series_points(rows: DataFrame) -> DataFrame:
     kept = [name for name in rows.columns if name != "series"]
     return (
         rows.select(*kept, F.posexplode_outer("series").alias("series_position", "s"))
-        .select("*", F.posexplode("s.points").alias("point_position", "point"))
+        .select("*", F.posexplode("s.data").alias("point_position", "point"))
         .select(
             *kept,
             "series_position",
             "point_position",
-            measure_of(F.col("s.series_id")).alias("measure"),
+            measure_of(F.col("s.seriesID")).alias("measure"),
             parse_year(F.col("point.year")).alias("point_year"),
             parse_number(F.col("point.value")).alias("parsed_value"),
         )
@@ -192,8 +206,8 @@ def series_points(rows: DataFrame) -> DataFrame:
 
 def parse_responses(responses: DataFrame) -> DataFrame:
     """One record of unrounded figures per occupation and year that was asked for on its own."""
-    records = latest_answers(with_figures(single_year(responses)), FACT_KEY, FIGURES)
-    return records.withColumn("data_available", has_figure())
+    answers = latest_answers(with_success_flag(single_year(responses)), FACT_KEY, ["body"])
+    return with_figures(answers).select(*FACT_KEY, *FIGURES, has_figure().alias("data_available"))
 
 
 def range_history(responses: DataFrame) -> DataFrame:
@@ -224,9 +238,9 @@ def available_years(
     ``years`` is null, never empty, where nothing was listed.
     """
     asked = responses.filter((F.col("start_year") == start_year) & (F.col("end_year") == end_year))
-    points = F.flatten(F.array_compact("series.points"))
+    points = F.flatten(F.array_compact("series.data"))
     years = F.array_compact(F.transform(points, lambda point: parse_year(point["year"])))
-    listed = with_decoded_body(asked, point_fields="year: string").withColumns(
+    listed = with_decoded_body(asked, point_fields=("year",)).withColumns(
         {
             "years": F.sort_array(F.array_distinct(years)),
             "succeeded": F.col("succeeded") & (F.col("attempt") == 1),
@@ -239,8 +253,7 @@ def available_years(
 def inspect_occupations(catalog: DataFrame, responses: DataFrame, year: int = 2023) -> DataFrame:
     """A dry run of one year for every catalogued or requested code: ids, answer and figures."""
     asked = single_year(responses).filter(F.col("data_year") == year)
-    flagged = asked.withColumn("succeeded", bodies.has_succeeded(F.col("body")))
-    answers = latest_answers(flagged, ["occupation_code"], ["body"])
+    answers = latest_answers(with_success_flag(asked), ["occupation_code"], ["body"])
     names = catalog.select("occupation_code", "occupation_name")
     return with_figures(names.join(answers, "occupation_code", "full")).select(
         "occupation_code",

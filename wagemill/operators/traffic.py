@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill.domain import REQUEST_KEY
-from wagemill.functions.bodies import has_succeeded
 from wagemill.functions.clock import DAY, HOUR, period_number, period_start, utc_date
-from wagemill.operators.responses import may_answer, with_decoded_body
+from wagemill.operators.responses import may_answer, with_decoded_body, with_success_flag
 from wagemill.operators.skew import time_slice
 from wagemill.session import materialized
 
@@ -16,11 +15,6 @@ def without_digits(text: Column) -> Column:
     return F.regexp_replace(text, "[0-9]+", "#")
 
 
-def with_success_flag(responses: DataFrame) -> DataFrame:
-    """Replace each body by the flag ``succeeded``, so that no shuffle has to carry it."""
-    return responses.withColumn("succeeded", has_succeeded(F.col("body"))).drop("body")
-
-
 def daily_call_usage(responses: DataFrame) -> DataFrame:
     """Per UTC day: requests, calls, how they were answered, and how many were asked again.
 

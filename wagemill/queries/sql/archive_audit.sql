@@ -5,6 +5,7 @@ WITH archived AS (
   SELECT id, place, right(one ->> '$.seriesID', 2) AS suffix, one ->> '$.data[0].value' AS raw_value,
          TRY_CAST(trim(raw_value) AS DECIMAL(20, 6)) AS number
   FROM (SELECT id, unnest(series) AS one, generate_subscripts(series, 1) AS place FROM archived)
+  WHERE json_type(one, '$.seriesID') = 'VARCHAR'
 ), numbers AS (
   SELECT id, suffix, arg_max(number, place) AS number
   FROM readings

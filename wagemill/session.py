@@ -16,7 +16,12 @@ from pyspark.sql.types import StructType
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or start a session in UTC. The master and its sizing come from ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    defaults = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.ui.enabled": "false",
+        # Recording the Python call site of every expression makes plans four times as slow to build.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+    }
     builder = SparkSession.builder.appName("wagemill").config(map={**defaults, **(settings or {})})
     return configured(builder.getOrCreate())
 
