@@ -49,6 +49,20 @@ def range_rules() -> Rules:
     }
 
 
+def log_rules() -> Rules:
+    """A log row needs its id, year, set and counts, and a status that matches its errors."""
+    needed = ("id", "occupations_requested", "occupations_successful", "api_calls_made")
+    unlisted_set = ~F.col("occupation_set").isin(*domain.OCCUPATION_SETS)
+    status = F.col("refresh_status")
+    return {
+        "missing_value": F.greatest(*map(F.isnull, needed)),
+        "bad_year": range_rules()["bad_year"],
+        "bad_set": _missing_or("occupation_set", unlisted_set),
+        "bad_status": ~status.isin(*domain.REFRESH_STATUSES),
+        "status_disagrees": (status == "success") != (F.col("error_count") == 0),
+    }
+
+
 def all_broken(rules: Rules) -> Column:
     """The names of all broken rules, in order and joined by commas; null for a good row."""
     names = F.concat_ws(",", *(F.when(broken, name) for name, broken in rules.items()))

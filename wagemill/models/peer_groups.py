@@ -1,6 +1,6 @@
 """Peer groups of occupations with similar pay, size and wage skew, found by k-means."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,10 @@ FEATURES = ("pay", "size", "skew")
 # Mean-to-median ratios beyond these are slips, which would otherwise get clusters of their own.
 SKEW_LIMITS = (0.5, 2.0)
 
+# A start that leaves more than this share of the variance may be stuck in a local optimum.
+GOOD_FIT = 0.45
+MAX_STARTS = 5
+
 
 def standardised_features(facts: DataFrame) -> DataFrame:
     """Z-scores of log median, log employment and limited skew, for the latest year's facts."""
@@ -37,7 +41,19 @@ def standardised_features(facts: DataFrame) -> DataFrame:
     )
 
 
-def cluster_occupations(facts: DataFrame, groups: int = 6, seed: int = 7) -> DataFrame:
+def fit_groups(points: DataFrame, groups: int) -> KMeansModel:
+    """The best k-means model of up to ``MAX_STARTS`` starts, stopping at the first good one."""
+    models = []
+    for seed in range(MAX_STARTS):
+        search = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
+        models.append(search.fit(points))
+        summary = models[-1].summary
+        if summary.trainingCost <= GOOD_FIT * len(FEATURES) * sum(summary.clusterSizes):
+            break
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
+def cluster_occupations(facts: DataFrame, groups: int = 6) -> DataFrame:
     """Each occupation's peer group, and its distance from the mean of that group's members."""
     features = standardised_features(facts)
     if features.isEmpty():
@@ -45,8 +61,7 @@ def cluster_occupations(facts: DataFrame, groups: int = 6, seed: int = 7) -> Dat
             "occupation_code", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance")
         )
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
-    search = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
-    assigned = search.fit(points).transform(points)
+    assigned = fit_groups(points, groups).transform(points)
 
     means = assigned.groupBy("cluster_id").agg(*(F.avg(n).alias(f"mean_{n}") for n in FEATURES))
     squares = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in FEATURES)

@@ -117,3 +117,9 @@ def catalog_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
         "valid_from",
         F.coalesce("following.valid_from", "deleted_at").alias("valid_to"),
     )
+
+
+def catalog_as_of(catalog: DataFrame, changes: DataFrame, instant: datetime) -> DataFrame:
+    """The catalogue as it stood at an instant: its versions that were valid then."""
+    checked = check_changes(changes.filter(F.col("changed_at") <= F.lit(instant)), catalog)
+    return merge_changes(catalog, checked.filter(F.isnull("reasons")))

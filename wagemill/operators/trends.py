@@ -86,6 +86,42 @@ def chained_wage_index(catalog: DataFrame, facts: DataFrame) -> DataFrame:
     return links.withColumn("wage_index", 100 * F.product("link").over(so_far))
 
 
+def pay_growth_sources(facts: DataFrame) -> DataFrame:
+    """Why the average worker's wage changed from one year to the next: a shift-share analysis.
+
+    Among the occupations with a mean wage and workers in both years, ``raises`` is the change at
+    last year's head counts and ``shifts`` what moving workers added. ``turnover`` is the rest,
+    due to occupations that entered or left the data. The three add up to ``wage_change``.
+    """
+    staffed = available(facts).filter("employment > 0 AND mean_wage > 0")
+
+    def average(workers: str, wage: str) -> Column:
+        return F.sum(F.col(workers) * F.col(wage)).cast("double") / F.sum(workers)
+
+    overall = staffed.groupBy("data_year").agg(average("employment", "mean_wage").alias("mean_wage"))
+    before = overall.select(
+        (F.col("data_year") + 1).alias("data_year"), F.col("mean_wage").alias("mean_before")
+    )
+    matched = with_year_before(staffed, "employment", "mean_wage").groupBy("data_year")
+    steps = matched.agg(
+        F.count("*").alias("matched"),
+        average("before.employment", "before.mean_wage").alias("start"),
+        average("before.employment", "mean_wage").alias("raised"),
+        average("employment", "mean_wage").alias("shifted"),
+    )
+    change = F.col("mean_wage") - F.col("mean_before")
+    years = steps.join(overall, "data_year").join(before, "data_year")
+    return years.select(
+        "data_year",
+        "matched",
+        "mean_wage",
+        change.alias("wage_change"),
+        (F.col("raised") - F.col("start")).alias("raises"),
+        (F.col("shifted") - F.col("raised")).alias("shifts"),
+        (change - F.col("shifted") + F.col("start")).alias("turnover"),
+    )
+
+
 def fill_wage_gaps(facts: DataFrame) -> DataFrame:
     """An unbroken yearly series of medians per occupation, interpolated but not extrapolated."""
     known = F.struct(F.col("data_year").alias("year"), F.col("median_wage").alias("wage"))

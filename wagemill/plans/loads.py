@@ -14,7 +14,6 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -158,21 +157,21 @@ class LoadBatch:
         return effects
 
     def _note_errors(self, refused: DataFrame) -> None:
-        """Fetch the messages that can fit each log row. Every refusal is in the quarantine."""
-        failing = [number for number, result in self._executed.items() if result.errors]
-        if not failing:
+        """Fetch no more messages than can fit each log row. Every refusal is in the quarantine."""
+        errors = {number: result.errors for number, result in self._executed.items() if result.errors}
+        if not errors:
             return
-        messages = refused.select("load_number", refresh_log.error_message().alias("message"))
-        shortest = [
-            messages.filter(F.col("load_number") == number)
-            .orderBy(F.octet_length("message"), "message")
-            .limit(refresh_log.MAX_MESSAGES)
-            for number in failing
-        ]
-        fetched = reduce(DataFrame.union, shortest).collect()
-        for number in failing:
-            own = [row.message for row in fetched if row.load_number == number]
-            self._executed[number].error_details = refresh_log.error_details(own)
+        number_column, room = F.col("load_number"), refresh_log.MAX_MESSAGES
+        messages = refused.select(number_column, refresh_log.error_message().alias("message"))
+        crowded = [number for number, count in errors.items() if count > room]
+        wanted = messages.filter(~number_column.isin(crowded))
+        for number in crowded:
+            own = messages.filter(number_column == number)
+            wanted = wanted.union(own.orderBy(F.octet_length("message"), "message").limit(room))
+        fetched = wanted.collect()
+        for number in errors:
+            texts = [row.message for row in fetched if row.load_number == number]
+            self._executed[number].error_details = refresh_log.error_details(texts)
 
     def _log_entry(self, result: LoadResult) -> refresh_log.LogEntry:
         return refresh_log.LogEntry(

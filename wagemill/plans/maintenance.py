@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wagemill import schemas
 from wagemill.operators.facts import with_derived_fields
+from wagemill.operators.integrity import store_integrity
 from wagemill.plans.catalog import extend_catalog
 from wagemill.session import concurrently
 from wagemill.sources.standard_occupations import standard_occupations
@@ -42,12 +43,23 @@ def fill_store(
     if facts is not None:
         unknown = {"origin": F.lit(None).cast(schemas.ORIGIN), "merge_id": F.lit(None)}
         facts = with_derived_fields(facts).withColumns(unknown)
-    given = {t: rows for t, rows in ((CATALOG, catalog), (FACTS, facts), (LOG, log)) if rows}
+    tables = {CATALOG: catalog, FACTS: facts, LOG: log}
+    given = {table: rows for table, rows in tables.items() if rows is not None}
     if occupied := [table.name for table in given if store.partitions(table)]:
         raise ValueError(f"these tables already have rows: {', '.join(occupied)}")
     concurrently(store.spark, *(partial(store.append, *item) for item in given.items()))
 
 
+def restore(store: Store, catalog: DataFrame, facts: DataFrame, log: DataFrame) -> None:
+    """Fill an empty store from imported tables, unless they break a rule that jobs rely on."""
+    findings = store_integrity(catalog, facts, log).filter("required AND violations > 0").collect()
+    if findings:
+        broken = sorted(f"{row.table_name} {row.rule} ({row.violations})" for row in findings)
+        raise ValueError(f"the tables break the store's rules: {', '.join(broken)}")
+    fill_store(store, catalog, facts, log)
+    publish_views(store)
+
+
 def purge_old_years(store: Store, as_of: date | None = None) -> str:
     """Delete facts and log rows whose data year is past retention, and say what was done.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wagemill import domain, schemas
 from wagemill.operators.run_log import MESSAGE_LEAD, MESSAGE_SEPARATOR, REASON_MARK
 from wagemill.session import small_table
-from wagemill.sources.store import JOURNAL, LOG, Store
+from wagemill.sources.store import JOURNAL, LOG, Store, Table
 
 # No more messages than this can fit the error details, even if names and reasons were empty.
 MAX_MESSAGES = domain.MAX_ERROR_DETAILS_BYTES // len(MESSAGE_LEAD + REASON_MARK)
@@ -84,7 +84,7 @@ class AuditTrail:
     def begin(self, scopes: Iterable[Scope], run_time: datetime) -> None:
         """Note that loads of these scopes are about to write."""
         entries = [(*scope, self._logged.get(scope, 0) + 1, run_time) for scope in set(scopes)]
-        self._store.append(JOURNAL, small_table(self._store.spark, entries, schemas.LOAD_JOURNAL))
+        self._append(JOURNAL, entries)
 
     def finish(self, entries: Sequence[LogEntry]) -> None:
         """Append log rows, numbered in order from the greatest stored id plus one."""
@@ -93,4 +93,8 @@ class AuditTrail:
             (log_id, *(getattr(entry, column, None) for column in columns))
             for log_id, entry in enumerate(entries, start=self._next_id)
         ]
-        self._store.append(LOG, small_table(self._store.spark, rows, schemas.REFRESH_LOG))
+        self._append(LOG, rows)
+
+    def _append(self, table: Table, rows: list[tuple]) -> None:
+        """Append a row or two per load, as one file for each year."""
+        self._store.append(table, small_table(self._store.spark, rows, table.schema).coalesce(1))

@@ -30,6 +30,11 @@ def chained_wage_index(spark: SparkSession, folder: str) -> DataFrame:
     return trends.chained_wage_index(tables.catalog, tables.facts)
 
 
+def pay_growth_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly change in the average worker's wage, split into raises, shifts and turnover."""
+    return trends.pay_growth_sources(InputTables(spark, folder).facts)
+
+
 def fill_wage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """An unbroken yearly series of medians per occupation, with missing years interpolated."""
     return trends.fill_wage_gaps(InputTables(spark, folder).facts)

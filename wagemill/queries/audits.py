@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wagemill.operators import audits, catalog, facts, queue, traffic
+from wagemill.operators import audits, catalog, facts, integrity, queue, traffic
 from wagemill.plans.facts import split_staged
 from wagemill.session import work_folder
-from wagemill.sources.inputs import InputTables
+from wagemill.sources.inputs import InputTables, spread
 
 
 def validate_wage_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,6 +26,12 @@ def foreign_key_check(spark: SparkSession, folder: str) -> DataFrame:
     return audits.foreign_key_check(tables.catalog, tables.staged, tables.calls, tables.changes)
 
 
+def store_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """How many rows of each stored table break each of the store's rules."""
+    tables = InputTables(spark, folder)
+    return integrity.store_integrity(tables.catalog, tables.facts, tables.log)
+
+
 def response_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Successful responses whose content is not what was asked for."""
     return audits.response_mismatch_audit(InputTables(spark, folder).responses)
@@ -33,7 +39,7 @@ def response_mismatch_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Stored figures that no longer match the response archived with them."""
-    return audits.archive_audit(InputTables(spark, folder).facts)
+    return audits.archive_audit(spread(InputTables(spark, folder).facts))
 
 
 def figure_revisions(spark: SparkSession, folder: str) -> DataFrame:

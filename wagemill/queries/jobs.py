@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from wagemill.domain import DERIVED_FIELDS, FACT_KEY, FIGURES
 from wagemill.operators.catalog import deleted_codes
 from wagemill.operators.loads import Load
-from wagemill.plans import catalog, loads, maintenance
+from wagemill.plans import catalog as catalog_jobs
+from wagemill.plans import loads, maintenance
 from wagemill.plans.facts import merge_staged
 from wagemill.schemas import INT, LONG, TEXT, struct_of
 from wagemill.session import small_table, work_folder
 from wagemill.sources import exchange
-from wagemill.sources.inputs import InputTables
+from wagemill.sources.inputs import InputTables, spread
 from wagemill.sources.store import CATALOG, FACTS, LOG, Store
 from wagemill.sources.views import publish_views, run_sql
 
@@ -42,10 +43,15 @@ _CONTENT = (*FIGURES, "data_available", "raw_api_response", *_DATES)
 _OUTCOME = struct_of(status=TEXT, existing_count=LONG, requested=LONG, successful=LONG, errors=LONG)
 
 
-def fresh_store(spark: SparkSession, **tables: DataFrame) -> Store:
-    """A new store in the work folder, holding the given ``catalog``, ``facts`` and ``log``."""
+def fresh_store(
+    spark: SparkSession,
+    catalog: DataFrame | None = None,
+    facts: DataFrame | None = None,
+    log: DataFrame | None = None,
+) -> Store:
+    """A new store in the work folder, holding copies of the given input tables."""
     store = Store.open(spark, work_folder(spark, "store"))
-    maintenance.fill_store(store, **tables)
+    maintenance.fill_store(store, catalog, None if facts is None else spread(facts, "data_year"), log)
     return store
 
 
@@ -159,14 +165,14 @@ def extend_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on each intake line as the list is appended to the catalogue."""
     tables = InputTables(spark, folder)
     store = fresh_store(spark, catalog=tables.catalog)
-    return catalog.extend_catalog(store, tables.intake, RUN_TIME)
+    return catalog_jobs.extend_catalog(store, tables.intake, RUN_TIME)
 
 
 def apply_catalog_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The catalogue after its renames, reclassifications, deactivations and deletes."""
     tables = InputTables(spark, folder)
     store = fresh_store(spark, catalog=tables.catalog, facts=tables.facts)
-    catalog.apply_catalog_changes(store, tables.changes, RUN_TIME)
+    catalog_jobs.apply_catalog_changes(store, tables.changes, RUN_TIME)
     return store.catalog
 
 
@@ -174,7 +180,7 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     """The occupations and facts that remain after the requested deletes."""
     tables = InputTables(spark, folder)
     store = fresh_store(spark, catalog=tables.catalog, facts=tables.facts)
-    catalog.delete_occupations(store, deleted_codes(tables.changes))
+    catalog_jobs.delete_occupations(store, deleted_codes(tables.changes))
     facts = store.facts.select(F.lit(FACTS.name).alias("table_name"), *FACT_KEY, "id")
     occupations = store.catalog.select(F.lit(CATALOG.name).alias("table_name"), "occupation_code")
     return facts.unionByName(occupations, allowMissingColumns=True)

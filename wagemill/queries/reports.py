@@ -1,9 +1,12 @@
 """Reports over the stored catalogue, facts and refresh log."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.domain import DERIVED_FIELDS, FACT_KEY, FIGURES
 from wagemill.operators import reports, run_log
+from wagemill.operators.catalog import catalog_as_of
 from wagemill.operators.facts import SERIES_ID_COLUMNS, with_derived_fields
 from wagemill.sources.inputs import InputTables
 
@@ -14,6 +17,13 @@ def levels_by_wage(spark: SparkSession, folder: str) -> DataFrame:
     return reports.levels_by_wage(tables.catalog, tables.facts)
 
 
+def levels_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """The pay-by-level report with occupations classified as they were in mid-April 2025."""
+    tables = InputTables(spark, folder)
+    then = catalog_as_of(tables.catalog, tables.changes, datetime(2025, 4, 15, tzinfo=UTC))
+    return reports.levels_by_wage(then, tables.facts)
+
+
 def current_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each occupation with its figures for the latest year that has data."""
     tables = InputTables(spark, folder)

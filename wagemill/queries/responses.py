@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.operators import facts, requests, responses
 from wagemill.operators.requests import Sweep
-from wagemill.session import materialized, work_folder
+from wagemill.session import work_folder, write_and_read
 from wagemill.sources.inputs import InputTables
 from wagemill.sources.landing import ingest_landing, write_landing
 
@@ -15,7 +15,7 @@ USUAL_SWEEPS = (Sweep("core", 2024, 2024), Sweep("both", 2023, 2023), Sweep("bot
 def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The request table of the usual sweeps, written for the fetcher and read back."""
     planned = requests.plan_requests(InputTables(spark, folder).catalog, USUAL_SWEEPS)
-    return materialized(planned, "requests")
+    return write_and_read(planned, work_folder(spark, "requests"))
 
 
 def plan_gap_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,8 @@ def parse_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_range_history(spark: SparkSession, folder: str) -> DataFrame:
     """A yearly history from the multi-year responses, written as a table and read back."""
-    return materialized(responses.range_history(InputTables(spark, folder).responses), "history")
+    history = responses.range_history(InputTables(spark, folder).responses)
+    return write_and_read(history, work_folder(spark, "history"))
 
 
 def available_years(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,6 +47,18 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/wagemill/{label}-{uuid.uuid4().hex}"
 
 
+def _locate(spark: SparkSession, folder: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path for a folder, for which PySpark has no API of its own."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    """Whether a path exists, on whichever file system it names."""
+    file_system, path = _locate(spark, folder)
+    return file_system.exists(path)
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as a new Parquet table and return a scan of it. The folder must not exist."""
     rows.write.parquet(folder)
@@ -54,11 +66,16 @@ def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def materialized(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once into the shared folder.
+    """Compute intermediate rows once, into a fresh folder of their own in the shared folder.
 
-    The result outlives lost executors and later changes to the tables it was computed from.
+    The result outlives lost executors and later changes to the tables it was computed from. That
+    one folder is removed again when the application ends.
     """
-    return write_and_read(rows, work_folder(rows.sparkSession, label))
+    folder = work_folder(rows.sparkSession, label)
+    written = write_and_read(rows, folder)
+    file_system, path = _locate(rows.sparkSession, folder)
+    file_system.deleteOnExit(path)
+    return written
 
 
 @contextmanager
@@ -77,12 +94,6 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    """Whether a path exists, on whichever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
-
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

@@ -1,4 +1,4 @@
-"""A folder of Parquet input tables, read with their declared schemas."""
+"""Input tables, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -7,25 +7,38 @@ from wagemill import schemas
 from wagemill.session import configured
 
 
-def spread_for_decoding(scan: DataFrame) -> DataFrame:
-    """Spread a file scan over all cores if it has fewer splits than that.
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read Parquet or CSV with a header, as the path's ending says, and otherwise JSON lines.
 
-    JSON compresses so well that a few splits can hold seconds of decoding. A scan that already
-    has enough splits, as any large one does, is left without a shuffle.
+    A line that does not fit the schema stops the job rather than go unseen.
+    """
+    reader, name = configured(spark).read.schema(schema), path.rstrip("/")
+    if name.endswith(".parquet"):
+        return reader.parquet(path)
+    if name.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.json(path, mode="FAILFAST")
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Spread a file scan over all cores if it has splits for less than half of them.
+
+    Parquet packs so well that a few splits can hold seconds of decoding. A scan with enough splits,
+    as any large one has, is left without a shuffle.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
 
 
 class InputTables:
     """The tables in one folder, each a file or a folder of files named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = configured(spark)
+        self.spark = spark
         self.folder = str(folder).rstrip("/")
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
+        return read_table(self.spark, f"{self.folder}/{table}.parquet", schema)
 
     @property
     def catalog(self) -> DataFrame:
@@ -45,7 +58,7 @@ class InputTables:
     @property
     def responses(self) -> DataFrame:
         """One row per delivered fetch attempt, ready for its body to be decoded."""
-        return spread_for_decoding(self._read("landed_responses", schemas.RESPONSES))
+        return spread(self._read("landed_responses", schemas.RESPONSES))
 
     @property
     def calls(self) -> DataFrame:

@@ -7,6 +7,7 @@ from wagemill import schemas
 from wagemill.functions.clock import EXACT_TIMESTAMPS
 from wagemill.operators.responses import response_outcomes
 from wagemill.session import configured, write_and_read
+from wagemill.sources.inputs import read_table
 
 _LINE = schemas.struct_of(*schemas.RESPONSES, broken_line=schemas.TEXT)
 
@@ -29,8 +30,8 @@ def write_landing(responses: DataFrame, folder: str) -> None:
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses in a landing folder. A broken line stops the job rather than go unseen."""
-    return configured(spark).read.schema(schemas.RESPONSES).json(folder, mode="FAILFAST")
+    """The responses in a landing folder."""
+    return read_table(spark, folder, schemas.RESPONSES)
 
 
 def ingest_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:

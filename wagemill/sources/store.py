@@ -57,14 +57,16 @@ class Store:
 
     @classmethod
     def open(cls, spark: SparkSession, location: str, database: str | None = None) -> "Store":
-        """Register whichever tables the catalog lacks, with the rows already in the folder."""
+        """The store as it is now. Tables that the catalog lacks are registered from the folder."""
         store = cls(spark, location, database)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {store.database} LOCATION :folder",
             args={"folder": store.location},
         )
         for table in TABLES:
-            if not spark.catalog.tableExists(store.name_of(table)):
+            if spark.catalog.tableExists(store.name_of(table)):
+                store.refresh(table)
+            else:
                 store._create(table)
         return store
 
@@ -86,11 +88,10 @@ class Store:
             self.spark.sql(f"DROP TABLE {self.name_of(table)}")
             self._create(table)
 
-    def on(self, spark: SparkSession) -> "Store":
-        """The same store as it is now, seen from a session that may have cached older files."""
-        for table in TABLES:
-            spark.catalog.refreshTable(self.name_of(table))
-        return Store(spark, self.location, self.database)
+    def refresh(self, *tables: Table) -> None:
+        """Forget this session's file lists of tables that another session may have written."""
+        for table in tables:
+            self.spark.catalog.refreshTable(self.name_of(table))
 
     def name_of(self, table: Table) -> str:
         """The table's qualified name in Spark's catalog."""

@@ -15,9 +15,9 @@ from wagemill.operators.reports import level_summary
 from wagemill.operators.skew import keep_greatest, salted_lookup
 from wagemill.plans.facts import upsert, years_of
 from wagemill.schemas import ANNUAL_WAGE, INT, LONG, TEXT, UNROUNDED, struct_of
-from wagemill.session import cached, concurrently, folder_exists, small_table
-from wagemill.sources.store import Store
-from wagemill.streaming.runner import BatchTable, Trigger, start
+from wagemill.session import cached, concurrently
+from wagemill.sources.store import CATALOG, FACTS, QUARANTINE, Store
+from wagemill.streaming.runner import BatchTable, ReportTable, Trigger, start
 
 POINTS = struct_of(
     response_id=LONG,
@@ -106,29 +106,37 @@ class FactRefresher:
         return start(with_range_reasons(records), self.folder, self._write, "append", trigger)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
-        store, now = self.store.on(batch.sparkSession), datetime.now(UTC)
-        active = store.catalog.filter("is_active").select("occupation_code", "is_active")
+        # A stream runs in a session of its own, so each side must be told of the other's writes.
+        store = Store(batch.sparkSession, self.store.location, self.store.database)
+        store.refresh(CATALOG, FACTS, QUARANTINE)
         with cached(batch):
-            usable, unfit = batch.filter(F.isnull("reasons")), batch.filter(F.isnotnull("reasons"))
-            years = years_of(usable)
-            stored = store.facts.filter(F.col("data_year").isin(years))
-            newer = (
-                keep_greatest(usable, FACT_KEY, _precedence(F.col("origin")))
-                .join(stored.select(*FACT_KEY, F.col("origin").alias("old")), list(FACT_KEY), "left")
-                .filter(_precedence(F.col("origin")) > _precedence(F.col("old")))
-                .join(active, "occupation_code", "left_semi")
-            )
-            looked_up = salted_lookup(unfit, active, "occupation_code", spread_by="origin")
-            refused = looked_up.filter("is_active").select(*batch.columns)
-            concurrently(
-                store.spark,
-                lambda: upsert(store, newer, years, now),
-                lambda: store.quarantine("landed_responses", refused, now),
-            )
+            self._merge(store, batch, datetime.now(UTC))
+        self.store.refresh(FACTS, QUARANTINE)
+
+    @staticmethod
+    def _merge(store: Store, batch: DataFrame, now: datetime) -> None:
+        active = store.catalog.filter("is_active").select("occupation_code", "is_active")
+        usable, unfit = batch.filter(F.isnull("reasons")), batch.filter(F.isnotnull("reasons"))
+        years = years_of(usable)
+        stored = store.facts.filter(F.col("data_year").isin(years))
+        precedence = _precedence(F.col("origin"))
+        newer = (
+            keep_greatest(usable, FACT_KEY, precedence)
+            .join(stored.select(*FACT_KEY, F.col("origin").alias("old")), list(FACT_KEY), "left")
+            .filter(precedence > _precedence(F.col("old")))
+            .join(active, "occupation_code", "left_semi")
+        )
+        looked_up = salted_lookup(unfit, active, "occupation_code", spread_by="origin")
+        refused = looked_up.filter("is_active").select(*batch.columns)
+        concurrently(
+            store.spark,
+            lambda: upsert(store, newer, years, now),
+            lambda: store.quarantine("landed_responses", refused, now),
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored facts as they are now."""
-        return self.store.on(spark).facts
+        return Store.open(spark, self.store.location, self.store.database).facts
 
 
 class LevelSummary:
@@ -141,7 +149,7 @@ class LevelSummary:
     def __init__(self, catalog: DataFrame, folder: str) -> None:
         self.catalog = catalog
         self.folder = folder
-        self.published = f"{folder}/summary"
+        self.summary = ReportTable(f"{folder}/summary", LEVEL_SUMMARY)
 
     def start(self, staged: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the stream. Unknown codes drop out when the summary is joined."""
@@ -150,11 +158,8 @@ class LevelSummary:
         return start(current_records(records), self.folder, self._write, "complete", trigger)
 
     def _write(self, current: DataFrame, batch_id: int) -> None:
-        summary = level_summary(self.catalog, current.filter(has_figure()))
-        summary.select(*LEVEL_SUMMARY.names).write.mode("overwrite").parquet(self.published)
+        self.summary.write(level_summary(self.catalog, current.filter(has_figure())))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The summary as the last batch published it."""
-        if not folder_exists(spark, self.published):
-            return small_table(spark, [], LEVEL_SUMMARY)
-        return spark.read.schema(LEVEL_SUMMARY).parquet(self.published)
+        return self.summary.read(spark)

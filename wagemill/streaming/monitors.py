@@ -1,6 +1,6 @@
 """Streams that watch the statistics service and those who call it.
 
-Each counts a response id once, aggregates into small keyed state, and publishes only the keys
+Each counts a response id once, aggregates into small keyed state, and writes out only the keys
 that a batch has changed.
 """
 
@@ -13,7 +13,7 @@ from wagemill.domain import MAX_ATTEMPTS, REQUEST_KEY
 from wagemill.functions.bodies import has_succeeded
 from wagemill.functions.clock import HOUR, MINUTE, period_number
 from wagemill.schemas import FLAG, INT, LONG, TEXT, TIME, struct_of
-from wagemill.streaming.runner import BatchTable, Trigger, start
+from wagemill.streaming.runner import BatchTable, ReportTable, Trigger, start
 
 WINDOWS = struct_of(
     window_start=TIME,
@@ -23,7 +23,7 @@ WINDOWS = struct_of(
     late=LONG,
     failure_rate=DoubleType(),
 )
-RETRIED = struct_of(
+EXHAUSTED = struct_of(
     occupation_code=TEXT,
     start_year=INT,
     end_year=INT,
@@ -31,7 +31,6 @@ RETRIED = struct_of(
     failures=LONG,
     transport_failures=LONG,
     last_failed_at=TIME,
-    answered=FLAG,
 )
 CELLS = struct_of(
     occupation_code=TEXT, cell=LONG, first_fetch=TIME, last_fetch=TIME, responses=LONG
@@ -76,13 +75,14 @@ class FailureWindows:
 class ExhaustedRequests:
     """The requests whose allowed attempts have all landed and all failed.
 
-    Once all attempts of a request have landed, every change to it is published, so a success that
+    Once all attempts of a request have landed, every change to it is recorded, so a success that
     lands later takes it off the list again.
     """
 
     def __init__(self, folder: str) -> None:
         self.folder = folder
-        self.retried = BatchTable(f"{folder}/retried", RETRIED)
+        self.retried = BatchTable(f"{folder}/retried", struct_of(*EXHAUSTED, answered=FLAG))
+        self.exhausted = ReportTable(f"{folder}/exhausted", EXHAUSTED)
 
     def start(self, responses: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the stream."""
@@ -102,12 +102,16 @@ class ExhaustedRequests:
                 F.least(*landed).alias("all_landed"),
             )
         )
-        return start(requests.filter("all_landed"), self.folder, self.retried.write, "update", trigger)
+        return start(requests.filter("all_landed"), self.folder, self._write, "update", trigger)
+
+    def _write(self, changed: DataFrame, batch_id: int) -> None:
+        self.retried.write(changed, batch_id)
+        latest = self.retried.read_latest(changed.sparkSession, REQUEST_KEY)
+        self.exhausted.write(latest.filter(~F.col("answered")))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The list as of the last batch."""
-        latest = self.retried.read_latest(spark, REQUEST_KEY)
-        return latest.filter(~F.col("answered")).drop("answered")
+        return self.exhausted.read(spark)
 
 
 class FetchBursts:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wagemill import schemas
 from wagemill.operators.skew import keep_greatest
+from wagemill.schemas import LONG, struct_of
 from wagemill.session import folder_exists, small_table
 
 # Keyword arguments of ``DataStreamWriter.trigger``. None works off what has landed, then stops.
@@ -61,6 +61,28 @@ def start(
             conf.unset(key)
 
 
+def _read_published(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    if not folder_exists(spark, folder):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(folder)
+
+
+@dataclass(frozen=True)
+class ReportTable:
+    """A Parquet table that every micro-batch publishes anew as a whole."""
+
+    folder: str
+    schema: StructType
+
+    def write(self, rows: DataFrame) -> None:
+        """Publish the report in place of the one before."""
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.folder)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The report as the last batch left it; empty before the first."""
+        return _read_published(spark, self.folder, self.schema)
+
+
 @dataclass(frozen=True)
 class BatchTable:
     """A Parquet table with one partition per micro-batch, which a repeated batch replaces."""
@@ -75,10 +97,7 @@ class BatchTable:
         writer.partitionBy("batch_id").parquet(self.folder)
 
     def _batches(self, spark: SparkSession) -> DataFrame:
-        schema = schemas.struct_of(*self.schema, batch_id=schemas.LONG)
-        if not folder_exists(spark, self.folder):
-            return small_table(spark, [], schema)
-        return spark.read.schema(schema).parquet(self.folder)
+        return _read_published(spark, self.folder, struct_of(*self.schema, batch_id=LONG))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The rows of all batches."""
