@@ -50,16 +50,6 @@ def _only_codes(rows: DataFrame, options: Namespace) -> DataFrame:
     return rows.filter(rows["occupation_code"].isin(options.codes)) if options.codes else rows
 
 
-def _describe(result: loads.LoadResult | None) -> str:
-    if result is None:
-        return "invalid arguments"
-    outcome = f"{result.load.year} {result.load.occupation_set}: {result.status}"
-    if result.status == "skipped":
-        return f"{outcome}, the year already has {result.existing_count} available facts"
-    counts = f"{result.requested} requested, {result.successful} successful, {result.errors} errors"
-    return f"{outcome}, {counts}, {result.duration_seconds:.1f} s"
-
-
 def _outside(options: Namespace) -> exchange.Folder | exchange.Database:
     return exchange.outside_store(json.loads(Path(options.settings).read_text(encoding="utf-8")))
 
@@ -93,7 +83,7 @@ def load(options: Namespace) -> None:
     store = _store(options)
     responses = read_table(store.spark, options.responses, schemas.RESPONSES)
     for result in loads.run_loads(store, responses, asked):
-        print(_describe(result))
+        print(result)
 
 
 def follow(options: Namespace) -> None:
@@ -124,7 +114,7 @@ def queue(options: Namespace) -> None:
     responses = read_table(store.spark, options.responses, schemas.RESPONSES)
     runs = read_table(store.spark, options.runs, schemas.LOAD_QUEUE)
     for run_id, result in loads.replay_queue(store, responses, runs).items():
-        print(f"run {run_id}: {_describe(result)}")
+        print(f"run {run_id}: {result or 'invalid arguments'}")
 
 
 def merge(options: Namespace) -> None:

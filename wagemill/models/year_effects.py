@@ -34,8 +34,8 @@ def year_wage_effects(facts: DataFrame) -> DataFrame:
 
     linked = _linked_to_first(overlap > 0)
     free = np.flatnonzero(linked)[1:]
-    effects = np.zeros(len(years))
-    effects[free] = np.linalg.solve((np.diag(counts) - overlap)[np.ix_(free, free)], deviations[free])
+    system, effects = np.diag(counts) - overlap, np.zeros(len(years))
+    effects[free] = np.linalg.solve(system[np.ix_(free, free)], deviations[free])
     index = [float(100 * np.exp(effect)) if ok else None for effect, ok in zip(effects, linked)]
     return small_table(facts.sparkSession, zip(years, counts, index), _INDEX)
 

@@ -17,7 +17,9 @@ from wagemill.operators.responses import (
 from wagemill.operators.skew import with_neighbours
 
 
-def contested_keys(rows: DataFrame, record_id: str, key: list[str], content: list[str]) -> DataFrame:
+def contested_keys(
+    rows: DataFrame, record_id: str, key: list[str], content: list[str]
+) -> DataFrame:
     """Keys that several records claim, with the number of records and of different contents."""
     return (
         rows.dropna(subset=key)

@@ -175,6 +175,7 @@ def clipped_level_wages(catalog: DataFrame, facts: DataFrame, deviations: int =
     and aggregates the cached tallies again, for the groups that have not settled. The plan does
     not grow with the passes, and integer arithmetic decides a value on the edge exactly.
     """
+    spark = facts.sparkSession
     cents = (F.col("median_wage") * 100).cast("long").alias("cents")
     with cached(level_wages(catalog, facts).groupBy(*LEVEL_YEAR, cents).count()) as tallies:
         original = _moments(tallies)
@@ -185,7 +186,7 @@ def clipped_level_wages(catalog: DataFrame, facts: DataFrame, deviations: int =
             if moments.within(deviations) != (moments.least, moments.most)
         }:
             rows = [(*group, *limits) for group, limits in narrowed.items()]
-            bounded = join_groups(tallies, small_table(facts.sparkSession, rows, _BOUNDS), LEVEL_YEAR)
+            bounded = join_groups(tallies, small_table(spark, rows, _BOUNDS), LEVEL_YEAR)
             kept |= _moments(bounded.filter(F.col("cents").between(F.col("low"), F.col("high"))))
             passes |= {group: passes[group] + 1 for group in narrowed}
 
@@ -200,4 +201,4 @@ def clipped_level_wages(catalog: DataFrame, facts: DataFrame, deviations: int =
         )
         for group, moments in kept.items()
     ]
-    return small_table(facts.sparkSession, results, _CLIPPED)
+    return small_table(spark, results, _CLIPPED)

@@ -85,17 +85,34 @@ def as_facts(records: DataFrame, first_id: int, created: datetime) -> DataFrame:
     )
 
 
-def merge_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Upsert by occupation and year. A match replaces all but the identity, even with nulls."""
-    values = [name for name in schemas.STORED_FACTS.names if name not in FACT_KEY]
-    old = stored.select(*FACT_KEY, F.struct(*values).alias("old"))
-    new = incoming.select(*FACT_KEY, F.struct(*values).alias("new"))
-    first, last = F.coalesce("old", "new"), F.coalesce("new", "old")
-    return old.join(new, list(FACT_KEY), "full").select(
-        *FACT_KEY, *((first if name in IDENTITY else last)[name].alias(name) for name in values)
+def precedence(origin: Column) -> Column:
+    """Greater for later figures, then for a lower attempt, then for a lower response id."""
+    return F.struct(
+        origin["as_of"].alias("as_of"),
+        F.bitwise_not(origin["attempt"]).alias("attempt"),
+        F.bitwise_not(origin["response_id"]).alias("response_id"),
     )
 
 
+def merge_facts(stored: DataFrame, incoming: DataFrame, only_newer: bool = False) -> DataFrame:
+    """Upsert by occupation and year. A match replaces all but the identity, even with nulls.
+
+    With ``only_newer``, a stored fact stays unless the incoming one's origin takes precedence.
+    """
+    values = [name for name in schemas.STORED_FACTS.names if name not in FACT_KEY]
+    old = stored.selectExpr(*FACT_KEY, f"struct({', '.join(values)}) AS old")
+    new = incoming.selectExpr(*FACT_KEY, f"struct({', '.join(values)}) AS new")
+    matched = old.join(new, list(FACT_KEY), "full")
+    if only_newer:
+        is_newer = precedence(F.col("new.origin")) > precedence(F.col("old.origin"))
+        matched = matched.withColumn("new", F.when(is_newer, F.col("new")))
+    merged = [
+        f"coalesce({'old, new' if name in IDENTITY else 'new, old'}).{name} AS {name}"
+        for name in values
+    ]
+    return matched.selectExpr(*FACT_KEY, *merged)
+
+
 def levels_from_responses(catalog: DataFrame, responses: DataFrame) -> DataFrame:
     """The pay-by-level report of the latest year, straight from landed responses.
 

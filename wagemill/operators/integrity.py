@@ -61,7 +61,9 @@ def store_integrity(catalog: DataFrame, facts: DataFrame, log: DataFrame) -> Dat
         ],
     }
     labelled = [
-        found.withColumn("table_name", F.lit(table)) for table in findings for found in findings[table]
+        found.withColumn("table_name", F.lit(table))
+        for table, checks in findings.items()
+        for found in checks
     ]
     required = ~F.col("rule").isin(*ADVISORY_RULES)
     return reduce(DataFrame.unionByName, labelled).select(

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from wagemill.domain import CLASSIFICATION, FIGURES, TOTAL
 from wagemill.functions.wages import exact_mean
 
-SNAPSHOT_CATALOG_COLUMNS = ("occupation_code", "occupation_name", *CLASSIFICATION)
-SNAPSHOT_FACT_COLUMNS = (
+SNAPSHOT_COLUMNS = (
+    "occupation_code",
+    "occupation_name",
+    *CLASSIFICATION,
     "data_year",
     *FIGURES,
     "median_hourly",
@@ -52,21 +54,21 @@ def current_snapshot(catalog: DataFrame, facts: DataFrame) -> DataFrame:
     An occupation whose facts all lie in other years is left out. ``facts`` must carry the derived
     fields. Other years are read for their codes alone.
     """
-    occupations = catalog.select(*SNAPSHOT_CATALOG_COLUMNS)
     latest = facts.filter(F.col("data_year") == latest_year(facts))
-    loaded = occupations.join(
-        latest.select("occupation_code", *SNAPSHOT_FACT_COLUMNS), "occupation_code"
+    loaded = facts.select("occupation_code").distinct().withColumn("has_facts", F.lit(True))
+    return (
+        catalog.join(latest, "occupation_code", "left")
+        .join(loaded, "occupation_code", "left")
+        .filter(F.isnotnull("data_year") | F.isnull("has_facts"))
+        .select(*SNAPSHOT_COLUMNS)
     )
-    codes = facts.select("occupation_code").distinct()
-    never_loaded = occupations.join(codes, "occupation_code", "left_anti")
-    return loaded.unionByName(never_loaded, allowMissingColumns=True)
 
 
 def occupations_by_wage(catalog: DataFrame, facts: DataFrame) -> DataFrame:
     """The available rows of the snapshot, from the highest median wage down."""
     return (
         with_catalog(current_facts(facts), catalog, "occupation_name", *CLASSIFICATION)
-        .select(*SNAPSHOT_CATALOG_COLUMNS, *SNAPSHOT_FACT_COLUMNS)
+        .select(*SNAPSHOT_COLUMNS)
         .orderBy(F.desc_nulls_last("median_wage"), "occupation_code")
     )
 

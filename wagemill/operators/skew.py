@@ -13,8 +13,8 @@ from wagemill.functions.clock import MINUTE, period_number
 
 
 def salt_count(rows: DataFrame) -> int:
-    """Into how many parts a hot key is split: enough to reach every shuffle partition."""
-    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many parts a hot key is split: enough to fill all shuffle partitions evenly."""
+    return 16 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:

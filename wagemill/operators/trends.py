@@ -91,14 +91,16 @@ def pay_growth_sources(facts: DataFrame) -> DataFrame:
 
     Among the occupations with a mean wage and workers in both years, ``raises`` is the change at
     last year's head counts and ``shifts`` what moving workers added. ``turnover`` is the rest,
-    due to occupations that entered or left the data. The three add up to ``wage_change``.
+    due to occupations that entered or left the data. Averages are rounded to the cent before they
+    are compared, so the three add up to ``wage_change`` exactly.
     """
     staffed = available(facts).filter("employment > 0 AND mean_wage > 0")
 
     def average(workers: str, wage: str) -> Column:
-        return F.sum(F.col(workers) * F.col(wage)).cast("double") / F.sum(workers)
+        return (F.sum(F.col(workers) * F.col(wage)) / F.sum(workers)).cast(ANNUAL_WAGE)
 
-    overall = staffed.groupBy("data_year").agg(average("employment", "mean_wage").alias("mean_wage"))
+    current = average("employment", "mean_wage")
+    overall = staffed.groupBy("data_year").agg(current.alias("mean_wage"))
     before = overall.select(
         (F.col("data_year") + 1).alias("data_year"), F.col("mean_wage").alias("mean_before")
     )
@@ -107,7 +109,7 @@ def pay_growth_sources(facts: DataFrame) -> DataFrame:
         F.count("*").alias("matched"),
         average("before.employment", "before.mean_wage").alias("start"),
         average("before.employment", "mean_wage").alias("raised"),
-        average("employment", "mean_wage").alias("shifted"),
+        current.alias("shifted"),
     )
     change = F.col("mean_wage") - F.col("mean_before")
     years = steps.join(overall, "data_year").join(before, "data_year")

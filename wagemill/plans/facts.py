@@ -37,7 +37,13 @@ def years_of(rows: DataFrame) -> list[int]:
     return [year for (year,) in rows.select("data_year").distinct().collect()]
 
 
-def upsert(store: Store, records: DataFrame, years: Collection[int], run_time: datetime) -> Merge:
+def upsert(
+    store: Store,
+    records: DataFrame,
+    years: Collection[int],
+    run_time: datetime,
+    only_newer: bool = False,
+) -> Merge:
     """Insert or replace one fact per record. Only the records' ``years`` are rewritten.
 
     The records must be accepted ones, at most one per occupation and year.
@@ -48,7 +54,7 @@ def upsert(store: Store, records: DataFrame, years: Collection[int], run_time: d
         incoming = as_facts(records, merge.first_id, run_time)
         stamped = incoming.withColumn("merge_id", F.lit(merge.merge_id))
         affected = facts.filter(F.col("data_year").isin(*years))
-        store.replace_partitions(FACTS, merge_facts(affected, stamped))
+        store.replace_partitions(FACTS, merge_facts(affected, stamped, only_newer))
     return merge
 
 
@@ -58,8 +64,10 @@ def merge_staged(store: Store, staged: DataFrame, run_time: datetime | None = No
     checked = materialized(check_staged(staged, store.catalog), "checked-records")
     accepted = checked.filter(F.isnull("reasons"))
     origin = F.struct("staged_at", F.lit(None), F.lit(None)).cast(schemas.ORIGIN)
-    records = current_records(accepted).withColumns(
-        {"raw_api_response": F.col("raw_response"), "origin": origin, "updated_date": F.lit(run_time)}
+    records = (
+        current_records(accepted)
+        .withColumnRenamed("raw_response", "raw_api_response")
+        .withColumns({"origin": origin, "updated_date": F.lit(run_time)})
     )
     _, merge = concurrently(
         store.spark,

@@ -9,9 +9,10 @@ A forced load replaces stored figures even where its fetch failed, and so can bl
 ``refresh_impact_preview`` shows beforehand which facts that would hit.
 """
 
+import logging
 import time
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
@@ -27,6 +28,8 @@ from wagemill.plans.facts import Merge, upsert
 from wagemill.session import cached, concurrently
 from wagemill.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass
 class LoadResult:
@@ -48,6 +51,13 @@ class LoadResult:
         self.requested, self.successful, self.errors = requested, successful, errors
         self.status = "success" if not errors else "partial" if successful else "failed"
 
+    def __str__(self) -> str:
+        outcome = f"{self.load.year} {self.load.occupation_set}: {self.status}"
+        if self.status == "skipped":
+            return f"{outcome}, the year already has {self.existing_count} available facts"
+        counts = f"{self.requested} requested, {self.successful} successful, {self.errors} errors"
+        return f"{outcome}, {counts}, {self.duration_seconds:.1f} s"
+
 
 class LoadBatch:
     """A list of loads on its way into the store: call ``write_facts``, then ``write_log``.
@@ -92,6 +102,8 @@ class LoadBatch:
             result.duration_seconds = time.monotonic() - self._started
         if self._executed:
             self._trail.finish([self._log_entry(result) for result in self._executed.values()])
+        for result in self._results.values():
+            logger.info("Load of %s", result)
         return list(self._results.values())
 
     def _candidates(self) -> dict[int, Load]:
@@ -128,7 +140,7 @@ class LoadBatch:
         effects = self._effects(so_far, [year])
         return self._available[year] + sum(effect.gained for effect in effects.values())
 
-    def _effects(self, records: DataFrame, years: Sequence[int]) -> dict[int, Row]:
+    def _effects(self, records: DataFrame, years: Collection[int]) -> dict[int, Row]:
         in_years = F.col("data_year").isin(list(years))
         accepted = records.filter(in_years & F.isnull("reasons"))
         effects = load_effects(self._store.facts.filter(in_years), accepted)
@@ -137,7 +149,7 @@ class LoadBatch:
     def _write(self, records: DataFrame) -> dict[int, Row]:
         """Write the executed loads' records. The journal entry precedes any change to the facts."""
         executed = self._executed.values()
-        years = sorted({result.load.year for result in executed if result.requested > result.errors})
+        years = {result.load.year for result in executed if result.requested > result.errors}
         refused = records.filter(F.isnotnull("reasons"))
         effects, *_ = concurrently(
             self._store.spark,
@@ -158,8 +170,8 @@ class LoadBatch:
 
     def _note_errors(self, refused: DataFrame) -> None:
         """Fetch no more messages than can fit each log row. Every refusal is in the quarantine."""
-        errors = {number: result.errors for number, result in self._executed.items() if result.errors}
-        if not errors:
+        errors = {number: result.errors for number, result in self._executed.items()}
+        if not any(errors.values()):
             return
         number_column, room = F.col("load_number"), refresh_log.MAX_MESSAGES
         messages = refused.select(number_column, refresh_log.error_message().alias("message"))

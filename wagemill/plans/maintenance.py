@@ -1,5 +1,6 @@
 """Jobs that set up a store, fill it from existing tables, and enforce retention."""
 
+import logging
 from datetime import UTC, date, datetime
 from functools import partial
 
@@ -15,6 +16,8 @@ from wagemill.sources.standard_occupations import standard_occupations
 from wagemill.sources.store import CATALOG, FACTS, JOURNAL, LOG, Store, Table
 from wagemill.sources.views import publish_views
 
+logger = logging.getLogger(__name__)
+
 # How many years before the current one are kept.
 RETENTION_YEARS = 5
 
@@ -27,7 +30,9 @@ def set_up(store: Store, lines: DataFrame | None = None, run_time: datetime | No
     store.reset()
     extend_catalog(store, standard_occupations(store.spark) if lines is None else lines, run_time)
     publish_views(store)
-    return store.catalog.count()
+    stored = store.catalog.count()
+    logger.info("Set up %s with %d occupations", store.location, stored)
+    return stored
 
 
 def fill_store(

@@ -51,7 +51,8 @@ def fresh_store(
 ) -> Store:
     """A new store in the work folder, holding copies of the given input tables."""
     store = Store.open(spark, work_folder(spark, "store"))
-    maintenance.fill_store(store, catalog, None if facts is None else spread(facts, "data_year"), log)
+    by_year = None if facts is None else spread(facts, "data_year")
+    maintenance.fill_store(store, catalog, by_year, log)
     return store
 
 
@@ -198,7 +199,7 @@ def table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     tables = InputTables(spark, folder)
     outside = exchange.outside_store({"folder": work_folder(spark, "export")})
     exchange.export_tables(outside, tables.catalog, tables.facts, tables.log)
-    occupations, facts, log = exchange.import_tables(spark, outside)
+    catalog, facts, log = exchange.import_tables(spark, outside)
 
     def listed(name: str, rows: DataFrame, key: str, text: str, time: str) -> DataFrame:
         shared = ("data_year", "median_wage")
@@ -212,6 +213,6 @@ def table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
     return (
         listed(FACTS.name, facts, "id", "raw_api_response", "updated_date")
-        .union(listed(CATALOG.name, occupations, "occupation_code", "occupation_name", "updated_date"))
+        .union(listed(CATALOG.name, catalog, "occupation_code", "occupation_name", "updated_date"))
         .union(listed(LOG.name, log, "id", "error_details", "refresh_date"))
     )

@@ -1,16 +1,19 @@
 WITH staffed AS (
-  SELECT occupation_code, data_year, employment::HUGEINT AS workers, mean_wage AS wage,
-         sum(workers * wage) OVER (PARTITION BY data_year)
-           / sum(workers) OVER (PARTITION BY data_year) AS overall
+  SELECT occupation_code, data_year, employment::HUGEINT AS workers, (mean_wage * 100)::HUGEINT AS cents,
+         sum(workers * (2 * cents + 1)) OVER same_year // sum(2 * workers) OVER same_year AS overall
   FROM wage_facts WHERE data_available AND employment > 0 AND mean_wage > 0
+  WINDOW same_year AS (PARTITION BY data_year)
+), averages AS (
+  SELECT this.data_year, count(*) AS matched, max(this.overall) AS now, max(before.overall) AS earlier,
+         sum(before.workers * (2 * before.cents + 1)) // sum(2 * before.workers) AS start,
+         sum(before.workers * (2 * this.cents + 1)) // sum(2 * before.workers) AS raised,
+         sum(this.workers * (2 * this.cents + 1)) // sum(2 * this.workers) AS shifted
+  FROM staffed this
+  JOIN staffed before
+    ON before.occupation_code = this.occupation_code AND before.data_year = this.data_year - 1
+  GROUP BY this.data_year
 )
-SELECT this.data_year, count(*) AS matched, max(this.overall) AS mean_wage,
-       mean_wage - max(before.overall) AS wage_change,
-       sum(before.workers * (this.wage - before.wage)) / sum(before.workers) AS raises,
-       sum(this.workers * this.wage) / sum(this.workers)
-         - sum(before.workers * this.wage) / sum(before.workers) AS shifts,
+SELECT data_year, matched, now * 0.01 AS mean_wage, (now - earlier) * 0.01 AS wage_change,
+       (raised - start) * 0.01 AS raises, (shifted - raised) * 0.01 AS shifts,
        wage_change - raises - shifts AS turnover
-FROM staffed this
-JOIN staffed before
-  ON before.occupation_code = this.occupation_code AND before.data_year = this.data_year - 1
-GROUP BY this.data_year
+FROM averages

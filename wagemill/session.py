@@ -19,7 +19,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     defaults = {
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
-        # Recording the Python call site of every expression makes plans four times as slow to build.
+        # Recording the Python call site of every expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName("wagemill").config(map={**defaults, **(settings or {})})
@@ -59,6 +59,12 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The one full spelling of a path: absolute, and with its file system."""
+    file_system, path = _locate(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as a new Parquet table and return a scan of it. The folder must not exist."""
     rows.write.parquet(folder)

@@ -13,7 +13,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wagemill import schemas
 from wagemill.domain import MAX_CODE_LENGTH
@@ -80,13 +79,16 @@ class Database:
             ends = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) ids"
             low, high = (end or 0 for end in scan(ends).first())
             return scan(name, "id", low, high, self.connections)
-
-        code = self._quoted("occupation_code")
-        cuts = sorted({f"'{100 * part // self.connections:02}'" for part in range(self.connections)})
-        ranges = [f"{code} >= {low} AND {code} < {high}" for low, high in pairwise(cuts[1:])]
-        if len(cuts) == 1:
-            return scan(name)
-        return scan(name, predicates=[f"{code} < {cuts[1]}", *ranges, f"{code} >= {cuts[-1]}"])
+        return scan(name, predicates=self._code_ranges())
+
+    def _code_ranges(self) -> list[str] | None:
+        """Conditions that between them cover every code once, a null one included."""
+        code, parts = self._quoted("occupation_code"), min(self.connections, 100)
+        cuts = [f"'{100 * part // parts:02}'" for part in range(1, parts)]
+        if not cuts:
+            return None
+        inner = [f"{code} >= {low} AND {code} < {high}" for low, high in pairwise(cuts)]
+        return [f"{code} IS NULL OR {code} < {cuts[0]}", *inner, f"{code} >= {cuts[-1]}"]
 
     def _quoted(self, column: str) -> str:
         backticks = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))

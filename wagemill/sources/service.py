@@ -32,7 +32,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Sends one payload and returns the body. Raises ``OSError`` if nothing came back.
 Transport = Callable[[str], str]
 
-_ATTEMPTS = struct_of(*(RESPONSES[name] for name in (*REQUEST_KEY, "attempt", "fetched_at", "body")))
+_ATTEMPT_COLUMNS = (*REQUEST_KEY, "attempt", "fetched_at", "body")
+_ATTEMPTS = struct_of(*(RESPONSES[name] for name in _ATTEMPT_COLUMNS))
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,11 @@ class Connection:
     def fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn the task's requests into one row per attempt."""
         for batch in batches:
-            requests = batch.to_pylist()
-            rows = [asked | tried for asked in requests for tried in self.attempts(asked["payload"])]
+            rows = [
+                request | attempt
+                for request in batch.to_pylist()
+                for attempt in self.attempts(request["payload"])
+            ]
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_ATTEMPTS))
 
     def attempts(self, payload: str) -> Iterator[dict]:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from wagemill import schemas
 from wagemill.functions.clock import EXACT_TIMESTAMPS
-from wagemill.session import configured, folder_exists
+from wagemill.session import configured, folder_exists, qualified
 
 
 @dataclass(frozen=True)
@@ -50,8 +50,9 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None) -> None:
         self.spark = configured(spark)
-        self.location = str(location).rstrip("/")
-        self.database = database or f"wages_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        self.location = qualified(spark, str(location))
+        digest = hashlib.sha256(self.location.encode()).hexdigest()
+        self.database = database or f"wages_{digest[:16]}"
         if not self.database.isidentifier():
             raise ValueError(f"not a plain database name: {self.database!r}")
 
@@ -63,6 +64,8 @@ class Store:
             f"CREATE DATABASE IF NOT EXISTS {store.database} LOCATION :folder",
             args={"folder": store.location},
         )
+        if spark.catalog.getDatabase(store.database).locationUri != store.location:
+            raise ValueError(f"the database {store.database} does not lie in {store.location}")
         for table in TABLES:
             if spark.catalog.tableExists(store.name_of(table)):
                 store.refresh(table)
@@ -138,7 +141,7 @@ class Store:
     def drop_partitions(self, table: Table, values: Iterable[int | str]) -> None:
         """Delete whole partitions for good.
 
-        Dropping only unlists a partition of a table with its own location, so each is emptied first.
+        In a table with its own location a drop only unlists a partition, so each is emptied first.
         """
         name, spec = self.name_of(table), f"PARTITION ({table.partition} = :value)"
         nothing = f"SELECT {', '.join('NULL' for _ in table.data_columns)} WHERE false"

@@ -2,7 +2,7 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 from wagemill.domain import FACT_KEY, FIGURES
 from wagemill.functions.wages import has_figure, rounded_figures
 from wagemill.operators import responses as landed
-from wagemill.operators.facts import current_records, staged_reasons, with_range_reasons
+from wagemill.operators.facts import current_records, precedence, staged_reasons, with_range_reasons
 from wagemill.operators.reports import level_summary
 from wagemill.operators.skew import keep_greatest, salted_lookup
 from wagemill.plans.facts import upsert, years_of
@@ -72,15 +72,6 @@ class SeriesPoints:
         return self.points.read(spark)
 
 
-def _precedence(origin: Column) -> Column:
-    """Greater for a later request, then for a lower attempt, then for a lower response id."""
-    return F.struct(
-        origin["as_of"].alias("as_of"),
-        F.bitwise_not(origin["attempt"]).alias("attempt"),
-        F.bitwise_not(origin["response_id"]).alias("response_id"),
-    )
-
-
 class FactRefresher:
     """Keeps the stored facts current as single-year responses land.
 
@@ -117,20 +108,13 @@ class FactRefresher:
     def _merge(store: Store, batch: DataFrame, now: datetime) -> None:
         active = store.catalog.filter("is_active").select("occupation_code", "is_active")
         usable, unfit = batch.filter(F.isnull("reasons")), batch.filter(F.isnotnull("reasons"))
-        years = years_of(usable)
-        stored = store.facts.filter(F.col("data_year").isin(years))
-        precedence = _precedence(F.col("origin"))
-        newer = (
-            keep_greatest(usable, FACT_KEY, precedence)
-            .join(stored.select(*FACT_KEY, F.col("origin").alias("old")), list(FACT_KEY), "left")
-            .filter(precedence > _precedence(F.col("old")))
-            .join(active, "occupation_code", "left_semi")
-        )
+        best = keep_greatest(usable, FACT_KEY, precedence(F.col("origin")))
+        winners = best.join(active, "occupation_code", "left_semi")
         looked_up = salted_lookup(unfit, active, "occupation_code", spread_by="origin")
         refused = looked_up.filter("is_active").select(*batch.columns)
         concurrently(
             store.spark,
-            lambda: upsert(store, newer, years, now),
+            lambda: upsert(store, winners, years_of(usable), now, only_newer=True),
             lambda: store.quarantine("landed_responses", refused, now),
         )
 

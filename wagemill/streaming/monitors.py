@@ -46,10 +46,10 @@ class FailureWindows:
 
     def start(self, responses: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the stream."""
-        delay = F.unix_micros("landed_at") - F.unix_micros("fetched_at")
-        failed = ~has_succeeded(F.col("body"))
+        delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")).alias("delay")
+        failed = (~has_succeeded(F.col("body"))).alias("failed")
         counts = (
-            responses.select("response_id", "fetched_at", failed.alias("failed"), delay.alias("delay"))
+            responses.select("response_id", "fetched_at", failed, delay)
             .dropDuplicates(["response_id"])
             .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
             .agg(

@@ -17,11 +17,7 @@ from wagemill.session import folder_exists, small_table
 # Keyword arguments of ``DataStreamWriter.trigger``. None works off what has landed, then stops.
 Trigger = Mapping[str, Any] | None
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = {
-    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_inbox(
@@ -42,7 +38,8 @@ def start(
 ) -> StreamingQuery:
     """Start a stream with its checkpoint under ``folder``, or resume it from there.
 
-    Its state goes to RocksDB, off the heap, unless the session has chosen a state store itself.
+    Unless the session says otherwise, state goes to RocksDB, off the heap, in one partition per
+    core. A stream copies these settings when it starts, and keeps its partition count for life.
     """
     writer = (
         rows.writeStream.outputMode(mode)
@@ -51,7 +48,12 @@ def start(
         .foreachBatch(write_batch)
     )
     conf = rows.sparkSession.conf
-    borrowed = {key: value for key, value in _ROCKSDB.items() if conf.get(key, None) is None}
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": rows.sparkSession.sparkContext.defaultParallelism,
+    }
+    borrowed = {key: value for key, value in defaults.items() if conf.get(key, None) is None}
     for key, value in borrowed.items():
         conf.set(key, value)
     try:
