@@ -10,7 +10,8 @@ import random
 from tests.building import RUN_TIME, at, change, fact, occupation, response, staged
 from wagemill.domain import CATEGORIES, FUNCTIONS, LEVELS, OCCUPATION_SETS, REFRESH_STATUSES
 
-CODES = [f"1{n}-00{n}5" for n in range(10)] + ["", "-", "7-1", "0123456789", 'a"b\\', "é😀 ", "A", "a"]
+CODES = [*(f"1{n}-00{n}5" for n in range(10)),
+         "", "-", "7-1", "0123456789", 'a"b\\', "é😀 ", "A", "a"]
 STRANGERS = [None, "a ", "7–1", "01234567890"]
 NAMES = ["Buyers", "BUYERS ", "", "O'Neil; \"Co\" : x", "😀" * 255, "two\nlines"]
 YEARS = [1901, 2019, 2020, 2021, 2022, 2023]
@@ -29,8 +30,9 @@ BROKEN = [None, "", "null", "5", "<html>", '{"status":"REQUEST_SUCCEEDED"', "{}"
           ' \n{"Status":"x","status" : "REQUEST_SUCCEEDED","Results":[1]} ']
 DETAILS = [None, "", "no mark 12", "Failed to insert data for a; b : x : code 7",
            "Failed to insert data for a : code 7; Failed to insert data for b : code 81"]
-INSTANTS = [at(), at(microseconds=1), at(seconds=59), at(minutes=30), at(minutes=60, microseconds=1),
-            at(hours=2), at(hours=23, minutes=59), at(days=1), at(days=9)]
+INSTANTS = [at(), at(microseconds=1), at(seconds=59), at(minutes=30),
+            at(minutes=60, microseconds=1), at(hours=2), at(hours=23, minutes=59), at(days=1),
+            at(days=9)]
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
@@ -50,11 +52,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             "is_active": pick([True, True, True, True, False, None]),
         }
 
+    def some_point():
+        point = {"year": pick(["2021", "2023", 2024, "1999", "23", None]), "value": pick(VALUES)}
+        return pick([point] * 9 + [7])
+
     def some_series(code):
-        points = [
-            pick([{"year": pick(["2021", "2023", 2024, "1999", "23", None]), "value": pick(VALUES)}] * 9 + [7])
-            for _ in range(pick([0, 1, 1, 1, 3]))
-        ]
+        points = [some_point() for _ in range(pick([0, 1, 1, 1, 3]))]
         stem = "OEUN0000000000000" + code.replace("-", "").rjust(6, "0")
         series_id = pick([stem + end for end in ("01", "04", "13") * 3] + ["X13", "X99", 101, None])
         listed = {"seriesID": series_id, "data": pick([points] * 9 + ["n/a", {"value": "5"}, None])}
@@ -63,7 +66,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def some_response():
         code = pick([*CODES, *STRANGERS[1:], *CODES[:1] * 8])
         results = {"series": [some_series(code) for _ in range(pick([0, 2, 3, 3, 5]))]}
-        document = {"Results": results, "status": "REQUEST_SUCCEEDED", "message": pick([[], ["é 1"]])}
+        messages = pick([[], ["é 1"]])
+        document = {"Results": results, "status": "REQUEST_SUCCEEDED", "message": messages}
         text = json.dumps(document, indent=pick([None, 1]), separators=pick([None, (",", ":")]))
         start, end = pick([(2024, 2024), (2023, 2023), (2023, 2023), (2020, 2024), (1800, 1800)])
         return response(
@@ -124,10 +128,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         )
         for _ in range(400)
     ]
-    lines = [
-        occupation(pick([*CODES[:2], *STRANGERS, "n1", "n2"]), line_id=n, **description(None, "Core"))
-        for n in range(60)
-    ]
+    offered = [*CODES[:2], *STRANGERS, "n1", "n2"]
+    lines = [occupation(pick(offered), line_id=n, **description(None, "Core")) for n in range(60)]
     changes = [
         change(
             pick(CODES[:8] + STRANGERS[:2]),

@@ -4,6 +4,7 @@ import itertools
 import json
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -50,6 +51,19 @@ def frame(spark: SparkSession, schema: StructType, *rows: dict) -> DataFrame:
     return spark.createDataFrame(_arrow(schema, list(rows)), schema)
 
 
+class Frames:
+    """Makes a DataFrame of each input table from rows."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.catalog = partial(frame, spark, schemas.CATALOG)
+        self.facts = partial(frame, spark, schemas.FACTS)
+        self.log = partial(frame, spark, schemas.REFRESH_LOG)
+        self.responses = partial(frame, spark, schemas.RESPONSES)
+        self.staged = partial(frame, spark, schemas.STAGED_WAGES)
+        self.intake = partial(frame, spark, schemas.CATALOG_INTAKE)
+        self.changes = partial(frame, spark, schemas.CATALOG_CHANGES)
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> Path:
     """Write a complete input folder. Tables that are not given are empty."""
     for name, schema in INPUT_SCHEMAS.items():

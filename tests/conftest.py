@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.building import Frames
 from wagemill.session import build_session
 from wagemill.sources.store import Store
 
@@ -16,7 +17,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -33,6 +34,12 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def make(spark: SparkSession) -> Frames:
+    """Builds small input tables."""
+    return Frames(spark)
+
+
 @pytest.fixture
 def store(spark: SparkSession, tmp_path: Path) -> Store:
     """An empty store."""

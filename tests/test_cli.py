@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.building import change, fact, figures, frame, occupation, response, staged, write_tables
+from tests.building import change, fact, figures, occupation, response, staged, write_tables
 from tests.comparing import values
 from wagemill import schemas
 from wagemill.cli import API_KEY_VARIABLE, main
@@ -38,7 +38,8 @@ def test_a_store_is_set_up_loaded_edited_and_moved(spark, run, tmp_path):
     assert "Logisticians" in run("inspect", store, landed, "--year", 2024, "--codes", "13-1081")
     assert "2024 core: success, 14 requested, 1 successful" in run("load", store, landed)
     assert "skipped, the year already has 1 available" in run("load", store, landed)
-    run("follow", store, _as_inbox(spark, landed, tmp_path))
+    spark.read.parquet(str(landed)).write.parquet(str(tmp_path / "inbox"))
+    run("follow", store, tmp_path / "inbox")
     assert "2019" in run("recent", store)
     assert "added" in run("extend", store, lines)
     run("merge", store, tmp_path / "staged_wages.parquet")
@@ -51,16 +52,11 @@ def test_a_store_is_set_up_loaded_edited_and_moved(spark, run, tmp_path):
     settings.write_text(json.dumps({"folder": str(tmp_path / "exported")}))
     run("export", store, settings)
     run("import", copy, settings)
-    old, new = (Store.open(spark, folder).facts.drop("origin", "merge_id") for folder in (store, copy))
-    assert values(new) == values(old)
+    old, new = (Store.open(spark, folder).facts for folder in (store, copy))
+    assert values(new.drop("origin", "merge_id")) == values(old.drop("origin", "merge_id"))
     assert "Core SCM Professional" in run("query", "levels_by_wage", tmp_path / "exported")
 
 
-def _as_inbox(spark, table, tmp_path):
-    spark.read.parquet(str(table)).write.parquet(str(tmp_path / "inbox"))
-    return tmp_path / "inbox"
-
-
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
@@ -70,7 +66,9 @@ def _as_inbox(spark, table, tmp_path):
         (["fetch", "https://service.invalid/", "landed"], "needs an API key"),
     ],
 )
-def test_mistakes_are_named_and_write_nothing(run, capsys, monkeypatch, tmp_path, arguments, complaint):
+def test_mistakes_are_named_and_write_nothing(
+    run, capsys, monkeypatch, tmp_path, arguments, complaint
+):
     monkeypatch.delenv(API_KEY_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match="2"):
         run(arguments[0], tmp_path / "store", *arguments[1:])
@@ -78,12 +76,12 @@ def test_mistakes_are_named_and_write_nothing(run, capsys, monkeypatch, tmp_path
     assert not any(tmp_path.iterdir())
 
 
-def test_broken_tables_are_not_imported_and_fail_the_check(spark, run, store):
-    catalog = frame(spark, schemas.CATALOG, occupation("a"), occupation("b", occupation_level="Boss"))
-    facts = frame(spark, schemas.FACTS, fact("a", 2024), fact("a", 2024), fact("orphan", 2024))
+def test_broken_tables_are_not_imported_and_fail_the_check(make, run, store):
+    catalog = make.catalog(occupation("a"), occupation("b", occupation_level="Boss"))
+    facts = make.facts(fact("a", 2024), fact("a", 2024), fact("orphan", 2024))
     broken = r"bad_level \(1\), wage_facts repeated_key \(2\), wage_facts unknown_code \(1\)"
     with pytest.raises(ValueError, match=broken):
-        restore(store, catalog, facts, frame(spark, schemas.REFRESH_LOG))
+        restore(store, catalog, facts, make.log())
     assert store.catalog.isEmpty()
 
     fill_store(store, catalog, facts)

@@ -5,9 +5,8 @@ import uuid
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.building import at, figures, frame, response, write_tables
+from tests.building import at, figures, response, write_tables
 from tests.comparing import values
-from wagemill import schemas
 from wagemill.sources import exchange
 from wagemill.sources.inputs import InputTables
 from wagemill.sources.landing import ingest_landing, read_landing, write_landing
@@ -47,10 +46,10 @@ def test_settings_must_name_a_store_and_credentials_are_not_shown():
         exchange.outside_store({})
 
 
-def test_landing_files_keep_every_value_and_set_bad_ones_aside(spark, tmp_path):
+def test_landing_files_keep_every_value_and_set_bad_ones_aside(spark, make, tmp_path):
     # The page and the cut-off line are made up for this test.
     page = response("é ", "<html>\r\n  \"busy\" </html>", fetched_at=at(microseconds=1))
-    landed = frame(spark, schemas.RESPONSES, page, page, response("", None), response("a", figures(1)))
+    landed = make.responses(page, page, response("", None), response("a", figures(1)))
     landing, output = tmp_path / "landing", tmp_path / "output"
     write_landing(landed, str(landing))
     assert values(read_landing(spark, str(landing))) == values(landed)

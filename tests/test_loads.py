@@ -24,14 +24,9 @@ from wagemill.sources.store import QUARANTINE, TABLES, Store
 
 
 @pytest.fixture
-def landed(spark):
-    return lambda *rows: frame(spark, schemas.RESPONSES, *rows)
-
-
-@pytest.fixture
-def small_store(spark, store):
+def small_store(make, store):
     rows = [occupation("a"), occupation("b"), occupation("x", occupation_category="extended")]
-    fill_store(store, frame(spark, schemas.CATALOG, *rows))
+    fill_store(store, make.catalog(*rows))
     return store
 
 
@@ -42,11 +37,10 @@ def tables(request, spark, data_dir, tmp_path_factory):
     return InputTables(spark, write_tables(tmp_path_factory.mktemp("loads"), **awkward_tables(2)))
 
 
-def test_the_standard_catalogue_is_loaded_year_by_year(store, landed):
+def test_the_standard_catalogue_is_loaded_year_by_year(make, store):
     assert set_up(store) == 19
-    answers = landed(
-        *(response(row[0], figures(10, 50, 60), y) for row in STANDARD_OCCUPATIONS for y in (2023, 2024))
-    )
+    codes, text = [code for code, *_ in STANDARD_OCCUPATIONS], figures(10, 50, 60)
+    answers = make.responses(*(response(code, text, y) for code in codes for y in (2023, 2024)))
     results = run_loads(store, answers, jobs.BACKFILL[:4])
     assert [(r.status, r.existing_count, r.successful, r.facts_after) for r in results] == [
         ("success", 0, 14, 14),
@@ -62,21 +56,22 @@ def test_the_standard_catalogue_is_loaded_year_by_year(store, landed):
     ]
 
 
-def test_a_forced_load_keeps_identities_and_other_years(spark, small_store, landed):
+def test_a_forced_load_keeps_identities_and_other_years(make, small_store):
     stored = [fact(code, 2024, 5, id=n, created_date=at()) for n, code in enumerate("abx")]
-    fill_store(small_store, facts=frame(spark, schemas.FACTS, *stored, fact("a", 2023, 4, id=9)))
+    fill_store(small_store, facts=make.facts(*stored, fact("a", 2023, 4, id=9)))
     untouched = [name for name in small_store.facts.inputFiles() if "=2023" in name]
     answer = response("a", figures(median="100.004", mean="115.004999"))
     too_large = response("x", figures(median=10**8))
 
-    result = refresh(small_store, landed(answer, too_large), 2024, "BOTH", True, RUN_TIME)
+    result = refresh(small_store, make.responses(answer, too_large), 2024, "BOTH", True, RUN_TIME)
 
-    assert (result.status, result.requested, result.successful, result.errors) == ("partial", 3, 1, 1)
+    assert str(result).startswith("2024 both: partial, 3 requested, 1 successful, 1 errors")
     a, b, x = records(small_store.facts.filter("data_year = 2024").orderBy("occupation_code"))
     assert (a["id"], a["created_date"], a["updated_date"]) == (0, at(), RUN_TIME)
     assert (a["median_wage"], a["mean_wage"], a["raw_api_response"]) == (100, 115, answer["body"])
     assert a["wage_distribution"].startswith("Right-skewed")
-    assert (b["id"], b["median_wage"], b["median_hourly"], b["data_available"]) == (1, None, None, False)
+    assert (b["id"], b["median_wage"], b["median_hourly"]) == (1, None, None)
+    assert b["data_available"] is False
     assert (x["median_wage"], x["updated_date"]) == (5, None)
     assert untouched and set(untouched) < set(small_store.facts.inputFiles())
     ((reasons, record),) = values(small_store.read(QUARANTINE), "reasons", "record")
@@ -86,8 +81,8 @@ def test_a_forced_load_keeps_identities_and_other_years(spark, small_store, land
     ]
 
 
-def test_a_load_that_blanks_a_year_opens_it_for_the_next(small_store, landed):
-    answers = landed(
+def test_a_load_that_blanks_a_year_opens_it_for_the_next(make, small_store):
+    answers = make.responses(
         response("a", figures(1)),
         response("a", None, requested_at=at(days=1), landed_at=at(days=1)),
         response("x", figures(2), landed_at=at(days=2)),
@@ -108,17 +103,17 @@ def test_a_load_that_blanks_a_year_opens_it_for_the_next(small_store, landed):
     ]
 
 
-def test_a_skipped_load_reads_no_response(spark, small_store, landed):
-    fill_store(small_store, facts=frame(spark, schemas.FACTS, fact("x", 2024, 5)))
-    poisoned = landed(response("a", "{}")).withColumn("body", F.raise_error(F.lit("was read")))
+def test_a_skipped_load_reads_no_response(make, small_store):
+    fill_store(small_store, facts=make.facts(fact("x", 2024, 5)))
+    poisoned = make.responses(response("a", "{}")).withColumn("body", F.raise_error("was read"))
     result = refresh(small_store, poisoned)
     assert (result.status, result.existing_count, small_store.log.count()) == ("skipped", 1, 0)
 
 
 @pytest.mark.parametrize("arguments", [(1900,), ("2024",), (2024, "all"), (2024, "core", "yes")])
-def test_bad_arguments_stop_a_load_before_any_write(store, landed, arguments):
+def test_bad_arguments_stop_a_load_before_any_write(make, store, arguments):
     with pytest.raises(ValueError):
-        refresh(store, landed(), *arguments)
+        refresh(store, make.responses(), *arguments)
     assert not any(store.partitions(table) for table in TABLES)
 
 
@@ -132,20 +127,20 @@ def test_a_bad_log_row_cannot_be_made(flaw):
         LogEntry(RUN_TIME, 2024, **{"occupation_set": "core", **counts, **flaw})
 
 
-def test_the_log_holds_the_messages_that_fit_and_the_quarantine_all(spark, store, landed):
+def test_the_log_holds_the_messages_that_fit_and_the_quarantine_all(make, store):
     codes = [str(number) for number in range(3000)]
     rows = [occupation(code, occupation_name="é" * (len(code) * 3)) for code in codes]
-    fill_store(store, frame(spark, schemas.CATALOG, *rows))
-    result = refresh(store, landed(*(response(code, figures(10**10)) for code in codes)))
-    ((count, details, status),) = values(store.log, "error_count", "error_details", "refresh_status")
+    fill_store(store, make.catalog(*rows))
+    result = refresh(store, make.responses(*(response(code, figures(10**10)) for code in codes)))
+    *_, count, details, status = store.log.first()
     assert (count, status, result.successful) == (3000, "failed", 0)
     assert MAX_ERROR_DETAILS_BYTES - 72 < len(details.encode()) <= MAX_ERROR_DETAILS_BYTES
     assert all(message.endswith(" : employment_range") for message in details.split("; "))
     assert (store.read(QUARANTINE).count(), store.facts.count()) == (3000, 0)
 
 
-def test_a_stopped_load_is_finished_from_the_folder_alone(spark, small_store, landed):
-    answers = landed(response("a", figures(1)), response("b", figures(10**10)))
+def test_a_stopped_load_is_finished_from_the_folder_alone(spark, make, small_store):
+    answers = make.responses(response("a", figures(1)), response("b", figures(10**10)))
     LoadBatch(small_store, [Load()]).write_facts(answers)
     assert (small_store.facts.count(), small_store.log.count()) == (1, 0)
 

@@ -11,9 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.building import fact, frame, occupation, write_tables
+from tests.building import fact, occupation, write_tables
 from tests.comparing import records, values
-from wagemill import schemas
 from wagemill.domain import FACT_KEY
 from wagemill.models.forecast import forecast_median_wage
 from wagemill.models.function_labels import classify_function
@@ -82,10 +81,11 @@ def test_clipping_matches_removal_value_by_value(tables, facts):
         assert found == pytest.approx(expected)
 
 
-def test_a_value_exactly_three_deviations_out_is_kept(spark):
-    catalog = frame(spark, schemas.CATALOG, *(occupation(str(n)) for n in range(11)))
-    rows = [fact(str(n), 2000 + size, "0.07" if n else "-0.03") for size in (10, 11) for n in range(size)]
-    clipped = clipped_level_wages(catalog, frame(spark, schemas.FACTS, *rows))
+def test_a_value_exactly_three_deviations_out_is_kept(make):
+    catalog = make.catalog(*(occupation(str(n)) for n in range(11)))
+    wages = ["-0.03", *["0.07"] * 10]
+    rows = [fact(str(n), 2000 + size, wages[n]) for size in (10, 11) for n in range(size)]
+    clipped = clipped_level_wages(catalog, make.facts(*rows))
     assert values(clipped, "fact_count", "kept_count", "rounds") == [(10, 10, 0), (11, 10, 1)]
 
 
@@ -96,16 +96,16 @@ def test_year_effects_match_least_squares_with_every_dummy(tables, facts):
     assert {row["data_year"]: row["fact_count"] for row in result} == years
     if paid:
         effects = [*sorted(years)[1:], *{row["occupation_code"] for row in paid}]
-        design = [[e in (row["data_year"], row["occupation_code"]) for e in effects] for row in paid]
+        design = [[e in (r["data_year"], r["occupation_code"]) for e in effects] for r in paid]
         logs = [math.log(row["median_wage"]) for row in paid]
         fitted = np.linalg.lstsq(np.array(design, float), logs)[0][: len(years) - 1]
         assert [row["wage_index"] for row in result] == pytest.approx([100, *100 * np.exp(fitted)])
 
 
-def test_a_year_linked_only_by_a_chain_has_an_index_and_an_unlinked_one_none(spark):
+def test_a_year_linked_only_by_a_chain_has_an_index_and_an_unlinked_one_none(make):
     wages = {"a": {2000: 1, 2003: 2}, "b": {2003: 50, 2004: 75}, "c": {2001: 1, 2002: 9}}
     rows = [fact(code, year, wage) for code in wages for year, wage in wages[code].items()]
-    index = [row[-1] for row in values(year_wage_effects(frame(spark, schemas.FACTS, *rows)))]
+    index = [row[-1] for row in values(year_wage_effects(make.facts(*rows)))]
     assert index == pytest.approx([100, None, None, 200, 300])
 
 
@@ -127,7 +127,8 @@ def test_peer_groups_are_tight_and_distances_are_to_their_means(tables, facts):
     columns = zip(*(raw[row["occupation_code"]] for row in result))
     points = np.array([(np.array(c) - fmean(c)) / (pstdev(c) or math.inf) for c in columns]).T
     groups = np.array([row["cluster_id"] for row in result])
-    to_means = {g: np.linalg.norm(points - points[groups == g].mean(0), axis=1) for g in set(groups)}
+    means = {group: points[groups == group].mean(axis=0) for group in set(groups)}
+    to_means = {group: np.linalg.norm(points - mean, axis=1) for group, mean in means.items()}
     own = np.array([to_means[group][i] for i, group in enumerate(groups)])
     assert [row["distance"] for row in result] == pytest.approx(own, abs=1e-9)
     if len(raw) >= 100:
@@ -136,10 +137,12 @@ def test_peer_groups_are_tight_and_distances_are_to_their_means(tables, facts):
         assert np.sum(own**2) <= 0.5 * np.sum(points**2)
 
 
-def test_identical_occupations_form_one_group(spark):
-    rows = [fact(str(n), 2024, "0.1", mean_wage="0.13", employment=3) for n in range(7)]
-    groups = cluster_occupations(frame(spark, schemas.FACTS, *rows))
-    assert values(groups, "cluster_id", "distance") == [(0, 0)] * 7
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_there_are_no_more_groups_than_distinct_occupations(make, kinds):
+    rows = [fact(str(n), 2024, 1 + n % kinds, mean_wage="1.3", employment=3) for n in range(7)]
+    groups = values(cluster_occupations(make.facts(*rows)))
+    assert {group for _, group, _ in groups} == set(range(kinds))
+    assert [distance for *_, distance in groups] == pytest.approx([0] * 7)
 
 
 def test_every_withheld_or_latest_median_gets_an_estimate(tables, facts):
@@ -185,16 +188,21 @@ def test_forecasts_beat_the_last_median_without_seeing_their_year(sample):
     def back_test(facts):
         return forecast_median_wage(facts).filter("target_year = 2023")
 
-    known = records(back_test(sample.facts).dropna())
+    result = back_test(sample.facts)
+    known = records(result.dropna())
     baseline = typical_error(known, "last_median", "actual_median")
     assert typical_error(known, "forecast_median", "actual_median") < 0.5 * baseline
     blind = back_test(scrambled(sample.facts, 2023, "median_wage", "mean_wage", "employment"))
-    assert values(blind.drop("actual_median")) == values(back_test(sample.facts).drop("actual_median"))
+    assert values(blind.drop("actual_median")) == values(result.drop("actual_median"))
 
 
 def test_functions_are_predicted_for_held_out_and_unclassified_occupations(tables):
     catalog = records(tables.catalog)
-    wanted = [r for r in catalog if r["occupation_code"].endswith(("0", "5")) or not r["scm_function"]]
+    wanted = [
+        row
+        for row in catalog
+        if row["occupation_code"].endswith(("0", "5")) or not row["scm_function"]
+    ]
     trained = Counter(row["scm_function"] for row in catalog if row not in wanted)
     result = run(analysis.classify_function, tables)
     assert len(result) == len(wanted)
@@ -205,13 +213,13 @@ def test_functions_are_predicted_for_held_out_and_unclassified_occupations(table
         assert fmean(r["scm_function"] == r["predicted_function"] for r in tested) > commonest + 0.3
 
 
-def test_case_and_space_do_not_change_a_predicted_function(spark):
+def test_case_and_space_do_not_change_a_predicted_function(make):
     rows = [
         occupation("1", occupation_name="Straße Planners", scm_function="Production Planning"),
         occupation("2", occupation_name="Crate Loaders"),
         occupation("3", occupation_name=" \tSTRASSE PLANNERS ", scm_function=None),
     ]
-    catalog = frame(spark, schemas.CATALOG, *rows)
+    catalog = make.catalog(*rows)
     assert values(classify_function(catalog)) == [("3", None, "Production Planning")]
     untrained = classify_function(catalog, held_out=F.lit(True))
     assert values(untrained, "predicted_function") == [(None,)] * 3

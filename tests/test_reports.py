@@ -2,9 +2,8 @@
 
 import pytest
 
-from tests.building import RUN_TIME, fact, figures, frame, occupation, response
+from tests.building import RUN_TIME, fact, figures, occupation, response
 from tests.comparing import assert_same_rows, records, values
-from wagemill import schemas
 from wagemill.operators import reports, requests
 from wagemill.operators.facts import with_derived_fields
 from wagemill.plans.loads import refresh
@@ -13,17 +12,15 @@ from wagemill.sources.views import publish_views, run_sql
 
 
 @pytest.fixture
-def catalog(spark):
+def catalog(make):
     rows = [occupation(code) for code in "ACDE"]
     rows += [occupation("B", is_active=False), occupation("F", occupation_level="Other")]
-    return frame(spark, schemas.CATALOG, *rows)
+    return make.catalog(*rows)
 
 
 @pytest.fixture
-def facts(spark):
-    return frame(
-        spark,
-        schemas.FACTS,
+def facts(make):
+    return make.facts(
         fact("A", 2023, 90000, employment=5),
         fact("A", 2024, 100000, employment=10),
         fact("A", 2025, data_available=False),
@@ -75,7 +72,7 @@ def test_overlapping_sweeps_ask_once_and_bad_ones_are_refused(catalog):
         requests.Sweep("core", 2024, 2023)
 
 
-def test_views_agree_with_the_reports_and_follow_later_loads(spark, store, catalog, facts):
+def test_views_agree_with_the_reports_and_follow_later_loads(spark, make, store, catalog, facts):
     def views_agree():
         for view, report in {
             "v_current_salary_data": reports.current_snapshot,
@@ -93,7 +90,7 @@ def test_views_agree_with_the_reports_and_follow_later_loads(spark, store, catal
     assert (year_check(2024), year_check(2025)) == ([(3, 1)], [(0, 0)])
     assert run_sql(store, "SELECT * FROM latest_refresh()").isEmpty()
 
-    landed = frame(spark, schemas.RESPONSES, response("A", figures(median=1), 2025))
+    landed = make.responses(response("A", figures(median=1), 2025))
     refresh(store, landed, 2025, run_time=RUN_TIME)
     views_agree()
     assert values(run_sql(store, "SELECT data_year FROM v_salary_summary_by_level")) == [(2025,)]

@@ -2,7 +2,6 @@
 
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.building import at, body, figures, frame, occupation, response, series
@@ -17,17 +16,12 @@ GOOD = '{"status":"REQUEST_SUCCEEDED"}'
 FAILED = '{"status":"REQUEST_THROTTLED"}'
 
 
-@pytest.fixture
-def landed(spark):
-    return lambda *rows: frame(spark, schemas.RESPONSES, *rows)
-
-
 def applied(spark, expression, texts):
     rows = frame(spark, TEXTS, *({"body": text} for text in texts))
     return dict(rows.select("body", expression(F.col("body"))).collect())
 
 
-def test_only_one_complete_object_with_the_exact_status_succeeds(spark, landed):
+def test_only_one_complete_object_with_the_exact_status_succeeds(spark, make):
     outcomes = {
         GOOD: "succeeded",
         f" \n{GOOD}\t": "succeeded",
@@ -55,7 +49,8 @@ def test_only_one_complete_object_with_the_exact_status_succeeds(spark, landed):
         '{"status":"REQUEST_SUCCEEDED","x":"\\q"}': "unreadable",
         '{"status":"REQUEST_SUCCEEDED","x":"raw\ttab"}': "unreadable",
     }
-    decoded = responses.response_outcomes(landed(*(response("a", text) for text in outcomes)))
+    landed = make.responses(*(response("a", text) for text in outcomes))
+    decoded = responses.response_outcomes(landed)
     assert dict(decoded.select("body", "outcome").collect()) == outcomes
     quick = applied(spark, has_succeeded, outcomes)
     assert quick == {text: outcome == "succeeded" for text, outcome in outcomes.items()}
@@ -88,12 +83,12 @@ def test_numbers_are_plain_decimals_below_1e14(spark):
     assert applied(spark, parse_number, expected) == expected
 
 
-def test_bare_numbers_keep_their_digits_and_other_types_count_as_missing(landed):
+def test_bare_numbers_keep_their_digits_and_other_types_count_as_missing(make):
     written = ["1.50", "1E3", "12345678901.1234565", "true", '{"value":1}', '"\\"value\\":1"']
     listed = ",".join(f'{{"seriesID":101,"data":[{{"value" : {value}}}]}}' for value in written)
     text = body().replace("[]", f"[{listed}]")
-    rows = responses.flatten_series(landed(response("a", text))).orderBy("series_position")
-    assert [tuple(row) for row in rows.select("series_id", "raw_value", "parsed_value").collect()] == [
+    rows = responses.flatten_series(make.responses(response("a", text))).orderBy("series_position")
+    assert rows.select("series_id", "raw_value", "parsed_value").collect() == [
         (None, "1.50", Decimal("1.5")),
         (None, "1E3", 1000),
         (None, "12345678901.1234565", Decimal("12345678901.123457")),
@@ -103,8 +98,8 @@ def test_bare_numbers_keep_their_digits_and_other_types_count_as_missing(landed)
     ]
 
 
-def test_figures_come_from_first_points_and_the_last_number_wins(landed):
-    rows = landed(
+def test_figures_come_from_first_points_and_the_last_number_wins(make):
+    rows = make.responses(
         response("first point", body(series("04", "-", "5"))),
         response("repeated", body(series("04", "1"), series("04", "2"), series("04", "-"))),
         response("other measure", body(series("99", "1"))),
@@ -120,10 +115,10 @@ def test_figures_come_from_first_points_and_the_last_number_wins(landed):
     ]
 
 
-def test_the_answer_is_the_first_success_within_three_attempts(landed):
+def test_the_answer_is_the_first_success_within_three_attempts(make):
     second = response("retried", figures(median=2), attempt=2)
     no_values = response("no values", body(series("01")))
-    rows = landed(
+    rows = make.responses(
         response("retried", None),
         second,
         second,
@@ -144,14 +139,14 @@ def test_the_answer_is_the_first_success_within_three_attempts(landed):
     ]
 
 
-def test_a_failed_latest_request_hides_an_earlier_answer(landed):
-    rows = landed(response("a", figures(median=1)), response("a", FAILED, requested_at=at(days=1)))
+def test_a_failed_latest_request_hides_an_earlier_answer(make):
+    rows = make.responses(response("a", figures(1)), response("a", FAILED, requested_at=at(days=1)))
     assert values(responses.parse_responses(rows)) == [("a", 2024, None, None, None, False)]
 
 
-def test_available_years_ignore_values_and_are_not_retried(landed):
+def test_available_years_ignore_values_and_are_not_retried(make):
     listed = body(series("01", "5", year=2023), series("99", "-", year=2021), {"data": "none"})
-    rows = landed(
+    rows = make.responses(
         response("listed", listed, 2020, end_year=2024),
         response("empty", body(series("01")), 2020, end_year=2024),
         response("retried", listed, 2020, end_year=2024, attempt=2),
@@ -161,10 +156,10 @@ def test_available_years_ignore_values_and_are_not_retried(landed):
     assert found == {"listed": [2021, 2023], "empty": None, "retried": None}
 
 
-def test_a_dry_run_covers_unknown_and_unanswered_codes(spark, landed):
+def test_a_dry_run_covers_unknown_and_unanswered_codes(make):
     text = body(message=["one", 2, "three"])
-    catalog = frame(spark, schemas.CATALOG, occupation("13-1081"))
-    dry_run = responses.inspect_occupations(catalog, landed(response("7-7", text)), year=2024)
+    catalog, landed = make.catalog(occupation("13-1081")), make.responses(response("7-7", text))
+    dry_run = responses.inspect_occupations(catalog, landed, year=2024)
     known, unknown = records(dry_run.orderBy("occupation_code"))
     assert known["series_ids"].split(", ") == [
         "OEUN000000000000013108101",

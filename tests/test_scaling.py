@@ -8,38 +8,40 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import at, fact, frame, occupation, staged
+from tests.building import at, fact, occupation, staged
 from tests.comparing import values
-from wagemill import schemas, session
+from wagemill import session
 from wagemill.operators import reports
-from wagemill.operators.quantiles import exact_median
 from wagemill.operators.facts import with_fresh_ids
+from wagemill.operators.quantiles import exact_median
 from wagemill.operators.skew import salted_lookup, with_neighbours
 from wagemill.plans.maintenance import fill_store
 from wagemill.queries import all_queries
 
 
 @pytest.fixture(scope="module")
-def skewed(spark):
+def skewed(make):
     """Records of which most share one code, at instants that crowd some minutes and skip others."""
     chance = random.Random(5)
+    minutes = [chance.choice([0, 0, 1, 7, chance.randrange(99)]) for _ in range(400)]
     rows = [
         staged(
             chance.choice(["hot"] * 6 + ["a", "b", None]),
             2000 + number,
             chance.choice([None, 1000, chance.randrange(-300_000, 300_000) / 100]),
-            staged_at=at(minutes=chance.choice([0, 0, 1, 7, chance.randrange(99)]), microseconds=number),
+            staged_at=at(minutes=minute, microseconds=number),
         )
-        for number in range(400)
+        for number, minute in enumerate(minutes)
     ]
-    return frame(spark, schemas.STAGED_WAGES, *rows, staged("hot", 1, staged_at=None))
+    return make.staged(*rows, staged("hot", 1, staged_at=None))
 
 
 @pytest.fixture
 def plan_of(spark, data_dir, capsys):
     def explain(query):
-        rows = all_queries()[query](spark, str(data_dir / "sf0.001")) if isinstance(query, str) else query
-        rows.explain("formatted")
+        if isinstance(query, str):
+            query = all_queries()[query](spark, str(data_dir / "sf0.001"))
+        query.explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -47,16 +49,15 @@ def plan_of(spark, data_dir, capsys):
 
 def test_neighbours_equal_lag_lead_and_row_number(skewed):
     whole = Window.partitionBy("occupation_code").orderBy("staged_at")
-    plain = skewed.select(
-        "stage_id", *(f.over(whole) for f in (F.lag("stage_id"), F.lead("stage_id"), F.row_number()))
-    )
+    functions = (F.lag("stage_id"), F.lead("stage_id"), F.row_number())
+    plain = skewed.select("stage_id", *(function.over(whole) for function in functions))
     sliced = with_neighbours(skewed, ["occupation_code"], "staged_at", ["stage_id"])
     shown = ("stage_id", "previous.stage_id", "following.stage_id", "position")
     assert sorted(sliced.select(*shown).collect()) == sorted(plain.collect())
 
 
-def test_a_salted_lookup_equals_a_left_join_and_spreads_the_hot_key(spark, skewed):
-    names = frame(spark, schemas.CATALOG, occupation("hot"), occupation("a"), occupation("unused"))
+def test_a_salted_lookup_equals_a_left_join_and_spreads_the_hot_key(spark, make, skewed):
+    names = make.catalog(occupation("hot"), occupation("a"), occupation("unused"))
     found = salted_lookup(skewed, names, "occupation_code", spread_by="stage_id")
     plain = skewed.join(names, "occupation_code", "left")
     assert values(found, *plain.columns) == values(plain)
@@ -78,7 +79,7 @@ def test_exact_medians_do_not_depend_on_the_band_width(skewed, band_width):
 
 def test_fresh_ids_are_distinct_and_do_not_depend_on_partitioning(skewed):
     once, again = (
-        values(with_fresh_ids(skewed.repartition(parts), 2**40), "id", "stage_id") for parts in (1, 5)
+        values(with_fresh_ids(skewed.repartition(n), 2**40), "id", "stage_id") for n in (1, 5)
     )
     assert once == again
     assert len(dict(once)) == skewed.count()
@@ -119,8 +120,12 @@ def test_newest_rows_are_found_without_a_global_sort(plan_of, query):
     assert "TakeOrderedAndProject" in plan and "rangepartitioning" not in plan
 
 
-def test_the_level_report_prunes_years_and_never_reads_archives(spark, store, plan_of):
-    fill_store(store, frame(spark, schemas.CATALOG, occupation("a")), frame(spark, schemas.FACTS, fact("a", 2024)))
+def test_top_wages_are_cut_down_before_they_are_shuffled(plan_of):
+    assert re.search(r"row_number\(\), 5, Partial", plan_of("top_paid_by_function"))
+
+
+def test_the_level_report_prunes_years_and_never_reads_archives(make, store, plan_of):
+    fill_store(store, make.catalog(occupation("a")), make.facts(fact("a", 2024)))
     plan = plan_of(reports.levels_by_wage(store.catalog, store.facts))
     assert re.search(r"PartitionFilters:.*data_year#\d+ = Subquery", plan)
     assert "raw_api_response" not in plan

@@ -6,9 +6,8 @@ from urllib.error import HTTPError
 
 import pytest
 
-from tests.building import RUN_TIME, figures, frame, occupation
+from tests.building import RUN_TIME, figures, occupation
 from tests.comparing import values
-from wagemill import schemas
 from wagemill.operators.requests import Sweep, plan_requests
 from wagemill.operators.responses import parse_responses
 from wagemill.sources import service
@@ -56,7 +55,9 @@ def test_the_key_is_sent_but_never_landed(monkeypatch):
         service.HttpTransport("https://service.invalid/", "")
 
 
-def test_every_attempt_lands_and_a_repeated_sweep_fetches_only_what_is_missing(spark, tmp_path):
+def test_every_attempt_lands_and_a_repeated_sweep_fetches_only_what_is_missing(
+    spark, make, tmp_path
+):
     answer = figures(median=5)
 
     def transport(payload):
@@ -66,7 +67,7 @@ def test_every_attempt_lands_and_a_repeated_sweep_fetches_only_what_is_missing(s
 
     fetcher, landing = service.Fetcher(transport, 1000, 2, 0), str(tmp_path / "landing")
     for codes in ("12", "123"):
-        catalog = frame(spark, schemas.CATALOG, *map(occupation, codes))
+        catalog = make.catalog(*map(occupation, codes))
         fetcher.land(plan_requests(catalog, [Sweep("core", 2024, 2024)]), landing, RUN_TIME)
 
     landed = read_landing(spark, landing)

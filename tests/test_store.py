@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import RUN_TIME, at, change, fact, frame, occupation, staged
+from tests.building import RUN_TIME, at, change, fact, occupation, staged
 from tests.comparing import records, values
-from wagemill import schemas
 from wagemill.plans import catalog, maintenance
 from wagemill.plans.facts import merge_staged, split_staged
 from wagemill.sources.store import CATALOG, FACTS, QUARANTINE, Store
@@ -17,28 +16,26 @@ from wagemill.sources.views import run_sql
 
 
 def years_on_disk(store, table="wage_facts"):
-    files = Path(store.location, table).glob("*/*.parquet")
+    files = Path(store.location.removeprefix("file:"), table).glob("*/*.parquet")
     return sorted({int(file.parent.name.partition("=")[2]) for file in files})
 
 
 @pytest.fixture
-def filled(spark, store):
-    occupations = [occupation("a"), occupation("b"), occupation("x", occupation_category="extended")]
+def filled(make, store):
+    occupations = [*map(occupation, "ab"), occupation("x", occupation_category="extended")]
     facts = [fact("a", 2020, 1), fact("a", 2021, 2), fact("x", 2021, 3), fact("x", 2022, 4)]
     log = [{"id": year, "data_year": year, "occupation_set": "core"} for year in (2020, 2021)]
     maintenance.fill_store(
         store,
-        frame(spark, schemas.CATALOG, *occupations),
-        frame(spark, schemas.FACTS, *facts),
-        frame(spark, schemas.REFRESH_LOG, *log),
+        make.catalog(*occupations),
+        make.facts(*facts),
+        make.log(*log),
     )
     return store
 
 
-def test_setting_up_empties_the_store_and_can_be_repeated(spark, filled):
-    lines = frame(
-        spark,
-        schemas.CATALOG_INTAKE,
+def test_setting_up_empties_the_store_and_can_be_repeated(make, filled):
+    lines = make.intake(
         occupation("n", line_id=1, occupation_category="Core"),
         occupation("n", line_id=2, occupation_level=None),
         occupation("n", line_id=3),
@@ -53,13 +50,22 @@ def test_setting_up_empties_the_store_and_can_be_repeated(spark, filled):
         assert run_sql(filled, "SELECT * FROM v_current_salary_data").count() == 1
 
 
+def test_a_store_is_known_by_its_folder_however_that_is_spelt(spark, make, tmp_path):
+    store = Store.open(spark, f"{tmp_path}/o'dd folder")
+    maintenance.fill_store(store, make.catalog(occupation("a")))
+    assert Store.open(spark, f"file://{tmp_path}/./o'dd folder/").database == store.database
+    assert Store.open(spark, store.location, "reopened").catalog.count() == 1
+    with pytest.raises(ValueError, match="does not lie in"):
+        Store.open(spark, f"{tmp_path}/elsewhere", store.database)
+
+
 def test_a_table_with_rows_cannot_be_filled_again(filled):
     with pytest.raises(ValueError, match="occupation_definitions"):
         maintenance.fill_store(filled, catalog=filled.catalog)
 
 
-def test_appending_a_list_again_adds_nothing(spark, filled):
-    lines = frame(spark, schemas.CATALOG_INTAKE, occupation("a", line_id=1), occupation("n", line_id=2))
+def test_appending_a_list_again_adds_nothing(make, filled):
+    lines = make.intake(occupation("a", line_id=1), occupation("n", line_id=2))
     first, second = (catalog.extend_catalog(filled, lines, RUN_TIME) for _ in range(2))
     assert values(first, "line_id", "verdict") == [(1, "code_exists"), (2, "added")]
     assert values(second, "line_id", "verdict") == [(1, "code_exists"), (2, "code_exists")]
@@ -67,14 +73,12 @@ def test_appending_a_list_again_adds_nothing(spark, filled):
     assert filled.catalog.count() == 4
 
 
-def test_merging_a_batch_again_leaves_the_same_facts(spark, filled):
-    batch = frame(
-        spark,
-        schemas.STAGED_WAGES,
+def test_merging_a_batch_again_leaves_the_same_facts(make, filled):
+    batch = make.staged(
         staged("a", 2021, 4160, staged_at=at(days=1)),
         staged("a", 2021, 7),
         staged("b", 2021, None),
-        staged("unknown", 2020, "0.1234567"[:8], raw_response="{"),
+        staged("unknown", 2020, "0.123456", raw_response="{"),
     )
     other_years = {name for name in filled.facts.inputFiles() if "=2021" not in name}
     merge = merge_staged(filled, batch, RUN_TIME)
@@ -94,19 +98,18 @@ def test_merging_a_batch_again_leaves_the_same_facts(spark, filled):
     assert (reasons, json.loads(record)["median_wage"]) == ("unknown_code,bad_json", 0.123456)
 
 
-def test_a_split_keeps_stored_types_and_original_values_apart(spark, filled, tmp_path):
-    batch = frame(spark, schemas.STAGED_WAGES, staged("a", 2021, "1.005"), staged("a", 1, "1.005"))
+def test_a_split_keeps_stored_types_and_original_values_apart(spark, make, filled, tmp_path):
+    batch = make.staged(staged("a", 2021, "1.005"), staged("a", 1, "1.005"))
     split_staged(batch, filled.catalog, str(tmp_path / "split"))
-    accepted, refused = (
-        spark.read.parquet(str(tmp_path / "split" / name)).first() for name in ("accepted", "quarantine")
-    )
+    accepted = spark.read.parquet(f"{tmp_path}/split/accepted").first()
+    refused = spark.read.parquet(f"{tmp_path}/split/quarantine").first()
     assert str(accepted.median_wage) == "1.01"
     assert (str(refused.median_wage), refused.reasons) == ("1.005000", "bad_year")
 
 
 def test_a_write_that_fails_leaves_the_table_as_it_was(filled):
     before = values(filled.facts, "id", "median_wage")
-    failing = F.when(F.col("data_year") == 2022, F.raise_error(F.lit("made-up failure"))).otherwise(0)
+    failing = F.when(F.col("data_year") == 2022, F.raise_error("made-up failure")).otherwise(0)
     with pytest.raises(Exception, match="made-up failure"):
         filled.replace_partitions(FACTS, filled.facts.withColumn("median_wage", failing))
     assert values(filled.facts, "id", "median_wage") == before
@@ -115,14 +118,15 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(filled):
 def test_a_purge_removes_expired_years_from_disk_and_rewrites_nothing(filled):
     kept = {name for name in filled.facts.inputFiles() if "=2020" not in name}
     for _ in range(2):
-        assert maintenance.purge_old_years(filled, date(2026, 12, 31)) == "Cleaned data older than 2021"
+        message = maintenance.purge_old_years(filled, date(2026, 12, 31))
+        assert message == "Cleaned data older than 2021"
         assert years_on_disk(filled) == [2021, 2022]
         assert years_on_disk(filled, "data_refresh_log") == [2021]
         assert set(filled.facts.inputFiles()) == kept
 
 
-def test_deletes_cascade_and_leave_no_emptied_partition(spark, filled):
-    codes = frame(spark, schemas.CATALOG, *map(occupation, ["x", "x", None, "unknown"]))
+def test_deletes_cascade_and_leave_no_emptied_partition(make, filled):
+    codes = make.catalog(*map(occupation, ["x", "x", None, "unknown"]))
     for _ in range(2):
         catalog.delete_occupations(filled, codes)
         assert values(filled.facts, "occupation_code", "data_year") == [("a", 2020), ("a", 2021)]
@@ -130,7 +134,7 @@ def test_deletes_cascade_and_leave_no_emptied_partition(spark, filled):
         assert (filled.partitions(CATALOG), filled.log.count()) == (["core"], 2)
 
 
-def test_a_delete_that_stops_midway_leaves_no_orphan(spark, filled, monkeypatch):
+def test_a_delete_that_stops_midway_leaves_no_orphan(make, filled, monkeypatch):
     replace = Store.replace_partitions
 
     def stop_at_catalog(store, table, rows):
@@ -140,15 +144,13 @@ def test_a_delete_that_stops_midway_leaves_no_orphan(spark, filled, monkeypatch)
 
     monkeypatch.setattr(Store, "replace_partitions", stop_at_catalog)
     with pytest.raises(InterruptedError):
-        catalog.delete_occupations(filled, frame(spark, schemas.CATALOG, occupation("a")))
+        catalog.delete_occupations(filled, make.catalog(occupation("a")))
     assert filled.catalog.count() == 3
     assert values(filled.facts, "occupation_code") == [("x",), ("x",)]
 
 
-def test_changes_can_empty_a_category_and_a_delete_is_final(spark, filled):
-    changes = frame(
-        spark,
-        schemas.CATALOG_CHANGES,
+def test_changes_can_empty_a_category_and_a_delete_is_final(make, filled):
+    changes = make.changes(
         change("a", "delete"),
         change("a", changed_at=at(days=1)),
         change("b", occupation_name=None),

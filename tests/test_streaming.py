@@ -52,10 +52,10 @@ def test_points_are_neither_lost_nor_doubled_by_a_crash_or_a_late_copy(
     assert values(job.quarantine.read(spark), "body") == [(torn["body"],)]
 
 
-def test_facts_give_way_only_to_newer_usable_responses(spark, store, folder, deliver):
-    catalog = frame(spark, schemas.CATALOG, *map(occupation, "ab"), occupation("c", is_active=None))
-    fill_store(store, catalog, frame(spark, schemas.FACTS, fact("a", 2024, 1, id=7)))
-    merge_staged(store, frame(spark, schemas.STAGED_WAGES, staged("b", 2024, 2080, staged_at=at(days=1))))
+def test_facts_give_way_only_to_newer_usable_responses(make, store, folder, deliver):
+    catalog = make.catalog(*map(occupation, "ab"), occupation("c", is_active=None))
+    fill_store(store, catalog, make.facts(fact("a", 2024, 1, id=7)))
+    merge_staged(store, make.staged(staged("b", 2024, 2080, staged_at=at(days=1))))
     job = FactRefresher(store, folder)
     newest = response("a", figures(median=4160), requested_at=at(days=1))
     too_large = response("a", figures(median=10**9), requested_at=at(days=2))
@@ -77,8 +77,8 @@ def test_facts_give_way_only_to_newer_usable_responses(spark, store, folder, del
     assert values(store.read(QUARANTINE), "reasons") == [("median_range",)]
 
 
-def test_a_correction_takes_back_the_record_before_it(spark, folder, deliver):
-    job = LevelSummary(frame(spark, schemas.CATALOG, *map(occupation, "ab")), folder)
+def test_a_correction_takes_back_the_record_before_it(make, folder, deliver):
+    job = LevelSummary(make.catalog(*map(occupation, "ab")), folder)
     shown = ("data_year", "occupation_count", "max_median_wage")
     rows = [staged("a", 2024, 9), staged("b", 2024, 5), staged("a", 2023, 1), staged("?", 2024, 99)]
     summary = deliver(job, *rows, schema=schemas.STAGED_WAGES)
@@ -88,6 +88,15 @@ def test_a_correction_takes_back_the_record_before_it(spark, folder, deliver):
     assert values(deliver(job, *rows, schema=schemas.STAGED_WAGES), *shown) == [(2024, 2, 5)]
 
 
+def test_records_count_once_their_occupation_is_catalogued(make, folder, deliver):
+    def summary(codes, record):
+        job = LevelSummary(make.catalog(*map(occupation, codes)), folder)
+        return values(deliver(job, record, schema=schemas.STAGED_WAGES), "occupation_count")
+
+    assert summary("", staged("a", 2024, 1)) == []
+    assert summary("ab", staged("b", 2024, 1)) == [(2,)]
+
+
 def test_a_response_that_is_days_late_still_counts_in_its_windows(folder, deliver):
     job, failed = FailureWindows(folder), response("a", None, landed_at=at(hours=1))
     deliver(job, failed, response("a", None, fetched_at=at(days=9)))

@@ -7,9 +7,8 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.building import frame, staged
+from tests.building import staged
 from tests.comparing import records, values
-from wagemill import schemas
 from wagemill.domain import DERIVED_FIELDS
 from wagemill.functions.wages import LEFT_SKEWED, RIGHT_SKEWED, SYMMETRIC
 from wagemill.operators.facts import with_derived_fields, with_range_reasons
@@ -20,13 +19,13 @@ def rounded(number: Fraction, places: int) -> Decimal:
     return Decimal(units if number >= 0 else -units).scaleb(-places)
 
 
-def derived(spark, pairs):
+def derived(make, pairs):
     rows = [staged("a", 2024, median, mean_wage=mean) for median, mean in pairs]
-    completed = with_derived_fields(frame(spark, schemas.STAGED_WAGES, *rows))
+    completed = with_derived_fields(make.staged(*rows))
     return records(with_range_reasons(completed).orderBy("stage_id"))
 
 
-def test_bounds_ties_and_missing_wages(spark):
+def test_bounds_ties_and_missing_wages(make):
     cases = {
         (83200, 87360): ("40.00", "42.00", "1.0500", SYMMETRIC),
         (100000, 115000): ("48.08", "55.29", "1.1500", SYMMETRIC),
@@ -40,7 +39,7 @@ def test_bounds_ties_and_missing_wages(spark):
         (100, 10000): ("0.05", "4.81", "None", RIGHT_SKEWED),
         ("99999800.01", "4999.99"): ("48076.83", "2.40", "0.0000", LEFT_SKEWED),
     }
-    shown = [tuple(str(row[name]) for name in DERIVED_FIELDS) for row in derived(spark, cases)]
+    shown = [tuple(str(row[name]) for name in DERIVED_FIELDS) for row in derived(make, cases)]
     assert shown == list(cases.values())
 
 
@@ -49,8 +48,8 @@ WAGES = st.decimals(min_value=-(10**8) + 1, max_value=10**8 - 1, places=6)
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(WAGES, WAGES), min_size=40, max_size=40))
-def test_quotients_are_rounded_from_their_exact_value(spark, pairs):
-    for row in derived(spark, pairs):
+def test_quotients_are_rounded_from_their_exact_value(make, pairs):
+    for row in derived(make, pairs):
         median, mean = Fraction(row["median_wage"]), Fraction(row["mean_wage"])
         ratio = rounded(mean / median, 4) if median > 0 else None
         overflows = ratio is not None and abs(ratio) >= 100
@@ -59,10 +58,8 @@ def test_quotients_are_rounded_from_their_exact_value(spark, pairs):
         assert row["reasons"] == ("ratio_range" if overflows else None)
 
 
-def test_ranges_are_judged_after_rounding(spark):
-    rows = frame(
-        spark,
-        schemas.STAGED_WAGES,
+def test_ranges_are_judged_after_rounding(make):
+    rows = make.staged(
         staged("fits", 1901, "99999999.994999", employment="2147483647.499999"),
         staged("over", 2156, "-99999999.995", employment="-2147483648.5", mean_wage=10**8),
         staged("ratio fits", 2155, 100, mean_wage="9999.994999"),
@@ -76,8 +73,8 @@ def test_ranges_are_judged_after_rounding(spark):
     ]
 
 
-def test_series_ids_are_padded_but_never_cut(spark):
-    rows = frame(spark, schemas.STAGED_WAGES, staged("7-4-7", 2024), staged("12-345678", 2024))
+def test_series_ids_are_padded_but_never_cut(make):
+    rows = make.staged(staged("7-4-7", 2024), staged("12-345678", 2024))
     assert values(with_derived_fields(rows), "bls_median_wage_series_id") == [
         ("OEUN000000000000000074713",),
         ("OEUN00000000000001234567813",),

@@ -43,10 +43,11 @@ def standardised_features(facts: DataFrame) -> DataFrame:
 
 def fit_groups(points: DataFrame, groups: int) -> KMeansModel:
     """The best k-means model of up to ``MAX_STARTS`` starts, stopping at the first good one."""
+    # Only the row solver copes with fewer distinct points than groups.
+    search = KMeans(k=groups, solver="row", maxIter=100, tol=0.01, predictionCol="cluster_id")
     models = []
     for seed in range(MAX_STARTS):
-        search = KMeans(k=groups, seed=seed, maxIter=100, tol=0.01, predictionCol="cluster_id")
-        models.append(search.fit(points))
+        models.append(search.fit(points, {search.seed: seed}))
         summary = models[-1].summary
         if summary.trainingCost <= GOOD_FIT * len(FEATURES) * sum(summary.clusterSizes):
             break

@@ -10,6 +10,7 @@ import hashlib
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +65,7 @@ class Store:
             f"CREATE DATABASE IF NOT EXISTS {store.database} LOCATION :folder",
             args={"folder": store.location},
         )
-        if spark.catalog.getDatabase(store.database).locationUri != store.location:
+        if unquote(spark.catalog.getDatabase(store.database).locationUri) != store.location:
             raise ValueError(f"the database {store.database} does not lie in {store.location}")
         for table in TABLES:
             if spark.catalog.tableExists(store.name_of(table)):

@@ -108,13 +108,14 @@ class FactRefresher:
     def _merge(store: Store, batch: DataFrame, now: datetime) -> None:
         active = store.catalog.filter("is_active").select("occupation_code", "is_active")
         usable, unfit = batch.filter(F.isnull("reasons")), batch.filter(F.isnotnull("reasons"))
+        years = years_of(usable)  # fills the cache before two jobs share it
         best = keep_greatest(usable, FACT_KEY, precedence(F.col("origin")))
         winners = best.join(active, "occupation_code", "left_semi")
         looked_up = salted_lookup(unfit, active, "occupation_code", spread_by="origin")
         refused = looked_up.filter("is_active").select(*batch.columns)
         concurrently(
             store.spark,
-            lambda: upsert(store, winners, years_of(usable), now, only_newer=True),
+            lambda: upsert(store, winners, years, now, only_newer=True),
             lambda: store.quarantine("landed_responses", refused, now),
         )
 
@@ -142,6 +143,9 @@ class LevelSummary:
         return start(current_records(records), self.folder, self._write, "complete", trigger)
 
     def _write(self, current: DataFrame, batch_id: int) -> None:
+        if self.catalog.isEmpty():
+            # The join would not read the batch at all, and state is saved only by reading it.
+            current.count()
         self.summary.write(level_summary(self.catalog, current.filter(has_figure())))
 
     def read(self, spark: SparkSession) -> DataFrame:

@@ -1,7 +1,7 @@
 """Streams that watch the statistics service and those who call it.
 
-Each counts a response id once, aggregates into small keyed state, and writes out only the keys
-that a batch has changed.
+Each drops the bodies before its first shuffle, counts a response id once, and records only what a
+batch has changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -118,8 +118,9 @@ class FetchBursts:
     """Bursts of calls for one occupation: calls with no gap of more than ``gap_minutes``.
 
     A session window would send all of a polled occupation's calls to one task. Time is cut into
-    cells as long as the gap instead. The calls of a cell always share a burst, so the stream keeps
-    three numbers per occupation and cell, and reading chains the cells: 48 a day by default.
+    cells as long as the gap instead, so that the calls of a cell always share a burst. Each batch
+    adds the span and count of its new calls per cell, and reading chains an occupation's cells:
+    48 a day by default, however many calls they hold.
     """
 
     def __init__(self, folder: str, gap_minutes: int = 30) -> None:
@@ -129,32 +130,36 @@ class FetchBursts:
 
     def start(self, calls: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the stream."""
-        cells = (
-            calls.select("response_id", "occupation_code", "fetched_at")
-            .dropDuplicates(["response_id"])
-            .groupBy("occupation_code", period_number("fetched_at", self.gap).alias("cell"))
-            .agg(
-                F.min("fetched_at").alias("first_fetch"),
-                F.max("fetched_at").alias("last_fetch"),
-                F.count("*").alias("responses"),
-            )
+        single_calls = calls.select(
+            "response_id",
+            "occupation_code",
+            period_number("fetched_at", self.gap).alias("cell"),
+            F.col("fetched_at").alias("first_fetch"),
+            F.col("fetched_at").alias("last_fetch"),
+            F.lit(1).alias("responses"),
+        )
+        fresh = single_calls.dropDuplicates(["response_id"])
+        return start(fresh, self.folder, self._write, "append", trigger)
+
+    def _write(self, fresh: DataFrame, batch_id: int) -> None:
+        self.cells.write(self._combined(fresh, "cell"), batch_id)
+
+    @staticmethod
+    def _combined(spans: DataFrame, unit: str) -> DataFrame:
+        return spans.groupBy("occupation_code", unit).agg(
+            F.min("first_fetch").alias("first_fetch"),
+            F.max("last_fetch").alias("last_fetch"),
+            F.sum("responses").alias("responses"),
         )
-        return start(cells, self.folder, self.cells.write, "update", trigger)
 
     def read(self, spark: SparkSession, min_responses: int = 4) -> DataFrame:
         """The bursts of at least ``min_responses`` calls so far, open ones included."""
         timeline = Window.partitionBy("occupation_code").orderBy("cell")
         silence = F.unix_micros("first_fetch") - F.unix_micros(F.lag("last_fetch").over(timeline))
-        return (
-            self.cells.read_latest(spark, ["occupation_code", "cell"])
+        numbered = (
+            self._combined(self.cells.read(spark), "cell")
             .withColumn("opens", silence > self.gap)
             .withColumn("burst", F.count_if("opens").over(timeline))
-            .groupBy("occupation_code", "burst")
-            .agg(
-                F.min("first_fetch").alias("first_fetch"),
-                F.max("last_fetch").alias("last_fetch"),
-                F.sum("responses").alias("responses"),
-            )
-            .filter(F.col("responses") >= min_responses)
-            .drop("burst")
         )
+        bursts = self._combined(numbered, "burst").drop("burst")
+        return bursts.filter(F.col("responses") >= min_responses)

@@ -51,6 +51,7 @@ def start(
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": rows.sparkSession.sparkContext.defaultParallelism,
     }
     borrowed = {key: value for key, value in defaults.items() if conf.get(key, None) is None}
@@ -125,16 +126,16 @@ class StreamingJob(Protocol):
 def replay(history: DataFrame, arrival: str, job: StreamingJob, deliveries: int = 3) -> DataFrame:
     """Feed a whole table through a job in the order of its ``arrival`` time, and read the result.
 
-    The table's time span is cut into equal periods. Each is delivered to an inbox as new files,
-    and the job is started on them and runs until it has caught up. So every delivery after the
-    first is taken by a stream that has stopped and resumes from its checkpoint.
+    The table is cut into periods with about equally many rows. Each is delivered to an inbox as new
+    files, and the job is started on them and runs until it has caught up. So every delivery after
+    the first is taken by a stream that has stopped and resumes from its checkpoint.
     """
     spark, inbox = history.sparkSession, f"{job.folder}/inbox"
-    first, last = history.agg(F.unix_micros(F.min(arrival)), F.unix_micros(F.max(arrival))).first()
-    if first is not None:
-        edges = [first + (last + 1 - first) * part // deliveries for part in range(deliveries + 1)]
-        for begin, end in pairwise(edges):
-            period = (F.timestamp_micros(F.lit(edge)) for edge in (begin, end - 1))
-            history.filter(F.col(arrival).between(*period)).write.mode("append").parquet(inbox)
-            job.start(read_inbox(spark, inbox, history.schema)).awaitTermination()
+    micros, shares = F.unix_micros(arrival), [part / deliveries for part in range(deliveries)]
+    starts = F.percentile_approx(micros, shares, accuracy=100)
+    first, cuts, last = history.agg(F.min(micros), starts, F.max(micros)).first()
+    for begin, end in pairwise([first, *cuts[1:], last + 1] if cuts else []):
+        period = (F.timestamp_micros(F.lit(edge)) for edge in (begin, end - 1))
+        history.filter(F.col(arrival).between(*period)).write.mode("append").parquet(inbox)
+        job.start(read_inbox(spark, inbox, history.schema)).awaitTermination()
     return job.read(spark)
