@@ -1,4 +1,4 @@
-"""The command line, from an empty folder to reports, export and import."""
+"""The command line, from an empty folder onwards. The service and its address are made up."""
 
 import json
 
@@ -9,6 +9,7 @@ from tests.comparing import values
 from wagemill import schemas
 from wagemill.cli import API_KEY_VARIABLE, main
 from wagemill.plans.maintenance import fill_store, restore
+from wagemill.sources.landing import read_landing, write_landing
 from wagemill.sources.store import Store
 
 
@@ -38,8 +39,10 @@ def test_a_store_is_set_up_loaded_edited_and_moved(spark, run, tmp_path):
     assert "Logisticians" in run("inspect", store, landed, "--year", 2024, "--codes", "13-1081")
     assert "2024 core: success, 14 requested, 1 successful" in run("load", store, landed)
     assert "skipped, the year already has 1 available" in run("load", store, landed)
-    spark.read.parquet(str(landed)).write.parquet(str(tmp_path / "inbox"))
-    run("follow", store, tmp_path / "inbox")
+    with pytest.raises(SystemExit):
+        run("load", store, landed, "--year", 2023, "--force")
+    write_landing(spark.read.parquet(str(landed)), str(tmp_path / "landing"))
+    run("follow", store, tmp_path / "landing")
     assert "2019" in run("recent", store)
     assert "added" in run("extend", store, lines)
     run("merge", store, tmp_path / "staged_wages.parquet")
@@ -57,6 +60,20 @@ def test_a_store_is_set_up_loaded_edited_and_moved(spark, run, tmp_path):
     assert "Core SCM Professional" in run("query", "levels_by_wage", tmp_path / "exported")
 
 
+def test_only_missing_years_are_fetched_and_filled(spark, make, run, store, tmp_path, monkeypatch):
+    answer, landing = figures(median=7), tmp_path / "landing"
+    monkeypatch.setattr("wagemill.cli.HttpTransport", lambda url, key: lambda payload: answer)
+    fill_store(store, make.catalog(*map(occupation, "ab")), make.facts(fact("a", 2024, 1)))
+
+    years = ("--year", 2023, "--end-year", 2024)
+    run("fetch", store.location, "https://service.invalid/", landing, *years, "--gaps")
+    asked = values(read_landing(spark, str(landing)), "occupation_code", "start_year", "end_year")
+    assert asked == [("a", 2023, 2023), ("b", 2023, 2024)]
+    assert "[2024]" in run("years", landing, "--range", 2023, 2024)
+    run("fill", store.location, landing)
+    assert values(store.facts, "occupation_code", "median_wage") == [("a", 1), ("b", 7)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -51,7 +51,8 @@ def test_levels_come_best_paid_first_with_population_deviations(catalog, facts):
 
 
 def test_gap_requests_cover_exactly_the_missing_years(catalog, facts):
-    assert values(requests.plan_gap_requests(catalog, facts, 2022, 2025)) == [
+    gaps = requests.plan_gap_requests(catalog, facts, requests.Sweep("both", 2022, 2025))
+    assert values(gaps) == [
         ("A", 2022, 2022, 0),
         ("A", 2025, 2025, 1),
         ("C", 2022, 2025, 1),

@@ -24,7 +24,7 @@ def deliver(spark, tmp_path):
     """Lands rows, lets a job catch up from its checkpoint, and returns what it has published."""
 
     def run(job, *rows, schema=schemas.RESPONSES):
-        inbox = str(tmp_path / "inbox")
+        inbox = str(tmp_path / "inbox.parquet")
         frame(spark, schema, *rows).coalesce(1).write.mode("append").parquet(inbox)
         job.start(read_inbox(spark, inbox, schema)).awaitTermination()
         return job.read(spark)

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from wagemill import schemas
@@ -15,10 +16,10 @@ from wagemill.domain import DEFAULT_SET, DEFAULT_YEAR
 from wagemill.operators import reports
 from wagemill.operators.integrity import store_integrity
 from wagemill.operators.loads import Load
-from wagemill.operators.requests import Sweep, plan_requests
-from wagemill.operators.responses import available_years, inspect_occupations
+from wagemill.operators.requests import Sweep, plan_gap_requests, plan_requests, with_payload
+from wagemill.operators.responses import available_years, inspect_occupations, single_year
 from wagemill.plans import catalog, loads, maintenance
-from wagemill.plans.facts import merge_staged
+from wagemill.plans.facts import load_missing_years, merge_staged
 from wagemill.queries import all_queries
 from wagemill.session import build_session, folder_exists
 from wagemill.sources import exchange
@@ -74,7 +75,12 @@ def fetch(options: Namespace) -> None:
     """Fetch a year or a range of years from the service, with the key in WAGEMILL_API_KEY."""
     sweep = Sweep(options.set, options.year, options.end_year or options.year)
     fetcher = Fetcher(HttpTransport(options.url, os.environ.get(API_KEY_VARIABLE)), options.rate)
-    fetcher.land(plan_requests(_store(options).catalog, [sweep]), options.landing)
+    store = _store(options)
+    if options.gaps:
+        requests = with_payload(plan_gap_requests(store.catalog, store.facts, sweep))
+    else:
+        requests = plan_requests(store.catalog, [sweep])
+    fetcher.land(requests, options.landing)
 
 
 def load(options: Namespace) -> None:
@@ -82,14 +88,23 @@ def load(options: Namespace) -> None:
     asked = [Load(year, options.set, options.force) for year in options.year]
     store = _store(options)
     responses = read_table(store.spark, options.responses, schemas.RESPONSES)
+    for year in options.year if options.force else ():
+        if single_year(responses).filter(f"data_year = {year}").isEmpty():
+            raise LookupError(f"nothing has landed for {year}; a forced load would blank the year")
     for result in loads.run_loads(store, responses, asked):
         print(result)
 
 
+def fill(options: Namespace) -> None:
+    """Load the years that the store lacks from landed multi-year responses."""
+    store = _store(options)
+    load_missing_years(store, read_table(store.spark, options.responses, schemas.RESPONSES))
+
+
 def follow(options: Namespace) -> None:
-    """Bring the facts up to date with the Parquet responses that have arrived in an inbox."""
+    """Bring the facts up to date with the responses that have newly landed in a folder."""
     store = _store(options)
-    arrivals = read_inbox(store.spark, options.inbox, schemas.RESPONSES)
+    arrivals = read_inbox(store.spark, options.landing, schemas.RESPONSES)
     trigger = {"processingTime": options.every} if options.every else None
     FactRefresher(store, f"{store.location}/follow").start(arrivals, trigger).awaitTermination()
 
@@ -205,6 +220,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--year", type=int, default=DEFAULT_YEAR)
     option("--end-year", type=int)
     option("--set", default=DEFAULT_SET)
+    option("--gaps", action="store_true", help="ask only for the years that the store lacks")
     option("--rate", type=float, default=2.0, help="calls per second")
 
     option = command(load, "store", "responses")
@@ -212,7 +228,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--set", default=DEFAULT_SET)
     option("--force", action="store_true", help="load a year that already has data")
 
-    option = command(follow, "store", "inbox")
+    option = command(follow, "store", "landing")
     option("--every", help='keep running, and look this often, such as "5 minutes"')
 
     option = command(inspect, "store", "responses", shows=True)
@@ -223,6 +239,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--range", type=int, nargs=2, default=[2020, 2024], metavar=("START", "END"))
     option("--codes", nargs="+")
 
+    command(fill, "store", "responses")
     command(queue, "store", "responses", "runs")
     command(merge, "store", "records")
     command(extend, "store", "lines")
@@ -248,5 +265,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     try:
         return options.action(options) or 0
-    except (LookupError, ValueError) as problem:
+    except (AnalysisException, LookupError, OSError, ValueError) as problem:
         parser.exit(2, f"wagemill: {problem}\n")

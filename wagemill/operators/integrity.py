@@ -1,4 +1,4 @@
-"""Checking stored tables against the rules that a database would enforce and Parquet does not."""
+"""The rules that a database would enforce and Parquet does not: who breaks them, and how often."""
 
 from functools import reduce
 
@@ -69,3 +69,22 @@ def store_integrity(catalog: DataFrame, facts: DataFrame, log: DataFrame) -> Dat
     return reduce(DataFrame.unionByName, labelled).select(
         "table_name", "rule", required.alias("required"), "checked", "violations"
     )
+
+
+def quarantine_summary(quarantine: DataFrame) -> DataFrame:
+    """Refused records by source and rule.
+
+    ``only_reason`` counts those that break no other rule, which mending this one would let in.
+    """
+    reasons = F.split("reasons", ",")
+    broken = quarantine.select(
+        "source",
+        F.explode(reasons).alias("rule"),
+        (F.array_size(reasons) == 1).alias("alone"),
+        F.get_json_object("record", "$.occupation_code").alias("occupation_code"),
+    )
+    return broken.groupBy("source", "rule").agg(
+        F.count("*").alias("records"),
+        F.count_if("alone").alias("only_reason"),
+        F.count_distinct("occupation_code").alias("occupations"),
+    )

@@ -69,25 +69,22 @@ def plan_requests(catalog: DataFrame, sweeps: Sequence[Sweep]) -> DataFrame:
     return with_payload(active.select("occupation_code", asked, "occupation_name"))
 
 
-def plan_gap_requests(
-    catalog: DataFrame, facts: DataFrame, start_year: int = 2020, end_year: int = 2024
-) -> DataFrame:
-    """One request per active occupation and unbroken run of years without an available fact.
+def plan_gap_requests(catalog: DataFrame, facts: DataFrame, sweep: Sweep) -> DataFrame:
+    """A sweep cut down to one request per unbroken run of years without an available fact.
 
     ``tried_years`` counts the years of the run that were loaded before and came back empty.
     """
-    span = Sweep("both", start_year, end_year)
     years = (
-        facts.filter(F.col("data_year").between(span.start_year, span.end_year))
+        facts.filter(F.col("data_year").between(sweep.start_year, sweep.end_year))
         .groupBy("occupation_code")
         .agg(
             F.collect_list("data_year").alias("stored"),
             F.collect_list(F.when(F.col("data_available"), F.col("data_year"))).alias("available"),
         )
     )
-    wanted = F.sequence(F.lit(span.start_year), F.lit(span.end_year))
+    wanted = F.sequence(F.lit(sweep.start_year), F.lit(sweep.end_year))
     lacking = (
-        select_occupations(catalog)
+        select_occupations(catalog, sweep.occupation_set)
         .join(years, "occupation_code", "left")
         .withColumn("missing", F.array_except(wanted, F.coalesce("available", F.array())))
     )

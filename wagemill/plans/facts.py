@@ -1,7 +1,7 @@
 """Writing records into the stored facts."""
 
 import uuid
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from wagemill import schemas
 from wagemill.domain import FACT_KEY, FIGURES
 from wagemill.functions.wages import rounded_figures
-from wagemill.operators.facts import as_facts, check_staged, current_records, merge_facts
+from wagemill.operators.facts import (
+    as_facts,
+    check_staged,
+    current_records,
+    merge_facts,
+    with_range_reasons,
+)
+from wagemill.operators.reports import available
+from wagemill.operators.requests import select_occupations
+from wagemill.operators.responses import range_history
 from wagemill.session import concurrently, materialized, write_and_read
 from wagemill.sources.store import FACTS, Store
 
@@ -58,25 +67,59 @@ def upsert(
     return merge
 
 
-def merge_staged(store: Store, staged: DataFrame, run_time: datetime | None = None) -> Merge:
-    """Quarantine the refused staged records, and upsert the latest accepted one of each key."""
+def _merge_checked(
+    store: Store,
+    source: str,
+    checked: DataFrame,
+    as_records: Callable[[DataFrame], DataFrame],
+    run_time: datetime | None,
+) -> Merge:
+    """Quarantine the rows that have ``reasons``, and upsert the records made of the others."""
     run_time = run_time or datetime.now(UTC)
-    checked = materialized(check_staged(staged, store.catalog), "checked-records")
+    checked = materialized(checked, "checked-records")
     accepted = checked.filter(F.isnull("reasons"))
-    origin = F.struct("staged_at", F.lit(None), F.lit(None)).cast(schemas.ORIGIN)
-    records = (
-        current_records(accepted)
-        .withColumnRenamed("raw_response", "raw_api_response")
-        .withColumns({"origin": origin, "updated_date": F.lit(run_time)})
-    )
+    records = as_records(accepted).withColumn("updated_date", F.lit(run_time))
     _, merge = concurrently(
         store.spark,
-        lambda: store.quarantine("staged_wages", checked.filter(F.isnotnull("reasons")), run_time),
+        lambda: store.quarantine(source, checked.filter(F.isnotnull("reasons")), run_time),
         lambda: upsert(store, records, years_of(accepted), run_time),
     )
     return merge
 
 
+def merge_staged(store: Store, staged: DataFrame, run_time: datetime | None = None) -> Merge:
+    """Quarantine the refused staged records, and upsert the latest accepted one of each key."""
+
+    def as_records(accepted: DataFrame) -> DataFrame:
+        origin = F.struct("staged_at", F.lit(None), F.lit(None)).cast(schemas.ORIGIN)
+        latest = current_records(accepted).withColumnRenamed("raw_response", "raw_api_response")
+        return latest.withColumn("origin", origin)
+
+    checked = check_staged(staged, store.catalog)
+    return _merge_checked(store, "staged_wages", checked, as_records, run_time)
+
+
+def load_missing_years(
+    store: Store, responses: DataFrame, run_time: datetime | None = None
+) -> Merge:
+    """Give active occupations the years they lack, from the answers to multi-year requests.
+
+    This is the load that goes with ``plan_gap_requests``. It never replaces an available fact.
+    A year's figures may come from several responses, so none is archived.
+    """
+    missing = (
+        range_history(responses)
+        .join(select_occupations(store.catalog), "occupation_code", "left_semi")
+        .join(available(store.facts), list(FACT_KEY), "left_anti")
+    )
+
+    def as_records(accepted: DataFrame) -> DataFrame:
+        blank = {"raw_api_response": schemas.TEXT, "origin": schemas.ORIGIN}
+        return accepted.withColumns({name: F.lit(None).cast(kind) for name, kind in blank.items()})
+
+    return _merge_checked(store, "range_history", with_range_reasons(missing), as_records, run_time)
+
+
 def split_staged(staged: DataFrame, catalog: DataFrame, output: str) -> DataFrame:
     """Check staged records without merging them, and return the verdict on each.
 

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.domain import DERIVED_FIELDS, FACT_KEY, FIGURES
+from wagemill.operators import integrity
 from wagemill.operators.catalog import deleted_codes
 from wagemill.operators.loads import Load
 from wagemill.plans import catalog as catalog_jobs
 from wagemill.plans import loads, maintenance
-from wagemill.plans.facts import merge_staged
+from wagemill.plans.facts import load_missing_years, merge_staged
 from wagemill.schemas import INT, LONG, TEXT, struct_of
 from wagemill.session import small_table, work_folder
 from wagemill.sources import exchange
 from wagemill.sources.inputs import InputTables, spread
-from wagemill.sources.store import CATALOG, FACTS, LOG, Store
+from wagemill.sources.store import CATALOG, FACTS, LOG, QUARANTINE, Store
 from wagemill.sources.views import publish_views, run_sql
 
 # The clock is pinned, so that these queries give the same rows whenever they are run.
@@ -143,6 +144,25 @@ def upsert_facts(spark: SparkSession, folder: str) -> DataFrame:
     return store.facts.select(*FACT_KEY, "id", *_CONTENT, merge.action().alias("action"))
 
 
+def close_year_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The facts written when missing years are loaded from the multi-year responses."""
+    tables = InputTables(spark, folder)
+    store = fresh_store(spark, catalog=tables.catalog, facts=tables.facts)
+    merge = load_missing_years(store, tables.responses, RUN_TIME)
+    facts = store.facts.select(*FACT_KEY, *FIGURES, merge.action().alias("action"))
+    return facts.filter(F.col("action") != "kept")
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """What was refused and why, after the staged records, the changes and the intake list."""
+    tables = InputTables(spark, folder)
+    store = fresh_store(spark, catalog=tables.catalog)
+    merge_staged(store, tables.staged, RUN_TIME)
+    catalog_jobs.apply_catalog_changes(store, tables.changes, RUN_TIME)
+    catalog_jobs.extend_catalog(store, tables.intake, RUN_TIME)
+    return integrity.quarantine_summary(store.read(QUARANTINE))
+
+
 def purge_old_years(spark: SparkSession, folder: str) -> DataFrame:
     """The rows per table and year before and after retention was enforced."""
     tables = InputTables(spark, folder)

@@ -8,8 +8,9 @@ from wagemill.session import work_folder, write_and_read
 from wagemill.sources.inputs import InputTables
 from wagemill.sources.landing import ingest_landing, write_landing
 
-# The default load, last year's full load, and the range that is used to discover years.
-USUAL_SWEEPS = (Sweep("core", 2024, 2024), Sweep("both", 2023, 2023), Sweep("both", 2020, 2024))
+# The default load, last year's full load, and the range in which years are discovered.
+RECENT_YEARS = Sweep("both", 2020, 2024)
+USUAL_SWEEPS = (Sweep("core", 2024, 2024), Sweep("both", 2023, 2023), RECENT_YEARS)
 
 
 def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,7 +22,7 @@ def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
 def plan_gap_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest year ranges that cover what each active occupation lacks from 2020 to 2024."""
     tables = InputTables(spark, folder)
-    return requests.plan_gap_requests(tables.catalog, tables.facts)
+    return requests.plan_gap_requests(tables.catalog, tables.facts, RECENT_YEARS)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:

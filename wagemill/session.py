@@ -59,6 +59,12 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder with its parents."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """The one full spelling of a path: absolute, and with its file system."""
     file_system, path = _locate(spark, folder)

@@ -13,6 +13,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagemill import schemas
 from wagemill.domain import MAX_CODE_LENGTH
@@ -39,11 +40,14 @@ class Folder:
         """Create a table."""
         rows.write.parquet(f"{self.path}/{name}.parquet")
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
-        """Scan a table."""
-        if not folder_exists(spark, f"{self.path}/{name}.parquet"):
+    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        """Scan a table with a declared schema. A missing column is an error, not all nulls."""
+        path = f"{self.path}/{name}.parquet"
+        if not folder_exists(spark, path):
             raise MissingTableError(f"there is no table {name} in {self.path}")
-        return spark.read.parquet(f"{self.path}/{name}.parquet")
+        if lacking := sorted(set(schema.names) - set(spark.read.parquet(path).columns)):
+            raise ValueError(f"the table {name} lacks the columns {', '.join(lacking)}")
+        return spark.read.schema(schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -66,7 +70,12 @@ class Database:
             writer = writer.option("createTableColumnTypes", code_type)
         writer.jdbc(self.url, name, properties=dict(self.properties))
 
-    def read(self, spark: SparkSession, name: str) -> DataFrame:
+    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        """Scan a table's declared columns, in their declared types."""
+        columns = (F.col(column.name).cast(column.dataType) for column in schema)
+        return self._scan(spark, name).select(*columns)
+
+    def _scan(self, spark: SparkSession, name: str) -> DataFrame:
         """Scan a table in parallel: by ranges of its id, or else of its codes' leading digits."""
         scan = partial(spark.read.jdbc, self.url, properties=dict(self.properties))
         try:
@@ -122,8 +131,6 @@ def import_tables(
     ``renamed`` gives the outside name of any table that has another one there.
     """
     return tuple(
-        source.read(spark, (renamed or {}).get(name, name)).select(
-            *(F.col(column.name).cast(column.dataType) for column in schema)
-        )
+        source.read(spark, (renamed or {}).get(name, name), schema)
         for name, schema in EXCHANGED_TABLES.items()
     )

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from wagemill import schemas
 from wagemill.functions.clock import EXACT_TIMESTAMPS
-from wagemill.session import configured, folder_exists, qualified
+from wagemill.session import configured, folder_exists, make_folder, qualified
 
 
 @dataclass(frozen=True)
@@ -84,6 +84,8 @@ class Store:
         )
         if folder_exists(self.spark, folder):
             self.spark.catalog.recoverPartitions(self.name_of(table))
+        else:
+            make_folder(self.spark, folder)
 
     def reset(self) -> None:
         """Drop every table with its rows, and create it again empty."""

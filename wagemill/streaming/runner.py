@@ -23,10 +23,16 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = 2**38
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in a folder; a backlog comes in bounded batches."""
+    """Stream the files that arrive in a folder; a backlog comes in bounded batches.
+
+    They are Parquet if the folder's name ends in ``.parquet``, and otherwise JSON lines.
+    """
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
     # By default Spark ignores files that are a week older than the newest it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(folder)
+    reader = reader.option("maxFileAge", "36500d")
+    if folder.rstrip("/").endswith(".parquet"):
+        return reader.parquet(folder)
+    return reader.json(folder, mode="FAILFAST")
 
 
 def start(
@@ -130,7 +136,7 @@ def replay(history: DataFrame, arrival: str, job: StreamingJob, deliveries: int
     files, and the job is started on them and runs until it has caught up. So every delivery after
     the first is taken by a stream that has stopped and resumes from its checkpoint.
     """
-    spark, inbox = history.sparkSession, f"{job.folder}/inbox"
+    spark, inbox = history.sparkSession, f"{job.folder}/inbox.parquet"
     micros, shares = F.unix_micros(arrival), [part / deliveries for part in range(deliveries)]
     starts = F.percentile_approx(micros, shares, accuracy=100)
     first, cuts, last = history.agg(F.min(micros), starts, F.max(micros)).first()
