@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wagemill import schemas
 from wagemill.domain import CATALOG_DEFAULTS, CLASSIFICATION
-from wagemill.functions.rules import all_broken, code_rules, description_rules, first_broken
+from wagemill.functions.rules import Rules, all_broken, code_rules, description_rules, first_broken
 from wagemill.operators.skew import keep_greatest, salted_lookup, with_neighbours
 
 # The columns that an update replaces.
@@ -44,18 +44,22 @@ def judge_intake(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return judged.select(*lines.columns, F.coalesce("flaw", claim).alias("verdict"))
 
 
-def check_changes(changes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add ``reasons``: every rule that a change breaks, or null if it is accepted."""
+def change_rules() -> Rules:
+    """What a change must be, besides naming a catalogued occupation."""
     is_update = F.col("change_type").eqNullSafe("update")
     is_delete = F.col("change_type").eqNullSafe("delete")
-    rules = {
-        "unknown_code": F.isnull("known"),
+    return {
         "bad_type": ~(is_update | is_delete),
         **{name: is_update & broken for name, broken in description_rules().items()},
     }
+
+
+def check_changes(changes: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``reasons``: every rule that a change breaks, or null if it is accepted."""
     codes = catalog.select("occupation_code", F.lit(True).alias("known"))
-    looked_up = salted_lookup(changes, codes, "occupation_code", spread_by="change_id")
-    return looked_up.select(*changes.columns, all_broken(rules).alias("reasons"))
+    looked_up = salted_lookup(changes.distinct(), codes, "occupation_code", spread_by="change_id")
+    reasons = all_broken({"unknown_code": F.isnull("known"), **change_rules()})
+    return looked_up.select(*changes.columns, reasons.alias("reasons"))
 
 
 def deleted_codes(changes: DataFrame) -> DataFrame:
@@ -91,18 +95,15 @@ def catalog_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
         .agg(F.min("changed_at").alias("deleted_at"))
     )
     lives = catalog.join(ends, "occupation_code", "left")
-    valid = changes.filter(
-        (F.col("change_type") == "update") & first_broken(description_rules()).isNull()
-    )
+    valid = changes.filter("change_type = 'update'").filter(first_broken(change_rules()).isNull())
+    per_instant = keep_greatest(valid, ["occupation_code", "changed_at"], "change_id")
     known = lives.select("occupation_code", "deleted_at", F.lit(True).alias("known"))
     alive = F.isnull("deleted_at") | (F.col("changed_at") < F.col("deleted_at"))
-    updates = salted_lookup(valid, known, "occupation_code", spread_by="changed_at")
-    per_instant = keep_greatest(
-        updates.filter(F.col("known") & alive), ["occupation_code", "changed_at"], "change_id"
-    )
+    looked_up = salted_lookup(per_instant, known, "occupation_code", spread_by="changed_at")
+    updates = looked_up.filter(F.col("known") & alive)
 
     state = ("occupation_code", "deleted_at", F.struct(*DESCRIPTION).alias("state"))
-    timeline = per_instant.select(*state, F.col("changed_at").alias("valid_from")).unionByName(
+    timeline = updates.select(*state, F.col("changed_at").alias("valid_from")).unionByName(
         lives.select(*state), allowMissingColumns=True
     )
     versions = (
@@ -121,5 +122,5 @@ def catalog_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
 
 def catalog_as_of(catalog: DataFrame, changes: DataFrame, instant: datetime) -> DataFrame:
     """The catalogue as it stood at an instant: its versions that were valid then."""
-    checked = check_changes(changes.filter(F.col("changed_at") <= F.lit(instant)), catalog)
-    return merge_changes(catalog, checked.filter(F.isnull("reasons")))
+    by_then = changes.filter(F.col("changed_at") <= F.lit(instant))
+    return merge_changes(catalog, by_then.filter(first_broken(change_rules()).isNull()))

@@ -15,7 +15,7 @@ from wagemill.functions.bodies import is_valid_json
 from wagemill.functions.rules import all_broken, code_rules, range_rules
 from wagemill.functions.series import MEASURE_SUFFIXES, series_ids
 from wagemill.functions.wages import derived_fields, has_figure, rounded_figures
-from wagemill.operators.reports import best_paid_first, level_summary
+from wagemill.operators.reports import best_paid_first, level_summary, with_catalog
 from wagemill.operators.responses import parse_responses
 from wagemill.operators.skew import keep_greatest, salt_count, salted_lookup
 
@@ -128,10 +128,7 @@ def levels_from_responses(catalog: DataFrame, responses: DataFrame) -> DataFrame
 
 def refresh_impact_preview(catalog: DataFrame, facts: DataFrame, responses: DataFrame) -> DataFrame:
     """What a forced reload would do to the fact of each active occupation and requested year."""
-    records = parse_responses(responses).join(
-        catalog.filter("is_active"), "occupation_code", "left_semi"
-    )
-    checked = with_range_reasons(records).withColumns(rounded_figures())
+    checked = with_range_reasons(parse_responses(responses)).withColumns(rounded_figures())
     stored = facts.select(*FACT_KEY, F.struct(*FIGURES).alias("old"))
     wiped = [F.isnotnull(f"old.{figure}") & F.isnull(figure) for figure in FIGURES]
     effect = (
@@ -141,7 +138,8 @@ def refresh_impact_preview(catalog: DataFrame, facts: DataFrame, responses: Data
         .when(F.col("old") != F.struct(*FIGURES), "revised")
         .otherwise("unchanged")
     )
-    return checked.join(stored, list(FACT_KEY), "left").select(
+    compared = checked.join(stored, list(FACT_KEY), "left")
+    return with_catalog(compared, catalog.filter("is_active")).select(
         *FACT_KEY,
         effect.alias("effect"),
         F.col("old.median_wage").alias("old_median_wage"),

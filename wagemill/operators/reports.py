@@ -104,12 +104,12 @@ def levels_by_wage(catalog: DataFrame, facts: DataFrame) -> DataFrame:
 def recent_data(catalog: DataFrame, facts: DataFrame, limit: int = 10) -> DataFrame:
     """The most recently updated available facts, with their occupations' names.
 
-    Every fact has an occupation, so the top rows are taken before the join.
+    Every fact has an occupation, so the top rows are taken first and only they meet the catalogue.
     """
     order = [F.desc_nulls_last("updated_date"), F.desc("data_year"), F.desc("occupation_code")]
     newest = available(facts).orderBy(*order).limit(limit)
     return (
-        with_catalog(newest, catalog, "occupation_name")
+        with_catalog(F.broadcast(newest), catalog, "occupation_name")
         .orderBy(*order)
         .limit(limit)
         .select("occupation_name", "data_year", *FIGURES, "data_available")

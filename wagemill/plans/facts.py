@@ -109,8 +109,8 @@ def load_missing_years(
     """
     missing = (
         range_history(responses)
-        .join(select_occupations(store.catalog), "occupation_code", "left_semi")
         .join(available(store.facts), list(FACT_KEY), "left_anti")
+        .join(select_occupations(store.catalog), "occupation_code")
     )
 
     def as_records(accepted: DataFrame) -> DataFrame:

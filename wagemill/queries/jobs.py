@@ -31,8 +31,10 @@ BACKFILL = (
     Load(2022, "both"),
 )
 
+# The summary has one row per level, so it is broadcast instead of shuffling by level.
 ABOVE_LEVEL_AVERAGE = """
-SELECT occupation_code, occupation_name, own.occupation_level, own.data_year, median_wage,
+SELECT /*+ BROADCAST(peers) */
+       occupation_code, occupation_name, own.occupation_level, own.data_year, median_wage,
        avg_median_wage, median_wage - avg_median_wage AS premium
 FROM v_current_salary_data own
 JOIN v_salary_summary_by_level peers ON own.occupation_level <=> peers.occupation_level
