@@ -7,9 +7,12 @@ import pytest
 from tests.awkward import awkward_tables
 from tests.building import at, figures, response, write_tables
 from tests.comparing import values
+from wagemill.plans.loads import refresh
+from wagemill.plans.maintenance import restore, set_up
 from wagemill.sources import exchange
 from wagemill.sources.inputs import InputTables
 from wagemill.sources.landing import ingest_landing, read_landing, write_landing
+from wagemill.sources.store import Store
 
 
 @pytest.fixture(params=["folder", "database"])
@@ -32,6 +35,21 @@ def test_every_value_and_type_survives_export_and_import(spark, tmp_path, outsid
         exchange.export_tables(outside, *exported)
 
 
+def test_a_loaded_store_is_restored_with_all_its_columns(spark, make, store, tmp_path, outside):
+    set_up(store)
+    refresh(store, make.responses(response("13-1081", figures(1, "100.004", "115.004999"))))
+    exchange.export_tables(outside, store.catalog, store.facts, store.log)
+    copy = Store.open(spark, str(tmp_path / "copy"))
+    restore(copy, *exchange.import_tables(spark, outside))
+    assert values(copy.facts) == values(store.facts)
+
+
+def test_a_missing_column_is_named(spark, make, outside):
+    exchange.export_tables(outside, make.catalog(), make.facts().drop("mean_wage"), make.log())
+    with pytest.raises(ValueError, match="wage_facts lacks the columns mean_wage"):
+        exchange.import_tables(spark, outside)
+
+
 def test_a_missing_table_is_named(spark, outside):
     with pytest.raises(exchange.MissingTableError, match="occupations_elsewhere"):
         exchange.import_tables(spark, outside, {"occupation_definitions": "occupations_elsewhere"})

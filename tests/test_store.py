@@ -50,6 +50,14 @@ def test_setting_up_empties_the_store_and_can_be_repeated(make, filled):
         assert run_sql(filled, "SELECT * FROM v_current_salary_data").count() == 1
 
 
+def test_a_list_that_cannot_be_read_does_not_empty_the_store(make, filled):
+    lines = make.intake(occupation("n", line_id=1))
+    broken = lines.withColumn("occupation_name", F.raise_error("made-up failure").cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        maintenance.set_up(filled, broken)
+    assert (filled.catalog.count(), filled.facts.count()) == (3, 4)
+
+
 def test_a_store_is_known_by_its_folder_however_that_is_spelt(spark, make, tmp_path):
     store = Store.open(spark, f"{tmp_path}/o'dd folder")
     maintenance.fill_store(store, make.catalog(occupation("a")))
@@ -134,6 +142,11 @@ def test_deletes_cascade_and_leave_no_emptied_partition(make, filled):
         assert (filled.partitions(CATALOG), filled.log.count()) == (["core"], 2)
 
 
+def test_the_codes_to_delete_may_come_from_the_facts_themselves(filled):
+    catalog.delete_occupations(filled, filled.facts.filter("data_year = 2020"))
+    assert values(filled.catalog, "occupation_code") == [("b",), ("x",)]
+
+
 def test_a_delete_that_stops_midway_leaves_no_orphan(make, filled, monkeypatch):
     replace = Store.replace_partitions
 

@@ -53,6 +53,9 @@ CLASSIFICATION = ("occupation_category", "occupation_level", "scm_function")
 FACT_KEY = ("occupation_code", "data_year")
 REQUEST_KEY = ("occupation_code", "start_year", "end_year", "requested_at")
 
+# Where a fact's figures came from: when they were asked for or staged, and in which response.
+ORIGIN = ("as_of", "attempt", "response_id")
+
 
 def checked_set(name: str) -> str:
     """Return the lower-cased set name, or raise ``ValueError`` if there is no such set."""

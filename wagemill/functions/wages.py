@@ -64,7 +64,6 @@ def wage_distribution(median: Column, mean: Column) -> Column:
     return F.when((median > 0) & mean.isNotNull(), label)
 
 
-@cache
 def derived_fields() -> dict[str, Column]:
     """Both hourly wages, the ratio and its label, from a row's two annual wages."""
     median, mean = F.col("median_wage"), F.col("mean_wage")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wagemill.domain import FIRST_YEAR, LAST_YEAR
 from wagemill.operators.quantiles import exact_median
-from wagemill.operators.reports import available, paid
+from wagemill.operators.reports import available, paid, years_of
 from wagemill.session import concurrently
 
 # How many recent years set the market's outlook and an occupation's starting level.
@@ -62,16 +62,31 @@ def market_outlook(growth: dict[int, float], target: int) -> float:
     return market_levels(growth)[target - 1] + fmean(recent or [0.0])
 
 
+def _carried_forward(is_past: Column) -> Column:
+    """The log wage that a recent fact implies for the target year; null for any other fact."""
+    case = Window.partitionBy("occupation_code", "target_year")
+    past_step = F.when(is_past, F.col("step"))
+    steps = F.count(past_step).over(case)
+    own_pace = F.coalesce(F.median(past_step).over(case), F.lit(0.0))
+    drift = _between(own_pace, -DRIFT_LIMIT, DRIFT_LIMIT) * steps / (steps + DRIFT_PRIOR_STEPS)
+    years_ahead = F.col("target_year") - F.col("data_year")
+    is_recent = F.count_if(is_past).over(case.orderBy(F.desc("data_year"))) <= RECENT_YEARS
+    return F.when(is_past & is_recent, F.col("outlook") + F.col("relative") + drift * years_ahead)
+
+
 def forecast_median_wage(facts: DataFrame) -> DataFrame:
-    """Forecasts for the year after the latest, and for the latest itself as a back-test."""
+    """Forecasts for the year after the latest, and for the latest itself as a back-test.
+
+    Each wage is put ``relative`` to its year's market level. The ``step`` from one such value to
+    the next shows the occupation's drift. Only years before a target count towards it.
+    """
     history = paid(facts).select("occupation_code", "data_year", "median_wage")
     growth, years = concurrently(
         facts.sparkSession,
         lambda: market_growth(history),
-        lambda: [year for (year,) in available(facts).select("data_year").distinct().collect()],
+        lambda: years_of(available(facts)),
     )
-    latest = max(years, default=FIRST_YEAR)
-    levels = market_levels(growth)
+    latest, levels = max(years, default=FIRST_YEAR), market_levels(growth)
     market = F.create_map(*(F.lit(part) for y in {latest, *years} for part in (y, levels[y])))
     targets = [
         F.struct(F.lit(y).alias("target_year"), F.lit(market_outlook(growth, y)).alias("outlook"))
@@ -79,22 +94,15 @@ def forecast_median_wage(facts: DataFrame) -> DataFrame:
     ]
 
     year, target = F.col("data_year"), F.col("target_year")
-    is_past = year < target
-    case = Window.partitionBy("occupation_code", "target_year")
-    steps = F.count(F.when(is_past, F.col("step"))).over(case)
-    own_pace = F.coalesce(F.median(F.when(is_past, F.col("step"))).over(case), F.lit(0.0))
-    drift = _between(own_pace, -DRIFT_LIMIT, DRIFT_LIMIT) * steps / (steps + DRIFT_PRIOR_STEPS)
-    recency = F.count_if(is_past).over(case.orderBy(year.desc()))
-    carried = F.col("outlook") + F.col("relative") + drift * (target - year)
     log_forecast = _between(F.median("carried"), *map(math.log, WAGE_LIMITS))
     return (
         history.withColumn("relative", F.log("median_wage") - market[year])
         .withColumn("step", _yearly_change(F.col("relative")))
         .select("*", F.inline(F.array(*targets)))
-        .withColumn("carried", F.when(is_past & (recency <= RECENT_YEARS), carried))
+        .withColumn("carried", _carried_forward(year < target))
         .groupBy("occupation_code", "target_year")
         .agg(
-            F.max_by("median_wage", F.when(is_past, year)).alias("last_median"),
+            F.max_by("median_wage", F.when(year < target, year)).alias("last_median"),
             F.max(F.when(year == target, F.col("median_wage"))).alias("actual_median"),
             F.exp(log_forecast).alias("forecast_median"),
         )

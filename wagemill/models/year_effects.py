@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from wagemill import schemas
-from wagemill.operators.reports import paid
+from wagemill.operators.reports import paid, years_of
 from wagemill.session import small_table
 
 _INDEX = schemas.struct_of(data_year=schemas.INT, fact_count=schemas.LONG, wage_index=DoubleType())
@@ -23,7 +23,7 @@ def year_wage_effects(facts: DataFrame) -> DataFrame:
     It is null for a year that no chain of shared occupations links to the earliest.
     """
     wages = paid(facts).select("occupation_code", "data_year", F.log("median_wage").alias("log"))
-    years = sorted(year for (year,) in wages.select("data_year").distinct().collect())
+    years = years_of(wages)
     if not years:
         return small_table(facts.sparkSession, [], _INDEX)
 

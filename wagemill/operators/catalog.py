@@ -22,11 +22,12 @@ def with_defaults(lines: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
-def judge_intake(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each line once, with its ``verdict``: the first rule it breaks, or ``added``.
+def judge_intake(lines: DataFrame, catalog: DataFrame, run_time: datetime) -> DataFrame:
+    """Each line once, with its defaults and its ``verdict``: the first rule it breaks, or ``added``.
 
     Of the valid lines with one new code, the one with the lowest ``line_id`` is added.
     """
+    lines = with_defaults(lines, run_time)
     checked = lines.withColumn("flaw", first_broken({**code_rules(), **description_rules()}))
     stored = catalog.select("occupation_code", F.lit(True).alias("stored"))
     claims = (

@@ -1,10 +1,11 @@
 """Checking records, completing them as facts, and merging them with stored facts.
 
-A *record* has an occupation code, a year and three unrounded figures. To become a fact it also
-needs ``raw_api_response``, ``origin`` and ``updated_date``.
+A *record* has an occupation code, a year and three unrounded figures. It may also bring other
+columns of a stored fact, such as the response to archive and its origin.
 """
 
 from datetime import datetime
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +26,28 @@ SERIES_ID_COLUMNS = {measure: f"bls_{measure}_series_id" for measure in MEASURE_
 IDENTITY = ("id", "created_date", *SERIES_ID_COLUMNS.values())
 
 
-def with_derived_fields(rows: DataFrame) -> DataFrame:
-    """Add hourly wages, the mean-to-median ratio, its skew label and the three series ids."""
+@cache
+def _derivable_fields() -> dict[str, Column]:
     ids = series_ids(F.col("occupation_code"))
     id_columns = {column: ids[measure] for measure, column in SERIES_ID_COLUMNS.items()}
-    return rows.withColumns({**derived_fields(), **id_columns})
+    return {**derived_fields(), **id_columns}
+
+
+def with_derived_fields(rows: DataFrame) -> DataFrame:
+    """Add hourly wages, the mean-to-median ratio, its skew label and the three series ids."""
+    return rows.withColumns(_derivable_fields())
+
+
+def as_stored(facts: DataFrame) -> DataFrame:
+    """Give facts the stored columns that they lack: derived where possible, otherwise null."""
+    derivable = _derivable_fields()
+    return facts.withColumns(
+        {
+            field.name: derivable.get(field.name, F.lit(None).cast(field.dataType))
+            for field in schemas.STORED_FACTS
+            if field.name not in facts.columns
+        }
+    )
 
 
 def with_range_reasons(records: DataFrame) -> DataFrame:
@@ -79,18 +97,18 @@ def with_fresh_ids(rows: DataFrame, first_id: int) -> DataFrame:
 
 def as_facts(records: DataFrame, first_id: int, created: datetime) -> DataFrame:
     """Accepted records as new facts. Derived fields come from the figures before rounding."""
-    completed = with_derived_fields(with_fresh_ids(records, first_id))
+    completed = as_stored(with_fresh_ids(records, first_id))
     return completed.withColumns(
         {**rounded_figures(), "data_available": has_figure(), "created_date": F.lit(created)}
     )
 
 
-def precedence(origin: Column) -> Column:
+def precedence(fact: Column) -> Column:
     """Greater for later figures, then for a lower attempt, then for a lower response id."""
     return F.struct(
-        origin["as_of"].alias("as_of"),
-        F.bitwise_not(origin["attempt"]).alias("attempt"),
-        F.bitwise_not(origin["response_id"]).alias("response_id"),
+        fact["as_of"].alias("as_of"),
+        F.bitwise_not(fact["attempt"]).alias("attempt"),
+        F.bitwise_not(fact["response_id"]).alias("response_id"),
     )
 
 
@@ -104,7 +122,7 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, only_newer: bool = False
     new = incoming.selectExpr(*FACT_KEY, f"struct({', '.join(values)}) AS new")
     matched = old.join(new, list(FACT_KEY), "full")
     if only_newer:
-        is_newer = precedence(F.col("new.origin")) > precedence(F.col("old.origin"))
+        is_newer = precedence(F.col("new")) > precedence(F.col("old"))
         matched = matched.withColumn("new", F.when(is_newer, F.col("new")))
     merged = [
         f"coalesce({'old, new' if name in IDENTITY else 'new, old'}).{name} AS {name}"

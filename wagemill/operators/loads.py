@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill import domain
-from wagemill.domain import FACT_KEY, FIGURES
+from wagemill.domain import FACT_KEY, FIGURES, ORIGIN
 from wagemill.functions.wages import has_figure
 from wagemill.operators.facts import with_range_reasons
 from wagemill.operators.responses import (
     archived_body,
     latest_answers,
-    response_origin,
     single_year,
     with_figures,
     with_success_flag,
@@ -66,21 +65,21 @@ def load_records(catalog: DataFrame, responses: DataFrame, loads: Mapping[int, L
     years = sorted({load.year for load in loads.values()})
     visible = (
         with_success_flag(single_year(responses.filter(F.col("start_year").isin(years))))
-        .withColumn("origin", response_origin())
+        .withColumn("as_of", F.col("requested_at"))
         .join(F.broadcast(small_table(spark, cutoffs, _CUTOFFS)), "data_year")
         .filter(F.isnull("landed_by") | (F.col("landed_at") <= F.col("landed_by")))
     )
     selected = catalog.filter("is_active").join(
         F.broadcast(small_table(spark, selections, _SELECTIONS)), "occupation_category"
     )
-    answered = selected.join(latest_answers(visible, key, ["body", "origin"]), key, "left")
+    answered = selected.join(latest_answers(visible, key, ["body", *ORIGIN]), key, "left")
     records = with_figures(answered).select(
         "load_number",
         *FACT_KEY,
         "occupation_name",
         *FIGURES,
         archived_body().alias("raw_api_response"),
-        "origin",
+        *ORIGIN,
     )
     return with_range_reasons(records)
 

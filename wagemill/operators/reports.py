@@ -38,6 +38,11 @@ def with_catalog(facts: DataFrame, catalog: DataFrame, *columns: str) -> DataFra
     return facts.join(catalog.select("occupation_code", *columns), "occupation_code")
 
 
+def years_of(facts: DataFrame) -> list[int]:
+    """The distinct years of facts or accepted records, in order. There are at most 255."""
+    return sorted(year for (year,) in facts.select("data_year").distinct().collect())
+
+
 def latest_year(facts: DataFrame) -> Column:
     """The greatest year with an available fact, as a scalar subquery that prunes partitions."""
     return available(facts).agg(F.max("data_year")).scalar()

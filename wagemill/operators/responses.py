@@ -108,11 +108,6 @@ def may_answer() -> Column:
     return F.col("succeeded") & (F.col("attempt") <= MAX_ATTEMPTS)
 
 
-def response_origin() -> Column:
-    """A response's identity, as facts record it in their ``origin``."""
-    return F.struct(F.col("requested_at").alias("as_of"), "attempt", "response_id")
-
-
 def single_year(responses: DataFrame) -> DataFrame:
     """The responses to requests for one year, with that year as ``data_year``."""
     asked = responses.filter(F.col("start_year") == F.col("end_year"))
@@ -192,12 +187,13 @@ def series_points(rows: DataFrame) -> DataFrame:
     kept = [name for name in rows.columns if name != "series"]
     return (
         rows.select(*kept, F.posexplode_outer("series").alias("series_position", "s"))
+        .withColumn("measure", measure_of(F.col("s.seriesID")))
         .select("*", F.posexplode("s.data").alias("point_position", "point"))
         .select(
             *kept,
             "series_position",
             "point_position",
-            measure_of(F.col("s.seriesID")).alias("measure"),
+            "measure",
             parse_year(F.col("point.year")).alias("point_year"),
             parse_number(F.col("point.value")).alias("parsed_value"),
         )

@@ -39,7 +39,10 @@ def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str)
 
 
 def time_slice(time: Column | str) -> Column:
-    """The piece of a key's timeline that one task may have to sort: a minute."""
+    """The piece of a key's timeline that one task may have to sort: a minute.
+
+    With one row per instant, the clock bounds both the rows in a slice and the slices in a year.
+    """
     return period_number(time, MINUTE)
 
 

@@ -64,20 +64,17 @@ def daily_call_usage(responses: DataFrame) -> DataFrame:
 
 def source_messages(responses: DataFrame) -> DataFrame:
     """The service's messages, grouped by status and pattern, with how many they affected."""
-    patterns = with_decoded_body(responses).withColumn(
-        "patterns", F.transform("messages", without_digits)
-    )
     response = ("response_id", "occupation_code", "fetched_at", "status")
-    first_in_response = F.array_position("patterns", F.col("pattern")) == F.col("entry") + 1
     entries = (
-        patterns.select("*", F.posexplode_outer("patterns").alias("entry", "pattern"))
-        .dropna(subset="pattern")
-        .select(*response, "entry", "pattern", first_in_response.alias("first_in_response"))
+        with_decoded_body(responses)
+        .select(*response, F.posexplode_outer("messages").alias("entry", "text"))
+        .dropna(subset="text")
+        .select(*response, "entry", without_digits(F.col("text")).alias("pattern"))
         .distinct()
     )
     return entries.groupBy("status", "pattern").agg(
         F.count("*").alias("messages"),
-        F.count_if("first_in_response").alias("responses"),
+        F.count_distinct("response_id").alias("responses"),
         F.count_distinct("occupation_code").alias("occupations"),
         F.min("fetched_at").alias("first_seen"),
         F.max("fetched_at").alias("last_seen"),

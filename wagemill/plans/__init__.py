@@ -1 +1 @@
-"""Jobs that change the store. Each can be run again after a stop and ends in the same state."""
+"""Jobs that change the store. Loads, merges and deletes are safe to run again after a stop."""

@@ -5,31 +5,31 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagemill.operators.catalog import (
-    check_changes,
-    deleted_codes,
-    judge_intake,
-    merge_changes,
-    with_defaults,
-)
+from wagemill.operators.catalog import check_changes, deleted_codes, judge_intake, merge_changes
 from wagemill.session import concurrently, materialized
 from wagemill.sources.store import CATALOG, FACTS, Store, Table
 
 
-def extend_catalog(store: Store, lines: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """Append the valid, new lines to the catalogue and quarantine the others.
-
-    Stored rows never change. Returns the verdict on each line.
-    """
-    run_time = run_time or datetime.now(UTC)
-    judged = materialized(judge_intake(with_defaults(lines, run_time), store.catalog), "intake")
+def admit_lines(store: Store, judged: DataFrame, run_time: datetime) -> None:
+    """Append the lines whose verdict is ``added``, and quarantine the others with theirs."""
     added = F.col("verdict") == "added"
-    refused = judged.filter(~added).select(*lines.columns, F.col("verdict").alias("reasons"))
+    undated = judged.drop("created_date", "updated_date")
+    refused = undated.filter(~added).withColumnRenamed("verdict", "reasons")
     concurrently(
         store.spark,
         lambda: store.quarantine("catalog_intake", refused, run_time),
         lambda: store.append(CATALOG, judged.filter(added)),
     )
+
+
+def extend_catalog(store: Store, lines: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """Append the valid, new lines to the catalogue and quarantine the others.
+
+    Stored rows never change. Returns the verdict on each line.
+    """
+    run_time = run_time or datetime.now(UTC)
+    judged = materialized(judge_intake(lines, store.catalog, run_time), "intake")
+    admit_lines(store, judged, run_time)
     return judged.select("line_id", "occupation_code", "verdict")
 
 
@@ -46,7 +46,7 @@ def _delete_rows(store: Store, table: Table, codes: DataFrame) -> None:
 
 def delete_occupations(store: Store, codes: DataFrame) -> None:
     """Delete occupations with all their facts. Facts go first, so a stop leaves no orphan."""
-    distinct_codes = codes.select("occupation_code").distinct()
+    distinct_codes = materialized(codes.select("occupation_code").distinct(), "deleted-codes")
     _delete_rows(store, FACTS, distinct_codes)
     _delete_rows(store, CATALOG, distinct_codes)
 

@@ -8,7 +8,6 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagemill import schemas
 from wagemill.domain import FACT_KEY, FIGURES
 from wagemill.functions.wages import rounded_figures
 from wagemill.operators.facts import (
@@ -18,7 +17,7 @@ from wagemill.operators.facts import (
     merge_facts,
     with_range_reasons,
 )
-from wagemill.operators.reports import available
+from wagemill.operators.reports import available, years_of
 from wagemill.operators.requests import select_occupations
 from wagemill.operators.responses import range_history
 from wagemill.session import concurrently, materialized, write_and_read
@@ -41,11 +40,6 @@ class Merge:
         )
 
 
-def years_of(rows: DataFrame) -> list[int]:
-    """The distinct years of accepted records: at most 255."""
-    return [year for (year,) in rows.select("data_year").distinct().collect()]
-
-
 def upsert(
     store: Store,
     records: DataFrame,
@@ -71,8 +65,8 @@ def _merge_checked(
     store: Store,
     source: str,
     checked: DataFrame,
-    as_records: Callable[[DataFrame], DataFrame],
     run_time: datetime | None,
+    as_records: Callable[[DataFrame], DataFrame] = lambda accepted: accepted,
 ) -> Merge:
     """Quarantine the rows that have ``reasons``, and upsert the records made of the others."""
     run_time = run_time or datetime.now(UTC)
@@ -90,13 +84,12 @@ def _merge_checked(
 def merge_staged(store: Store, staged: DataFrame, run_time: datetime | None = None) -> Merge:
     """Quarantine the refused staged records, and upsert the latest accepted one of each key."""
 
-    def as_records(accepted: DataFrame) -> DataFrame:
-        origin = F.struct("staged_at", F.lit(None), F.lit(None)).cast(schemas.ORIGIN)
-        latest = current_records(accepted).withColumnRenamed("raw_response", "raw_api_response")
-        return latest.withColumn("origin", origin)
+    def latest(accepted: DataFrame) -> DataFrame:
+        stored_names = {"raw_response": "raw_api_response", "staged_at": "as_of"}
+        return current_records(accepted).withColumnsRenamed(stored_names)
 
     checked = check_staged(staged, store.catalog)
-    return _merge_checked(store, "staged_wages", checked, as_records, run_time)
+    return _merge_checked(store, "staged_wages", checked, run_time, latest)
 
 
 def load_missing_years(
@@ -112,12 +105,7 @@ def load_missing_years(
         .join(available(store.facts), list(FACT_KEY), "left_anti")
         .join(select_occupations(store.catalog), "occupation_code")
     )
-
-    def as_records(accepted: DataFrame) -> DataFrame:
-        blank = {"raw_api_response": schemas.TEXT, "origin": schemas.ORIGIN}
-        return accepted.withColumns({name: F.lit(None).cast(kind) for name, kind in blank.items()})
-
-    return _merge_checked(store, "range_history", with_range_reasons(missing), as_records, run_time)
+    return _merge_checked(store, "range_history", with_range_reasons(missing), run_time)
 
 
 def split_staged(staged: DataFrame, catalog: DataFrame, output: str) -> DataFrame:

@@ -5,13 +5,12 @@ from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wagemill import schemas
-from wagemill.operators.facts import with_derived_fields
+from wagemill.operators.catalog import judge_intake
+from wagemill.operators.facts import as_stored
 from wagemill.operators.integrity import store_integrity
-from wagemill.plans.catalog import extend_catalog
-from wagemill.session import concurrently
+from wagemill.plans.catalog import admit_lines
+from wagemill.session import concurrently, materialized
 from wagemill.sources.standard_occupations import standard_occupations
 from wagemill.sources.store import CATALOG, FACTS, JOURNAL, LOG, Store, Table
 from wagemill.sources.views import publish_views
@@ -25,10 +24,14 @@ RETENTION_YEARS = 5
 def set_up(store: Store, lines: DataFrame | None = None, run_time: datetime | None = None) -> int:
     """Empty the store, load its catalogue and publish its views. Returns the occupations stored.
 
-    Without ``lines`` the catalogue is the standard list of supply-chain occupations.
+    Without ``lines`` the catalogue is the standard list of supply-chain occupations. The lines
+    are read and judged first, so a list that cannot be read leaves the store as it was.
     """
+    run_time = run_time or datetime.now(UTC)
+    lines = standard_occupations(store.spark) if lines is None else lines
+    judged = materialized(judge_intake(lines, store.catalog.limit(0), run_time), "intake")
     store.reset()
-    extend_catalog(store, standard_occupations(store.spark) if lines is None else lines, run_time)
+    admit_lines(store, judged, run_time)
     publish_views(store)
     stored = store.catalog.count()
     logger.info("Set up %s with %d occupations", store.location, stored)
@@ -43,12 +46,9 @@ def fill_store(
 ) -> None:
     """Copy tables that already keep the store's rules into its empty tables.
 
-    Facts get their derived fields and series ids on the way.
+    Facts that lack their derived fields and series ids get them on the way.
     """
-    if facts is not None:
-        unknown = {"origin": F.lit(None).cast(schemas.ORIGIN), "merge_id": F.lit(None)}
-        facts = with_derived_fields(facts).withColumns(unknown)
-    tables = {CATALOG: catalog, FACTS: facts, LOG: log}
+    tables = {CATALOG: catalog, FACTS: None if facts is None else as_stored(facts), LOG: log}
     given = {table: rows for table, rows in tables.items() if rows is not None}
     if occupied := [table.name for table in given if store.partitions(table)]:
         raise ValueError(f"these tables already have rows: {', '.join(occupied)}")

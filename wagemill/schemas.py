@@ -52,9 +52,7 @@ FACTS = struct_of(
     updated_date=TIME,
 )
 
-# Where a fact's figures came from: when they were asked for or staged, and in which response.
-ORIGIN = struct_of(as_of=TIME, attempt=INT, response_id=LONG)
-
+# A stored fact also has its derived fields, its origin, and the stamp of the merge that wrote it.
 STORED_FACTS = struct_of(
     *FACTS,
     median_hourly=HOURLY_WAGE,
@@ -64,7 +62,9 @@ STORED_FACTS = struct_of(
     bls_employment_series_id=TEXT,
     bls_median_wage_series_id=TEXT,
     bls_mean_wage_series_id=TEXT,
-    origin=ORIGIN,
+    as_of=TIME,
+    attempt=INT,
+    response_id=LONG,
     merge_id=TEXT,
 )
 

@@ -21,15 +21,25 @@ from wagemill.session import concurrently, folder_exists
 
 EXCHANGED_TABLES = {
     "occupation_definitions": schemas.CATALOG,
-    "wage_facts": schemas.FACTS,
+    "wage_facts": schemas.STORED_FACTS,
     "data_refresh_log": schemas.REFRESH_LOG,
 }
 
+# The columns of a stored fact that an outside table may lack, as they can be derived or left null.
+OPTIONAL_COLUMNS = set(schemas.STORED_FACTS.names) - set(schemas.FACTS.names)
+
 
 class MissingTableError(LookupError):
     """The outside store has no readable table of the wanted name."""
 
 
+def _readable_part(schema: StructType, name: str, found: list[str]) -> StructType:
+    """The declared columns that a table has. A missing required one is an error, not all nulls."""
+    if lacking := sorted(set(schema.names) - OPTIONAL_COLUMNS - set(found)):
+        raise ValueError(f"the table {name} lacks the columns {', '.join(lacking)}")
+    return StructType([field for field in schema if field.name in found])
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder with one Parquet table per subfolder."""
@@ -41,13 +51,12 @@ class Folder:
         rows.write.parquet(f"{self.path}/{name}.parquet")
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        """Scan a table with a declared schema. A missing column is an error, not all nulls."""
+        """Scan a table with its declared schema."""
         path = f"{self.path}/{name}.parquet"
         if not folder_exists(spark, path):
             raise MissingTableError(f"there is no table {name} in {self.path}")
-        if lacking := sorted(set(schema.names) - set(spark.read.parquet(path).columns)):
-            raise ValueError(f"the table {name} lacks the columns {', '.join(lacking)}")
-        return spark.read.schema(schema).parquet(path)
+        declared = _readable_part(schema, name, spark.read.parquet(path).columns)
+        return spark.read.schema(declared).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -72,8 +81,9 @@ class Database:
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         """Scan a table's declared columns, in their declared types."""
-        columns = (F.col(column.name).cast(column.dataType) for column in schema)
-        return self._scan(spark, name).select(*columns)
+        rows = self._scan(spark, name)
+        declared = _readable_part(schema, name, rows.columns)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
 
     def _scan(self, spark: SparkSession, name: str) -> DataFrame:
         """Scan a table in parallel: by ranges of its id, or else of its codes' leading digits."""

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
-from wagemill.domain import FACT_KEY, FIGURES
+from wagemill.domain import FACT_KEY, FIGURES, ORIGIN
 from wagemill.functions.wages import has_figure, rounded_figures
 from wagemill.operators import responses as landed
 from wagemill.operators.facts import current_records, precedence, staged_reasons, with_range_reasons
-from wagemill.operators.reports import level_summary
+from wagemill.operators.reports import level_summary, years_of
 from wagemill.operators.skew import keep_greatest, salted_lookup
-from wagemill.plans.facts import upsert, years_of
+from wagemill.plans.facts import upsert
 from wagemill.schemas import ANNUAL_WAGE, INT, LONG, TEXT, UNROUNDED, struct_of
 from wagemill.session import cached, concurrently
 from wagemill.sources.store import CATALOG, FACTS, QUARANTINE, Store
@@ -76,7 +76,7 @@ class FactRefresher:
     """Keeps the stored facts current as single-year responses land.
 
     Unlike a forced load it never blanks a fact: only responses with a storable figure count. Each
-    fact records the ``origin`` of its figures and gives way only to one that takes precedence. So
+    fact records the origin of its figures and gives way only to one that takes precedence. So
     the stream needs no state of its own, and late or repeated responses change nothing.
     """
 
@@ -91,7 +91,9 @@ class FactRefresher:
             *FACT_KEY,
             *FIGURES,
             F.col("body").alias("raw_api_response"),
-            landed.response_origin().alias("origin"),
+            F.col("requested_at").alias("as_of"),
+            "attempt",
+            "response_id",
             F.col("fetched_at").alias("updated_date"),
         )
         return start(with_range_reasons(records), self.folder, self._write, "append", trigger)
@@ -109,9 +111,9 @@ class FactRefresher:
         active = store.catalog.filter("is_active").select("occupation_code", "is_active")
         usable, unfit = batch.filter(F.isnull("reasons")), batch.filter(F.isnotnull("reasons"))
         years = years_of(usable)  # fills the cache before two jobs share it
-        best = keep_greatest(usable, FACT_KEY, precedence(F.col("origin")))
+        best = keep_greatest(usable, FACT_KEY, precedence(F.struct(*ORIGIN)))
         winners = best.join(active, "occupation_code", "left_semi")
-        looked_up = salted_lookup(unfit, active, "occupation_code", spread_by="origin")
+        looked_up = salted_lookup(unfit, active, "occupation_code", spread_by="response_id")
         refused = looked_up.filter("is_active").select(*batch.columns)
         concurrently(
             store.spark,
