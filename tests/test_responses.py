@@ -1,5 +1,7 @@
 """Reading bodies and choosing answers. The broken bodies are made up and corrupted on purpose."""
 
+import json
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -30,6 +32,7 @@ def test_only_one_complete_object_with_the_exact_status_succeeds(spark, make):
         '{"status":"REQUEST_SUCCEEDED","Results":7,"message":{}}': "succeeded",
         FAILED: "declined",
         "{}": "declined",
+        '{"status":"REQUEST_SUCCEEDED","status":5}': "declined",
         '{"Status":"REQUEST_SUCCEEDED"}': "declined",
         '{"status":"REQUEST_SUCCEEDED "}': "declined",
         '{"status":["REQUEST_SUCCEEDED"]}': "declined",
@@ -56,6 +59,20 @@ def test_only_one_complete_object_with_the_exact_status_succeeds(spark, make):
     assert quick == {text: outcome == "succeeded" for text, outcome in outcomes.items()}
 
 
+def test_randomly_damaged_bodies_are_judged_as_a_strict_parser_judges_them(make):
+    chance, intact = random.Random(6), body(series("01", 5, "6"), message=["a"], note={"b": [1.5]})
+    pieces = ["", "", *'{}[]",:\\ \t0.-e', "null", '"status":', '"value":1']
+    places = [chance.randrange(len(intact) + 1) for _ in range(3000)]
+    texts = [intact[:p] + chance.choice(pieces) + intact[p + chance.randrange(3) :] for p in places]
+    decoded = responses.with_decoded_body(make.responses(*(response("a", text) for text in texts)))
+    for row in decoded.withColumn("quick", has_succeeded(F.col("body"))).collect():
+        try:
+            succeeded, readable = json.loads(row.body).get("status") == "REQUEST_SUCCEEDED", True
+        except ValueError:
+            succeeded, readable = False, False
+        assert (row.readable, row.succeeded, row.quick) == (readable, succeeded, succeeded)
+
+
 def test_any_single_json_value_is_valid_json(spark):
     valid = ["null", "5", '"a"', "[]", " {} ", '{"a":1,"a":2}']
     invalid = [None, "", " ", "1,2", "1 2", "{}}", "[1,]", "nul", "<p>"]

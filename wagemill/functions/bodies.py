@@ -54,9 +54,10 @@ def parse_envelope(body: Column) -> Column:
 
     A cast would turn any value into text, so the few bodies with other values in a text field are
     rewritten first. A bare year or value is quoted, and so keeps the digits it was written with.
-    Any other such field loses its name, and so counts as missing.
+    Any other such value is moved to a field that nothing reads, and leaves a null behind.
     """
-    rewritten = F.regexp_replace(F.regexp_replace(body, _BARE_NUMBER, '$1"$2"'), _NOT_TEXT, '""')
+    quoted = F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+    rewritten = F.regexp_replace(quoted, _NOT_TEXT, '$0:null,"ignored"')
     text = F.when(body.rlike(_MAYBE_NOT_TEXT), rewritten).otherwise(body)
     return _parse_sealed(text, F.xxhash64(body))
 

@@ -23,7 +23,7 @@ def with_defaults(lines: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def judge_intake(lines: DataFrame, catalog: DataFrame, run_time: datetime) -> DataFrame:
-    """Each line once, with its defaults and its ``verdict``: the first rule it breaks, or ``added``.
+    """Each line once, with defaults and a ``verdict``: the first rule it breaks, or ``added``.
 
     Of the valid lines with one new code, the one with the lowest ``line_id`` is added.
     """

@@ -144,9 +144,11 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def first_success(responses: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """One row per request: how many responses it has, which is its answer, and what to archive."""
+    """One row per request: how many responses it has, which is its answer, and what to archive.
+
+    Response ids are made distinct apart from the bodies, so that those are shuffled only once.
+    """
     answer = F.struct("attempt", "response_id", archived_body().alias("raw_api_response"))
-    # The count reads no body, so the archived text crosses only the one shuffle of its own branch.
     counted = responses.select(*REQUEST_KEY, "response_id").distinct()
     candidates = with_decoded_body(responses.filter(F.col("attempt") <= max_attempts))
     answers = candidates.filter("succeeded").select(*REQUEST_KEY, answer.alias("answer"))
