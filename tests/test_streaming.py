@@ -52,6 +52,17 @@ def test_points_are_neither_lost_nor_doubled_by_a_crash_or_a_late_copy(
     assert values(job.quarantine.read(spark), "body") == [(torn["body"],)]
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, make, folder, tmp_path):
+    inbox, job = str(tmp_path / "inbox.parquet"), FetchBursts(folder)
+    make.responses(*[response("a", None)] * 5000).coalesce(1).write.parquet(inbox)
+    stream = job.start(read_inbox(spark, inbox, schemas.RESPONSES))
+    stream.awaitTermination()
+    progress = stream.recentProgress[0]
+    assert progress.numInputRows == 5000
+    assert progress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] == 0
+    assert values(job.read(spark, min_responses=1), "responses") == [(1,)]
+
+
 def test_facts_give_way_only_to_newer_usable_responses(make, store, folder, deliver):
     catalog = make.catalog(*map(occupation, "ab"), occupation("c", is_active=None))
     fill_store(store, catalog, make.facts(fact("a", 2024, 1, id=7)))

@@ -1,7 +1,7 @@
 """Fetching planned requests from the statistics service.
 
-This is the only place where Python runs in the tasks, and it does nothing but wait for the
-network. What the bodies say is worked out later, from the landed attempts.
+The Python in these tasks does little but wait for the network. What the bodies say is worked out
+later, from the landed attempts.
 """
 
 import json

@@ -17,7 +17,7 @@ from wagemill.plans.facts import upsert
 from wagemill.schemas import ANNUAL_WAGE, INT, LONG, TEXT, UNROUNDED, struct_of
 from wagemill.session import cached, concurrently
 from wagemill.sources.store import CATALOG, FACTS, QUARANTINE, Store
-from wagemill.streaming.runner import BatchTable, ReportTable, Trigger, start
+from wagemill.streaming.runner import BatchTable, ReportTable, Trigger, first_arrivals, start
 
 POINTS = struct_of(
     response_id=LONG,
@@ -59,8 +59,7 @@ class SeriesPoints:
             F.when(F.col("succeeded"), F.col("series")).alias("series"),
             F.when(~F.col("readable"), F.col("body")).alias("body"),
         )
-        fresh = decoded.dropDuplicates(["response_id"])
-        return start(fresh, self.folder, self._write, "append", trigger)
+        return start(first_arrivals(decoded), self.folder, self._write, "append", trigger)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

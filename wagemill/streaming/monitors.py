@@ -13,7 +13,7 @@ from wagemill.domain import MAX_ATTEMPTS, REQUEST_KEY
 from wagemill.functions.bodies import has_succeeded
 from wagemill.functions.clock import HOUR, MINUTE, period_number
 from wagemill.schemas import FLAG, INT, LONG, TEXT, TIME, struct_of
-from wagemill.streaming.runner import BatchTable, ReportTable, Trigger, start
+from wagemill.streaming.runner import BatchTable, ReportTable, Trigger, first_arrivals, start
 
 WINDOWS = struct_of(
     window_start=TIME,
@@ -49,8 +49,7 @@ class FailureWindows:
         delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")).alias("delay")
         failed = (~has_succeeded(F.col("body"))).alias("failed")
         counts = (
-            responses.select("response_id", "fetched_at", failed, delay)
-            .dropDuplicates(["response_id"])
+            first_arrivals(responses.select("response_id", "fetched_at", failed, delay))
             .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
             .agg(
                 F.count("*").alias("responses"),
@@ -91,8 +90,7 @@ class ExhaustedRequests:
         )
         landed = [F.bool_or(F.col("attempt") == n) for n in range(1, MAX_ATTEMPTS + 1)]
         requests = (
-            attempts.drop("body", "landed_at")
-            .dropDuplicates(["response_id"])
+            first_arrivals(attempts.drop("body", "landed_at"))
             .groupBy(*REQUEST_KEY)
             .agg(
                 F.count("*").alias("failures"),
@@ -138,8 +136,7 @@ class FetchBursts:
             F.col("fetched_at").alias("last_fetch"),
             F.lit(1).alias("responses"),
         )
-        fresh = single_calls.dropDuplicates(["response_id"])
-        return start(fresh, self.folder, self._write, "append", trigger)
+        return start(first_arrivals(single_calls), self.folder, self._write, "append", trigger)
 
     def _write(self, fresh: DataFrame, batch_id: int) -> None:
         self.cells.write(self._combined(fresh, "cell"), batch_id)

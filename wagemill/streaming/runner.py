@@ -1,10 +1,12 @@
 """Starting streams, publishing their batches, and replaying a table as a stream."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Any, Protocol
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,6 +37,21 @@ def read_inbox(
     return reader.json(folder, mode="FAILFAST")
 
 
+def first_arrivals(responses: DataFrame) -> DataFrame:
+    """Each response id of a stream once, however late it comes again.
+
+    Spark's stateful deduplication has no map-side step, so a flood of copies of one response would
+    all go to one task. Copies within each Arrow batch are therefore dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["response_id"], return_index=True)
+            yield batch.take(firsts)
+
+    return responses.mapInArrow(thin_out, responses.schema).dropDuplicates(["response_id"])
+
+
 def start(
     rows: DataFrame,
     folder: str,
