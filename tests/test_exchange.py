@@ -1,11 +1,13 @@
 """Round trips through landing files, a folder of tables and a relational database."""
 
 import uuid
+from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.building import at, figures, response, write_tables
+from tests.building import at, fact, figures, response, write_tables
 from tests.comparing import values
 from wagemill.plans.loads import refresh
 from wagemill.plans.maintenance import restore, set_up
@@ -15,15 +17,19 @@ from wagemill.sources.landing import ingest_landing, read_landing, write_landing
 from wagemill.sources.store import Store
 
 
-@pytest.fixture(params=["folder", "database"])
-def outside(request, spark, tmp_path):
-    """The database is the Derby that comes with Spark, in this process's memory: no server."""
-    if request.param == "folder":
-        return exchange.outside_store({"folder": str(tmp_path / "outside")})
+@pytest.fixture
+def database(spark, tmp_path):
+    """The Derby that comes with Spark, in this process's memory: no server and no port."""
     spark.sparkContext.setSystemProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     return exchange.outside_store({"url": f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"})
 
 
+@pytest.fixture(params=["folder", "database"])
+def outside(request, database, tmp_path):
+    folder = exchange.outside_store({"folder": str(tmp_path / "outside")})
+    return folder if request.param == "folder" else database
+
+
 def test_every_value_and_type_survives_export_and_import(spark, tmp_path, outside):
     tables = InputTables(spark, write_tables(tmp_path, **awkward_tables(seed=3)))
     exported = (tables.catalog, tables.facts, tables.log)
@@ -44,6 +50,14 @@ def test_a_loaded_store_is_restored_with_all_its_columns(spark, make, store, tmp
     assert values(copy.facts) == values(store.facts)
 
 
+def test_prepared_tables_are_filled_and_years_may_be_dates(spark, make, database):
+    facts = make.facts(fact("a", 2024)).withColumn("data_year", F.lit(date(2024, 1, 1)))
+    exchange.export_tables(database, make.catalog(), facts.limit(0), make.log())
+    exchange.export_tables(database, make.catalog(), facts, make.log())
+    _, imported, _ = exchange.import_tables(spark, database)
+    assert values(imported, "occupation_code", "data_year") == [("a", 2024)]
+
+
 def test_a_missing_column_is_named(spark, make, outside):
     exchange.export_tables(outside, make.catalog(), make.facts().drop("mean_wage"), make.log())
     with pytest.raises(ValueError, match="wage_facts lacks the columns mean_wage"):

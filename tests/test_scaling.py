@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, fact, occupation, staged
 from tests.comparing import values
-from wagemill import session
+from wagemill.folders import work_folder
 from wagemill.operators import reports
 from wagemill.operators.facts import with_fresh_ids
 from wagemill.operators.quantiles import exact_median
@@ -133,7 +133,7 @@ def test_the_level_report_prunes_years_and_never_reads_archives(make, store, pla
 
 def test_work_folders_lie_in_the_folder_that_the_session_names(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": "hdfs:///shared/"}.get)
-    assert session.work_folder(spark, "x").startswith("hdfs:///shared/wagemill/x-")
+    assert work_folder(spark, "x").startswith("hdfs:///shared/wagemill/x-")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
@@ -141,4 +141,4 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        session.work_folder(spark, "x")
+        work_folder(spark, "x")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from wagemill import schemas
 from wagemill.domain import DEFAULT_SET, DEFAULT_YEAR
+from wagemill.folders import folder_exists
 from wagemill.operators import reports
 from wagemill.operators.integrity import store_integrity
 from wagemill.operators.loads import Load
@@ -21,7 +22,7 @@ from wagemill.operators.responses import available_years, inspect_occupations, s
 from wagemill.plans import catalog, loads, maintenance
 from wagemill.plans.facts import load_missing_years, merge_staged
 from wagemill.queries import all_queries
-from wagemill.session import build_session, folder_exists
+from wagemill.session import build_session
 from wagemill.sources import exchange
 from wagemill.sources.inputs import read_table
 from wagemill.sources.service import Fetcher, HttpTransport

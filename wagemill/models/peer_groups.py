@@ -5,8 +5,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagemill.folders import materialized
 from wagemill.operators.reports import current_facts
-from wagemill.session import materialized
 
 FEATURES = ("pay", "size", "skew")
 

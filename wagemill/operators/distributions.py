@@ -13,6 +13,7 @@ from pyspark.sql.types import DoubleType
 
 from wagemill import schemas
 from wagemill.domain import TOTAL
+from wagemill.folders import materialized
 from wagemill.operators.quantiles import (
     exact_median,
     join_groups,
@@ -20,7 +21,7 @@ from wagemill.operators.quantiles import (
     values_at_ranks,
 )
 from wagemill.operators.reports import available, with_catalog
-from wagemill.session import cached, materialized, small_table
+from wagemill.session import cached, small_table
 
 LEVEL_YEAR = ("data_year", "occupation_level")
 

@@ -4,13 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.functions.clock import utc_date
+from wagemill.functions.messages import pattern_of, reason_of, split_errors
 from wagemill.operators.quantiles import INTEGER_BAND, exact_median, join_groups
-from wagemill.operators.traffic import without_digits
-
-# The error details of a log row are messages "<lead><name><mark><reason>", joined by a separator.
-MESSAGE_LEAD = "Failed to insert data for "
-REASON_MARK = " : "
-MESSAGE_SEPARATOR = "; "
 
 
 def year_freshness(facts: DataFrame, log: DataFrame) -> DataFrame:
@@ -60,16 +55,11 @@ def refresh_log_health(log: DataFrame) -> DataFrame:
 
 
 def refresh_error_reasons(log: DataFrame) -> DataFrame:
-    """The logged error messages, counted by year and by the pattern of their reason.
-
-    Names may contain the separator, so it splits only where the lead of a message follows.
-    """
-    messages = F.split("error_details", f"{MESSAGE_SEPARATOR}(?={MESSAGE_LEAD})")
-    reason = without_digits(F.substring_index("message", REASON_MARK, -1))
+    """The logged error messages, counted by year and by the pattern of their reason."""
     return (
         log.filter(F.col("error_details") != "")
-        .withColumn("message", F.explode(messages))
-        .groupBy("data_year", reason.alias("reason"))
+        .withColumn("message", F.explode(split_errors("error_details")))
+        .groupBy("data_year", pattern_of(reason_of("message")).alias("reason"))
         .agg(
             F.count("*").alias("messages"),
             F.count_distinct("id").alias("runs"),

@@ -4,15 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill.domain import REQUEST_KEY
+from wagemill.folders import materialized
 from wagemill.functions.clock import DAY, HOUR, period_number, period_start, utc_date
+from wagemill.functions.messages import pattern_of
 from wagemill.operators.responses import may_answer, with_decoded_body, with_success_flag
 from wagemill.operators.skew import time_slice
-from wagemill.session import materialized
-
-
-def without_digits(text: Column) -> Column:
-    """The pattern of a message: every run of digits becomes one ``#``."""
-    return F.regexp_replace(text, "[0-9]+", "#")
 
 
 def daily_call_usage(responses: DataFrame) -> DataFrame:
@@ -69,7 +65,7 @@ def source_messages(responses: DataFrame) -> DataFrame:
         with_decoded_body(responses)
         .select(*response, F.posexplode_outer("messages").alias("entry", "text"))
         .dropna(subset="text")
-        .select(*response, "entry", without_digits(F.col("text")).alias("pattern"))
+        .select(*response, "entry", pattern_of("text").alias("pattern"))
         .distinct()
     )
     return entries.groupBy("status", "pattern").agg(

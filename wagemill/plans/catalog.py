@@ -5,8 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wagemill.folders import materialized
 from wagemill.operators.catalog import check_changes, deleted_codes, judge_intake, merge_changes
-from wagemill.session import concurrently, materialized
+from wagemill.session import concurrently
 from wagemill.sources.store import CATALOG, FACTS, Store, Table
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.domain import FACT_KEY, FIGURES
+from wagemill.folders import materialized, write_and_read
 from wagemill.functions.wages import rounded_figures
 from wagemill.operators.facts import (
     as_facts,
@@ -20,7 +21,7 @@ from wagemill.operators.facts import (
 from wagemill.operators.reports import available, years_of
 from wagemill.operators.requests import select_occupations
 from wagemill.operators.responses import range_history
-from wagemill.session import concurrently, materialized, write_and_read
+from wagemill.session import concurrently
 from wagemill.sources.store import FACTS, Store
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from wagemill.domain import DEFAULT_SET, DEFAULT_YEAR, FACT_KEY
+from wagemill.functions.messages import error_message
 from wagemill.operators.loads import Load, load_effects, load_records, load_tallies
 from wagemill.operators.queue import parse_arguments
 from wagemill.operators.skew import keep_greatest
@@ -174,7 +175,8 @@ class LoadBatch:
         if not any(errors.values()):
             return
         number_column, room = F.col("load_number"), refresh_log.MAX_MESSAGES
-        messages = refused.select(number_column, refresh_log.error_message().alias("message"))
+        message = error_message("occupation_name", "reasons")
+        messages = refused.select(number_column, message.alias("message"))
         crowded = [number for number, count in errors.items() if count > room]
         wanted = messages.filter(~number_column.isin(crowded))
         for number in crowded:

@@ -6,11 +6,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from wagemill.folders import materialized
 from wagemill.operators.catalog import judge_intake
 from wagemill.operators.facts import as_stored
 from wagemill.operators.integrity import store_integrity
 from wagemill.plans.catalog import admit_lines
-from wagemill.session import concurrently, materialized
+from wagemill.session import concurrently
 from wagemill.sources.standard_occupations import standard_occupations
 from wagemill.sources.store import CATALOG, FACTS, JOURNAL, LOG, Store, Table
 from wagemill.sources.views import publish_views

@@ -4,11 +4,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wagemill import domain, schemas
-from wagemill.operators.run_log import MESSAGE_LEAD, MESSAGE_SEPARATOR, REASON_MARK
+from wagemill.functions.messages import MESSAGE_LEAD, MESSAGE_SEPARATOR, REASON_MARK
 from wagemill.session import small_table
 from wagemill.sources.store import JOURNAL, LOG, Store, Table
 
@@ -44,11 +43,6 @@ class LogEntry:
             raise ValueError("the requested, successful and call counts are required")
 
 
-def error_message() -> Column:
-    """The log's message for a refused record."""
-    return F.concat(F.lit(MESSAGE_LEAD), "occupation_name", F.lit(REASON_MARK), "reasons")
-
-
 def error_details(messages: Iterable[str]) -> str | None:
     """Join as many whole messages as the log's column holds; None without any."""
     fitting, room = [], domain.MAX_ERROR_DETAILS_BYTES + len(MESSAGE_SEPARATOR)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagemill.folders import work_folder
 from wagemill.operators import audits, catalog, facts, integrity, queue, traffic
 from wagemill.plans.facts import split_staged
-from wagemill.session import work_folder
 from wagemill.sources.inputs import InputTables, spread
 
 

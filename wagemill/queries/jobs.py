@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.domain import DERIVED_FIELDS, FACT_KEY, FIGURES
+from wagemill.folders import work_folder
 from wagemill.operators import integrity
 from wagemill.operators.catalog import deleted_codes
 from wagemill.operators.loads import Load
@@ -13,7 +14,7 @@ from wagemill.plans import catalog as catalog_jobs
 from wagemill.plans import loads, maintenance
 from wagemill.plans.facts import load_missing_years, merge_staged
 from wagemill.schemas import INT, LONG, TEXT, struct_of
-from wagemill.session import small_table, work_folder
+from wagemill.session import small_table
 from wagemill.sources import exchange
 from wagemill.sources.inputs import InputTables, spread
 from wagemill.sources.store import CATALOG, FACTS, LOG, QUARANTINE, Store

@@ -10,6 +10,9 @@ from wagemill.operators.catalog import catalog_as_of
 from wagemill.operators.facts import SERIES_ID_COLUMNS, with_derived_fields
 from wagemill.sources.inputs import InputTables
 
+# The instant whose classification ``levels_as_of`` reproduces.
+AS_OF = datetime(2025, 4, 15, tzinfo=UTC)
+
 
 def levels_by_wage(spark: SparkSession, folder: str) -> DataFrame:
     """Which occupation levels pay most in the latest year."""
@@ -20,7 +23,7 @@ def levels_by_wage(spark: SparkSession, folder: str) -> DataFrame:
 def levels_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """The pay-by-level report with occupations classified as they were in mid-April 2025."""
     tables = InputTables(spark, folder)
-    then = catalog_as_of(tables.catalog, tables.changes, datetime(2025, 4, 15, tzinfo=UTC))
+    then = catalog_as_of(tables.catalog, tables.changes, AS_OF)
     return reports.levels_by_wage(then, tables.facts)
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wagemill.folders import work_folder, write_and_read
 from wagemill.operators import facts, requests, responses
 from wagemill.operators.requests import Sweep
-from wagemill.session import work_folder, write_and_read
 from wagemill.sources.inputs import InputTables
 from wagemill.sources.landing import ingest_landing, write_landing
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wagemill.domain import FACT_KEY, FIGURES
+from wagemill.folders import work_folder
 from wagemill.queries.jobs import fresh_store
-from wagemill.session import work_folder
 from wagemill.sources.inputs import InputTables
 from wagemill.streaming.ingest import FactRefresher, LevelSummary, SeriesPoints
 from wagemill.streaming.monitors import ExhaustedRequests, FailureWindows, FetchBursts

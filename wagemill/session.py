@@ -1,7 +1,5 @@
 """The Spark session, and the few things that jobs need from it besides DataFrames."""
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -32,64 +30,6 @@ def configured(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def work_folder(spark: SparkSession, label: str) -> str:
-    """Name a fresh folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session without that setting falls back to a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that the cluster shares")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="wagemill-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/wagemill/{label}-{uuid.uuid4().hex}"
-
-
-def _locate(spark: SparkSession, folder: str) -> tuple[Any, Any]:
-    """Hadoop's file system and path for a folder, for which PySpark has no API of its own."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    """Whether a path exists, on whichever file system it names."""
-    file_system, path = _locate(spark, folder)
-    return file_system.exists(path)
-
-
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder with its parents."""
-    file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
-
-
-def qualified(spark: SparkSession, folder: str) -> str:
-    """The one full spelling of a path: absolute, and with its file system."""
-    file_system, path = _locate(spark, folder)
-    return file_system.makeQualified(path).toString()
-
-
-def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows as a new Parquet table and return a scan of it. The folder must not exist."""
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
-def materialized(rows: DataFrame, label: str) -> DataFrame:
-    """Compute intermediate rows once, into a fresh folder of their own in the shared folder.
-
-    The result outlives lost executors and later changes to the tables it was computed from. That
-    one folder is removed again when the application ends.
-    """
-    folder = work_folder(rows.sparkSession, label)
-    written = write_and_read(rows, folder)
-    file_system, path = _locate(rows.sparkSession, folder)
-    file_system.deleteOnExit(path)
-    return written
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage is kept, so lost blocks are recomputed."""

@@ -1,10 +1,11 @@
 """Export of tables to an outside store, and import from it, without loss.
 
 The outside store is a relational database where the caller's settings have a JDBC ``url``, and
-otherwise a ``folder`` of Parquet tables. An export never replaces a table that is already there.
+otherwise a ``folder`` of Parquet tables. An export never replaces rows that are there.
 """
 
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
@@ -17,7 +18,8 @@ from pyspark.sql.types import StructType
 
 from wagemill import schemas
 from wagemill.domain import MAX_CODE_LENGTH
-from wagemill.session import concurrently, folder_exists
+from wagemill.folders import folder_exists
+from wagemill.session import concurrently
 
 EXCHANGED_TABLES = {
     "occupation_definitions": schemas.CATALOG,
@@ -37,7 +39,7 @@ def _readable_part(schema: StructType, name: str, found: list[str]) -> StructTyp
     """The declared columns that a table has. A missing required one is an error, not all nulls."""
     if lacking := sorted(set(schema.names) - OPTIONAL_COLUMNS - set(found)):
         raise ValueError(f"the table {name} lacks the columns {', '.join(lacking)}")
-    return StructType([field for field in schema if field.name in found])
+    return StructType([column for column in schema if column.name in found])
 
 
 @dataclass(frozen=True)
@@ -71,10 +73,17 @@ class Database:
     connections: int = 8
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Create a table. Codes get a comparable type, as they split the catalogue's scan."""
-        writer = rows.write.option("numPartitions", self.connections)
+        """Fill an empty table, creating it if need be.
+
+        Create it yourself to give it keys, or where Spark's choice of type is too coarse: MySQL's
+        plain ``TIMESTAMP`` has no microseconds.
+        """
+        with suppress(MissingTableError):
+            if not self._scan(rows.sparkSession, name).isEmpty():
+                raise ValueError(f"the table {name} already exists and has rows")
+        writer = rows.write.mode("append").option("numPartitions", self.connections)
         if "occupation_code" in rows.columns:
-            # Some databases count a character outside the basic plane twice.
+            # Codes must be comparable to split scans. Some databases count an emoji as two.
             code_type = f"occupation_code VARCHAR({2 * MAX_CODE_LENGTH})"
             writer = writer.option("createTableColumnTypes", code_type)
         writer.jdbc(self.url, name, properties=dict(self.properties))
@@ -82,8 +91,10 @@ class Database:
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         """Scan a table's declared columns, in their declared types."""
         rows = self._scan(spark, name)
+        if ("data_year", "date") in rows.dtypes:  # how JDBC presents MySQL's YEAR
+            rows = rows.withColumn("data_year", F.year("data_year"))
         declared = _readable_part(schema, name, rows.columns)
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in declared))
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in declared))
 
     def _scan(self, spark: SparkSession, name: str) -> DataFrame:
         """Scan a table in parallel: by ranges of its id, or else of its codes' leading digits."""

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill import schemas
+from wagemill.folders import write_and_read
 from wagemill.functions.clock import EXACT_TIMESTAMPS
 from wagemill.operators.responses import response_outcomes
-from wagemill.session import configured, write_and_read
+from wagemill.session import configured
 from wagemill.sources.inputs import read_table
 
 _LINE = schemas.struct_of(*schemas.RESPONSES, broken_line=schemas.TEXT)

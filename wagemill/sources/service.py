@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wagemill.domain import MAX_ATTEMPTS, REQUEST_KEY
+from wagemill.folders import folder_exists
 from wagemill.functions.bodies import SUCCEEDED
 from wagemill.schemas import RESPONSES, struct_of
-from wagemill.session import folder_exists
 from wagemill.sources.landing import read_landing, write_landing
 
 # Tasks get the connection's code with the job, so executors need not have the package installed.

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagemill import schemas
+from wagemill.folders import folder_exists, make_folder, qualified
 from wagemill.functions.clock import EXACT_TIMESTAMPS
-from wagemill.session import configured, folder_exists, make_folder, qualified
+from wagemill.session import configured
 
 
 @dataclass(frozen=True)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wagemill.folders import folder_exists
 from wagemill.operators.skew import keep_greatest
 from wagemill.schemas import LONG, struct_of
-from wagemill.session import folder_exists, small_table
+from wagemill.session import small_table
 
 # Keyword arguments of ``DataStreamWriter.trigger``. None works off what has landed, then stops.
 Trigger = Mapping[str, Any] | None
