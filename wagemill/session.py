@@ -19,6 +19,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.ui.enabled": "false",
         # Recording the Python call site of every expression makes plans slow to build.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs and streams repeat many small plans; by default only 100 classes stay compiled.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("wagemill").config(map={**defaults, **(settings or {})})
     return configured(builder.getOrCreate())
