@@ -42,8 +42,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # The last byte but one, in UTF-8, of the white space characters beyond ASCII.
 _IN_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
-_BATCH_BYTES = 4 << 20
-_QUERY_ROWS = 1 << 18
+_BATCH_BYTES = 3 << 20
+_QUERY_ROWS = 200_000
 _LONG_WORD_BYTES = 128
 
 # Each row also carries the token that follows it, so a step needs no window.
@@ -247,19 +247,27 @@ def _spell_out(database: duckdb.DuckDBPyConnection, ids: pa.Array) -> pa.Array:
     return Texts(pieces.data, bounds).to_arrow(pa.binary()).take(order).fill_null(b"")
 
 
-def _with_computed(rows: DataFrame, compute: Callable, column: str) -> DataFrame:
-    """Add the column that ``compute`` appends to batches in which each row is one struct."""
-    (added,) = StructType.fromDDL(column)
+def _decoded(
+    database: duckdb.DuckDBPyConnection, rows: pa.RecordBatch, ids: pa.Array
+) -> Iterator[pa.RecordBatch]:
+    for some in slabs(flat(ids)[1], _QUERY_ROWS):
+        yield rows[some].append_column("decoded", _spell_out(database, ids[some]))
+
+
+def _with_computed(rows: DataFrame, compute: Callable, columns: str) -> DataFrame:
+    """Add the columns that ``compute`` appends to batches in which each row is one struct."""
+    added = StructType.fromDDL(columns)
     packed = rows.select(F.struct(*columns_except(rows)).alias("row"))
-    computed = packed.mapInArrow(compute, StructType([*packed.schema, added]))
-    return unkeyed(computed, **{added.name: F.col(added.name)})
+    computed = packed.mapInArrow(compute, StructType([*packed.schema, *added]))
+    return unkeyed(computed, **{name: F.col(name) for name in added.names})
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, and_decode: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of each whole ``text``, without special tokens.
 
     Every row is encoded on its own, whatever its id. A null or empty text has no ids, and of equal
-    pairs in a word the leftmost is merged first.
+    pairs in a word the leftmost is merged first. ``and_decode`` also does what ``decode`` does, in
+    the same pass, to prove that nothing is lost.
     """
 
     def encode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,9 +276,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             for batch in batches:
                 texts = batch["row"].field("text")
                 for some in slabs(pc.binary_length(texts).fill_null(0).to_numpy(), _BATCH_BYTES):
-                    yield batch[some].append_column("ids", encoder.encode(texts[some]))
+                    rows = batch[some].append_column("ids", encoder.encode(texts[some]))
+                    yield from _decoded(database, rows, rows["ids"]) if and_decode else [rows]
 
-    return _with_computed(docs, encode_partition, "ids array<int>")
+    added = "ids array<int>, decoded binary" if and_decode else "ids array<int>"
+    return _with_computed(docs, encode_partition, added)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -282,8 +292,6 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with vocabulary.connect() as database:
             for batch in batches:
-                ids = batch["row"].field("ids")
-                for some in slabs(flat(ids)[1], _QUERY_ROWS):
-                    yield batch[some].append_column("decoded", _spell_out(database, ids[some]))
+                yield from _decoded(database, batch, batch["row"].field("ids"))
 
     return _with_computed(rows, decode_partition, "decoded binary")

@@ -58,8 +58,7 @@ def _digest_of_ids(digest: Callable[[np.ndarray], object], kind: str) -> Column:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level BPE, decode it again, and digest both."""
     vocabulary = byte_bpe.Vocabulary.from_rank_file(tokenizer_path(RANK_FILE))
-    encoded = byte_bpe.encode(_texts(spark, folder), vocabulary).drop("text")
-    return byte_bpe.decode(encoded, vocabulary).select(
+    return byte_bpe.encode(_texts(spark, folder), vocabulary, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
