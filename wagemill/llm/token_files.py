@@ -37,7 +37,7 @@ from wagemill.llm.frames import text_bytes, whole_text
 
 MANIFEST = "shard long, file string, n_sequences long, n_tokens long"
 
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 4 << 20
 _TEXTS_PER_CALL = 2048
 
 
@@ -132,7 +132,7 @@ def write_token_files(
     tokenizer_file: str,
     end_id: int,
     sequence_length: int = 2048,
-    shard_bytes: int = 192 << 20,
+    shard_bytes: int = 72 << 20,
     word_by_word: bool = False,
 ) -> DataFrame:
     """Encode all documents into a new folder, a shard per ``shard_bytes`` of text at most.
