@@ -261,3 +261,13 @@ def test_hot_codes_are_all_found_and_no_cool_one_is_reported(tables):
     for code, estimate, rows in map(dict.values, result):
         assert rows == total
         assert abs(estimate - counts[code]) <= total / 200 <= counts[code]
+
+
+def test_a_grouping_that_explains_too_little_is_refused(make):
+    wages = np.exp(np.random.default_rng(0).normal(0, 0.1, (200, 3))) * [10**4, 10**4, 1]
+    rows = [
+        fact(str(n), 2024, int(pay), employment=int(size), mean_wage=int(pay * skew))
+        for n, (pay, size, skew) in enumerate(wages)
+    ]
+    with pytest.raises(ValueError, match="of the variance is left"):
+        cluster_occupations(make.facts(*rows), groups=2, give_up_after=1)

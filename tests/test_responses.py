@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.building import at, body, figures, frame, occupation, response, series
 from tests.comparing import records, values
 from wagemill import schemas
-from wagemill.functions.bodies import has_succeeded, is_valid_json
+from wagemill.functions.bodies import MAX_BODY_BYTES, has_succeeded, is_valid_json
 from wagemill.functions.series import parse_number
 from wagemill.operators import responses
 
@@ -187,3 +187,16 @@ def test_a_dry_run_covers_unknown_and_unanswered_codes(make):
     assert unknown["occupation_name"] == "Unknown"
     assert unknown["api_message"] == "one; three"
     assert (unknown["data_available"], unknown["raw_api_response"]) == (False, text)
+
+
+def test_both_parsers_draw_the_line_at_the_same_size(make):
+    def verdicts(size):
+        start = '{"status":"REQUEST_SUCCEEDED","note":"'
+        filler = F.repeat(F.col("occupation_code"), size - len(start) - 2)
+        huge = make.responses(response("x", None)).repartition(1)
+        huge = huge.withColumn("body", F.concat(F.lit(start), filler, F.lit('"}')))
+        judged = responses.response_outcomes(huge)
+        return tuple(judged.select("outcome", has_succeeded(F.col("body"))).first())
+
+    assert verdicts(MAX_BODY_BYTES) == ("succeeded", True)
+    assert verdicts(MAX_BODY_BYTES + 10**6) == ("unreadable", False)

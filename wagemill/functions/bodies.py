@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 # The status of a response that the service answered.
 SUCCEEDED = "REQUEST_SUCCEEDED"
 
+# The variant parser refuses any string longer than this, and the one for statuses does not. So that
+# they agree, a longer body is unreadable to both.
+MAX_BODY_BYTES = 20_000_000
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A year or value given as a bare number, and a text field that holds anything but a string.
@@ -28,8 +32,12 @@ def _parse_sealed(text: Column, seal: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
 
 
+def _fits(body: Column) -> Column:
+    return F.zeroifnull(F.octet_length(body)) <= MAX_BODY_BYTES
+
+
 def _seal_holds(envelope: Column, body: Column) -> Column:
-    return F.try_variant_get(envelope, "$[1]", "bigint").eqNullSafe(F.xxhash64(body))
+    return _fits(body) & F.try_variant_get(envelope, "$[1]", "bigint").eqNullSafe(F.xxhash64(body))
 
 
 def is_valid_json(text: Column) -> Column:
@@ -46,7 +54,7 @@ def has_succeeded(body: Column) -> Column:
     seal = F.xxhash64(body).cast("string")
     sealed = F.concat(F.lit("["), body, F.lit(',{"status":"'), seal, F.lit('"}]'))
     statuses = F.from_json(sealed, "array<struct<status: string>>", _STRICT)["status"]
-    return statuses.eqNullSafe(F.array(F.lit(SUCCEEDED), seal))
+    return _fits(body) & statuses.eqNullSafe(F.array(F.lit(SUCCEEDED), seal))
 
 
 def parse_envelope(body: Column) -> Column:

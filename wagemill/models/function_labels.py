@@ -2,21 +2,21 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The model keeps weights for at most this many words, which bounds what is sent to the tasks.
-VOCABULARY_SIZE = 2**18
+# Every word is hashed to one of this many features, so none is dropped and the model has one size.
+FEATURES = 2**16
 
-# Every name also carries this word, so that the vocabulary is never empty.
-_ANY_NAME = "<name>"
+# Most features may never occur. A whole count for each would outweigh a small catalogue's words.
+SMOOTHING = 0.01
 
 
 def name_words(name: Column) -> Column:
     """The distinct words of a name, whatever their case and the space around them."""
     words = F.regexp_extract_all(F.lower(F.upper(name)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_union(words, F.array(F.lit(_ANY_NAME)))
+    return F.array_distinct(words)
 
 
 def classify_function(catalog: DataFrame, held_out: Column | None = None) -> DataFrame:
@@ -28,9 +28,10 @@ def classify_function(catalog: DataFrame, held_out: Column | None = None) -> Dat
     functions = sorted(name for (name,) in training.select("scm_function").distinct().collect())
     predicted = F.lit(None).cast("string")
     if functions:
-        words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
+        words = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES)
         label = F.array_position(F.lit(functions), F.col("scm_function")) - 1
-        model = Pipeline(stages=[words, NaiveBayes()]).fit(training.withColumn("label", label))
+        stages = [words, NaiveBayes(smoothing=SMOOTHING)]
+        model = Pipeline(stages=stages).fit(training.withColumn("label", label))
         wanted = model.transform(wanted)
         predicted = F.get(F.lit(functions), F.col("prediction").cast("int"))
     return wanted.select("occupation_code", "scm_function", predicted.alias("predicted_function"))

@@ -1,6 +1,6 @@
 """Peer groups of occupations with similar pay, size and wage skew, found by k-means."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +13,11 @@ FEATURES = ("pay", "size", "skew")
 # Mean-to-median ratios beyond these are slips, which would otherwise get clusters of their own.
 SKEW_LIMITS = (0.5, 2.0)
 
-# A start that leaves more than this share of the variance may be stuck in a local optimum.
-GOOD_FIT = 0.45
-MAX_STARTS = 5
+# What a grouping must achieve: so many rows lie nearest to their own group's mean, and at most so
+# much of the variance is left. Fewer distinct points than this need not allow it.
+MIN_SETTLED_SHARE = 0.95
+MAX_VARIANCE_LEFT = 0.5
+MIN_POINTS_TO_JUDGE = 100
 
 
 def standardised_features(facts: DataFrame) -> DataFrame:
@@ -41,31 +43,53 @@ def standardised_features(facts: DataFrame) -> DataFrame:
     )
 
 
-def fit_groups(points: DataFrame, groups: int) -> KMeansModel:
-    """The best k-means model of up to ``MAX_STARTS`` starts, stopping at the first good one."""
-    # Only the row solver copes with fewer distinct points than groups.
-    search = KMeans(k=groups, solver="row", maxIter=100, tol=0.01, predictionCol="cluster_id")
-    models = []
-    for seed in range(MAX_STARTS):
-        models.append(search.fit(points, {search.seed: seed}))
-        summary = models[-1].summary
-        if summary.trainingCost <= GOOD_FIT * len(FEATURES) * sum(summary.clusterSizes):
-            break
-    return min(models, key=lambda model: model.summary.trainingCost)
+def _with_distances(assigned: DataFrame) -> DataFrame:
+    """Add each row's squared distance from the mean of its ``own`` group and the ``nearest``."""
+    means = assigned.groupBy("cluster_id").avg(*FEATURES).collect()  # one row per group
+    squares = {
+        cluster: sum((F.col(name) - mean) ** 2 for name, mean in zip(FEATURES, centre))
+        for cluster, *centre in means
+    }
+    own = (F.when(F.col("cluster_id") == cluster, square) for cluster, square in squares.items())
+    nearest = F.array_min(F.array(*squares.values()))
+    return assigned.withColumns({"own": F.coalesce(*own), "nearest": nearest})
 
 
-def cluster_occupations(facts: DataFrame, groups: int = 6) -> DataFrame:
-    """Each occupation's peer group, and its distance from the mean of that group's members."""
+def _shortcomings(measured: DataFrame, groups: int) -> list[str]:
+    used, settled, variance, before = measured.agg(
+        F.count_distinct("cluster_id"),
+        F.count_if(F.col("own") <= F.col("nearest")) / F.count("*"),
+        F.sum("own"),
+        F.sum(sum(F.col(name) ** 2 for name in FEATURES)),
+    ).first()
+    failures = {
+        f"only {used} groups are used": used < groups,
+        f"only {settled:.0%} of the rows are nearest to their group": settled < MIN_SETTLED_SHARE,
+        f"{variance / before:.0%} of the variance is left": variance > MAX_VARIANCE_LEFT * before,
+    }
+    return [failure for failure, applies in failures.items() if applies]
+
+
+def cluster_occupations(facts: DataFrame, groups: int = 6, give_up_after: int = 20) -> DataFrame:
+    """Each occupation's peer group, and its distance from the mean of that group's members.
+
+    K-means is started anew, each time running closer to convergence, until a grouping uses all
+    groups and meets the limits above. A worse one is never returned: after ``give_up_after`` starts
+    the job fails and says what was lacking.
+    """
     features = standardised_features(facts)
-    if features.isEmpty():
+    distinct = features.select(*FEATURES).distinct().count()
+    if not distinct:
         return features.select(
             "occupation_code", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance")
         )
     points = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
-    assigned = fit_groups(points, groups).transform(points)
-
-    means = assigned.groupBy("cluster_id").agg(*(F.avg(n).alias(f"mean_{n}") for n in FEATURES))
-    squares = sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in FEATURES)
-    return assigned.join(F.broadcast(means), "cluster_id").select(
-        "occupation_code", "cluster_id", F.sqrt(squares).alias("distance")
-    )
+    lacking = []
+    for start in range(give_up_after):
+        # Only the row solver copes with fewer distinct points than groups.
+        search = KMeans(k=groups, solver="row", seed=start, predictionCol="cluster_id")
+        model = search.setMaxIter(100 * (start + 1)).setTol(0.01 / (start + 1) ** 2).fit(points)
+        measured = _with_distances(model.transform(points))
+        if distinct < MIN_POINTS_TO_JUDGE or not (lacking := _shortcomings(measured, groups)):
+            return measured.select("occupation_code", "cluster_id", F.sqrt("own").alias("distance"))
+    raise ValueError(f"the occupations form no {groups} good peer groups: {'; '.join(lacking)}")
