@@ -92,7 +92,8 @@ def pay_growth_sources(facts: DataFrame) -> DataFrame:
     Among the occupations with a mean wage and workers in both years, ``raises`` is the change at
     last year's head counts and ``shifts`` what moving workers added. ``turnover`` is the rest,
     due to occupations that entered or left the data. Averages are rounded to the cent before they
-    are compared, so the three add up to ``wage_change`` exactly.
+    are compared, so the three add up to ``wage_change`` exactly. In a year that shares no
+    occupation with the one before, the whole change is turnover.
     """
     staffed = available(facts).filter("employment > 0 AND mean_wage > 0")
 
@@ -112,7 +113,7 @@ def pay_growth_sources(facts: DataFrame) -> DataFrame:
         current.alias("shifted"),
     )
     change = F.col("mean_wage") - F.col("mean_before")
-    years = steps.join(overall, "data_year").join(before, "data_year")
+    years = overall.join(before, "data_year").join(steps, "data_year", "left").fillna(0)
     return years.select(
         "data_year",
         "matched",

@@ -4,7 +4,7 @@ WITH staffed AS (
   FROM wage_facts WHERE data_available AND employment > 0 AND mean_wage > 0
   WINDOW same_year AS (PARTITION BY data_year)
 ), averages AS (
-  SELECT this.data_year, count(*) AS matched, max(this.overall) AS now, max(before.overall) AS earlier,
+  SELECT this.data_year, count(*) AS matched,
          sum(before.workers * (2 * before.cents + 1)) // sum(2 * before.workers) AS start,
          sum(before.workers * (2 * this.cents + 1)) // sum(2 * before.workers) AS raised,
          sum(this.workers * (2 * this.cents + 1)) // sum(2 * this.workers) AS shifted
@@ -12,8 +12,13 @@ WITH staffed AS (
   JOIN staffed before
     ON before.occupation_code = this.occupation_code AND before.data_year = this.data_year - 1
   GROUP BY this.data_year
+), years AS (
+  SELECT DISTINCT data_year, overall FROM staffed
 )
-SELECT data_year, matched, now * 0.01 AS mean_wage, (now - earlier) * 0.01 AS wage_change,
-       (raised - start) * 0.01 AS raises, (shifted - raised) * 0.01 AS shifts,
+SELECT this.data_year, coalesce(matched, 0) AS matched, this.overall * 0.01 AS mean_wage,
+       (this.overall - before.overall) * 0.01 AS wage_change,
+       coalesce(raised - start, 0) * 0.01 AS raises, coalesce(shifted - raised, 0) * 0.01 AS shifts,
        wage_change - raises - shifts AS turnover
-FROM averages
+FROM years this
+JOIN years before ON before.data_year = this.data_year - 1
+LEFT JOIN averages ON averages.data_year = this.data_year
