@@ -5,7 +5,7 @@ import json
 import os
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.errors import AnalysisException
@@ -24,7 +24,8 @@ from wagemill.plans.facts import load_missing_years, merge_staged
 from wagemill.queries import all_queries
 from wagemill.session import build_session
 from wagemill.sources import exchange
-from wagemill.sources.inputs import read_table
+from wagemill.sources.inputs import read_intake, read_table
+from wagemill.sources.landing import read_landing
 from wagemill.sources.service import Fetcher, HttpTransport
 from wagemill.sources.store import Store
 from wagemill.sources.views import publish_views, run_sql
@@ -52,20 +53,41 @@ def _only_codes(rows: DataFrame, options: Namespace) -> DataFrame:
     return rows.filter(rows["occupation_code"].isin(options.codes)) if options.codes else rows
 
 
-def _outside(options: Namespace) -> exchange.Folder | exchange.Database:
+def _outside(options: Namespace) -> exchange.Outside:
     return exchange.outside_store(json.loads(Path(options.settings).read_text(encoding="utf-8")))
 
 
+def _outside_names(options: Namespace) -> dict[str, str]:
+    given = options.catalog_table, options.facts_table, options.log_table
+    return {table.name: name for table, name in zip(exchange.EXCHANGED, given) if name}
+
+
+def _fetcher(options: Namespace) -> Fetcher:
+    return Fetcher(HttpTransport(options.url, os.environ.get(API_KEY_VARIABLE)), options.rate)
+
+
+def _sweep_time(options: Namespace) -> datetime:
+    requested_at = options.resume or datetime.now(UTC)
+    print(f"If this run stops, go on with --resume {requested_at.isoformat()}")
+    return requested_at
+
+
 def setup(options: Namespace) -> None:
     """Create the store, or empty it, and load its catalogue."""
     store = _store(options, create=True)
-    lines = options.lines and read_table(store.spark, options.lines, schemas.CATALOG_INTAKE)
-    print(f"The store is set up with {maintenance.set_up(store, lines)} occupations.")
+    lines = options.lines and read_intake(store.spark, options.lines)
+    stored = maintenance.set_up(store, lines, buckets=options.buckets)
+    print(f"The store is set up with {stored} occupations.")
 
 
 def check(options: Namespace) -> int:
-    """Count the stored rows and those that break a rule; fail if a required rule is broken."""
+    """Count the stored rows and those that break a rule; fail if a table or a key rule is lost."""
     store = _store(options)
+    tables = maintenance.check_tables(store).collect()
+    for name, present, rows, _ in tables:
+        print(f"{name}: {rows} rows" if present else f"{name}: the table is missing")
+    if not all(table.present for table in tables):
+        return 1
     findings = sorted(store_integrity(store.catalog, store.facts, store.log).collect())
     for table, rule, _, checked, broken in findings:
         print(f"{table}: {rule} in {broken} of {checked} rows")
@@ -75,20 +97,30 @@ def check(options: Namespace) -> int:
 def fetch(options: Namespace) -> None:
     """Fetch a year or a range of years from the service, with the key in WAGEMILL_API_KEY."""
     sweep = Sweep(options.set, options.year, options.end_year or options.year)
-    fetcher = Fetcher(HttpTransport(options.url, os.environ.get(API_KEY_VARIABLE)), options.rate)
-    store = _store(options)
+    fetcher, store = _fetcher(options), _store(options)
     if options.gaps:
         requests = with_payload(plan_gap_requests(store.catalog, store.facts, sweep))
     else:
+        load = Load(options.year, options.set, options.force or sweep.end_year > options.year)
+        if not loads.LoadBatch(store, [load]).candidates():
+            print(f"{options.year} is loaded already; add --force to fetch it again")
+            return
         requests = plan_requests(store.catalog, [sweep])
-    fetcher.land(requests, options.landing)
+    fetcher.land(requests, options.landing, _sweep_time(options))
+
+
+def download(options: Namespace) -> None:
+    """Fetch a year and load it, unless it is loaded already."""
+    load, fetcher = Load(options.year, options.set, options.force), _fetcher(options)
+    store = _store(options)
+    print(loads.download(store, fetcher, options.landing, load, requested_at=_sweep_time(options)))
 
 
 def load(options: Namespace) -> None:
     """Load one or more years from landed responses."""
     asked = [Load(year, options.set, options.force) for year in options.year]
     store = _store(options)
-    responses = read_table(store.spark, options.responses, schemas.RESPONSES)
+    responses = read_landing(store.spark, options.responses, quarantine_in=store)
     for year in options.year if options.force else ():
         if single_year(responses).filter(f"data_year = {year}").isEmpty():
             raise LookupError(f"nothing has landed for {year}; a forced load would blank the year")
@@ -99,7 +131,7 @@ def load(options: Namespace) -> None:
 def fill(options: Namespace) -> None:
     """Load the years that the store lacks from landed multi-year responses."""
     store = _store(options)
-    load_missing_years(store, read_table(store.spark, options.responses, schemas.RESPONSES))
+    load_missing_years(store, read_landing(store.spark, options.responses, quarantine_in=store))
 
 
 def follow(options: Namespace) -> None:
@@ -107,27 +139,28 @@ def follow(options: Namespace) -> None:
     store = _store(options)
     arrivals = read_inbox(store.spark, options.landing, schemas.RESPONSES)
     trigger = {"processingTime": options.every} if options.every else None
-    FactRefresher(store, f"{store.location}/follow").start(arrivals, trigger).awaitTermination()
+    progress = f"{store.location}/follow/{store.setup_id}"
+    FactRefresher(store, progress).start(arrivals, trigger).awaitTermination()
 
 
 def inspect(options: Namespace) -> None:
     """Show what a load would read for each occupation, and write nothing."""
     store = _store(options)
-    responses = read_table(store.spark, options.responses, schemas.RESPONSES)
+    responses = read_landing(store.spark, options.responses)
     chosen = (_only_codes(rows, options) for rows in (store.catalog, responses))
     _show(inspect_occupations(*chosen, options.year), options)
 
 
 def years(options: Namespace) -> None:
     """Show which years the source listed for each occupation, when asked for a range."""
-    responses = read_table(build_session(), options.responses, schemas.RESPONSES)
+    responses = read_landing(build_session(), options.responses)
     _show(available_years(_only_codes(responses, options), *options.range), options)
 
 
 def queue(options: Namespace) -> None:
     """Work off a queue of loads."""
     store = _store(options)
-    responses = read_table(store.spark, options.responses, schemas.RESPONSES)
+    responses = read_landing(store.spark, options.responses, quarantine_in=store)
     runs = read_table(store.spark, options.runs, schemas.LOAD_QUEUE)
     for run_id, result in loads.replay_queue(store, responses, runs).items():
         print(f"run {run_id}: {result or 'invalid arguments'}")
@@ -142,7 +175,7 @@ def merge(options: Namespace) -> None:
 def extend(options: Namespace) -> None:
     """Add a list of occupations to the catalogue."""
     store = _store(options)
-    lines = read_table(store.spark, options.lines, schemas.CATALOG_INTAKE)
+    lines = read_intake(store.spark, options.lines)
     catalog.extend_catalog(store, lines).groupBy("verdict").count().orderBy("verdict").show()
 
 
@@ -159,16 +192,17 @@ def purge(options: Namespace) -> None:
 
 
 def export(options: Namespace) -> None:
-    """Export the three tables to the folder or database named in a JSON settings file."""
+    """Insert or update the three tables in the folder or database that a JSON file names."""
     store = _store(options)
-    exchange.export_tables(_outside(options), store.catalog, store.facts, store.log)
+    tables = store.catalog, store.facts, store.log
+    exchange.export_tables(_outside(options), *tables, _outside_names(options))
 
 
 def import_(options: Namespace) -> None:
     """Fill an empty store from the folder or database named in a JSON settings file."""
     store = _store(options, create=True)
-    renamed = {"wage_facts": options.facts_table}
-    maintenance.restore(store, *exchange.import_tables(store.spark, _outside(options), renamed))
+    tables = exchange.import_tables(store.spark, _outside(options), _outside_names(options))
+    maintenance.restore(store, *tables)
 
 
 def recent(options: Namespace) -> None:
@@ -214,15 +248,21 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("--output", help="write all rows to this new Parquet folder instead")
         return sub.add_argument
 
-    command(setup, "store")("--lines", help="intake lines; by default the standard occupations")
+    option = command(setup, "store")
+    option("--lines", help="intake lines; by default the standard occupations")
+    option("--buckets", type=int, help="parts of each year's facts; allow one per 500 MB")
     command(check, "store")
 
-    option = command(fetch, "store", "url", "landing")
-    option("--year", type=int, default=DEFAULT_YEAR)
-    option("--end-year", type=int)
-    option("--set", default=DEFAULT_SET)
-    option("--gaps", action="store_true", help="ask only for the years that the store lacks")
-    option("--rate", type=float, default=2.0, help="calls per second")
+    for action in (download, fetch):
+        option = command(action, "store", "url", "landing")
+        option("--year", type=int, default=DEFAULT_YEAR)
+        option("--set", default=DEFAULT_SET)
+        option("--force", action="store_true", help="ask for a year that already has data")
+        option("--rate", type=float, default=2.0, help="calls per second")
+        option("--resume", type=datetime.fromisoformat, help="the time that a stopped run printed")
+        if action is fetch:
+            option("--end-year", type=int)
+            option("--gaps", action="store_true", help="ask only for years that the store lacks")
 
     option = command(load, "store", "responses")
     option("--year", type=int, nargs="+", default=[DEFAULT_YEAR])
@@ -246,8 +286,10 @@ def build_parser() -> argparse.ArgumentParser:
     command(extend, "store", "lines")
     command(edit, "store", "changes")
     command(purge, "store")("--as-of", type=date.fromisoformat, help="by default today")
-    command(export, "store", "settings")
-    command(import_, "store", "settings")("--facts-table", default="wage_facts")
+    for action in (export, import_):
+        option = command(action, "store", "settings")
+        for table in ("catalog", "facts", "log"):
+            option(f"--{table}-table", help="its name in the outside store, if it has another")
     command(recent, "store", shows=True)
 
     option = command(sql, "store", "text", shows=True)

@@ -64,6 +64,11 @@ def checked_set(name: str) -> str:
     return name.lower()
 
 
+def categories_of(occupation_set: str) -> tuple[str, ...]:
+    """The categories that a set stands for."""
+    return CATEGORIES if occupation_set == "both" else (occupation_set,)
+
+
 def checked_year(year: int) -> int:
     """Return the year, or raise ``ValueError`` if the store cannot hold it."""
     if not isinstance(year, int) or not FIRST_YEAR <= year <= LAST_YEAR:

@@ -1,7 +1,10 @@
 """Folders on the cluster's file system, and intermediate tables in the shared work folder."""
 
+import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +49,30 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def finished_outputs(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names of the subfolders that a Spark job has written to the end, greatest first."""
+    file_system, path = _locate(spark, folder)
+    listed = file_system.listStatus(path) if file_system.exists(path) else []
+    names = sorted((status.getPath().getName() for status in listed), reverse=True)
+    return (name for name in names if folder_exists(spark, f"{folder}/{name}/_SUCCESS"))
+
+
+def read_note(spark: SparkSession, file: str) -> dict | None:
+    """A small JSON file's content, or None if there is no such file."""
+    file_system, path = _locate(spark, file)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as source:
+        return json.loads(source.readAllBytes())
+
+
+def write_note(spark: SparkSession, file: str, content: dict) -> None:
+    """Write a small JSON file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path)) as sink:
+        sink.write(json.dumps(content).encode())
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows as a new Parquet table and return a scan of it. The folder must not exist."""
     rows.write.parquet(folder)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wagemill import schemas
 from wagemill.domain import CATALOG_DEFAULTS, CLASSIFICATION
 from wagemill.functions.rules import Rules, all_broken, code_rules, description_rules, first_broken
-from wagemill.operators.skew import keep_greatest, salted_lookup, with_neighbours
+from wagemill.operators.skew import aggregate_for_join, keep_greatest, with_neighbours
 
 # The columns that an update replaces.
 DESCRIPTION = ("occupation_name", *CLASSIFICATION, "is_active")
@@ -23,26 +23,28 @@ def with_defaults(lines: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def judge_intake(lines: DataFrame, catalog: DataFrame, run_time: datetime) -> DataFrame:
-    """Each line once, with defaults and a ``verdict``: the first rule it breaks, or ``added``.
+    """Each line once, with defaults, all its ``reasons`` for refusal, and a ``verdict``.
 
-    Of the valid lines with one new code, the one with the lowest ``line_id`` is added.
+    The verdict is the first reason, or ``added``. Of the valid lines with one new code, the one
+    with the lowest ``line_id`` is added.
     """
     lines = with_defaults(lines, run_time)
-    checked = lines.withColumn("flaw", first_broken({**code_rules(), **description_rules()}))
+    own_rules = {**code_rules(), **description_rules()}
+    valid = lines.filter(first_broken(own_rules).isNull()).select("occupation_code", "line_id")
     stored = catalog.select("occupation_code", F.lit(True).alias("stored"))
-    claims = (
-        checked.filter(F.isnull("flaw"))
-        .groupBy("occupation_code")
-        .agg(F.min("line_id").alias("first_line"))
-        .join(stored, "occupation_code", "left")
+    claims = aggregate_for_join(
+        valid.unionByName(stored, allowMissingColumns=True),
+        ["occupation_code"],
+        F.min("line_id").alias("first_line"),
+        F.max("stored").alias("stored"),
     )
-    claim = (
-        F.when(F.col("stored"), "code_exists")
-        .when(F.col("line_id") > F.col("first_line"), "duplicate")
-        .otherwise("added")
+    taken = F.isnull("stored") & (F.col("line_id") > F.col("first_line"))
+    rules = {**own_rules, "code_exists": F.col("stored"), "duplicate": taken}
+    verdict = F.coalesce(first_broken(rules), F.lit("added"))
+    judged = lines.distinct().join(claims, "occupation_code", "left")
+    return judged.select(
+        *lines.columns, all_broken(rules).alias("reasons"), verdict.alias("verdict")
     )
-    judged = salted_lookup(checked.distinct(), claims, "occupation_code", spread_by="line_id")
-    return judged.select(*lines.columns, F.coalesce("flaw", claim).alias("verdict"))
 
 
 def change_rules() -> Rules:
@@ -58,7 +60,7 @@ def change_rules() -> Rules:
 def check_changes(changes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``reasons``: every rule that a change breaks, or null if it is accepted."""
     codes = catalog.select("occupation_code", F.lit(True).alias("known"))
-    looked_up = salted_lookup(changes.distinct(), codes, "occupation_code", spread_by="change_id")
+    looked_up = changes.distinct().join(codes, "occupation_code", "left")
     reasons = all_broken({"unknown_code": F.isnull("known"), **change_rules()})
     return looked_up.select(*changes.columns, reasons.alias("reasons"))
 
@@ -88,36 +90,30 @@ def catalog_history(catalog: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of every occupation, with the period in which it was valid.
 
     The stored row is version 1. An accepted update opens a version only if it changes something,
-    and the earliest delete ends the history.
+    and the earliest delete ends the history. All three kinds of event share one timeline, so no
+    change has to be looked up: an event counts if the stored row is before it, and no delete.
     """
-    ends = (
-        changes.filter(F.col("change_type") == "delete")
-        .groupBy("occupation_code")
-        .agg(F.min("changed_at").alias("deleted_at"))
+    code, state = ["occupation_code"], F.struct(*DESCRIPTION)
+    valid = changes.filter(first_broken(change_rules()).isNull())
+    deletes = F.col("change_type") == "delete"
+    events = keep_greatest(valid, [*code, "changed_at"], deletes, "change_id").select(
+        *code, F.when(~deletes, state).alias("state"), F.col("changed_at").alias("valid_from")
     )
-    lives = catalog.join(ends, "occupation_code", "left")
-    valid = changes.filter("change_type = 'update'").filter(first_broken(change_rules()).isNull())
-    per_instant = keep_greatest(valid, ["occupation_code", "changed_at"], "change_id")
-    known = lives.select("occupation_code", "deleted_at", F.lit(True).alias("known"))
-    alive = F.isnull("deleted_at") | (F.col("changed_at") < F.col("deleted_at"))
-    looked_up = salted_lookup(per_instant, known, "occupation_code", spread_by="changed_at")
-    updates = looked_up.filter(F.col("known") & alive)
-
-    state = ("occupation_code", "deleted_at", F.struct(*DESCRIPTION).alias("state"))
-    timeline = updates.select(*state, F.col("changed_at").alias("valid_from")).unionByName(
-        lives.select(*state), allowMissingColumns=True
-    )
-    versions = (
-        with_neighbours(timeline, ["occupation_code"], "valid_from", ["state"])
+    stored = catalog.select(*code, state.alias("state"))
+    timeline = events.unionByName(stored, allowMissingColumns=True)
+    turns = (
+        with_neighbours(timeline, code, "valid_from", ["state"])
         .filter(~F.col("state").eqNullSafe(F.col("previous.state")))
         .select(*timeline.columns)
     )
-    return with_neighbours(versions, ["occupation_code"], "valid_from", ["valid_from"]).select(
-        "occupation_code",
+    life = F.when(F.isnull("valid_from"), 1).when(F.isnull("state"), -1).otherwise(0)
+    versions = with_neighbours(turns, code, "valid_from", ["valid_from"], summed=life)
+    return versions.filter(F.col("total") == 1).select(
+        *code,
         F.col("position").cast("int").alias("version"),
         "state.*",
         "valid_from",
-        F.coalesce("following.valid_from", "deleted_at").alias("valid_to"),
+        F.col("following.valid_from").alias("valid_to"),
     )
 
 

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill import schemas
-from wagemill.domain import FACT_KEY, FIGURES
+from wagemill.domain import FACT_KEY, FIGURES, ORIGIN
 from wagemill.functions.bodies import is_valid_json
 from wagemill.functions.rules import all_broken, code_rules, range_rules
 from wagemill.functions.series import MEASURE_SUFFIXES, series_ids
 from wagemill.functions.wages import derived_fields, has_figure, rounded_figures
 from wagemill.operators.reports import best_paid_first, level_summary, with_catalog
 from wagemill.operators.responses import parse_responses
-from wagemill.operators.skew import keep_greatest, salt_count, salted_lookup
+from wagemill.operators.skew import keep_greatest, salt_count
 
 SERIES_ID_COLUMNS = {measure: f"bls_{measure}_series_id" for measure in MEASURE_SUFFIXES}
 
@@ -72,9 +72,7 @@ def staged_reasons(known: Column) -> Column:
 def check_staged(staged: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each staged record once, with its original values and its ``reasons`` for refusal."""
     codes = catalog.select("occupation_code", F.lit(True).alias("known"))
-    records = salted_lookup(
-        staged.dropDuplicates(["stage_id"]), codes, "occupation_code", spread_by="stage_id"
-    )
+    records = staged.dropDuplicates(["stage_id"]).join(codes, "occupation_code", "left")
     return records.select(*staged.columns, staged_reasons(F.isnotnull("known")).alias("reasons"))
 
 
@@ -95,12 +93,10 @@ def with_fresh_ids(rows: DataFrame, first_id: int) -> DataFrame:
     return rows.withColumn("id", turn * lanes + lane + first_id)
 
 
-def as_facts(records: DataFrame, first_id: int, created: datetime) -> DataFrame:
-    """Accepted records as new facts. Derived fields come from the figures before rounding."""
-    completed = as_stored(with_fresh_ids(records, first_id))
-    return completed.withColumns(
-        {**rounded_figures(), "data_available": has_figure(), "created_date": F.lit(created)}
-    )
+def _as_facts(records: DataFrame) -> DataFrame:
+    """Accepted records as facts. Derived fields come from the figures before rounding."""
+    rounded = as_stored(records).withColumns({**rounded_figures(), "data_available": has_figure()})
+    return rounded.selectExpr(*schemas.STORED_FACTS.names)
 
 
 def precedence(fact: Column) -> Column:
@@ -112,23 +108,29 @@ def precedence(fact: Column) -> Column:
     )
 
 
-def merge_facts(stored: DataFrame, incoming: DataFrame, only_newer: bool = False) -> DataFrame:
-    """Upsert by occupation and year. A match replaces all but the identity, even with nulls.
+def match_records(records: DataFrame, facts: DataFrame, only_newer: bool = False) -> DataFrame:
+    """Add to each record the identity of the ``stored`` fact that it replaces, or null.
 
-    With ``only_newer``, a stored fact stays unless the incoming one's origin takes precedence.
+    With ``only_newer``, a record is dropped unless its origin takes precedence over that fact's.
+    Neither the figures nor the archives of the facts are read.
     """
-    values = [name for name in schemas.STORED_FACTS.names if name not in FACT_KEY]
-    old = stored.selectExpr(*FACT_KEY, f"struct({', '.join(values)}) AS old")
-    new = incoming.selectExpr(*FACT_KEY, f"struct({', '.join(values)}) AS new")
-    matched = old.join(new, list(FACT_KEY), "full")
-    if only_newer:
-        is_newer = precedence(F.col("new")) > precedence(F.col("old"))
-        matched = matched.withColumn("new", F.when(is_newer, F.col("new")))
-    merged = [
-        f"coalesce({'old, new' if name in IDENTITY else 'new, old'}).{name} AS {name}"
-        for name in values
-    ]
-    return matched.selectExpr(*FACT_KEY, *merged)
+    stored = facts.select(*FACT_KEY, F.struct(*IDENTITY, *ORIGIN).alias("stored"))
+    matched = records.join(stored, list(FACT_KEY), "left")
+    if not only_newer:
+        return matched
+    return matched.filter(precedence(F.struct(*ORIGIN)) > precedence(F.col("stored")))
+
+
+def updated_facts(matched: DataFrame) -> DataFrame:
+    """The facts that records replace: all but their identity is new, even where it is null."""
+    identity = {name: F.col(f"stored.{name}") for name in IDENTITY}
+    return _as_facts(matched.filter(F.isnotnull("stored")).withColumns(identity))
+
+
+def inserted_facts(matched: DataFrame, first_id: int, created: datetime) -> DataFrame:
+    """The facts that records add, with ids from ``first_id`` up."""
+    new = with_fresh_ids(matched.filter(F.isnull("stored")), first_id)
+    return _as_facts(new.withColumn("created_date", F.lit(created)))
 
 
 def levels_from_responses(catalog: DataFrame, responses: DataFrame) -> DataFrame:

@@ -12,17 +12,18 @@ from wagemill.domain import FACT_KEY, FIGURES, ORIGIN
 from wagemill.functions.wages import has_figure
 from wagemill.operators.facts import with_range_reasons
 from wagemill.operators.responses import (
+    answer_precedence,
     archived_body,
-    latest_answers,
+    may_answer,
     single_year,
     with_figures,
     with_success_flag,
 )
-from wagemill.schemas import INT, TEXT, TIME, struct_of
+from wagemill.operators.skew import keep_greatest
+from wagemill.schemas import INT, TEXT, struct_of
 from wagemill.session import small_table
 
-_CUTOFFS = struct_of(load_number=INT, data_year=INT, landed_by=TIME)
-_SELECTIONS = struct_of(load_number=INT, data_year=INT, occupation_category=TEXT)
+_SELECTIONS = struct_of(load_number=INT, year=INT, last_period=INT, occupation_category=TEXT)
 
 
 @dataclass(frozen=True)
@@ -48,40 +49,68 @@ class Load:
     @property
     def categories(self) -> tuple[str, ...]:
         """The categories that the set stands for."""
-        return domain.CATEGORIES if self.occupation_set == "both" else (self.occupation_set,)
+        return domain.categories_of(self.occupation_set)
 
 
-def load_records(catalog: DataFrame, responses: DataFrame, loads: Mapping[int, Load]) -> DataFrame:
-    """One checked record per numbered load and occupation it selects, from one scan of each input.
+def _cutoffs(loads: Mapping[int, Load], year: int) -> list[datetime]:
+    """The instants that cut a year's responses into periods, within which its loads see alike."""
+    return sorted({load.landed_by for load in loads.values() if load.year == year} - {None})
 
-    An occupation without an answer still has a record, with null figures. Only the caller's list
-    of loads is broadcast.
-    """
-    spark = catalog.sparkSession
-    cutoffs = [(number, load.year, load.landed_by) for number, load in loads.items()]
-    selections = [(n, load.year, kind) for n, load in loads.items() for kind in load.categories]
-    key = ["occupation_code", "load_number"]
 
+def period_answers(responses: DataFrame, loads: Mapping[int, Load]) -> DataFrame:
+    """Per occupation, year and ``period`` of landing, the decoded response that takes precedence.
+
+    A body is thus shuffled and decoded once at most, however many loads see it. Figures and origin
+    are null where the period's latest request went unanswered.
+    """
     years = sorted({load.year for load in loads.values()})
-    visible = (
-        with_success_flag(single_year(responses.filter(F.col("start_year").isin(years))))
-        .withColumn("as_of", F.col("requested_at"))
-        .join(F.broadcast(small_table(spark, cutoffs, _CUTOFFS)), "data_year")
-        .filter(F.isnull("landed_by") | (F.col("landed_at") <= F.col("landed_by")))
+    passed = (
+        ((F.col("data_year") == year) & (F.col("landed_at") > F.lit(cutoff))).cast("int")
+        for year in years
+        for cutoff in _cutoffs(loads, year)
     )
-    selected = catalog.filter("is_active").join(
-        F.broadcast(small_table(spark, selections, _SELECTIONS)), "occupation_category"
-    )
-    answered = selected.join(latest_answers(visible, key, ["body", *ORIGIN]), key, "left")
-    records = with_figures(answered).select(
-        "load_number",
+    asked = with_success_flag(single_year(responses.filter(F.col("start_year").isin(years))))
+    candidates = asked.withColumn("as_of", F.col("requested_at")).select(
         *FACT_KEY,
-        "occupation_name",
-        *FIGURES,
-        archived_body().alias("raw_api_response"),
-        *ORIGIN,
+        sum(passed, F.lit(0)).alias("period"),
+        answer_precedence().alias("precedence"),
+        F.when(may_answer(), F.struct("body", *ORIGIN)).alias("answer"),
     )
-    return with_range_reasons(records)
+    best = keep_greatest(candidates, [*FACT_KEY, "period"], "precedence")
+    archive = archived_body().alias("raw_api_response")
+    decoded = with_figures(best.select("*", "answer.*"))
+    return decoded.select(*FACT_KEY, "period", "precedence", *FIGURES, *ORIGIN, archive)
+
+
+def load_records(catalog: DataFrame, answers: DataFrame, loads: Mapping[int, Load]) -> DataFrame:
+    """One checked record per numbered load and occupation it selects, still without its archive.
+
+    An occupation without an answer has a record too, with null figures. Only the caller's list of
+    loads is broadcast.
+    """
+    selections = [
+        (number, load.year, [*_cutoffs(loads, load.year), None].index(load.landed_by), category)
+        for number, load in loads.items()
+        for category in load.categories
+    ]
+    asked = F.broadcast(small_table(catalog.sparkSession, selections, _SELECTIONS))
+    selected = catalog.filter("is_active").join(asked, "occupation_category")
+    visible = F.expr("code = occupation_code AND year = data_year AND period <= last_period")
+    seen = (
+        selected.withColumnRenamed("occupation_code", "code")
+        .join(answers.drop("raw_api_response"), visible, "left")
+        .withColumns({"occupation_code": F.col("code"), "data_year": F.col("year")})
+    )
+    columns = ("load_number", *FACT_KEY, "occupation_name", "period", *FIGURES, *ORIGIN)
+    key = [*FACT_KEY, "load_number"]
+    latest = keep_greatest(seen.select(*columns, "precedence"), key, "precedence")
+    return with_range_reasons(latest.select(*columns))
+
+
+def with_archives(records: DataFrame, answers: DataFrame) -> DataFrame:
+    """Give the records that are really written the text of the response that they came from."""
+    key = [*FACT_KEY, "period"]
+    return records.join(answers.select(*key, "raw_api_response"), key, "left").drop("period")
 
 
 def load_tallies(records: DataFrame) -> DataFrame:

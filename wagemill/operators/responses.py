@@ -108,6 +108,13 @@ def may_answer() -> Column:
     return F.col("succeeded") & (F.col("attempt") <= MAX_ATTEMPTS)
 
 
+def answer_precedence() -> Column:
+    """Greatest for the answer to the latest request, or for one of its failures if it has none."""
+    return F.struct(
+        "requested_at", may_answer(), F.bitwise_not("attempt"), F.bitwise_not("response_id")
+    )
+
+
 def single_year(responses: DataFrame) -> DataFrame:
     """The responses to requests for one year, with that year as ``data_year``."""
     asked = responses.filter(F.col("start_year") == F.col("end_year"))
@@ -120,13 +127,8 @@ def latest_answers(responses: DataFrame, keys: Sequence[str], carried: Sequence[
     They are null if that request went unanswered: an older answer does not stand in for it.
     Request and attempt are chosen in one aggregate, which repeated rows cannot change.
     """
-    answers = may_answer()
-    precedence = F.struct(
-        "requested_at", answers, F.bitwise_not("attempt"), F.bitwise_not("response_id")
-    )
-    candidates = responses.select(
-        *keys, F.when(answers, F.struct(*carried)).alias("answer"), precedence.alias("precedence")
-    )
+    answer = F.when(may_answer(), F.struct(*carried)).alias("answer")
+    candidates = responses.select(*keys, answer, answer_precedence().alias("precedence"))
     chosen = candidates.groupBy(*keys).agg(F.max_by("answer", "precedence").alias("answer"))
     return chosen.select(*keys, "answer.*")
 

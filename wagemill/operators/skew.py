@@ -1,7 +1,8 @@
 """Keyed operations that stay spread over the cluster when one key holds much of the data.
 
 Pollers ask for the same occupation all day, so responses, staged records and catalogue edits
-have hot keys. Stored facts do not: an occupation has one fact per year.
+have hot keys. Stored facts do not: an occupation has one fact per year. Lookups in the catalogue
+are plain left joins, whose hot partitions adaptive execution splits.
 """
 
 from collections.abc import Sequence
@@ -27,15 +28,15 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], *order: Column | str) ->
     return rows.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
 
 
-def salted_lookup(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """Left-join a lookup table that is unique on ``key`` and may be too large to broadcast.
+def aggregate_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Aggregate into a lookup table for rows that may have a hot key.
 
-    Rows are salted by the hash of ``spread_by``. A lookup row is repeated only for the salts
-    that its key really has, so rare keys cost nothing extra.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
+    Returning the keys as aggregates hides this side's partitioning, so that it gets one.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salt_count(rows))))
-    found = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(found, [key, "_salt"], "left").drop("_salt")
+    grouped = rows.groupBy(*(F.col(key).alias(f"grouped_{key}") for key in keys))
+    table = grouped.agg(*(F.first(key).alias(key) for key in keys), *aggregates)
+    return table.drop(*(f"grouped_{key}" for key in keys))
 
 
 def time_slice(time: Column | str) -> Column:
@@ -47,12 +48,17 @@ def time_slice(time: Column | str) -> Column:
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], time: str, carried: Sequence[str]
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    carried: Sequence[str],
+    summed: Column | int = 0,
 ) -> DataFrame:
-    """Add ``previous``, ``following`` and ``position`` along each key's timeline.
+    """Add ``previous``, ``following``, ``position`` and ``total`` along each key's timeline.
 
-    They equal ``lag``, ``lead`` and ``row_number`` over the key in time order; the first two are
-    structs of the ``carried`` columns. Times must be unique within a key; a null comes first.
+    They equal ``lag``, ``lead``, ``row_number`` and the running sum of ``summed`` over the key in
+    time order; the first two are structs of the ``carried`` columns. Times must be unique within a
+    key; a null comes first.
 
     No task sees a whole key. Rows are first ordered within time slices. Then only the head row
     of each slice meets the key's other heads, to learn what lies beyond the slice's ends, and
@@ -64,6 +70,8 @@ def with_neighbours(
     inside = {
         "_rank": F.row_number().over(in_slice),
         "_size": F.count("*").over(whole_slice),
+        "_running": F.sum(F.lit(summed)).over(in_slice),
+        "_sum": F.sum(F.lit(summed)).over(whole_slice),
         "_last": F.last(content).over(whole_slice),
         "_before": F.lag(content).over(in_slice),
         "_after": F.lead(content).over(in_slice),
@@ -73,6 +81,7 @@ def with_neighbours(
     heads = Window.partitionBy(*keys, slice_unless_head).orderBy(time)
     beyond = {
         "_rows_before": F.sum("_size").over(heads) - F.col("_size"),
+        "_sum_before": F.sum("_sum").over(heads) - F.col("_sum"),
         "_before_slice": F.lag("_last").over(heads),
         "_after_slice": F.lead(content).over(heads),
     }
@@ -86,5 +95,6 @@ def with_neighbours(
             F.coalesce("_before", "_before_slice").alias("previous"),
             F.coalesce("_after", F.first("_after_slice").over(whole_slice)).alias("following"),
             (F.first("_rows_before").over(whole_slice) + F.col("_rank")).alias("position"),
+            (F.first("_sum_before").over(whole_slice) + F.col("_running")).alias("total"),
         )
     )

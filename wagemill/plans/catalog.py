@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from wagemill.folders import materialized
 from wagemill.operators.catalog import check_changes, deleted_codes, judge_intake, merge_changes
+from wagemill.operators.skew import keep_greatest
 from wagemill.session import concurrently
 from wagemill.sources.store import CATALOG, FACTS, Store, Table
 
 
 def admit_lines(store: Store, judged: DataFrame, run_time: datetime) -> None:
-    """Append the lines whose verdict is ``added``, and quarantine the others with theirs."""
+    """Append the lines whose verdict is ``added``, and quarantine the others."""
     added = F.col("verdict") == "added"
-    undated = judged.drop("created_date", "updated_date")
-    refused = undated.filter(~added).withColumnRenamed("verdict", "reasons")
+    refused = judged.drop("created_date", "updated_date").filter(~added)
     concurrently(
         store.spark,
         lambda: store.quarantine("catalog_intake", refused, run_time),
@@ -36,13 +36,14 @@ def extend_catalog(store: Store, lines: DataFrame, run_time: datetime | None = N
 
 def _delete_rows(store: Store, table: Table, codes: DataFrame) -> None:
     """Delete the rows of distinct codes, touching only the partitions that hold any."""
-    rows = store.read(table)
+    rows = store.placed(table, store.read(table))
     marked = rows.join(codes.withColumn("doomed", F.lit(True)), "occupation_code", "left")
-    counts = marked.groupBy(table.partition).agg(F.count("doomed"), F.count("*")).collect()
-    if shrinking := [value for value, doomed, total in counts if 0 < doomed < total]:
-        affected = rows.filter(F.col(table.partition).isin(shrinking))
+    by_partition = marked.groupBy(F.struct(*table.partition_columns))
+    counts = by_partition.agg(F.count("doomed"), F.count("*")).collect()
+    if shrinking := [values for values, doomed, total in counts if 0 < doomed < total]:
+        affected = store.read_partitions(table, shrinking)
         store.replace_partitions(table, affected.join(codes, "occupation_code", "left_anti"))
-    store.drop_partitions(table, [value for value, doomed, total in counts if doomed == total])
+    store.drop_partitions(table, [values for values, doomed, total in counts if doomed == total])
 
 
 def delete_occupations(store: Store, codes: DataFrame) -> None:
@@ -55,11 +56,16 @@ def delete_occupations(store: Store, codes: DataFrame) -> None:
 def apply_catalog_changes(
     store: Store, changes: DataFrame, run_time: datetime | None = None
 ) -> None:
-    """Merge accepted updates and deletes into the catalogue, and quarantine the refused ones."""
+    """Merge accepted updates and deletes into the catalogue, and quarantine the refused ones.
+
+    A run that stops before it drops an emptied category leaves the occupations that moved out of it
+    in both. The stored rows are therefore first reduced to one per code, so a rerun finishes it.
+    """
     run_time = run_time or datetime.now(UTC)
     checked = materialized(check_changes(changes, store.catalog), "changes")
     accepted, refused = checked.filter(F.isnull("reasons")), checked.filter(F.isnotnull("reasons"))
-    merged = merge_changes(store.catalog, accepted)
+    stored = keep_greatest(store.catalog, ["occupation_code"], "updated_date")
+    merged = merge_changes(stored, accepted)
     remaining, *_ = concurrently(
         store.spark,
         lambda: {category for (category,) in merged.select(CATALOG.partition).distinct().collect()},

@@ -1,7 +1,7 @@
 """Writing records into the stored facts."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -12,25 +12,26 @@ from wagemill.domain import FACT_KEY, FIGURES
 from wagemill.folders import materialized, write_and_read
 from wagemill.functions.wages import rounded_figures
 from wagemill.operators.facts import (
-    as_facts,
     check_staged,
     current_records,
-    merge_facts,
+    inserted_facts,
+    match_records,
+    updated_facts,
     with_range_reasons,
 )
-from wagemill.operators.reports import available, years_of
+from wagemill.operators.reports import available
 from wagemill.operators.requests import select_occupations
 from wagemill.operators.responses import range_history
-from wagemill.session import concurrently
+from wagemill.session import cached, concurrently
 from wagemill.sources.store import FACTS, Store
 
 
 @dataclass(frozen=True)
 class Merge:
-    """One upsert: the stamp it left on the facts it wrote, and the lowest id it could hand out."""
+    """One upsert: the stamp it left on the facts it wrote, and its lowest new id, if any."""
 
     merge_id: str
-    first_id: int
+    first_id: int | None
 
     def action(self) -> Column:
         """What this upsert did to a stored fact: inserted, updated or kept."""
@@ -41,24 +42,28 @@ class Merge:
         )
 
 
-def upsert(
-    store: Store,
-    records: DataFrame,
-    years: Collection[int],
-    run_time: datetime,
-    only_newer: bool = False,
-) -> Merge:
-    """Insert or replace one fact per record. Only the records' ``years`` are rewritten.
+def upsert(store: Store, records: DataFrame, run_time: datetime, only_newer: bool = False) -> Merge:
+    """Insert or replace one fact per record, at a cost that follows the records.
 
-    The records must be accepted ones, at most one per occupation and year.
+    The records must be accepted ones, at most one per occupation and year. They are matched on the
+    key and origin columns of the buckets they fall in, and only a bucket in which one of them wins
+    is rewritten. The stored ids are read only if there is something to insert.
     """
-    facts = store.facts
-    merge = Merge(uuid.uuid4().hex, first_id=(facts.agg(F.max("id")).first()[0] or 0) + 1)
-    if years:
-        incoming = as_facts(records, merge.first_id, run_time)
-        stamped = incoming.withColumn("merge_id", F.lit(merge.merge_id))
-        affected = facts.filter(F.col("data_year").isin(*years))
-        store.replace_partitions(FACTS, merge_facts(affected, stamped, only_newer))
+    records = store.placed(FACTS, records)
+    reached = records.select(*FACTS.partition_columns).distinct().collect()
+    matches = match_records(records, store.read_partitions(FACTS, reached), only_newer)
+    with cached(matches) as winners:
+        per_bucket = winners.groupBy(*FACTS.partition_columns).agg(F.bool_or(F.isnull("stored")))
+        changed = {(year, bucket): inserts for year, bucket, inserts in per_bucket.collect()}
+        written, first_id = updated_facts(winners), None
+        if any(changed.values()):
+            first_id = (store.facts.agg(F.max("id")).first()[0] or 0) + 1
+            written = written.union(inserted_facts(winners, first_id, run_time))
+        merge = Merge(uuid.uuid4().hex, first_id)
+        if changed:
+            kept = store.read_partitions(FACTS, changed).join(winners, list(FACT_KEY), "left_anti")
+            stamped = written.withColumn("merge_id", F.lit(merge.merge_id))
+            store.replace_partitions(FACTS, kept.unionByName(stamped))
     return merge
 
 
@@ -77,7 +82,7 @@ def _merge_checked(
     _, merge = concurrently(
         store.spark,
         lambda: store.quarantine(source, checked.filter(F.isnotnull("reasons")), run_time),
-        lambda: upsert(store, records, years_of(accepted), run_time),
+        lambda: upsert(store, records, run_time),
     )
     return merge
 

@@ -2,8 +2,9 @@
 
 A list of loads ends exactly as if they had run one after another, but it shares the heavy work.
 What a load would write depends only on the catalogue and the responses, so the records of all
-loads come from one pass over the responses. The guards are then decided in order, and each year
-is rewritten once, with later loads' records taking the place of earlier ones.
+loads come from one pass over the responses. The guards are then decided in order, and the facts
+are written once, with later loads' records taking the place of earlier ones. The time that all this
+takes is shared among the executed loads by the occupations that each asked for.
 
 A forced load replaces stored figures even where its fetch failed, and so can blank them.
 ``refresh_impact_preview`` shows beforehand which facts that would hit.
@@ -21,12 +22,23 @@ from pyspark.sql import functions as F
 
 from wagemill.domain import DEFAULT_SET, DEFAULT_YEAR, FACT_KEY
 from wagemill.functions.messages import error_message
-from wagemill.operators.loads import Load, load_effects, load_records, load_tallies
+from wagemill.operators.loads import (
+    Load,
+    load_effects,
+    load_records,
+    load_tallies,
+    period_answers,
+    with_archives,
+)
 from wagemill.operators.queue import parse_arguments
+from wagemill.operators.requests import Sweep, plan_requests
 from wagemill.operators.skew import keep_greatest
 from wagemill.plans import refresh_log
 from wagemill.plans.facts import Merge, upsert
-from wagemill.session import cached, concurrently
+from wagemill.schemas import RESPONSES
+from wagemill.session import cached, concurrently, small_table
+from wagemill.sources.landing import read_landing
+from wagemill.sources.service import Fetcher
 from wagemill.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -74,22 +86,27 @@ class LoadBatch:
         self._results = {number: LoadResult(load) for number, load in enumerate(loads, start=1)}
         self._executed: dict[int, LoadResult] = {}
 
-        by_year = store.facts.groupBy("data_year").agg(F.count_if("data_available"), F.count("*"))
+        by_year = store.facts.groupBy("data_year").agg(F.count_if("data_available"))
         counts, self._trail = concurrently(
             store.spark, by_year.collect, lambda: refresh_log.AuditTrail(store)
         )
-        self._available = Counter({year: available for year, available, _ in counts})
-        self._fact_count = sum(total for _, _, total in counts)
+        self._available = Counter(dict(counts))
 
     def write_facts(self, responses: DataFrame) -> None:
         """Decide which loads run, quarantine their refused records and upsert the others."""
         effects = {}
-        if candidates := self._candidates():
-            with cached(load_records(self._store.catalog, responses, candidates)) as records:
+        if candidates := self.candidates():
+            with (
+                cached(period_answers(responses, candidates)) as answers,
+                cached(load_records(self._store.catalog, answers, candidates)) as records,
+            ):
                 self._apply_guards(records)
-                effects = self._write(records.filter(F.col("load_number").isin(*self._executed)))
+                executed = records.filter(F.col("load_number").isin(*self._executed))
+                effects = self._write(executed, answers)
 
-        available, fact_count = self._available.copy(), self._fact_count
+        # The facts are counted as they are stored now, less what each later load has inserted.
+        fact_count = self._store.facts.count() - sum(effect.inserted for effect in effects.values())
+        available = self._available.copy()
         for number, result in self._results.items():
             result.existing_count = available[result.load.year]
             if number in effects:
@@ -99,15 +116,20 @@ class LoadBatch:
 
     def write_log(self) -> list[LoadResult]:
         """Append one log row per executed load, and return the results of all loads in order."""
-        for result in self._results.values():
-            result.duration_seconds = time.monotonic() - self._started
-        if self._executed:
-            self._trail.finish([self._log_entry(result) for result in self._executed.values()])
+        elapsed, so_far, entries = time.monotonic() - self._started, 0.0, []
+        work = sum(result.requested + 1 for result in self._executed.values())
+        for result in self._executed.values():
+            result.duration_seconds = elapsed * (result.requested + 1) / work
+            # Rounding the running total keeps the whole seconds adding up to the elapsed time.
+            logged, so_far = round(so_far), so_far + result.duration_seconds
+            entries.append(self._log_entry(result, round(so_far) - logged))
+        if entries:
+            self._trail.finish(entries)
         for result in self._results.values():
             logger.info("Load of %s", result)
         return list(self._results.values())
 
-    def _candidates(self) -> dict[int, Load]:
+    def candidates(self) -> dict[int, Load]:
         """The loads that may run. For the others no response is even read."""
         closed = {year for year, count in self._available.items() if count}
         candidates = {}
@@ -147,24 +169,25 @@ class LoadBatch:
         effects = load_effects(self._store.facts.filter(in_years), accepted)
         return {effect.load_number: effect for effect in effects.collect()}
 
-    def _write(self, records: DataFrame) -> dict[int, Row]:
+    def _write(self, records: DataFrame, answers: DataFrame) -> dict[int, Row]:
         """Write the executed loads' records. The journal entry precedes any change to the facts."""
         executed = self._executed.values()
         years = {result.load.year for result in executed if result.requested > result.errors}
         refused = records.filter(F.isnotnull("reasons"))
+        set_aside = with_archives(refused, answers).drop("load_number")
         effects, *_ = concurrently(
             self._store.spark,
             lambda: self._effects(records, years),
             lambda: self._trail.begin([result.load.scope for result in executed], self._run_time),
             lambda: self._note_errors(refused),
-            lambda: self._store.quarantine("loads", refused.drop("load_number"), self._run_time),
+            lambda: self._store.quarantine("loads", set_aside, self._run_time),
         )
 
         accepted = records.filter(F.isnull("reasons"))
         if len({result.load.year for result in executed}) < len(executed):
             accepted = keep_greatest(accepted, FACT_KEY, "load_number")
-        stamped = accepted.withColumn("updated_date", F.lit(self._run_time))
-        merge = upsert(self._store, stamped, years, self._run_time)
+        stamped = with_archives(accepted, answers).withColumn("updated_date", F.lit(self._run_time))
+        merge = upsert(self._store, stamped, self._run_time)
         for result in executed:
             result.merge = merge
         return effects
@@ -187,7 +210,7 @@ class LoadBatch:
             texts = [row.message for row in fetched if row.load_number == number]
             self._executed[number].error_details = refresh_log.error_details(texts)
 
-    def _log_entry(self, result: LoadResult) -> refresh_log.LogEntry:
+    def _log_entry(self, result: LoadResult, seconds: int) -> refresh_log.LogEntry:
         return refresh_log.LogEntry(
             refresh_date=self._run_time,
             data_year=result.load.year,
@@ -195,7 +218,7 @@ class LoadBatch:
             occupations_requested=result.requested,
             occupations_successful=result.successful,
             api_calls_made=result.requested,
-            refresh_duration_seconds=round(result.duration_seconds),
+            refresh_duration_seconds=seconds,
             error_count=result.errors,
             error_details=result.error_details,
             refresh_status=result.status,
@@ -223,6 +246,30 @@ def refresh(
     return run_loads(store, responses, [Load(year, occupation_set, force)], run_time)[0]
 
 
+def download(
+    store: Store,
+    fetcher: Fetcher,
+    landing: str,
+    load: Load,
+    run_time: datetime | None = None,
+    requested_at: datetime | None = None,
+) -> LoadResult:
+    """Fetch one year for one set into the ``landing`` folder, and load what came back.
+
+    The guard comes first, so a load that is skipped plans no request and makes no call. To resume
+    a stopped download without repeating its calls, give its ``requested_at`` again.
+    """
+    batch, responses = LoadBatch(store, [load], run_time), small_table(store.spark, [], RESPONSES)
+    if batch.candidates():
+        requested_at = requested_at or datetime.now(UTC)
+        sweep = Sweep(load.occupation_set, load.year, load.year)
+        fetcher.land(plan_requests(store.catalog, [sweep]), landing, requested_at)
+        landed = read_landing(store.spark, landing, quarantine_in=store)
+        responses = landed.filter(F.col("requested_at") == F.lit(requested_at))
+    batch.write_facts(responses)
+    return batch.write_log()[0]
+
+
 def replay_queue(
     store: Store, responses: DataFrame, queue: DataFrame, run_time: datetime | None = None
 ) -> dict[int, LoadResult | None]:

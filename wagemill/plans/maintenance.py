@@ -1,4 +1,4 @@
-"""Jobs that set up a store, fill it from existing tables, and enforce retention."""
+"""Jobs that set up a store, fill it from existing tables, check it, and enforce retention."""
 
 import logging
 from datetime import UTC, date, datetime
@@ -11,7 +11,8 @@ from wagemill.operators.catalog import judge_intake
 from wagemill.operators.facts import as_stored
 from wagemill.operators.integrity import store_integrity
 from wagemill.plans.catalog import admit_lines
-from wagemill.session import concurrently
+from wagemill.schemas import FLAG, LONG, TEXT, struct_of
+from wagemill.session import concurrently, small_table
 from wagemill.sources.standard_occupations import standard_occupations
 from wagemill.sources.store import CATALOG, FACTS, JOURNAL, LOG, Store, Table
 from wagemill.sources.views import publish_views
@@ -22,7 +23,12 @@ logger = logging.getLogger(__name__)
 RETENTION_YEARS = 5
 
 
-def set_up(store: Store, lines: DataFrame | None = None, run_time: datetime | None = None) -> int:
+def set_up(
+    store: Store,
+    lines: DataFrame | None = None,
+    run_time: datetime | None = None,
+    buckets: int | None = None,
+) -> int:
     """Empty the store, load its catalogue and publish its views. Returns the occupations stored.
 
     Without ``lines`` the catalogue is the standard list of supply-chain occupations. The lines
@@ -30,8 +36,9 @@ def set_up(store: Store, lines: DataFrame | None = None, run_time: datetime | No
     """
     run_time = run_time or datetime.now(UTC)
     lines = standard_occupations(store.spark) if lines is None else lines
-    judged = materialized(judge_intake(lines, store.catalog.limit(0), run_time), "intake")
-    store.reset()
+    nothing_stored = small_table(store.spark, [], CATALOG.schema)
+    judged = materialized(judge_intake(lines, nothing_stored, run_time), "intake")
+    store.reset(buckets)
     admit_lines(store, judged, run_time)
     publish_views(store)
     stored = store.catalog.count()
@@ -66,6 +73,25 @@ def restore(store: Store, catalog: DataFrame, facts: DataFrame, log: DataFrame)
     publish_views(store)
 
 
+def check_tables(store: Store) -> DataFrame:
+    """Whether the catalogue, the facts and the log are there now, and how many rows each has.
+
+    The ``verdict`` is ``failed`` without the catalogue, ``warning`` without one of the others, and
+    otherwise ``ok``. Nothing is created or repaired.
+    """
+    counts = {
+        table.name: store.read(table).count() if store.has(table) else None
+        for table in (CATALOG, FACTS, LOG)
+    }
+    missing = [name for name, count in counts.items() if count is None]
+    verdict = "failed" if CATALOG.name in missing else "warning" if missing else "ok"
+    if missing:
+        logger.warning("Missing from %s: %s", store.location, ", ".join(missing))
+    rows = [(name, count is not None, count, verdict) for name, count in counts.items()]
+    schema = struct_of(table_name=TEXT, present=FLAG, row_count=LONG, verdict=TEXT)
+    return small_table(store.spark, rows, schema)
+
+
 def purge_old_years(store: Store, as_of: date | None = None) -> str:
     """Delete facts and log rows whose data year is past retention, and say what was done.
 

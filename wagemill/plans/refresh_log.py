@@ -1,5 +1,6 @@
 """The audit trail of loads: a journal entry before the first write, a log row after the last."""
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -57,27 +58,38 @@ def error_details(messages: Iterable[str]) -> str | None:
 class AuditTrail:
     """The log and the journal as they stand when a batch of loads starts.
 
-    A journal entry promises that its scope will have one log row more than it has now. Appending
-    that row thus settles the entry in the same write, and a scope with fewer rows than promised
-    belongs to a load that was stopped midway.
+    A journal entry promises, for each category of its set, that the year will have one log row
+    more that covers this category. Appending such a row thus settles the entry in the same write,
+    whichever load it comes from. A scope with a promise still open was stopped midway.
     """
 
     def __init__(self, store: Store) -> None:
         self._store = store
         trail = store.log.unionByName(store.read(JOURNAL), allowMissingColumns=True)
-        scopes = trail.groupBy(F.struct("data_year", "occupation_set").alias("scope")).agg(
+        scopes = trail.groupBy("data_year", "occupation_set", "category").agg(
             F.count("id").alias("logged"),
             F.max("id").alias("last_id"),
             F.max("runs_expected").alias("expected"),
         )
-        rows = scopes.collect()  # at most 255 years times 3 sets
-        self._logged = {tuple(row.scope): row.logged for row in rows}
+        rows = scopes.collect()  # at most 255 years times 7 pairs of a set and a category or none
+        self._covering = Counter()
+        for row in rows:
+            for category in domain.categories_of(row.occupation_set):
+                self._covering[row.data_year, category] += row.logged
         self._next_id = 1 + max((row.last_id for row in rows if row.logged), default=0)
-        self.unfinished = {tuple(row.scope) for row in rows if (row.expected or 0) > row.logged}
+        self.unfinished = {
+            (row.data_year, row.occupation_set)
+            for row in rows
+            if (row.expected or 0) > self._covering[row.data_year, row.category]
+        }
 
     def begin(self, scopes: Iterable[Scope], run_time: datetime) -> None:
         """Note that loads of these scopes are about to write."""
-        entries = [(*scope, self._logged.get(scope, 0) + 1, run_time) for scope in set(scopes)]
+        entries = [
+            (year, name, category, self._covering[year, category] + 1, run_time)
+            for year, name in set(scopes)
+            for category in domain.categories_of(name)
+        ]
         self._append(JOURNAL, entries)
 
     def finish(self, entries: Sequence[LogEntry]) -> None:

@@ -1,22 +1,24 @@
 """The jobs that change a store, each run on a fresh store and answered by reading it back."""
 
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.domain import DERIVED_FIELDS, FACT_KEY, FIGURES
-from wagemill.folders import work_folder
+from wagemill.folders import make_folder, work_folder
 from wagemill.operators import integrity
 from wagemill.operators.catalog import deleted_codes
 from wagemill.operators.loads import Load
 from wagemill.plans import catalog as catalog_jobs
 from wagemill.plans import loads, maintenance
 from wagemill.plans.facts import load_missing_years, merge_staged
+from wagemill.queries.responses import rehearsal_fetcher
 from wagemill.schemas import INT, LONG, TEXT, struct_of
 from wagemill.session import small_table
 from wagemill.sources import exchange
-from wagemill.sources.inputs import InputTables, spread
+from wagemill.sources.inputs import InputTables
+from wagemill.sources.landing import read_landing
 from wagemill.sources.store import CATALOG, FACTS, LOG, QUARANTINE, Store
 from wagemill.sources.views import publish_views, run_sql
 
@@ -24,13 +26,13 @@ from wagemill.sources.views import publish_views, run_sql
 RUN_TIME = datetime(2025, 5, 6, tzinfo=UTC)
 PURGE_DATE = date(2026, 1, 15)
 
-BACKFILL = (
+DOWNLOADS = (
     Load(2024, "core"),
     Load(2023, "both"),
     Load(2024, "core", force=True),
     Load(2024, "extended"),
-    Load(2022, "both"),
 )
+BACKFILL = (*DOWNLOADS, Load(2022, "both"))
 
 # The summary has one row per level, so it is broadcast instead of shuffling by level.
 ABOVE_LEVEL_AVERAGE = """
@@ -55,8 +57,7 @@ def fresh_store(
 ) -> Store:
     """A new store in the work folder, holding copies of the given input tables."""
     store = Store.open(spark, work_folder(spark, "store"))
-    by_year = None if facts is None else spread(facts, "data_year")
-    maintenance.fill_store(store, catalog, by_year, log)
+    maintenance.fill_store(store, catalog, facts, log)
     return store
 
 
@@ -116,6 +117,26 @@ def backfill_years(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, rows, struct_of(*asked, *_OUTCOME, facts_after=LONG))
 
 
+def download_years(spark: SparkSession, folder: str) -> DataFrame:
+    """All stored facts, and the calls spent on each, after four downloads from recorded replies."""
+    tables = InputTables(spark, folder)
+    store, fetcher = _full_store(tables), rehearsal_fetcher(tables)
+    make_folder(spark, landing := work_folder(spark, "landing"))
+    for number, load in enumerate(DOWNLOADS):
+        requested_at = RUN_TIME + timedelta(seconds=number)
+        loads.download(store, fetcher, landing, load, RUN_TIME, requested_at)
+    attempts = read_landing(spark, landing).withColumnRenamed("start_year", "data_year")
+    calls = attempts.groupBy(*FACT_KEY).agg(F.count("*").alias("calls"))
+    return store.facts.join(calls, list(FACT_KEY), "left").select(
+        *FACT_KEY,
+        *FIGURES,
+        "data_available",
+        "updated_date",
+        F.zeroifnull("calls").alias("calls"),
+        F.lit(store.log.count() - tables.log.count()).cast("long").alias("log_rows"),
+    )
+
+
 def replay_load_queue(spark: SparkSession, folder: str) -> DataFrame:
     """How each queued run went, given the responses landed by its time and the earlier runs."""
     tables = InputTables(spark, folder)
@@ -217,25 +238,45 @@ def sql_views(spark: SparkSession, folder: str) -> DataFrame:
     return run_sql(store, ABOVE_LEVEL_AVERAGE, {"category": "core"})
 
 
-def table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Every row of the three tables after an export to a folder and an import from it."""
-    tables = InputTables(spark, folder)
-    outside = exchange.outside_store({"folder": work_folder(spark, "export")})
-    exchange.export_tables(outside, tables.catalog, tables.facts, tables.log)
+def _outside_rows(
+    spark: SparkSession, outside: exchange.Outside, fact_key: str, shared: tuple[str, ...]
+) -> DataFrame:
+    """One row per row of an outside store, with the ``shared`` columns where its table has them."""
     catalog, facts, log = exchange.import_tables(spark, outside)
 
     def listed(name: str, rows: DataFrame, key: str, text: str, time: str) -> DataFrame:
-        shared = ("data_year", "median_wage")
+        rows = rows.withColumns({"text_value": F.col(text), "time_value": F.col(time)})
         return rows.select(
             F.lit(name).alias("table_name"),
             F.col(key).cast("string").alias("row_key"),
             *(column if column in rows.columns else F.lit(None).alias(column) for column in shared),
-            F.col(text).alias("text_value"),
-            F.col(time).alias("time_value"),
         )
 
     return (
-        listed(FACTS.name, facts, "id", "raw_api_response", "updated_date")
+        listed(FACTS.name, facts, fact_key, "raw_api_response", "updated_date")
         .union(listed(CATALOG.name, catalog, "occupation_code", "occupation_name", "updated_date"))
         .union(listed(LOG.name, log, "id", "error_details", "refresh_date"))
     )
+
+
+def table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the three tables after an export to a folder and an import from it."""
+    tables = InputTables(spark, folder)
+    outside = exchange.outside_store({"folder": work_folder(spark, "export")})
+    exchange.export_tables(outside, tables.catalog, tables.facts, tables.log)
+    shown = ("data_year", "median_wage", "text_value", "time_value")
+    return _outside_rows(spark, outside, "id", shown)
+
+
+def sync_outside_store(spark: SparkSession, folder: str) -> DataFrame:
+    """An outside store after one export, then corrections and edits, and then two more exports."""
+    tables = InputTables(spark, folder)
+    store = _full_store(tables)
+    outside = exchange.outside_store({"folder": work_folder(spark, "export")})
+    exchange.export_tables(outside, store.catalog, store.facts, store.log)
+    merge_staged(store, tables.staged, RUN_TIME)
+    catalog_jobs.apply_catalog_changes(store, tables.changes, RUN_TIME)
+    for _ in range(2):
+        exchange.export_tables(outside, store.catalog, store.facts, store.log)
+    shown = ("data_year", *FIGURES, "data_available", "text_value", "created_date", "time_value")
+    return _outside_rows(spark, outside, "occupation_code", shown)

@@ -1,4 +1,4 @@
-"""Planning requests, and reading the responses that landed."""
+"""Planning and fetching requests, and reading the responses that landed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,12 +6,23 @@ from wagemill.folders import work_folder, write_and_read
 from wagemill.operators import facts, requests, responses
 from wagemill.operators.requests import Sweep
 from wagemill.sources.inputs import InputTables
-from wagemill.sources.landing import ingest_landing, write_landing
+from wagemill.sources.landing import ingest_landing, read_landing, write_landing
+from wagemill.sources.service import Fetcher, Recording
 
 # The default load, last year's full load, and the range in which years are discovered.
 RECENT_YEARS = Sweep("both", 2020, 2024)
 USUAL_SWEEPS = (Sweep("core", 2024, 2024), Sweep("both", 2023, 2023), RECENT_YEARS)
 
+# A recording needs no sparing, so its rate limit is only a generous one.
+REHEARSED_CALLS_PER_CONNECTION = 100_000
+
+
+def rehearsal_fetcher(tables: InputTables) -> Fetcher:
+    """The fetcher, with a connection per core to the recorded replies instead of the service."""
+    connections = tables.spark.sparkContext.defaultParallelism
+    rate = connections * REHEARSED_CALLS_PER_CONNECTION
+    return Fetcher(Recording(tables.replies), rate, connections, failure_pause_seconds=0)
+
 
 def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The request table of the usual sweeps, written for the fetcher and read back."""
@@ -25,6 +36,13 @@ def plan_gap_requests(spark: SparkSession, folder: str) -> DataFrame:
     return requests.plan_gap_requests(tables.catalog, tables.facts, RECENT_YEARS)
 
 
+def fetch_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every attempt that lands when the usual sweeps are fetched from the recorded replies."""
+    tables, landing = InputTables(spark, folder), work_folder(spark, "fetched")
+    rehearsal_fetcher(tables).land(requests.plan_requests(tables.catalog, USUAL_SWEEPS), landing)
+    return read_landing(spark, landing)
+
+
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The outcome of each response, read from JSON-lines files as a fetcher lands them."""
     work = work_folder(spark, "landing")

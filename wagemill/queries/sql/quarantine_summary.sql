@@ -18,9 +18,14 @@ WITH remaining AS (
   FROM (SELECT DISTINCT * FROM catalog_changes)
   UNION ALL
   SELECT 'catalog_intake', occupation_code, [
-    CASE WHEN flaw IS NOT NULL THEN flaw
-         WHEN occupation_code IN (SELECT * FROM remaining) THEN 'code_exists'
-         WHEN line_id > min(line_id) OVER (PARTITION BY occupation_code, flaw) THEN 'duplicate' END]
+    CASE WHEN (length(occupation_code) <= 10) IS NOT TRUE THEN 'bad_code' END,
+    CASE WHEN (length(occupation_name) <= 255) IS NOT TRUE THEN 'bad_name' END,
+    CASE WHEN coalesce(occupation_category, '') NOT IN ('core', 'extended') THEN 'bad_category' END,
+    CASE WHEN occupation_level NOT IN (SELECT unnest(levels) FROM listed_values) THEN 'bad_level' END,
+    CASE WHEN scm_function NOT IN (SELECT unnest(functions) FROM listed_values) THEN 'bad_function' END,
+    CASE WHEN occupation_code IN (SELECT * FROM remaining) THEN 'code_exists'
+         WHEN line_id > min(line_id) FILTER (flaw IS NULL) OVER (PARTITION BY occupation_code)
+         THEN 'duplicate' END]
   FROM checked_intake
 )
 SELECT source, rule, count(*) AS records, count(*) FILTER (list_count(rules) = 1) AS only_reason,

@@ -83,7 +83,9 @@ REFRESH_LOG = struct_of(
     refresh_status=TEXT,
 )
 
-LOAD_JOURNAL = struct_of(data_year=INT, occupation_set=TEXT, runs_expected=LONG, started_at=TIME)
+LOAD_JOURNAL = struct_of(
+    data_year=INT, occupation_set=TEXT, category=TEXT, runs_expected=LONG, started_at=TIME
+)
 
 QUARANTINE = struct_of(source=TEXT, reasons=TEXT, record=TEXT, quarantined_at=TIME)
 
@@ -99,6 +101,8 @@ RESPONSES = struct_of(
     body=TEXT,
 )
 
+SERVICE_REPLIES = struct_of(reply_id=LONG, payload=TEXT, attempt=INT, body=TEXT)
+
 STAGED_WAGES = struct_of(
     stage_id=LONG,
     occupation_code=TEXT,

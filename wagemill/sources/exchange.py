@@ -1,157 +1,165 @@
 """Export of tables to an outside store, and import from it, without loss.
 
 The outside store is a relational database where the caller's settings have a JDBC ``url``, and
-otherwise a ``folder`` of Parquet tables. An export never replaces rows that are there.
+otherwise a ``folder`` of Parquet tables. An export inserts or updates by key and never deletes, so
+it can be repeated at will, and a rerun finishes one that was stopped.
 """
 
-from collections.abc import Mapping
-from contextlib import suppress
-from dataclasses import dataclass, field
-from functools import partial
-from itertools import pairwise
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagemill import schemas
-from wagemill.domain import MAX_CODE_LENGTH
-from wagemill.folders import folder_exists
-from wagemill.session import concurrently
+from wagemill.domain import FACT_KEY
+from wagemill.folders import folder_exists, materialized, read_note, write_note
+from wagemill.operators.facts import IDENTITY
+from wagemill.sources.database import Database
+from wagemill.sources.inputs import declared_part
+from wagemill.sources.store import MissingTableError
 
-EXCHANGED_TABLES = {
-    "occupation_definitions": schemas.CATALOG,
-    "wage_facts": schemas.STORED_FACTS,
-    "data_refresh_log": schemas.REFRESH_LOG,
-}
 
-# The columns of a stored fact that an outside table may lack, as they can be derived or left null.
-OPTIONAL_COLUMNS = set(schemas.STORED_FACTS.names) - set(schemas.FACTS.names)
+@dataclass(frozen=True)
+class Exchanged:
+    """A table that is exported and imported, and the key by which its rows match."""
 
+    name: str
+    schema: StructType
+    key: Sequence[str]
 
-class MissingTableError(LookupError):
-    """The outside store has no readable table of the wanted name."""
 
+EXCHANGED = (
+    Exchanged("occupation_definitions", schemas.CATALOG, ("occupation_code",)),
+    Exchanged("wage_facts", schemas.STORED_FACTS, FACT_KEY),
+    Exchanged("data_refresh_log", schemas.REFRESH_LOG, ("id",)),
+)
 
-def _readable_part(schema: StructType, name: str, found: list[str]) -> StructType:
-    """The declared columns that a table has. A missing required one is an error, not all nulls."""
-    if lacking := sorted(set(schema.names) - OPTIONAL_COLUMNS - set(found)):
-        raise ValueError(f"the table {name} lacks the columns {', '.join(lacking)}")
-    return StructType([column for column in schema if column.name in found])
+# The columns of a stored fact that an outside table may lack, as they can be derived or left null.
+OPTIONAL_COLUMNS = set(schemas.STORED_FACTS.names) - set(schemas.FACTS.names)
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder with one Parquet table per subfolder."""
-
-    path: str
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Create a table."""
-        rows.write.parquet(f"{self.path}/{name}.parquet")
-
-    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        """Scan a table with its declared schema."""
-        path = f"{self.path}/{name}.parquet"
-        if not folder_exists(spark, path):
-            raise MissingTableError(f"there is no table {name} in {self.path}")
-        declared = _readable_part(schema, name, spark.read.parquet(path).columns)
-        return spark.read.schema(declared).parquet(path)
-
-
-@dataclass(frozen=True)
-class Database:
-    """A relational database, reached through at most ``connections`` JDBC connections per table.
+    """A folder with one Parquet table per subfolder.
 
-    ``properties`` may hold credentials, so it and the address stay out of the ``repr``.
+    A table that is created here is split into ``buckets`` by a hash of its key, by default one per
+    core, and a later export replaces only the buckets in which something has changed.
     """
 
-    url: str = field(repr=False)
-    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Fill an empty table, creating it if need be.
-
-        Create it yourself to give it keys, or where Spark's choice of type is too coarse: MySQL's
-        plain ``TIMESTAMP`` has no microseconds.
-        """
-        with suppress(MissingTableError):
-            if not self._scan(rows.sparkSession, name).isEmpty():
-                raise ValueError(f"the table {name} already exists and has rows")
-        writer = rows.write.mode("append").option("numPartitions", self.connections)
-        if "occupation_code" in rows.columns:
-            # Codes must be comparable to split scans. Some databases count an emoji as two.
-            code_type = f"occupation_code VARCHAR({2 * MAX_CODE_LENGTH})"
-            writer = writer.option("createTableColumnTypes", code_type)
-        writer.jdbc(self.url, name, properties=dict(self.properties))
-
-    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
-        """Scan a table's declared columns, in their declared types."""
-        rows = self._scan(spark, name)
-        if ("data_year", "date") in rows.dtypes:  # how JDBC presents MySQL's YEAR
-            rows = rows.withColumn("data_year", F.year("data_year"))
-        declared = _readable_part(schema, name, rows.columns)
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in declared))
-
-    def _scan(self, spark: SparkSession, name: str) -> DataFrame:
-        """Scan a table in parallel: by ranges of its id, or else of its codes' leading digits."""
-        scan = partial(spark.read.jdbc, self.url, properties=dict(self.properties))
-        try:
-            columns = scan(name).columns
-        except (Py4JJavaError, PySparkException) as error:
-            raise MissingTableError(f"the database has no readable table {name}") from error
-
-        if "id" in columns:
-            key = self._quoted("id")
-            ends = f"(SELECT MIN({key}) AS low, MAX({key}) AS high FROM {name}) ids"
-            low, high = (end or 0 for end in scan(ends).first())
-            return scan(name, "id", low, high, self.connections)
-        return scan(name, predicates=self._code_ranges())
-
-    def _code_ranges(self) -> list[str] | None:
-        """Conditions that between them cover every code once, a null one included."""
-        code, parts = self._quoted("occupation_code"), min(self.connections, 100)
-        cuts = [f"'{100 * part // parts:02}'" for part in range(1, parts)]
-        if not cuts:
-            return None
-        inner = [f"{code} >= {low} AND {code} < {high}" for low, high in pairwise(cuts)]
-        return [f"{code} IS NULL OR {code} < {cuts[0]}", *inner, f"{code} >= {cuts[-1]}"]
-
-    def _quoted(self, column: str) -> str:
-        backticks = self.url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
-        return f"`{column}`" if backticks else f'"{column}"'
-
-
-def outside_store(settings: Mapping[str, str]) -> Folder | Database:
+    path: str
+    buckets: int | None = None
+
+    def _table(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"
+
+    def has(self, spark: SparkSession, name: str) -> bool:
+        """Whether a table exists. One whose creation was stopped does not yet."""
+        layout = read_note(spark, f"{self._table(name)}/_layout.json")
+        return layout["created"] if layout else folder_exists(spark, self._table(name))
+
+    def scan(self, spark: SparkSession, name: str) -> DataFrame:
+        """Scan a table."""
+        return spark.read.parquet(self._table(name))
+
+    def put(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows or replace those with their key, creating the table if need be."""
+        spark, table = rows.sparkSession, self._table(name)
+        is_new = not self.has(spark, name)
+        if is_new:
+            layout = {"buckets": self.buckets or spark.sparkContext.defaultParallelism}
+            write_note(spark, f"{table}/_layout.json", layout | {"created": False})
+            rows.limit(0).write.mode("append").parquet(f"{table}/bucket=0")
+            write_note(spark, f"{table}/_layout.json", layout | {"created": True})
+        elif (layout := read_note(spark, f"{table}/_layout.json")) is None:
+            raise ValueError(f"{table} was not made by an export, and cannot be updated safely")
+
+        rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(layout["buckets"])))
+        if not is_new:
+            touched = [bucket for (bucket,) in rows.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            there = self.scan(spark, name).filter(F.col("bucket").isin(touched))
+            rows = rows.unionByName(there.join(rows, list(key), "left_anti"))
+        writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table)
+
+
+Outside = Folder | Database
+
+
+def outside_store(settings: Mapping[str, str]) -> Outside:
     """The store that the settings name. Any further settings are passed on to JDBC."""
     properties = dict(settings)
     if "url" in properties:
         url, connections = properties.pop("url"), int(properties.pop("connections", 8))
         return Database(url, properties, connections)
     if "folder" in properties:
-        return Folder(properties["folder"].rstrip("/"))
+        return Folder(properties["folder"].rstrip("/"), int(properties.get("buckets", 0)) or None)
     raise ValueError("the settings must have a JDBC 'url' or a 'folder'")
 
 
+def _read(spark: SparkSession, source: Outside, name: str, schema: StructType) -> DataFrame:
+    """A table's declared columns, in their declared types."""
+    if not source.has(spark, name):
+        raise MissingTableError(f"the outside store has no table {name}")
+    rows = source.scan(spark, name)
+    declared = declared_part(schema, rows.columns, name, OPTIONAL_COLUMNS)
+    return rows.select(*(F.col(column.name).cast(column.dataType) for column in declared))
+
+
+def changed_rows(there: DataFrame, exported: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows that an export adds or alters, as they will be.
+
+    A matched row takes the exported values, even nulls, but keeps its identity and any columns
+    that are not exported.
+    """
+    names = [name for name in there.columns if name not in key]
+    before = there.select(*key, F.struct(*names).alias("before"))
+
+    def after(name: str) -> Column:
+        kept = F.col("before")[name]
+        if name not in exported.columns:
+            return kept.alias(name)
+        keeps = F.isnotnull("before") & F.lit(name in IDENTITY)
+        return F.when(keeps, kept).otherwise(F.col(name)).alias(name)
+
+    compared = exported.join(before, list(key), "left").select(*key, *map(after, names), "before")
+    return compared.filter(~F.struct(*names).eqNullSafe(F.col("before"))).select(*there.columns)
+
+
 def export_tables(
-    target: Folder | Database, catalog: DataFrame, facts: DataFrame, log: DataFrame
+    target: Outside,
+    catalog: DataFrame,
+    facts: DataFrame,
+    log: DataFrame,
+    renamed: Mapping[str, str] | None = None,
 ) -> None:
-    """Write the catalogue, the facts and the refresh log, each with all its columns."""
-    tables = zip(EXCHANGED_TABLES, (catalog, facts, log))
-    concurrently(catalog.sparkSession, *(partial(target.write, *table) for table in tables))
+    """Bring the outside catalogue, facts and refresh log up to date, sending only what differs.
+
+    The catalogue goes first, so a stop never leaves a fact without its occupation. ``renamed``
+    gives the outside name of any table that has another one there.
+    """
+    spark = catalog.sparkSession
+    for table, rows in zip(EXCHANGED, (catalog, facts, log)):
+        name = (renamed or {}).get(table.name, table.name)
+        if target.has(spark, name):
+            there = _read(spark, target, name, table.schema)
+            if not there.isEmpty():
+                rows = materialized(changed_rows(there, rows, table.key), "exported")
+            rows = rows.select(*(column for column in there.columns if column in rows.columns))
+        target.put(name, rows, table.key)
 
 
 def import_tables(
-    spark: SparkSession, source: Folder | Database, renamed: Mapping[str, str] | None = None
+    spark: SparkSession, source: Outside, renamed: Mapping[str, str] | None = None
 ) -> tuple[DataFrame, ...]:
     """Read the catalogue, the facts and the refresh log, in their declared columns and types.
 
     ``renamed`` gives the outside name of any table that has another one there.
     """
     return tuple(
-        source.read(spark, (renamed or {}).get(name, name), schema)
-        for name, schema in EXCHANGED_TABLES.items()
+        _read(spark, source, (renamed or {}).get(table.name, table.name), table.schema)
+        for table in EXCHANGED
     )

@@ -1,33 +1,61 @@
 """Input tables, read with their declared schemas."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagemill import schemas
+from wagemill.domain import CATALOG_DEFAULTS
 from wagemill.session import configured
 
+# Quotes are doubled and may hold line breaks. Only a field with nothing in it, not "", is null.
+_CSV = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\0", "mode": "FAILFAST"}
+
+
+def declared_part(
+    schema: StructType, found: Collection[str], table: str, optional: Collection[str] = ()
+) -> StructType:
+    """The declared columns that a table has. A missing required one is an error, not all nulls."""
+    if lacking := sorted(set(schema.names) - set(optional) - set(found)):
+        raise ValueError(f"the table {table} lacks the columns {', '.join(lacking)}")
+    return StructType([column for column in schema if column.name in found])
+
+
+def _json_fields(spark: SparkSession, path: str, schema: StructType) -> list[str]:
+    """The declared fields that some line of a JSON file has; all of them if it has no object."""
+    keys = F.json_object_keys("value")
+    seen = spark.read.text(path).agg(*(F.bool_or(F.array_contains(keys, n)) for n in schema.names))
+    return [name for name, found in zip(schema.names, seen.first()) if found is not False]
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+
+def read_table(
+    spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
+) -> DataFrame:
     """Read Parquet or CSV with a header, as the path's ending says, and otherwise JSON lines.
 
-    A line that does not fit the schema stops the job rather than go unseen.
+    A file that lacks a column is refused, as its nulls could overwrite stored values. An
+    ``optional`` column is left out instead. A line that does not fit the schema stops the job.
     """
-    reader, name = configured(spark).read.schema(schema), path.rstrip("/")
+    spark, name = configured(spark), path.rstrip("/")
     if name.endswith(".parquet"):
-        return reader.parquet(path)
-    if name.endswith(".csv"):
-        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
-    return reader.json(path, mode="FAILFAST")
-
+        declared = declared_part(schema, spark.read.parquet(path).columns, path, optional)
+        rows = spark.read.schema(declared).parquet(path)
+    elif name.endswith(".csv"):
+        header = spark.read.csv(path, **_CSV).columns
+        declared = declared_part(schema, header, path, optional)
+        types = {column: schemas.TEXT for column in header} | {c.name: c.dataType for c in declared}
+        rows = spark.read.csv(path, schemas.struct_of(**types), enforceSchema=False, **_CSV)
+    else:
+        declared = declared_part(schema, _json_fields(spark, path, schema), path, optional)
+        rows = spark.read.json(path, declared, mode="FAILFAST")
+    return rows.selectExpr(*declared.names)
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
-    """Spread a file scan over all cores if it has splits for less than half of them.
 
-    Parquet packs so well that a few splits can hold seconds of decoding. A scan with enough splits,
-    as any large one has, is left without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if 2 * scan.rdd.getNumPartitions() < cores else scan
+def read_intake(spark: SparkSession, path: str) -> DataFrame:
+    """Read a list of occupations. A column that it lacks gets its default when it is loaded."""
+    return read_table(spark, path, schemas.CATALOG_INTAKE, optional=CATALOG_DEFAULTS)
 
 
 class InputTables:
@@ -57,8 +85,8 @@ class InputTables:
 
     @property
     def responses(self) -> DataFrame:
-        """One row per delivered fetch attempt, ready for its body to be decoded."""
-        return spread(self._read("landed_responses", schemas.RESPONSES))
+        """One row per delivered fetch attempt."""
+        return self._read("landed_responses", schemas.RESPONSES)
 
     @property
     def calls(self) -> DataFrame:
@@ -73,13 +101,18 @@ class InputTables:
     @property
     def intake(self) -> DataFrame:
         """Lines of a list of occupations to add."""
-        return self._read("catalog_intake", schemas.CATALOG_INTAKE)
+        return read_intake(self.spark, f"{self.folder}/catalog_intake.parquet")
 
     @property
     def changes(self) -> DataFrame:
         """Updates and deletes asked of the catalogue."""
         return self._read("catalog_changes", schemas.CATALOG_CHANGES)
 
+    @property
+    def replies(self) -> DataFrame:
+        """What the service replied, by payload and attempt."""
+        return self._read("service_replies", schemas.SERVICE_REPLIES)
+
     @property
     def queue(self) -> DataFrame:
         """Loads that were asked for, with their arguments as typed."""

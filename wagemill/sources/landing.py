@@ -1,14 +1,17 @@
 """The landing folder: JSON-lines files with one fetch attempt per line and its body as text."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill import schemas
 from wagemill.folders import write_and_read
 from wagemill.functions.clock import EXACT_TIMESTAMPS
-from wagemill.operators.responses import response_outcomes
+from wagemill.operators.responses import computed_once, response_outcomes
 from wagemill.session import configured
 from wagemill.sources.inputs import read_table
+from wagemill.sources.store import Store
 
 _LINE = schemas.struct_of(*schemas.RESPONSES, broken_line=schemas.TEXT)
 
@@ -30,9 +33,33 @@ def write_landing(responses: DataFrame, folder: str) -> None:
     lines.write.mode("append").options(**EXACT_TIMESTAMPS).json(folder)
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses in a landing folder."""
-    return read_table(spark, folder, schemas.RESPONSES)
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Text lines as responses. One that is torn or incomplete has its text in ``broken_line``."""
+    parsed = F.from_json("value", _LINE, {"columnNameOfCorruptRecord": "broken_line"})
+    rows = computed_once(lines.filter(F.trim("value") != ""), line=parsed)
+    required = (F.isnull(f"line.{name}") for name in schemas.RESPONSES.names if name != "body")
+    broken = F.greatest(F.isnotnull("line.broken_line"), *required)
+    columns = (f"line.{name}" for name in schemas.RESPONSES.names)
+    return rows.select(*columns, F.when(broken, F.col("value")).alias("broken_line"))
+
+
+def quarantine_broken_lines(store: Store, rows: DataFrame) -> None:
+    """Set the ``broken_line`` of any of these rows aside in the store's quarantine."""
+    broken = rows.select("broken_line", F.lit("broken_line").alias("reasons")).dropna()
+    store.quarantine("landing", broken, datetime.now(UTC))
+
+
+def read_landing(spark: SparkSession, path: str, quarantine_in: Store | None = None) -> DataFrame:
+    """The responses in a landing folder, or in a table if the path ends in .parquet or .csv.
+
+    A broken line does not stop the job. It is left out, and quarantined if a store is given.
+    """
+    if path.rstrip("/").endswith((".parquet", ".csv")):
+        return read_table(spark, path, schemas.RESPONSES)
+    rows = parse_lines(configured(spark).read.text(path))
+    if quarantine_in:
+        quarantine_broken_lines(quarantine_in, rows)
+    return rows.filter(F.isnull("broken_line")).drop("broken_line")
 
 
 def ingest_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
@@ -42,8 +69,7 @@ def ingest_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
     are copied unchanged to ``<output>/quarantine`` and do not stop the job.
     """
     unreadable = F.when(F.col("outcome") == "unreadable", F.col("body")).alias("body")
-    reader = configured(spark).read.schema(_LINE)
-    lines = response_outcomes(reader.json(landing, columnNameOfCorruptRecord="broken_line"))
+    lines = response_outcomes(parse_lines(configured(spark).read.text(landing)))
     decoded = write_and_read(
         lines.select(*OUTCOME_COLUMNS, unreadable, "broken_line").distinct(), f"{output}/responses"
     )

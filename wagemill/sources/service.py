@@ -5,6 +5,7 @@ later, from the landed attempts.
 """
 
 import json
+import math
 import sys
 import time
 import urllib.request
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wagemill.domain import MAX_ATTEMPTS, REQUEST_KEY
-from wagemill.folders import folder_exists
+from wagemill.folders import folder_exists, make_folder, materialized
 from wagemill.functions.bodies import SUCCEEDED
 from wagemill.schemas import RESPONSES, struct_of
 from wagemill.sources.landing import read_landing, write_landing
@@ -32,6 +33,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Sends one payload and returns the body. Raises ``OSError`` if nothing came back.
 Transport = Callable[[str], str]
 
+_LOTS = 2**40
 _ATTEMPT_COLUMNS = (*REQUEST_KEY, "attempt", "fetched_at", "body")
 _ATTEMPTS = struct_of(*(RESPONSES[name] for name in _ATTEMPT_COLUMNS))
 
@@ -59,11 +61,45 @@ class HttpTransport:
             return reply.read().decode(errors="replace").replace(self.api_key, "[key]")
 
 
+@dataclass(frozen=True)
+class Recording:
+    """The service as a table of its ``replies``, to rehearse a download without spending a call.
+
+    Payloads match as exact text. Of several replies to one attempt the first recorded counts, and
+    an attempt without a reply is a transport failure.
+    """
+
+    replies: DataFrame
+
+    def attached_to(self, requests: DataFrame) -> DataFrame:
+        """Add to each request the bodies that its attempts will get, as ``recorded``."""
+        bodies = (
+            F.min_by("body", F.when(F.col("attempt") == attempt, F.col("reply_id")))
+            for attempt in range(1, MAX_ATTEMPTS + 1)
+        )
+        recorded = self.replies.groupBy("payload").agg(F.array(*bodies).alias("recorded"))
+        return requests.join(recorded, "payload", "left")
+
+
+def _replaying(bodies: list[str | None] | None) -> Transport:
+    remaining = iter(bodies or ())
+
+    def reply(payload: str) -> str:
+        if (body := next(remaining, None)) is None:
+            raise ConnectionError("nothing came back")
+        return body
+
+    return reply
+
+
 @dataclass
 class Connection:
-    """One task's line to the service. It leaves ``gap_seconds`` between any two calls."""
+    """One task's line to the service. It leaves ``gap_seconds`` between any two calls.
 
-    transport: Transport
+    Without a ``transport``, each request brings its recorded replies along.
+    """
+
+    transport: Transport | None
     gap_seconds: float
     failure_pause_seconds: float
     free_at: float = 0.0
@@ -74,24 +110,25 @@ class Connection:
             rows = [
                 request | attempt
                 for request in batch.to_pylist()
-                for attempt in self.attempts(request["payload"])
+                for attempt in self.attempts(request["payload"], request.get("recorded"))
             ]
             yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_ATTEMPTS))
 
-    def attempts(self, payload: str) -> Iterator[dict]:
+    def attempts(self, payload: str, recorded: list[str | None] | None = None) -> Iterator[dict]:
         """Try a request until it succeeds or its attempts are used up."""
+        transport = self.transport or _replaying(recorded)
         for attempt in range(1, MAX_ATTEMPTS + 1):
-            body = self._call(payload)
+            body = self._call(transport, payload)
             yield {"attempt": attempt, "fetched_at": datetime.now(UTC), "body": body}
             if _reports_success(body):
                 return
 
-    def _call(self, payload: str) -> str | None:
+    def _call(self, transport: Transport, payload: str) -> str | None:
         if (wait := self.free_at - time.monotonic()) > 0:
             time.sleep(wait)
         self.free_at = time.monotonic() + self.gap_seconds
         try:
-            return self.transport(payload)
+            return transport(payload)
         except (OSError, HTTPException):
             self.free_at = max(self.free_at, time.monotonic() + self.failure_pause_seconds)
             return None
@@ -109,29 +146,44 @@ class Fetcher:
     """Calls the service from ``connections`` tasks, which share ``calls_per_second`` equally.
 
     Retries count against the rate. Keep speculative execution off, as it would double calls.
+    Attempts land in chunks of about ``chunk_seconds`` of calls, so a crash loses no more than one.
     """
 
-    transport: Transport
+    transport: Transport | Recording
     calls_per_second: float = 2.0
     connections: int = 4
     failure_pause_seconds: float = 1.0
+    chunk_seconds: float = 60.0
 
     def land(self, requests: DataFrame, folder: str, requested_at: datetime | None = None) -> None:
         """Fetch rows with a code, a year range and a payload, and land every attempt in a folder.
 
         Requests that have already landed there with this ``requested_at`` are not sent again.
         """
+        spark, transport = requests.sparkSession, self.transport
         asked = requests.withColumn("requested_at", F.lit(requested_at or datetime.now(UTC)))
-        if folder_exists(requests.sparkSession, folder):
-            landed = read_landing(requests.sparkSession, folder).select(*REQUEST_KEY).distinct()
+        asked = asked.select(*REQUEST_KEY, "payload")
+        if folder_exists(spark, folder):
+            landed = read_landing(spark, folder).select(*REQUEST_KEY).distinct()
             asked = asked.join(landed, list(REQUEST_KEY), "left_anti")
+        make_folder(spark, folder)
+        if isinstance(transport, Recording):
+            asked, transport = transport.attached_to(asked), None
+        # Files sorted by lot let each chunk skip the row groups of the others.
+        drawn = asked.withColumn("lot", F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(_LOTS)))
+        asked = materialized(drawn.sortWithinPartitions("lot"), "requests")
+
         gap = self.connections / self.calls_per_second
-        connection = Connection(self.transport, gap, self.failure_pause_seconds)
-        attempts = (
-            asked.select(*REQUEST_KEY, "payload")
-            .repartition(self.connections)
-            .mapInArrow(connection.fetch, _ATTEMPTS)
-            .withColumn("response_id", F.xxhash64(*REQUEST_KEY, "attempt"))
-            .withColumn("landed_at", F.col("fetched_at"))
-        )
-        write_landing(attempts, folder)
+        connection = Connection(transport, gap, self.failure_pause_seconds)
+        chunks = math.ceil(asked.count() / max(self.calls_per_second * self.chunk_seconds, 1))
+        for chunk in range(chunks):
+            lots = chunk * _LOTS // chunks, (chunk + 1) * _LOTS // chunks - 1
+            attempts = (
+                asked.filter(F.col("lot").between(*lots))
+                .repartition(self.connections)
+                .mapInArrow(connection.fetch, _ATTEMPTS)
+                .withColumn("response_id", F.xxhash64(*REQUEST_KEY, "attempt"))
+                .withColumn("landed_at", F.col("fetched_at"))
+            )
+            time.sleep(gap if chunk else 0)
+            write_landing(attempts, folder)

@@ -4,12 +4,19 @@ Every change is a Spark insert. Rows are replaced by dynamic partition overwrite
 output and swaps the partitions in only when the whole job has succeeded, so lost executors and
 failed jobs leave a table as it was. The swap is not a transaction across partitions or tables:
 run one writer at a time, and run a job again if it was stopped.
+
+Facts are partitioned by year and by a hash bucket of their code, so that a small change rewrites
+little. The number of buckets is chosen when the store is set up, and is kept in ``store.json``.
 """
 
 import hashlib
+import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagemill import schemas
-from wagemill.folders import folder_exists, make_folder, qualified
+from wagemill.folders import folder_exists, make_folder, qualified, read_note, write_note
 from wagemill.functions.clock import EXACT_TIMESTAMPS
 from wagemill.session import configured
 
+BUCKET = "code_bucket"
+
+
+class MissingTableError(LookupError):
+    """A store has no table of the wanted name."""
+
 
 @dataclass(frozen=True)
 class Table:
@@ -30,6 +43,12 @@ class Table:
     schema: StructType
     partition: str
     sort_key: str
+    bucketed: bool = False
+
+    @property
+    def partition_columns(self) -> list[str]:
+        """The partition column, and under it the bucket if the table has buckets."""
+        return [self.partition, BUCKET] if self.bucketed else [self.partition]
 
     @property
     def data_columns(self) -> list[str]:
@@ -38,7 +57,7 @@ class Table:
 
 
 CATALOG = Table("occupation_definitions", schemas.CATALOG, "occupation_category", "occupation_code")
-FACTS = Table("wage_facts", schemas.STORED_FACTS, "data_year", "occupation_code")
+FACTS = Table("wage_facts", schemas.STORED_FACTS, "data_year", "occupation_code", bucketed=True)
 LOG = Table("data_refresh_log", schemas.REFRESH_LOG, "data_year", "id")
 JOURNAL = Table("load_journal", schemas.LOAD_JOURNAL, "data_year", "started_at")
 QUARANTINE = Table("quarantine", schemas.QUARANTINE, "source", "reasons")
@@ -59,8 +78,18 @@ class Store:
             raise ValueError(f"not a plain database name: {self.database!r}")
 
     @classmethod
-    def open(cls, spark: SparkSession, location: str, database: str | None = None) -> "Store":
-        """The store as it is now. Tables that the catalog lacks are registered from the folder."""
+    def open(
+        cls,
+        spark: SparkSession,
+        location: str,
+        database: str | None = None,
+        buckets: int | None = None,
+    ) -> "Store":
+        """The store as it is now, or a new one with so many ``buckets`` if the folder holds none.
+
+        Tables that the catalog lacks are registered from the folder. A table whose folder is gone
+        stays missing, so that it is never taken for an empty one.
+        """
         store = cls(spark, location, database)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {store.database} LOCATION :folder",
@@ -68,32 +97,56 @@ class Store:
         )
         if unquote(spark.catalog.getDatabase(store.database).locationUri) != store.location:
             raise ValueError(f"the database {store.database} does not lie in {store.location}")
-        for table in TABLES:
+        if store._settings() is None:
+            if store.has(FACTS):
+                raise ValueError(f"{store.location} has facts, but no store.json to describe them")
+            store._start_afresh(buckets)
+        for table in filter(store.has, TABLES):
             if spark.catalog.tableExists(store.name_of(table)):
                 store.refresh(table)
             else:
-                store._create(table)
+                store._register(table)
         return store
 
-    def _create(self, table: Table) -> None:
-        folder = f"{self.location}/{table.name}"
+    def _settings(self) -> dict | None:
+        return read_note(self.spark, f"{self.location}/store.json")
+
+    @property
+    def setup_id(self) -> str:
+        """Names the store's life since it was last emptied, for state that must not outlast it."""
+        return self._settings()["setup_id"]
+
+    def _start_afresh(self, buckets: int | None) -> None:
+        """By default there is a bucket per four cores, so that the count follows the cluster."""
+        buckets = buckets or max(self.spark.sparkContext.defaultParallelism // 4, 1)
+        settings = {"buckets": buckets, "setup_id": uuid.uuid4().hex}
+        write_note(self.spark, f"{self.location}/store.json", settings)
+        for table in TABLES:
+            make_folder(self.spark, f"{self.location}/{table.name}")
+
+    def _register(self, table: Table) -> None:
+        columns = table.schema.toDDL() + f", {BUCKET} INT" * table.bucketed
         self.spark.sql(
-            f"CREATE TABLE {self.name_of(table)} ({table.schema.toDDL()}) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({table.partition}) "
-            "LOCATION :folder",
-            args={"folder": folder},
+            f"CREATE TABLE {self.name_of(table)} ({columns}) USING parquet "
+            "OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"PARTITIONED BY ({', '.join(table.partition_columns)}) LOCATION :folder",
+            args={"folder": f"{self.location}/{table.name}"},
         )
-        if folder_exists(self.spark, folder):
-            self.spark.catalog.recoverPartitions(self.name_of(table))
-        else:
-            make_folder(self.spark, folder)
+        self.spark.catalog.recoverPartitions(self.name_of(table))
 
-    def reset(self) -> None:
+    def reset(self, buckets: int | None = None) -> None:
         """Drop every table with its rows, and create it again empty."""
         for table in TABLES:
-            self.drop_partitions(table, self.partitions(table))
-            self.spark.sql(f"DROP TABLE {self.name_of(table)}")
-            self._create(table)
+            if self.has(table):
+                self.drop_partitions(table, self.partitions(table))
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name_of(table)}")
+        self._start_afresh(buckets or self._settings()["buckets"])
+        for table in TABLES:
+            self._register(table)
+
+    def has(self, table: Table) -> bool:
+        """Whether the table is there. An empty one is."""
+        return folder_exists(self.spark, f"{self.location}/{table.name}")
 
     def refresh(self, *tables: Table) -> None:
         """Forget this session's file lists of tables that another session may have written."""
@@ -104,9 +157,31 @@ class Store:
         """The table's qualified name in Spark's catalog."""
         return f"{self.database}.{table.name}"
 
+    def _scan(self, table: Table) -> DataFrame:
+        if not self.has(table):
+            raise MissingTableError(f"the table {table.name} is missing from {self.location}")
+        return self.spark.table(self.name_of(table))
+
     def read(self, table: Table) -> DataFrame:
         """The table's rows, with the columns in their declared order."""
-        return self.spark.table(self.name_of(table)).selectExpr(*table.schema.names)
+        return self._scan(table).selectExpr(*table.schema.names)
+
+    def read_partitions(self, table: Table, wanted: Iterable[tuple]) -> DataFrame:
+        """The rows of the partitions with these values of the table's ``partition_columns``."""
+        inner = defaultdict(list)
+        for values in wanted:
+            inner[values[0]].append(values[-1])
+        first, last = (F.col(table.partition_columns[at]) for at in (0, -1))
+        chosen = ((first == outer) & last.isin(values) for outer, values in inner.items())
+        rows = self._scan(table).filter(reduce(or_, chosen, F.lit(False)))
+        return rows.selectExpr(*table.schema.names)
+
+    def placed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows for a table, with all its ``partition_columns``."""
+        if not table.bucketed:
+            return rows
+        buckets = F.lit(self._settings()["buckets"])
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64("occupation_code"), buckets).cast("int"))
 
     @property
     def catalog(self) -> DataFrame:
@@ -123,10 +198,13 @@ class Store:
         """One row per finished load."""
         return self.read(LOG)
 
-    def partitions(self, table: Table) -> list[str]:
-        """The values of the table's partitions, as text. No data is read."""
+    def _listed(self, table: Table) -> list[tuple[str, ...]]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name_of(table)}").collect()
-        return [spec.partition("=")[2] for (spec,) in listed]
+        return [tuple(part.partition("=")[2] for part in spec.split("/")) for (spec,) in listed]
+
+    def partitions(self, table: Table) -> list[str]:
+        """The values of the table's partition column, as text. No data is read."""
+        return sorted({values[0] for values in self._listed(table)})
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
@@ -137,21 +215,28 @@ class Store:
         self._insert(table, rows, overwrite=True)
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
-        ordered = rows.selectExpr(*table.data_columns, table.partition)
-        ordered.sortWithinPartitions(table.partition, table.sort_key).write.insertInto(
+        rows = self.placed(table, rows).selectExpr(*table.data_columns, *table.partition_columns)
+        if table.bucketed:
+            # Otherwise every task would leave a small file in every bucket.
+            rows = rows.hint("rebalance", *table.partition_columns)
+        rows.sortWithinPartitions(*table.partition_columns, table.sort_key).write.insertInto(
             self.name_of(table), overwrite=overwrite
         )
 
-    def drop_partitions(self, table: Table, values: Iterable[int | str]) -> None:
-        """Delete whole partitions for good.
+    def drop_partitions(self, table: Table, values: Iterable[int | str | tuple]) -> None:
+        """Delete partitions for good: all under a value, or the one bucket that a pair names.
 
         In a table with its own location a drop only unlists a partition, so each is emptied first.
         """
-        name, spec = self.name_of(table), f"PARTITION ({table.partition} = :value)"
+        doomed = {tuple(map(str, v)) if isinstance(v, tuple) else (str(v),) for v in values}
+        name = self.name_of(table)
+        spec = f"PARTITION ({', '.join(f'{c} = :{c}' for c in table.partition_columns)})"
         nothing = f"SELECT {', '.join('NULL' for _ in table.data_columns)} WHERE false"
-        for value in values:
-            self.spark.sql(f"INSERT OVERWRITE {name} {spec} {nothing}", args={"value": value})
-            self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}", args={"value": value})
+        for listed in self._listed(table) if doomed else ():
+            if listed in doomed or listed[:1] in doomed:
+                bound = dict(zip(table.partition_columns, listed))
+                self.spark.sql(f"INSERT OVERWRITE {name} {spec} {nothing}", args=bound)
+                self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {spec}", args=bound)
 
     def quarantine(self, source: str, refused: DataFrame, run_time: datetime) -> None:
         """Set rows aside with their ``reasons``, and all their other columns as one JSON record.

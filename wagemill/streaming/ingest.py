@@ -8,16 +8,27 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
 
 from wagemill.domain import FACT_KEY, FIGURES, ORIGIN
+from wagemill.folders import read_note, write_note
 from wagemill.functions.wages import has_figure, rounded_figures
 from wagemill.operators import responses as landed
 from wagemill.operators.facts import current_records, precedence, staged_reasons, with_range_reasons
-from wagemill.operators.reports import level_summary, years_of
-from wagemill.operators.skew import keep_greatest, salted_lookup
+from wagemill.operators.reports import with_catalog
+from wagemill.operators.skew import keep_greatest
 from wagemill.plans.facts import upsert
-from wagemill.schemas import ANNUAL_WAGE, INT, LONG, TEXT, UNROUNDED, struct_of
-from wagemill.session import cached, concurrently
+from wagemill.schemas import ANNUAL_WAGE, INT, LONG, TEXT, TIME, UNROUNDED, struct_of
+from wagemill.session import cached
+from wagemill.sources.landing import quarantine_broken_lines
 from wagemill.sources.store import CATALOG, FACTS, QUARANTINE, Store
-from wagemill.streaming.runner import BatchTable, ReportTable, Trigger, first_arrivals, start
+from wagemill.streaming.runner import (
+    BatchTable,
+    BucketTable,
+    ReportTable,
+    Trigger,
+    broken_line,
+    first_arrivals,
+    intact,
+    start,
+)
 
 POINTS = struct_of(
     response_id=LONG,
@@ -38,6 +49,23 @@ LEVEL_SUMMARY = struct_of(
     min_median_wage=ANNUAL_WAGE,
     max_median_wage=ANNUAL_WAGE,
 )
+CURRENT_RECORDS = struct_of(
+    occupation_code=TEXT,
+    data_year=INT,
+    staged_at=TIME,
+    stage_id=LONG,
+    employment=INT,
+    median_wage=ANNUAL_WAGE,
+    mean_wage=ANNUAL_WAGE,
+    bucket=INT,
+)
+WAGE_TOTAL = DecimalType(20, 2)
+BUCKET_TOTALS = struct_of(
+    *(column for column in LEVEL_SUMMARY if column.name != "avg_median_wage"),
+    medians=LONG,
+    median_total=WAGE_TOTAL,
+    bucket=INT,
+)
 
 
 class SeriesPoints:
@@ -53,7 +81,7 @@ class SeriesPoints:
 
     def start(self, responses: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the stream."""
-        decoded = landed.with_decoded_body(responses).select(
+        decoded = landed.with_decoded_body(intact(responses)).select(
             "response_id",
             "occupation_code",
             F.when(F.col("succeeded"), F.col("series")).alias("series"),
@@ -76,7 +104,8 @@ class FactRefresher:
 
     Unlike a forced load it never blanks a fact: only responses with a storable figure count. Each
     fact records the origin of its figures and gives way only to one that takes precedence. So
-    the stream needs no state of its own, and late or repeated responses change nothing.
+    the stream needs no state of its own, and late or repeated responses change nothing, not
+    even a file. Broken landing lines go to the quarantine.
     """
 
     def __init__(self, store: Store, folder: str) -> None:
@@ -85,9 +114,12 @@ class FactRefresher:
 
     def start(self, responses: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the stream."""
-        answers = landed.with_figures(landed.single_year(responses)).filter(landed.may_answer())
-        records = answers.filter(has_figure()).select(
-            *FACT_KEY,
+        broken, one_year = broken_line(responses), F.col("start_year") == F.col("end_year")
+        decoded = landed.with_figures(responses.filter(broken.isNotNull() | one_year))
+        records = decoded.filter(broken.isNotNull() | landed.may_answer() & has_figure()).select(
+            broken.alias("broken_line"),
+            "occupation_code",
+            F.col("start_year").alias("data_year"),
             *FIGURES,
             F.col("body").alias("raw_api_response"),
             F.col("requested_at").alias("as_of"),
@@ -107,18 +139,16 @@ class FactRefresher:
 
     @staticmethod
     def _merge(store: Store, batch: DataFrame, now: datetime) -> None:
-        active = store.catalog.filter("is_active").select("occupation_code", "is_active")
-        usable, unfit = batch.filter(F.isnull("reasons")), batch.filter(F.isnotnull("reasons"))
-        years = years_of(usable)  # fills the cache before two jobs share it
+        broken, unfit = batch.agg(F.count("broken_line"), F.count("reasons")).first()
+        records, active = intact(batch), store.catalog.filter("is_active")
+        if broken:
+            quarantine_broken_lines(store, batch)
+        if unfit:
+            refused = records.dropna(subset="reasons").join(active, "occupation_code", "left_semi")
+            store.quarantine("landed_responses", refused, now)
+        usable = records.filter(F.isnull("reasons"))
         best = keep_greatest(usable, FACT_KEY, precedence(F.struct(*ORIGIN)))
-        winners = best.join(active, "occupation_code", "left_semi")
-        looked_up = salted_lookup(unfit, active, "occupation_code", spread_by="response_id")
-        refused = looked_up.filter("is_active").select(*batch.columns)
-        concurrently(
-            store.spark,
-            lambda: upsert(store, winners, years, now, only_newer=True),
-            lambda: store.quarantine("landed_responses", refused, now),
-        )
+        upsert(store, best.join(active, "occupation_code", "left_semi"), now, only_newer=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The stored facts as they are now."""
@@ -129,25 +159,65 @@ class LevelSummary:
     """Pay by level and year over the current staged record of each occupation and year.
 
     A correction takes back what the record before it contributed, and minima and maxima cannot be
-    taken back. So the state is the current records, and each batch summarises them afresh.
+    taken back. So the current records are kept in hash buckets, and a batch redoes the totals of
+    only the buckets it touches. The number of ``buckets``, by default one per core, is fixed by the
+    first start. The first batch with a given catalogue redoes all totals, as levels may differ.
     """
 
-    def __init__(self, catalog: DataFrame, folder: str) -> None:
+    def __init__(self, catalog: DataFrame, folder: str, buckets: int | None = None) -> None:
         self.catalog = catalog
         self.folder = folder
+        self.current = BucketTable(f"{folder}/current", CURRENT_RECORDS)
+        self.totals = ReportTable(f"{folder}/totals", BUCKET_TOTALS)
         self.summary = ReportTable(f"{folder}/summary", LEVEL_SUMMARY)
+        self._buckets = buckets or catalog.sparkSession.sparkContext.defaultParallelism
+        self._totals_match_catalog = False
 
     def start(self, staged: DataFrame, trigger: Trigger = None) -> StreamingQuery:
-        """Start or resume the stream. Unknown codes drop out when the summary is joined."""
+        """Start or resume the stream. Unknown codes drop out when the totals are joined."""
+        spark, settings = staged.sparkSession, f"{self.folder}/stream.json"
+        if read_note(spark, settings) is None:
+            write_note(spark, settings, {"buckets": self._buckets})
+        bucket = F.pmod(F.xxhash64(*FACT_KEY), F.lit(read_note(spark, settings)["buckets"]))
         accepted = staged.filter(staged_reasons(known=F.lit(True)).isNull())
-        records = accepted.drop("raw_response").withColumns(rounded_figures())
-        return start(current_records(records), self.folder, self._write, "complete", trigger)
-
-    def _write(self, current: DataFrame, batch_id: int) -> None:
-        if self.catalog.isEmpty():
-            # The join would not read the batch at all, and state is saved only by reading it.
-            current.count()
-        self.summary.write(level_summary(self.catalog, current.filter(has_figure())))
+        records = accepted.withColumns({**rounded_figures(), "bucket": bucket.cast("int")})
+        records = records.select(*CURRENT_RECORDS.names)
+        return start(records, self.folder, self._write, "append", trigger)
+
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        with cached(batch):
+            buckets = [bucket for (bucket,) in batch.select("bucket").distinct().collect()]
+            touched = F.col("bucket").isin(buckets)
+            earlier = self.current.read(spark).filter(touched)
+            self.current.write(current_records(batch.unionByName(earlier)))
+        stale = touched if self._totals_match_catalog else F.lit(True)
+        redone = self._bucket_totals(self.current.read(spark).filter(stale & has_figure()))
+        self.totals.write(redone.unionByName(self.totals.read(spark).filter(~stale)), batch_id)
+        self._totals_match_catalog = True
+        self.summary.write(self._added_up(self.totals.read(spark)), batch_id)
+
+    def _bucket_totals(self, current: DataFrame) -> DataFrame:
+        described = with_catalog(current, self.catalog, "occupation_level")
+        return described.groupBy("bucket", "occupation_level", "data_year").agg(
+            F.count("*").alias("occupation_count"),
+            F.sum("employment").alias("total_employment"),
+            F.min("median_wage").alias("min_median_wage"),
+            F.max("median_wage").alias("max_median_wage"),
+            F.count("median_wage").alias("medians"),
+            F.sum("median_wage").alias("median_total"),
+        )
+
+    @staticmethod
+    def _added_up(totals: DataFrame) -> DataFrame:
+        mean = F.try_divide(F.sum("median_total").cast(WAGE_TOTAL), F.sum("medians"))
+        return totals.groupBy("occupation_level", "data_year").agg(
+            F.sum("occupation_count").alias("occupation_count"),
+            F.sum("total_employment").alias("total_employment"),
+            mean.cast(LEVEL_SUMMARY["avg_median_wage"].dataType).alias("avg_median_wage"),
+            F.min("min_median_wage").alias("min_median_wage"),
+            F.max("max_median_wage").alias("max_median_wage"),
+        )
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The summary as the last batch published it."""

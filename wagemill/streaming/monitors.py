@@ -12,8 +12,16 @@ from pyspark.sql.types import DoubleType
 from wagemill.domain import MAX_ATTEMPTS, REQUEST_KEY
 from wagemill.functions.bodies import has_succeeded
 from wagemill.functions.clock import HOUR, MINUTE, period_number
-from wagemill.schemas import FLAG, INT, LONG, TEXT, TIME, struct_of
-from wagemill.streaming.runner import BatchTable, ReportTable, Trigger, first_arrivals, start
+from wagemill.operators.skew import keep_greatest
+from wagemill.schemas import INT, LONG, TEXT, TIME, struct_of
+from wagemill.streaming.runner import (
+    BatchTable,
+    ReportTable,
+    Trigger,
+    first_arrivals,
+    intact,
+    start,
+)
 
 WINDOWS = struct_of(
     window_start=TIME,
@@ -49,7 +57,7 @@ class FailureWindows:
         delay = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")).alias("delay")
         failed = (~has_succeeded(F.col("body"))).alias("failed")
         counts = (
-            first_arrivals(responses.select("response_id", "fetched_at", failed, delay))
+            first_arrivals(intact(responses).select("response_id", "fetched_at", failed, delay))
             .groupBy(F.window("fetched_at", "1 hour", "15 minutes"))
             .agg(
                 F.count("*").alias("responses"),
@@ -74,18 +82,17 @@ class FailureWindows:
 class ExhaustedRequests:
     """The requests whose allowed attempts have all landed and all failed.
 
-    Once all attempts of a request have landed, every change to it is recorded, so a success that
-    lands later takes it off the list again.
+    Once all attempts of a request have landed, every change to it is applied to the previous
+    list, so a success that lands later takes it off again.
     """
 
     def __init__(self, folder: str) -> None:
         self.folder = folder
-        self.retried = BatchTable(f"{folder}/retried", struct_of(*EXHAUSTED, answered=FLAG))
         self.exhausted = ReportTable(f"{folder}/exhausted", EXHAUSTED)
 
     def start(self, responses: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the stream."""
-        attempts = responses.filter(F.col("attempt") <= MAX_ATTEMPTS).withColumns(
+        attempts = intact(responses).filter(F.col("attempt") <= MAX_ATTEMPTS).withColumns(
             {"succeeded": has_succeeded(F.col("body")), "no_body": F.isnull("body")}
         )
         landed = [F.bool_or(F.col("attempt") == n) for n in range(1, MAX_ATTEMPTS + 1)]
@@ -103,9 +110,10 @@ class ExhaustedRequests:
         return start(requests.filter("all_landed"), self.folder, self._write, "update", trigger)
 
     def _write(self, changed: DataFrame, batch_id: int) -> None:
-        self.retried.write(changed, batch_id)
-        latest = self.retried.read_latest(changed.sparkSession, REQUEST_KEY)
-        self.exhausted.write(latest.filter(~F.col("answered")))
+        previous = self.exhausted.read(changed.sparkSession)
+        both = changed.unionByName(previous, allowMissingColumns=True)
+        latest = keep_greatest(both, REQUEST_KEY, F.isnotnull("answered"))
+        self.exhausted.write(latest.filter(~F.col("answered").eqNullSafe(True)), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The list as of the last batch."""
@@ -128,7 +136,7 @@ class FetchBursts:
 
     def start(self, calls: DataFrame, trigger: Trigger = None) -> StreamingQuery:
         """Start or resume the stream."""
-        single_calls = calls.select(
+        single_calls = intact(calls).select(
             "response_id",
             "occupation_code",
             period_number("fetched_at", self.gap).alias("cell"),

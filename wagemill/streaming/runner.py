@@ -1,5 +1,6 @@
 """Starting streams, publishing their batches, and replaying a table as a stream."""
 
+import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -7,15 +8,16 @@ from typing import Any, Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
-from wagemill.folders import folder_exists
+from wagemill.folders import finished_outputs, folder_exists
 from wagemill.operators.skew import keep_greatest
-from wagemill.schemas import LONG, struct_of
+from wagemill.schemas import LONG, RESPONSES, struct_of
 from wagemill.session import small_table
+from wagemill.sources.landing import parse_lines
 
 # Keyword arguments of ``DataStreamWriter.trigger``. None works off what has landed, then stops.
 Trigger = Mapping[str, Any] | None
@@ -28,14 +30,28 @@ def read_inbox(
 ) -> DataFrame:
     """Stream the files that arrive in a folder; a backlog comes in bounded batches.
 
-    They are Parquet if the folder's name ends in ``.parquet``, and otherwise JSON lines.
+    They are Parquet if the folder's name ends in ``.parquet``, and otherwise JSON lines. Lines of
+    responses are read by ``parse_lines``, so that a torn one cannot block the stream.
     """
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    reader = spark.readStream.option("maxBytesPerTrigger", max_batch_bytes)
     # By default Spark ignores files that are a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
     if folder.rstrip("/").endswith(".parquet"):
-        return reader.parquet(folder)
-    return reader.json(folder, mode="FAILFAST")
+        return reader.schema(schema).parquet(folder)
+    if schema == RESPONSES:
+        return parse_lines(reader.text(folder))
+    return reader.schema(schema).json(folder, mode="FAILFAST")
+
+
+def broken_line(responses: DataFrame) -> Column:
+    """The text of an arriving line that is no response; null for a response."""
+    from_lines = "broken_line" in responses.columns
+    return F.col("broken_line") if from_lines else F.lit(None).cast("string")
+
+
+def intact(responses: DataFrame) -> DataFrame:
+    """Arriving responses without the broken lines among them."""
+    return responses.filter(broken_line(responses).isNull()).drop("broken_line")
 
 
 def first_arrivals(responses: DataFrame) -> DataFrame:
@@ -96,17 +112,42 @@ def _read_published(spark: SparkSession, folder: str, schema: StructType) -> Dat
 
 @dataclass(frozen=True)
 class ReportTable:
-    """A Parquet table that every micro-batch publishes anew as a whole."""
+    """A report of which every micro-batch publishes a new version, in a folder of its own.
+
+    Readers take the last complete version, so a batch that is running or has failed does not
+    disturb them. Older versions stay until they are cleared away from outside.
+    """
+
+    folder: str
+    schema: StructType
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Publish the report as it stands after a batch."""
+        version = f"{self.folder}/{batch_id:012}-{time.time_ns()}"
+        rows.select(*self.schema.names).write.parquet(version)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The last complete version; empty before the first."""
+        if (version := next(finished_outputs(spark, self.folder), None)) is None:
+            return small_table(spark, [], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.folder}/{version}")
+
+
+@dataclass(frozen=True)
+class BucketTable:
+    """A Parquet table partitioned by ``bucket``. A batch replaces only the buckets it touches."""
 
     folder: str
     schema: StructType
 
     def write(self, rows: DataFrame) -> None:
-        """Publish the report in place of the one before."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self.folder)
+        """Replace the buckets that there are rows for. The rows may be read from this table."""
+        gathered = rows.select(*self.schema.names).hint("rebalance", "bucket")
+        writer = gathered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy("bucket").parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The report as the last batch left it; empty before the first."""
+        """The rows of all buckets."""
         return _read_published(spark, self.folder, self.schema)
 
 
@@ -148,18 +189,20 @@ class StreamingJob(Protocol):
 
 
 def replay(history: DataFrame, arrival: str, job: StreamingJob, deliveries: int = 3) -> DataFrame:
-    """Feed a whole table through a job in the order of its ``arrival`` time, and read the result.
+    """Feed a whole table through a job by its ``arrival`` time or number, and read the result.
 
     The table is cut into periods with about equally many rows. Each is delivered to an inbox as new
     files, and the job is started on them and runs until it has caught up. So every delivery after
     the first is taken by a stream that has stopped and resumes from its checkpoint.
     """
     spark, inbox = history.sparkSession, f"{job.folder}/inbox.parquet"
-    micros, shares = F.unix_micros(arrival), [part / deliveries for part in range(deliveries)]
-    starts = F.percentile_approx(micros, shares, accuracy=100)
-    first, cuts, last = history.agg(F.min(micros), starts, F.max(micros)).first()
+    is_time = history.schema[arrival].dataType == TimestampType()
+    order = F.unix_micros(arrival) if is_time else F.col(arrival)
+    starts = F.percentile_approx(order, [n / deliveries for n in range(deliveries)], accuracy=100)
+    first, cuts, last = history.agg(F.min(order), starts, F.max(order)).first()
     for begin, end in pairwise([first, *cuts[1:], last + 1] if cuts else []):
-        period = (F.timestamp_micros(F.lit(edge)) for edge in (begin, end - 1))
+        edges = map(F.lit, (begin, end - 1))
+        period = map(F.timestamp_micros, edges) if is_time else edges
         history.filter(F.col(arrival).between(*period)).write.mode("append").parquet(inbox)
         job.start(read_inbox(spark, inbox, history.schema)).awaitTermination()
     return job.read(spark)
