@@ -27,6 +27,7 @@ INPUT_SCHEMAS = {
     "catalog_intake": schemas.CATALOG_INTAKE,
     "catalog_changes": schemas.CATALOG_CHANGES,
     "load_queue": schemas.LOAD_QUEUE,
+    "service_replies": schemas.SERVICE_REPLIES,
 }
 
 _serial = itertools.count(1)

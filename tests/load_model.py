@@ -12,7 +12,7 @@ def _rounded(number, places):
     return None if number is None else number.quantize(Decimal(10) ** -places, ROUND_HALF_UP)
 
 
-def _succeeded_document(body):
+def succeeded_document(body):
     try:
         document = json.loads(body, parse_float=Decimal, parse_int=Decimal)
         return document if document["status"] == "REQUEST_SUCCEEDED" else None
@@ -30,7 +30,7 @@ def _answered_figures(attempts):
     latest = max((row["requested_at"] for row in attempts), default=None)
     in_order = sorted(attempts, key=lambda row: (row["attempt"], row["response_id"]))
     bodies = [r["body"] for r in in_order if r["requested_at"] == latest and r["attempt"] <= 3]
-    answer = next(filter(None, map(_succeeded_document, bodies)), None)
+    answer = next(filter(None, map(succeeded_document, bodies)), None)
     found = {}
     for series in _field(_field(answer, "Results", dict), "series", list) or []:
         first_point = (_field(series, "data", list) or [None])[0]

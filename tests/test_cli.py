@@ -10,7 +10,7 @@ from wagemill import schemas
 from wagemill.cli import API_KEY_VARIABLE, main
 from wagemill.plans.maintenance import fill_store, restore
 from wagemill.sources.landing import read_landing, write_landing
-from wagemill.sources.store import Store
+from wagemill.sources.store import QUARANTINE, Store
 
 
 @pytest.fixture
@@ -103,3 +103,28 @@ def test_broken_tables_are_not_imported_and_fail_the_check(make, run, store):
 
     fill_store(store, catalog, facts)
     assert "repeated_key in 2 of 3 rows" in run("check", store.location, status=1)
+
+
+def test_downloads_go_on_after_a_torn_line_and_a_new_set_up(spark, run, tmp_path, monkeypatch):
+    answer, store, landing = figures(median=7), tmp_path / "store", tmp_path / "landing"
+    monkeypatch.setattr("wagemill.cli.HttpTransport", lambda url, key: lambda payload: answer)
+    service = (store, "https://service.invalid/", landing, "--rate", 1000)
+    landing.mkdir()
+    # This cut-off line is made up for the test.
+    (landing / "torn.json").write_text('{"response_id": 7, "bo\n')
+
+    def outcome():
+        opened = Store.open(spark, store)
+        return opened.facts.count(), values(opened.read(QUARANTINE), "source", "reasons")
+
+    run("setup", store)
+    assert "success, 14 requested, 14 successful" in run("download", *service)
+    assert outcome() == (14, [("landing", "broken_line")])
+    assert "skipped, the year already has 14" in run("download", *service, "--set", "both")
+    assert "loaded already" in run("fetch", *service)
+    assert read_landing(spark, str(landing)).count() == 14
+
+    run("follow", store, landing)
+    run("setup", store)
+    run("follow", store, landing)
+    assert outcome() == (14, [("landing", "broken_line")])

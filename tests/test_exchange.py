@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
-from tests.building import at, fact, figures, response, write_tables
+from tests.building import at, fact, figures, occupation, response, write_tables
 from tests.comparing import values
 from wagemill.plans.loads import refresh
 from wagemill.plans.maintenance import restore, set_up
@@ -33,12 +33,54 @@ def outside(request, database, tmp_path):
 def test_every_value_and_type_survives_export_and_import(spark, tmp_path, outside):
     tables = InputTables(spark, write_tables(tmp_path, **awkward_tables(seed=3)))
     exported = (tables.catalog, tables.facts, tables.log)
-    exchange.export_tables(outside, *exported)
+    for _ in range(2):
+        exchange.export_tables(outside, *exported)
     for original, imported in zip(exported, exchange.import_tables(spark, outside), strict=True):
         assert imported.dtypes == original.dtypes
         assert values(imported) == values(original)
-    with pytest.raises(Exception, match="already exists"):
-        exchange.export_tables(outside, *exported)
+
+
+def test_a_later_export_updates_by_exact_key_and_deletes_nothing(spark, make, outside):
+    names = {"wage_facts": "salaries"}
+    codes = ["a", "a ", "A"]
+    first = [fact(code, 2024, 1, id=n, created_date=at()) for n, code in enumerate(codes)]
+    catalog = make.catalog(*map(occupation, codes))
+    exchange.export_tables(outside, catalog, make.facts(*first), make.log(), names)
+
+    catalog = make.catalog(occupation("a", occupation_name="New"), occupation("b"))
+    facts = make.facts(fact("a", 2024, id=8, created_date=at(days=1)), fact("b", 2024, 2, id=9))
+    exchange.export_tables(outside, catalog, facts, make.log(), names)
+    catalog, facts, _ = exchange.import_tables(spark, outside, names)
+    assert dict(values(catalog, "occupation_code", "occupation_name")) == {
+        "a": "New",
+        **{code: f"Name of {code}" for code in ("a ", "A", "b")},
+    }
+    assert values(facts, "id", "occupation_code", "median_wage", "created_date") == [
+        (0, "a", None, at()),
+        (1, "a ", 1, at()),
+        (2, "A", 1, at()),
+        (9, "b", 2, None),
+    ]
+
+
+def test_an_export_without_changes_touches_no_file(make, tmp_path):
+    tables = make.catalog(occupation("a")), make.facts(fact("a", 2024)), make.log()
+    listings = []
+    for _ in range(2):
+        exchange.export_tables(exchange.Folder(str(tmp_path)), *tables)
+        listings.append({file: file.stat().st_mtime_ns for file in tmp_path.rglob("*")})
+    assert listings[0] == listings[1]
+
+
+@pytest.mark.parametrize("url", ["jdbc:made-up://db.invalid/w", "jdbc:derby:memory:never-created"])
+def test_a_failed_connection_is_not_taken_for_a_missing_table(spark, database, url):
+    with pytest.raises(ConnectionError, match="cannot connect"):
+        exchange.import_tables(spark, exchange.outside_store({"url": url}))
+
+
+def test_mysql_tables_are_made_to_keep_microseconds(make):
+    mysql = exchange.outside_store({"url": "jdbc:mysql://db.invalid/w"})
+    assert "`updated_date` DATETIME(6)" in mysql.mysql_definition("facts", make.facts().schema)
 
 
 def test_a_loaded_store_is_restored_with_all_its_columns(spark, make, store, tmp_path, outside):

@@ -1,6 +1,8 @@
 """The yearly load, lists and queues of loads, and restarts."""
 
 import json
+import time
+from collections import Counter
 from dataclasses import astuple
 
 import pytest
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.building import RUN_TIME, at, fact, figures, frame, occupation, response, write_tables
 from tests.comparing import records, values
-from tests.load_model import ModelStore
+from tests.load_model import ModelStore, succeeded_document
 from wagemill import schemas
 from wagemill.domain import FACT_KEY, FIGURES, MAX_ERROR_DETAILS_BYTES
-from wagemill.operators.loads import Load
+from wagemill.operators.loads import Load, load_records, period_answers
 from wagemill.operators.queue import parse_arguments
+from wagemill.operators.requests import Sweep, plan_requests
 from wagemill.plans.loads import LoadBatch, refresh, replay_queue, run_loads
 from wagemill.plans.maintenance import fill_store, set_up
 from wagemill.plans.refresh_log import LogEntry
@@ -180,3 +183,54 @@ def test_a_replayed_queue_matches_loads_run_one_by_one(spark, store, tables):
     stored = values(store.facts, *FACT_KEY, "data_available", *FIGURES)
     assert {row[:2]: row[2:] for row in stored} == model.facts
     assert store.facts.select("id").distinct().count() == len(model.facts)
+
+
+def test_a_finished_load_of_both_sets_settles_a_stopped_load_of_one(make, small_store):
+    answers = make.responses(response("a", figures(median=50)))
+    LoadBatch(small_store, [Load()]).write_facts(answers)
+    refresh(small_store, answers, occupation_set="both", force=True)
+    assert refresh(small_store, make.responses()).status == "skipped"
+    assert values(small_store.facts.dropna(subset="median_wage"), "median_wage") == [(50,)]
+
+
+def test_logged_durations_add_up_to_the_time_taken(make, small_store):
+    started = time.monotonic()
+    results = run_loads(small_store, make.responses(), [Load(force=True)] * 12)
+    shared = sum(result.duration_seconds for result in results)
+    assert 0 < shared <= time.monotonic() - started
+    assert small_store.log.agg(F.sum("refresh_duration_seconds")).first()[0] == round(shared)
+
+
+def test_a_body_is_decoded_once_however_many_loads_see_it(make):
+    loads = dict(enumerate(Load(landed_by=cut) for cut in (None, None, at(days=1), at(days=2))))
+    answers = period_answers(make.responses(response("a", figures(7))), loads)
+    found = load_records(make.catalog(occupation("a")), answers, loads)
+    assert answers.count() == 1 and "raw_api_response" not in found.columns
+    assert values(found, "employment") == [(7,)] * 4
+
+
+def test_downloads_match_calls_and_loads_made_one_by_one(spark, data_dir):
+    tables = InputTables(spark, str(data_dir / "sf0.01"))
+    model, calls = ModelStore(records(tables.catalog), records(tables.facts), []), Counter()
+    recorded = records(tables.replies.orderBy(F.desc("reply_id")))
+    replies = {(row["payload"], row["attempt"]): row["body"] for row in recorded}
+    executed = 0
+    for load in jobs.DOWNLOADS:
+        if not load.force and any(f[0] for (_, y), f in model.facts.items() if y == load.year):
+            continue
+        executed += 1
+        sweep = Sweep(load.occupation_set, load.year, load.year)
+        for request in plan_requests(tables.catalog, [sweep]).collect():
+            for attempt in (1, 2, 3):
+                code, text = request.occupation_code, replies.get((request.payload, attempt))
+                landed = response(code, text, attempt=attempt, requested_at=at(days=executed))
+                model.attempts[code, load.year, load.year].append(landed)
+                calls[code, load.year] += 1
+                if succeeded_document(text):
+                    break
+        model.load(*astuple(load))
+
+    shown = (*FACT_KEY, "data_available", *FIGURES, "calls", "log_rows")
+    found = {row[:2]: row[2:] for row in values(jobs.download_years(spark, tables.folder), *shown)}
+    assert found == {key: (*stored, calls[key], executed) for key, stored in model.facts.items()}
+    assert 0 < executed < len(jobs.DOWNLOADS)

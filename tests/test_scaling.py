@@ -2,21 +2,24 @@
 
 import random
 import re
+from collections import Counter
 from statistics import median
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.building import at, fact, occupation, staged
+from tests.building import Frames, at, fact, occupation, staged
 from tests.comparing import values
 from wagemill.folders import work_folder
 from wagemill.operators import reports
-from wagemill.operators.facts import with_fresh_ids
+from wagemill.operators.catalog import catalog_history
+from wagemill.operators.facts import check_staged, with_fresh_ids
 from wagemill.operators.quantiles import exact_median
-from wagemill.operators.skew import salted_lookup, with_neighbours
+from wagemill.operators.skew import aggregate_for_join, with_neighbours
 from wagemill.plans.maintenance import fill_store
 from wagemill.queries import all_queries
+from wagemill.sources.inputs import InputTables
 
 
 @pytest.fixture(scope="module")
@@ -49,25 +52,47 @@ def plan_of(spark, data_dir, capsys):
 
 def test_neighbours_equal_lag_lead_and_row_number(skewed):
     whole = Window.partitionBy("occupation_code").orderBy("staged_at")
-    functions = (F.lag("stage_id"), F.lead("stage_id"), F.row_number())
+    functions = (F.lag("stage_id"), F.lead("stage_id"), F.row_number(), F.sum("data_year"))
     plain = skewed.select("stage_id", *(function.over(whole) for function in functions))
-    sliced = with_neighbours(skewed, ["occupation_code"], "staged_at", ["stage_id"])
-    shown = ("stage_id", "previous.stage_id", "following.stage_id", "position")
+    year = F.col("data_year")
+    sliced = with_neighbours(skewed, ["occupation_code"], "staged_at", ["stage_id"], summed=year)
+    shown = ("stage_id", "previous.stage_id", "following.stage_id", "position", "total")
     assert sorted(sliced.select(*shown).collect()) == sorted(plain.collect())
 
 
-def test_a_salted_lookup_equals_a_left_join_and_spreads_the_hot_key(spark, make, skewed):
-    names = make.catalog(occupation("hot"), occupation("a"), occupation("unused"))
-    found = salted_lookup(skewed, names, "occupation_code", spread_by="stage_id")
-    plain = skewed.join(names, "occupation_code", "left")
-    assert values(found, *plain.columns) == values(plain)
-
-    unaided = spark.newSession()
-    unaided.conf.set("spark.sql.adaptive.enabled", "false")
-    unaided.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows, lookup = unaided.range(8000).withColumn("key", F.lit(0)), unaided.range(2).toDF("key")
-    tasks = salted_lookup(rows, lookup, "key", "id").groupBy(F.spark_partition_id()).count()
-    assert max(count for _, count in tasks.collect()) < 3000
+@pytest.fixture
+def unaided(spark):
+    """A session that broadcasts nothing, and in which a kilobyte counts as a hot partition."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    return session
+
+
+def test_lookups_spread_a_hot_code_over_tasks(unaided):
+    make = Frames(unaided)
+    rows = make.staged(*(staged("a", 2024) for _ in range(8000)))
+    catalog = make.catalog(occupation("a"))
+    counts = aggregate_for_join(catalog, ["occupation_code"], F.count("*").alias("reasons"))
+    for joined in (check_staged(rows, catalog), rows.join(counts, "occupation_code", "left")):
+        tasks = Counter(joined.select(F.spark_partition_id(), "reasons").collect())
+        assert max(tasks.values()) < 3000
+
+
+@pytest.mark.parametrize(("query", "shuffles"), [("staged", 3), ("history", 7)])
+def test_checks_against_the_catalogue_scan_each_table_once(
+    unaided, data_dir, plan_of, query, shuffles
+):
+    tables = InputTables(unaided, str(data_dir / "sf0.001"))
+    plan = plan_of(
+        check_staged(tables.staged, tables.catalog)
+        if query == "staged"
+        else catalog_history(tables.catalog, tables.changes)
+    )
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan)) == 2
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) <= shuffles
 
 
 @pytest.mark.parametrize("band_width", [1, 1000, 10**9])

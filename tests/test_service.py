@@ -11,7 +11,7 @@ from tests.comparing import values
 from wagemill.operators.requests import Sweep, plan_requests
 from wagemill.operators.responses import parse_responses
 from wagemill.sources import service
-from wagemill.sources.landing import read_landing
+from wagemill.sources.landing import read_landing, write_landing
 
 
 class Clock:
@@ -76,3 +76,23 @@ def test_every_attempt_lands_and_a_repeated_sweep_fetches_only_what_is_missing(
     ]
     assert landed.select("response_id").distinct().count() == 5
     assert values(parse_responses(landed), "median_wage") == [(None,), (5,), (5,)]
+
+
+def test_a_crash_loses_only_the_chunk_that_was_under_way(spark, make, tmp_path, monkeypatch):
+    answer, landing, written = figures(1), str(tmp_path / "landing"), []
+    fetcher = service.Fetcher(lambda payload: answer, 1000, 1, 0, chunk_seconds=0.01)
+    catalog = make.catalog(*(occupation(str(number)) for number in range(30)))
+    requests = plan_requests(catalog, [Sweep("core", 2024, 2024)])
+
+    def crash_in_second_chunk(attempts, folder):
+        if written:
+            raise InterruptedError
+        written.append(write_landing(attempts, folder))
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(service, "write_landing", crash_in_second_chunk)
+        fetcher.land(requests, landing, RUN_TIME)
+    assert 0 < read_landing(spark, landing).count() < 30
+    fetcher.land(requests, landing, RUN_TIME)
+    landed = read_landing(spark, landing)
+    assert values(landed, "occupation_code") == values(catalog, "occupation_code")

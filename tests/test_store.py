@@ -1,6 +1,8 @@
 """Jobs that change the catalogue and the facts, seen in the store's tables and files."""
 
 import json
+import re
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -11,13 +13,13 @@ from tests.building import RUN_TIME, at, change, fact, occupation, staged
 from tests.comparing import records, values
 from wagemill.plans import catalog, maintenance
 from wagemill.plans.facts import merge_staged, split_staged
-from wagemill.sources.store import CATALOG, FACTS, QUARANTINE, Store
+from wagemill.sources.store import CATALOG, FACTS, LOG, QUARANTINE, MissingTableError, Store
 from wagemill.sources.views import run_sql
 
 
 def years_on_disk(store, table="wage_facts"):
-    files = Path(store.location.removeprefix("file:"), table).glob("*/*.parquet")
-    return sorted({int(file.parent.name.partition("=")[2]) for file in files})
+    files = Path(store.location.removeprefix("file:"), table).rglob("*.parquet")
+    return sorted({int(re.search(r"data_year=(\d+)", str(file))[1]) for file in files})
 
 
 @pytest.fixture
@@ -178,3 +180,46 @@ def test_changes_can_empty_a_category_and_a_delete_is_final(make, filled):
     ]
     assert values(filled.facts, "occupation_code") == [("x",), ("x",)]
     assert values(filled.read(QUARANTINE), "source", "reasons") == [("catalog_changes", "bad_name")]
+
+
+@pytest.mark.parametrize("stopped_at", ["replace_partitions", "drop_partitions"])
+def test_a_stopped_edit_reruns_to_one_row_per_code(make, filled, monkeypatch, stopped_at):
+    changes, write = make.changes(change("x"), change("a", "delete")), getattr(Store, stopped_at)
+
+    def stop_at_catalog(store, table, rows):
+        if table is CATALOG:
+            raise InterruptedError
+        write(store, table, rows)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Store, stopped_at, stop_at_catalog)
+        catalog.apply_catalog_changes(filled, changes)
+    catalog.apply_catalog_changes(filled, changes)
+    stored = values(filled.catalog, "occupation_code", "occupation_category")
+    assert stored == [("b", "core"), ("x", "core")]
+
+
+def test_a_one_row_correction_rewrites_one_bucket_and_reads_no_ids(spark, make, tmp_path):
+    store, codes = Store.open(spark, str(tmp_path / "store"), buckets=4), [*map(str, range(40))]
+    facts = make.facts(*(fact(code, 2024, 1) for code in codes))
+    maintenance.fill_store(store, make.catalog(*map(occupation, codes)), facts)
+    before = set(store.facts.inputFiles())
+    merge = merge_staged(Store.open(spark, store.location), make.staged(staged("7", 2024, 2)))
+    assert (len(before), len(before - set(store.facts.inputFiles()))) == (4, 1)
+    assert merge.first_id is None and store.facts.agg(F.sum("median_wage")).first()[0] == 41
+
+
+def test_a_lost_table_is_reported_and_stays_lost_until_the_next_set_up(spark, filled, tmp_path):
+    filled.drop_partitions(LOG, filled.partitions(LOG))
+    shutil.rmtree(tmp_path / "store" / FACTS.name)
+    for database in (filled.database, f"{filled.database}_anew"):
+        store = Store.open(spark, filled.location, database)
+        assert values(maintenance.check_tables(store)) == [
+            (LOG.name, True, 0, "warning"),
+            (CATALOG.name, True, 3, "warning"),
+            (FACTS.name, False, None, "warning"),
+        ]
+    with pytest.raises(MissingTableError, match=FACTS.name):
+        store.read(FACTS)
+    maintenance.set_up(store)
+    assert store.facts.isEmpty()

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.building import at, fact, figures, frame, occupation, response, staged
 from tests.comparing import values
@@ -11,7 +12,7 @@ from wagemill.plans.maintenance import fill_store
 from wagemill.sources.store import QUARANTINE
 from wagemill.streaming.ingest import FactRefresher, LevelSummary, SeriesPoints
 from wagemill.streaming.monitors import ExhaustedRequests, FailureWindows, FetchBursts
-from wagemill.streaming.runner import BatchTable, read_inbox
+from wagemill.streaming.runner import BatchTable, ReportTable, read_inbox
 
 
 @pytest.fixture
@@ -132,3 +133,29 @@ def test_a_late_call_joins_two_bursts_across_gaps_of_exactly_half_an_hour(folder
     job = FetchBursts(folder)
     assert deliver(job, *calls(0, 10, 70, 75, 105.001)).isEmpty()
     assert values(deliver(job, *calls(40))) == [("a", at(), at(minutes=75), 5)]
+
+
+def test_stale_and_unknown_responses_change_no_file(make, store, folder, deliver):
+    fill_store(store, make.catalog(occupation("a")))
+    job = FactRefresher(store, folder)
+    files = deliver(job, response("a", figures(2), requested_at=at(days=1))).inputFiles()
+    assert deliver(job, response("a", figures(1)), response("?", figures(1))).inputFiles() == files
+
+
+def test_a_failed_batch_leaves_the_last_report(spark, make, folder):
+    report, rows = ReportTable(folder, schemas.CATALOG), make.catalog(*map(occupation, "ab"))
+    report.write(rows, 0)
+    failing = F.when(F.spark_partition_id() >= 0, F.raise_error("made-up failure").cast("string"))
+    with pytest.raises(Exception, match="made-up failure"):
+        report.write(rows.repartition(2).withColumn("occupation_name", failing), 1)
+    assert values(report.read(spark)) == values(rows)
+
+
+def test_a_correction_redoes_one_bucket_of_the_current_records(spark, make, folder, deliver):
+    codes = [*map(str, range(40))]
+    job = LevelSummary(make.catalog(*map(occupation, codes)), folder, buckets=4)
+    deliver(job, *(staged(code, 2024, 1) for code in codes), schema=schemas.STAGED_WAGES)
+    before = set(job.current.read(spark).inputFiles())
+    summary = deliver(job, staged("7", 2024, 41), schema=schemas.STAGED_WAGES)
+    assert (len(before), len(before - set(job.current.read(spark).inputFiles()))) == (4, 1)
+    assert values(summary, "occupation_count", "avg_median_wage") == [(40, 2)]
