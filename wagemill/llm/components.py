@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.folders import materialized
-from wagemill.llm.frames import aggregate_for_join
+from wagemill.operators.skew import aggregate_for_join
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

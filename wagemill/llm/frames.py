@@ -49,17 +49,6 @@ def unkeyed(rows: DataFrame, **added: Column) -> DataFrame:
     return rows.select(*columns.values())
 
 
-def aggregate_for_join(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """Aggregate into a lookup table for rows that may have a hot key.
-
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle.
-    Returning the keys as aggregates hides this side's partitioning, so that it gets one.
-    """
-    grouped = rows.groupBy(*(F.col(key).alias(f"grouped_{key}") for key in keys))
-    table = grouped.agg(*(F.first(key).alias(key) for key in keys), *aggregates)
-    return table.drop(*(f"grouped_{key}" for key in keys))
-
-
 def with_total_before(
     rows: DataFrame, name: str, value: Column, group: str, bucket: Column, order: Sequence[str]
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wagemill.folders import materialized
 from wagemill.llm.arrays import run_heads
-from wagemill.llm.frames import aggregate_for_join
+from wagemill.operators.skew import aggregate_for_join
 
 _STRIDE = 6
 _PAIR = ["swapped", "prefix", "difference"]

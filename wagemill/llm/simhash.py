@@ -14,8 +14,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from wagemill.folders import materialized
 from wagemill.llm.arrays import Texts, lists_of, offsets_of, ranges, small_batches, split_words
 from wagemill.llm.components import connected_components
-from wagemill.llm.frames import aggregate_for_join, document_key, keyed, unkeyed
+from wagemill.llm.frames import document_key, keyed, unkeyed
 from wagemill.llm.hamming_trie import hamming_links
+from wagemill.operators.skew import aggregate_for_join
 
 HASH_SEED = 42
 
