@@ -11,13 +11,14 @@ a file is one sequence:
 """
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,8 +38,11 @@ from wagemill.llm.frames import text_bytes, whole_text
 
 MANIFEST = "shard long, file string, n_sequences long, n_tokens long"
 
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 6 << 20
 _TEXTS_PER_CALL = 2048
+_IDS = pa.list_(pa.int32())
+_SMALL_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PROBE = "Words, WORDS  and\nmore words.\tIt's déjà vu, 42 times... "
 
 
 class _Tokens(NamedTuple):
@@ -87,28 +91,59 @@ class _DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._end_id = end_id
-        self._cache = EncodingCache(self._encode_each) if word_by_word else None
+        self._end_id, self._word_by_word = end_id, word_by_word
         greatest = max(end_id, *self._tokenizer.get_vocab().values())
         self.id_type = np.uint16 if greatest < 1 << 16 else np.uint32
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         def encoded(some: pa.Array) -> pa.Array:
             results = self._tokenizer.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
-            return pa.array([result.ids for result in results], pa.list_(pa.int32()))
+            return pa.array([result.ids for result in results], _IDS)
 
-        starts = range(0, len(texts), _TEXTS_PER_CALL)
+        starts = range(0, len(texts) + 1, _TEXTS_PER_CALL)
         return pa.concat_arrays([encoded(texts.slice(at, _TEXTS_PER_CALL)) for at in starts])
 
-    def encode(self, docs: pa.RecordBatch) -> _Tokens:
-        if self._cache:
-            ids, lengths = flat(self._cache.joined_ids(*split_words(docs["text"])))
-        else:
-            ids, lengths = flat(self._encode_each(docs["text"]))
-        ids = np.insert(ids.astype(self.id_type), np.cumsum(lengths), self._end_id)
-        ends = np.zeros(len(ids), bool)
-        ends[np.cumsum(lengths + 1) - 1] = True
-        return _Tokens(ids, ends, docs["doc_id"])
+    def _encode_pieces(self, pieces: pa.Array) -> pa.ListArray:
+        """Runs of small letters need no splitting, so they are respelt and go to the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        spelling = {
+            ord(letter): splitter.pre_tokenize_str(normalizer.normalize_str(letter))[0][0]
+            for letter in _SMALL_LETTERS
+        }
+        plain = pc.match_substring_regex(pieces, f"^[{_SMALL_LETTERS}]+$")
+        plain = plain.to_numpy(zero_copy_only=False)
+        respelt = (piece.translate(spelling) for piece in pieces.filter(plain).to_pylist())
+        tokenized = map(self._tokenizer.model.tokenize, respelt)
+        direct = pa.array(([token.id for token in tokens] for tokens in tokenized), _IDS)
+        both = pa.concat_arrays([direct, self._encode_each(pieces.filter(~plain))])
+        return both.take(np.where(plain, np.cumsum(plain), len(direct) + np.cumsum(~plain)) - 1)
+
+    def _by_words(self) -> Callable[[pa.Array], pa.ListArray]:
+        """An encoder of texts that remembers words, and shares the work among their variants."""
+        pieces = EncodingCache(self._encode_pieces)
+
+        def encode_words(unseen: pa.Array) -> pa.ListArray:
+            apart = pc.ascii_lower(unseen)
+            for mark in ",.":
+                apart = pc.replace_substring(apart, mark, f" {mark}")
+            simple = pc.match_substring_regex(unseen, r"^\p{Latin}+[,.]?$")
+            return pieces.joined_ids(*split_words(pc.if_else(simple, apart, unseen)))
+
+        words = EncodingCache(encode_words)
+        probe = pa.array([_PROBE])
+        has_steps = None not in (self._tokenizer.normalizer, self._tokenizer.pre_tokenizer)
+        if not has_steps or words.joined_ids(*split_words(probe)) != self._encode_each(probe):
+            raise ValueError("this tokenizer cannot encode a text word by word")
+        return lambda texts: words.joined_ids(*split_words(texts))
+
+    def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[_Tokens]:
+        encode_texts = self._by_words() if self._word_by_word else self._encode_each
+        for docs in batches:
+            ids, lengths = flat(encode_texts(docs["text"]))
+            ids = np.insert(ids.astype(self.id_type), np.cumsum(lengths), self._end_id)
+            ends = np.zeros(len(ids), bool)
+            ends[np.cumsum(lengths + 1) - 1] = True
+            yield _Tokens(ids, ends, docs["doc_id"])
 
 
 def _write_sequences(
@@ -137,11 +172,12 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all documents into a new folder, a shard per ``shard_bytes`` of text at most.
 
-    Set ``word_by_word`` for a tokenizer that splits at white space and drops it: each distinct word
-    of a shard is then encoded once, to the same ids and several times as fast. The strings of
-    special tokens are ordinary text. A null or empty text is just the end id. Null ids come last,
-    rows with one id go in the order of their texts, and repeated rows are all written. Other
-    columns are ignored. Returns the manifest.
+    Set ``word_by_word`` for a tokenizer that lower-cases, drops white space and splits off
+    punctuation: each distinct word of a shard is then encoded once, to the same ids and several
+    times as fast. The strings of special tokens are ordinary text.
+
+    A null or empty text is just the end id. Null ids come last, rows with one id go in the order of
+    their texts, and repeated rows are all written. Other columns are ignored. Returns the manifest.
     """
     spark = docs.sparkSession
     folder = qualified(spark, folder)
@@ -158,8 +194,10 @@ def write_token_files(
         name = attempt_name(f"shard-{shard:06d}", "arrows")
         encoder = _DocumentEncoder(definition, end_id, word_by_word)
         with create(folder, name) as sink:
-            stretches = map(encoder.encode, chain([first], batches))
+            stretches = encoder.encode(chain([first], batches))
             total = _write_sequences(sink, stretches, encoder.id_type, sequence_length)
+        # The worker lives on, and would otherwise keep the memory of its word caches.
+        pa.default_memory_pool().release_unused()
         sequences = -(-total // sequence_length)
         yield pa.record_batch(
             {"shard": [shard], "file": [name], "n_sequences": [sequences], "n_tokens": [total]}
