@@ -77,7 +77,7 @@ def test_lookups_spread_a_hot_code_over_tasks(unaided):
     catalog = make.catalog(occupation("a"))
     counts = aggregate_for_join(catalog, ["occupation_code"], F.count("*").alias("reasons"))
     for joined in (check_staged(rows, catalog), rows.join(counts, "occupation_code", "left")):
-        tasks = Counter(joined.select(F.spark_partition_id(), "reasons").collect())
+        tasks = Counter(row[0] for row in joined.select(F.spark_partition_id(), "*").collect())
         assert max(tasks.values()) < 3000
 
 

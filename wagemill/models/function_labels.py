@@ -2,36 +2,37 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Every word is hashed to one of this many features, so none is dropped and the model has one size.
-FEATURES = 2**16
+# Every word is hashed to one of this many features, so none is dropped and the model is bounded.
+FEATURES = 2**18
 
-# Most features may never occur. A whole count for each would outweigh a small catalogue's words.
-SMOOTHING = 0.01
 
+def name_features(name: Column) -> Column:
+    """The hashes of a name's distinct words, whatever their case and the space around them.
 
-def name_words(name: Column) -> Column:
-    """The distinct words of a name, whatever their case and the space around them."""
+    Every name also carries the empty word, so that some feature always occurs.
+    """
     words = F.regexp_extract_all(F.lower(F.upper(name)), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return F.array_distinct(words)
+    hashes = F.transform(F.array_append(words, ""), lambda word: F.pmod(F.xxhash64(word), FEATURES))
+    return F.array_distinct(hashes).cast("array<string>")
 
 
 def classify_function(catalog: DataFrame, held_out: Column | None = None) -> DataFrame:
     """Predict the function of the occupations that have none, and of those held out as a test."""
     unseen = F.isnull("scm_function") if held_out is None else F.isnull("scm_function") | held_out
-    worded = catalog.withColumn("words", name_words(F.col("occupation_name")))
+    worded = catalog.withColumn("words", name_features(F.col("occupation_name")))
     training, wanted = worded.filter(~unseen), worded.filter(unseen)
 
     functions = sorted(name for (name,) in training.select("scm_function").distinct().collect())
     predicted = F.lit(None).cast("string")
     if functions:
-        words = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES)
+        # This keeps every feature that occurs. Smoothing the others would favour small classes.
+        words = CountVectorizer(inputCol="words", outputCol="features", vocabSize=FEATURES)
         label = F.array_position(F.lit(functions), F.col("scm_function")) - 1
-        stages = [words, NaiveBayes(smoothing=SMOOTHING)]
-        model = Pipeline(stages=stages).fit(training.withColumn("label", label))
+        model = Pipeline(stages=[words, NaiveBayes()]).fit(training.withColumn("label", label))
         wanted = model.transform(wanted)
         predicted = F.get(F.lit(functions), F.col("prediction").cast("int"))
     return wanted.select("occupation_code", "scm_function", predicted.alias("predicted_function"))
