@@ -1,13 +1,13 @@
 """A gated recurrent network that predicts a stream of units, for one task's share of the text.
 
 Unit 0 ends a document, and reading it clears the state. The output is factored: a softmax over
-classes, then one over the slots of the unit's class. Unit ``u`` is in class ``u % classes``. Arrays
-have features first and positions last, as numpy is fastest along long rows.
+classes, then one over the slots of the unit's class. Unit ``u`` is in class ``u % classes``. The
+recurrence keeps its lanes on the last axis, as numpy is fastest along long rows.
 """
 
 import heapq
+import math
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 
@@ -19,6 +19,8 @@ Weights = dict[str, np.ndarray]
 
 _MAX_LANES = 512
 _SCORED_AT_ONCE = 1 << 13
+_BITS = math.log2(math.e)
+_SAFE_SCORE = 110
 _HALF = np.array(0.5, np.float32)
 
 
@@ -42,125 +44,139 @@ def initial_weights(counts: np.ndarray, classes: int, hidden: int, seed: int) ->
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
-class _Step(NamedTuple):
-    """What one step of the recurrence leaves for the backward pass."""
+def _embedded(weights: Weights, inputs: np.ndarray) -> np.ndarray:
+    """Each input's embedding along the last axis, and then a one that picks up the bias."""
+    table = weights["embedding"]
+    return np.vstack([table, np.ones_like(table[:1])]).T.copy().take(inputs, axis=0)
 
-    before: np.ndarray
-    gates: np.ndarray
-    recalled: np.ndarray
-    candidate: np.ndarray
-    after: np.ndarray
 
+def _recur(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, list]:
+    """Run the cell over ``inputs``, which has a row per step and a column per lane.
 
-def _sigmoid_in_place(values: np.ndarray) -> None:
-    values *= _HALF
-    np.tanh(values, out=values)
-    values *= _HALF
-    values += _HALF
-
-
-def _recur(weights: Weights, inputs: np.ndarray, state: np.ndarray) -> list[_Step]:
-    """Run the cell over ``inputs``, which has a row per step and a column per lane."""
+    Returns the state after each step, and what each leaves for the backward pass. The gates use
+    ``sigmoid(x) = (1 + tanh(x / 2)) / 2``, with the inner half folded into their weights.
+    """
     hidden, steps = len(state), []
-    embedded = weights["embedding"].take(inputs, axis=1).transpose(1, 0, 2)
-    driven = weights["input"] @ embedded
-    driven += weights["gate_bias"]
-    for drive, goes_on in zip(driven, (inputs != END).astype(state.dtype)):
-        before = state * goes_on
-        feedback = weights["recurrent"] @ before
-        gates, candidate, recalled = drive[:-hidden], drive[-hidden:], feedback[-hidden:]
+    halving = np.repeat(np.array([0.5, 0.5, 1], state.dtype), hidden)[:, None]
+    incoming = halving * _with_bias(weights["input"], weights["gate_bias"])
+    recurrent = halving * weights["recurrent"]
+    driven = incoming @ _embedded(weights, inputs).transpose(0, 2, 1)
+    states = np.empty((len(inputs), *state.shape), state.dtype)
+    restarts = (inputs == END).any(axis=1).tolist()
+    for at, (gates, candidate) in enumerate(zip(driven[:, :-hidden], driven[:, -hidden:])):
+        before = state * (inputs[at] != END).astype(state.dtype) if restarts[at] else state
+        feedback = recurrent.dot(before)
+        recalled = feedback[-hidden:]
         gates += feedback[:-hidden]
-        _sigmoid_in_place(gates)
+        np.tanh(gates, gates)
+        gates *= _HALF
+        gates += _HALF
         candidate += gates[:hidden] * recalled
-        np.tanh(candidate, out=candidate)
-        state = candidate + gates[hidden:] * (before - candidate)
-        steps.append(_Step(before, gates, recalled, candidate, state))
-    return steps
+        np.tanh(candidate, candidate)
+        state = np.subtract(before, candidate, states[at])
+        state *= gates[hidden:]
+        state += candidate
+        steps.append((before, gates, recalled, candidate))
+    return states, steps
+
+
+def _with_bias(matrix: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    return np.concatenate([matrix, bias], axis=-1)
 
 
 class _Output:
     """Both softmaxes at some positions. These are sorted by class, for one product per class."""
 
     def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> None:
-        self._weights = weights
-        slots, classes = np.divmod(targets, len(weights["class"]))
+        self._weights, self._shape = weights, states.shape
+        slots, classes = np.divmod(targets.ravel(), len(weights["class"]))
         self._order = np.argsort(classes.astype(np.int16), kind="stable")
-        self._bounds = offsets_of(np.bincount(classes, minlength=len(weights["class"])))
-        self._states = states.take(self._order, axis=1)
-        columns = np.arange(len(targets))
-        self._chosen = [(labels[self._order], columns) for labels in (classes, slots)]
-
-        of_class = weights["class"] @ self._states + weights["class_bias"]
-        of_slot = np.empty((weights["slot"].shape[1], len(targets)), states.dtype)
+        self._bounds = offsets_of(np.bincount(classes, minlength=len(weights["class"]))).tolist()
+        rows = np.ones((*targets.shape, states.shape[1] + 1), states.dtype)
+        rows[:, :, :-1] = states.transpose(0, 2, 1)
+        self._rows = rows.reshape(targets.size, -1).take(self._order, axis=0)
+        columns = np.arange(targets.size)
+        self._chosen = [labels[self._order] * targets.size + columns for labels in (classes, slots)]
+
+        # Scores are in bits, as powers of two are the cheaper ones.
+        to_class = _BITS * _with_bias(weights["class"], weights["class_bias"])
+        to_slot = _BITS * _with_bias(weights["slot"], weights["slot_bias"])
+        of_slot = np.empty((to_slot.shape[1], targets.size), states.dtype)
         for number, some in self._by_class():
-            product = weights["slot"][number] @ self._states[:, some]
-            np.add(product, weights["slot_bias"][number], out=of_slot[:, some])
-        self._odds, self._totals = (of_class, of_slot), []
-        self.log_probabilities = np.zeros(len(targets))
-        for scores, chosen in zip(self._odds, self._chosen):
-            scores -= scores.max(axis=0)
-            picked = scores[chosen]
-            self._totals.append(np.exp(scores, out=scores).sum(axis=0))
-            self.log_probabilities[self._order] += picked - np.log(self._totals[-1])
+            np.matmul(to_slot[number], self._rows[some].T, out=of_slot[:, some])
+        self._odds, self._totals, total = (to_class @ self._rows.T, of_slot), [], 0
+        for scores, chosen, matrix in zip(self._odds, self._chosen, (to_class, to_slot)):
+            # States lie between -1 and 1, so the weights tell whether a score could overflow.
+            if np.abs(matrix).sum(axis=-1).max() > _SAFE_SCORE:
+                scores -= scores.max(axis=0)
+            picked = scores.take(chosen)
+            self._totals.append(np.exp2(scores, scores).sum(axis=0))
+            total += picked - np.log2(self._totals[-1])
+        self.log_probabilities = np.empty_like(total)
+        self.log_probabilities[self._order] = total / _BITS
 
     def _by_class(self) -> Iterator[tuple[int, slice]]:
         return enumerate(map(slice, self._bounds[:-1], self._bounds[1:]))
 
     def backward(self) -> tuple[Weights, np.ndarray]:
         """The gradients of the negative log-likelihood for the output weights and the states."""
-        of_class, of_slot = (odds * (1 / total) for odds, total in zip(self._odds, self._totals))
-        of_class[self._chosen[0]] -= 1
-        of_slot[self._chosen[1]] -= 1
-        gradients = {
-            "class": of_class @ self._states.T,
-            "class_bias": of_class.sum(axis=1, keepdims=True),
-            "slot": np.empty_like(self._weights["slot"]),
-            "slot_bias": np.empty_like(self._weights["slot_bias"]),
-        }
-        of_states = self._weights["class"].T @ of_class
+        for odds, total, chosen in zip(self._odds, self._totals, self._chosen):
+            odds *= 1 / total
+            odds.ravel()[chosen] -= 1
+        of_class, of_slot = self._odds
+        of_rows, per_class = of_class.T @ self._weights["class"], []
         for number, some in self._by_class():
-            gradients["slot"][number] = of_slot[:, some] @ self._states[:, some].T
-            gradients["slot_bias"][number] = of_slot[:, some].sum(axis=1, keepdims=True)
-            of_states[:, some] += self._weights["slot"][number].T @ of_slot[:, some]
+            per_class.append(of_slot[:, some] @ self._rows[some])
+            of_rows[some] += of_slot[:, some].T @ self._weights["slot"][number]
+        gradients = {}
+        for name, joined in (("class", of_class @ self._rows), ("slot", np.array(per_class))):
+            gradients[name], gradients[f"{name}_bias"] = joined[..., :-1], joined[..., -1:]
         places = np.empty_like(self._order)
         places[self._order] = np.arange(len(places))
-        return gradients, of_states.take(places, axis=1)
+        steps, hidden, lanes = self._shape
+        of_states = of_rows.take(places, axis=0).reshape(steps, lanes, hidden)
+        return gradients, of_states.transpose(0, 2, 1)
 
 
 def window_gradients(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
 ) -> tuple[float, Weights, np.ndarray]:
     """Backpropagate through one window. Returns its loss, the gradients and the last state."""
-    hidden, lanes = state.shape
-    steps = _recur(weights, inputs, state)
-    output = _Output(weights, np.hstack([step.after for step in steps]), targets.ravel())
+    hidden = len(state)
+    states, steps = _recur(weights, inputs, state)
+    output = _Output(weights, states, targets)
     gradients, of_states = output.backward()
 
-    of_drive = np.empty((len(steps), 3 * hidden, lanes), state.dtype)
-    gradients["recurrent"] = np.zeros_like(weights["recurrent"])
-    carried = np.zeros_like(state)
-    for at in reversed(range(len(steps))):
-        step, drive = steps[at], of_drive[at]
-        reset, update = step.gates[:hidden], step.gates[hidden:]
-        of_state = carried + of_states[:, at * lanes : (at + 1) * lanes]
-        drive[2 * hidden :] = of_state * (1 - update) * (1 - step.candidate**2)
-        drive[:hidden] = drive[2 * hidden :] * step.recalled
-        drive[hidden : 2 * hidden] = of_state * (step.before - step.candidate)
-        drive[: 2 * hidden] *= step.gates * (1 - step.gates)
-        feedback = drive.copy()
-        feedback[2 * hidden :] *= reset
-        gradients["recurrent"] += feedback @ step.before.T
-        carried = of_state * update + weights["recurrent"].T @ feedback
+    embedded, carried = _embedded(weights, inputs), np.zeros_like(state)
+    of_embedded = np.empty((hidden, *inputs.shape), state.dtype)
+    of_drive = np.empty((3 * hidden, state.shape[1]), state.dtype)
+    of_reset, of_update, of_candidate = np.split(of_drive, 3)
+    of_incoming = of_recurrent = 0
+    for at, (before, gates, recalled, candidate) in reversed(list(enumerate(steps))):
+        closed = 1 - gates
+        carried += of_states[at].copy()
+        np.multiply(carried * closed[hidden:], 1 - candidate * candidate, of_candidate)
+        np.multiply(of_candidate, recalled, of_reset)
+        np.multiply(carried, before - candidate, of_update)
+        closed *= gates
+        of_drive[:-hidden] *= closed
+        of_incoming += of_drive @ embedded[at]
+        np.matmul(weights["input"].T, of_drive, out=of_embedded[:, at])
+        of_candidate *= gates[:hidden]
+        of_recurrent += of_drive @ before.T
+        carried *= gates[hidden:]
+        carried += weights["recurrent"].T @ of_drive
         carried[:, inputs[at] == END] = 0
 
-    embedded = weights["embedding"].T[inputs]
-    gradients["input"] = (of_drive @ embedded).sum(axis=0)
-    gradients["gate_bias"] = of_drive.sum(axis=0).sum(axis=1, keepdims=True)
-    of_embedded = (weights["input"].T @ of_drive).transpose(1, 0, 2)
     units, count = inputs.ravel().astype(np.intp), weights["embedding"].shape[1]
     rows = [np.bincount(units, row.ravel(), count) for row in of_embedded]
-    gradients["embedding"] = np.array(rows, state.dtype)
-    return -output.log_probabilities.sum(), gradients, steps[-1].after
+    gradients |= {
+        "embedding": np.array(rows, state.dtype),
+        "input": of_incoming[:, :-1],
+        "gate_bias": of_incoming[:, -1:],
+        "recurrent": of_recurrent,
+    }
+    return -output.log_probabilities.sum(), gradients, states[-1]
 
 
 class Trainer:
@@ -220,8 +236,7 @@ def log_likelihoods(weights: Weights, units: np.ndarray, lengths: np.ndarray) ->
     state = np.zeros((weights["class"].shape[1], width), weights["class"].dtype)
     window, scored = min(_SCORED_AT_ONCE // width, 1024), []
     for at in range(0, len(targets), window):
-        states = [step.after for step in _recur(weights, inputs[at : at + window], state)]
-        output = _Output(weights, np.hstack(states), targets[at : at + window].ravel())
-        scored.append(output.log_probabilities)
+        states, _ = _recur(weights, inputs[at : at + window], state)
+        scored.append(_Output(weights, states, targets[at : at + window]).log_probabilities)
         state = states[-1]
-    return np.add.reduceat(np.concatenate(scored)[cells], offsets_of(lengths)[:-1])
+    return np.add.reduceat(np.concatenate(scored)[cells], offsets_of(lengths)[:-1], dtype=float)

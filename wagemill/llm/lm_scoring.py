@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagemill.folders import materialized
-from wagemill.llm.arrays import Texts, lists_of, offsets_of, one_array, small_batches, split_words
+from wagemill.llm.arrays import (
+    Texts,
+    lists_of,
+    offsets_of,
+    one_array,
+    slabs,
+    small_batches,
+    split_words,
+)
 from wagemill.llm.frames import whole_text
 from wagemill.llm.gru import END, Trainer, Weights, initial_weights, log_likelihoods
 
@@ -80,9 +88,18 @@ class Units(NamedTuple):
         return np.insert(np.where(ranks < 0, shared, ranks + 1), offsets[1:], END)
 
 
+def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Small batches of texts of like length: scoring one takes a step per token of its longest."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        order = np.argsort(sizes)
+        for some in slabs(sizes[order], _BATCH_BYTES):
+            yield batch.take(order[some])
+
+
 def _tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Small batches, each with its words and the offsets of each text's words."""
-    for batch in small_batches(batches, _BATCH_BYTES):
+    """Each batch with its words, and the offsets of each text's words."""
+    for batch in batches:
         yield batch, *split_words(pc.ascii_lower(batch["text"].cast(pa.string())))
 
 
@@ -90,7 +107,7 @@ def _word_counts(texts: DataFrame, shapes: int) -> DataFrame:
     """Each distinct token with its shape and count. The end has the shape -1."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words, _ in _tokenized(batches):
+        for batch, words, _ in _tokenized(small_batches(batches, _BATCH_BYTES)):
             distinct, counts = pc.value_counts(words).flatten()
             columns = {
                 "word": pa.concat_arrays([distinct, pa.array([END_WORD])]),
@@ -110,7 +127,7 @@ def _train_phase(
 
     def train_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trainer, tokens = Trainer(weights, window, rate), 0
-        for _, words, offsets in _tokenized(batches):
+        for _, words, offsets in _tokenized(small_batches(batches, _BATCH_BYTES)):
             stream = units.of_texts(words, offsets)
             trainer.learn(stream)
             tokens += len(stream)
@@ -202,7 +219,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     log_counts = np.append(np.log10(model.carried["count"].to_numpy() + 1), 0)
 
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, words, offsets in _tokenized(batches):
+        for batch, words, offsets in _tokenized(_by_length(batches)):
             stream, lengths = units.of_texts(words, offsets), np.diff(offsets) + 1
             firsts = offsets_of(lengths)[:-1]
             of_units = log_likelihoods(weights, stream, lengths) / np.log(10)
@@ -225,9 +242,12 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         "rare array<string>",
     )
     scored = materialized(scored.withColumn("row", F.monotonically_increasing_id()), "lm-scores")
+    # With a hash as the first key, the join sorts numbers and seldom has to compare words.
+    hashed = {"hash": F.xxhash64("word")}
     rare = (
         scored.select("row", F.explode("rare").alias("word"))
-        .join(model.counts, "word")
+        .withColumns(hashed)
+        .join(model.counts.withColumns(hashed), ["hash", "word"])
         .groupBy("row")
         .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("of_rare"))
     )
