@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 from wagemill.folders import materialized
 from wagemill.llm.arrays import flat, lists_of, one_array, ranges, run_heads
 from wagemill.llm.blocks import by_part, part_for_id
-from wagemill.llm.frames import part_count
 
-_PART_VALUES = 1 << 18
+_PART_VALUES = 600_000
 _CIRCLES_AT_ONCE = 64
 _PROPOSALS_PER_CIRCLE = 4
 
@@ -183,7 +182,10 @@ def build_graph(
     rows = materialized(usable_vectors(embeddings), "vectors")
     graph = rows.groupBy("vector").agg(F.min("vec_id").alias("node"))
     count, width = graph.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-    parts = part_count(rows, count * max(width, 2 * degree), _PART_VALUES)
+    # Vectors and queries are copied to every part that needs them, so parts are as few as the
+    # cores and their bounded size allow.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, -(-count * max(width, 2 * degree) // _PART_VALUES))
     graph = graph.select(
         "node",
         "vector",
