@@ -47,7 +47,9 @@ def test_lines_that_a_host_repeats_go_and_depleted_documents_with_them(documents
     chance = random.Random(9)
     bodies = [prose(chance, 60) for _ in range(20)]
     notice = prose(chance, 70)
-    footed = [(n, f"{bodies[n]}\n\nPAGE  {n * 7} of Us\nend {bodies[n][:20]}", None) for n in range(6)]
+    footed = [
+        (n, f"{bodies[n]}\n\nPAGE  {n * 7} of Us\nend {bodies[n][:20]}", None) for n in range(6)
+    ]
     at_the_limit = [(n, f"{bodies[n]}\npage 1 of us", "other") for n in range(6, 11)]
     depleted = [(n, f"{notice}\n{bodies[n]}", "legal") for n in range(11, 17)]
     copies = [(n // 2, bodies[17], "mirror") for n in range(40, 60)]
