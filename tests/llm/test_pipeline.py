@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -37,6 +38,15 @@ def test_each_stage_makes_its_decisions_and_keeps_the_columns(spark, documents,
     assert Counter(row.decoded.decode() for row in decoded) == Counter(row.text for row in mixed)
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources])
+def test_texts_are_shuffled_once(spark, odd_folder, capsys, stage):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stage(session, session.read.parquet(f"{odd_folder}/documents.parquet"), "").explain()
+    above_scan, _, scan = capsys.readouterr().out.partition("FileScan")
+    assert "text#" in scan.splitlines()[0] and above_scan.count("Exchange") == 1
+
+
 def test_no_documents_give_no_tokens(spark, empty_folder):
     tokens = corpus_pipeline.run(spark, empty_folder)
     assert tokens.count() == 0 and "n_tokens" in tokens.columns

@@ -37,8 +37,14 @@ def document_key(*more: str) -> Column:
 
 
 def keyed(docs: DataFrame, *more: str) -> DataFrame:
-    """Each document as its ``key`` and a ``row`` struct, where its names can clash with nothing."""
-    return docs.select(document_key(*more), F.struct(*columns_except(docs)).alias("row"))
+    """Each document as its ``key`` and a ``row`` struct, where its names can clash with nothing.
+
+    The key's fields are nullable, as those of a key read back from a table. A join would otherwise
+    cast the key, and so could not share its shuffle of the texts with a window over the key.
+    """
+    key = document_key(*more)
+    as_stored = key.cast(docs.select(key).schema["key"].dataType.toNullable()).alias("key")
+    return docs.select(as_stored, F.struct(*columns_except(docs)).alias("row"))
 
 
 def unkeyed(rows: DataFrame, **added: Column) -> DataFrame:
