@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import assert_rows, prose, sha256, words_of
 from wagemill.llm import queries
-from wagemill.llm.blocks import opened
+from wagemill.llm.parcels import Post, opened
 from wagemill.llm.substring_dedup import WindowSearch, remove_repeated_windows
 
 
@@ -44,6 +44,12 @@ def test_the_shape_of_the_sketch_does_not_change_the_result(documents, depth, co
     assert found == {doc_id: kept for doc_id, _, kept in brute_force(rows, 5)}
 
 
+def test_regrouping_parcels_on_the_way_does_not_change_the_result(documents, odd_rows):
+    cut = remove_repeated_windows(documents(odd_rows), fan_out=2).collect()
+    expected = ((doc_id, *kept) for doc_id, _, kept in brute_force(odd_rows, 35))
+    assert Counter((row.doc_id, *words_of(row.text)) for row in cut) == Counter(expected)
+
+
 def test_layout_nulls_and_other_columns_stay(documents):
     rows = [(1, "keep\n\nx  y\nthis\tline"), (2, " x y"), (3, None)]
     cut = remove_repeated_windows(documents(rows), window=2)
@@ -57,6 +63,6 @@ def test_few_unique_windows_pass_the_sketch_and_a_common_passage_is_sent_once():
     chance = random.Random(4)
     texts = [prose(chance, 20_000), *[prose(chance, 134)] * 300]
     block = pa.table({"part": [0] * len(texts), "doc_id": range(len(texts)), "text": texts})
-    search = WindowSearch(window=35, depth=2, width=len(texts[0]), slices=1)
+    search = WindowSearch(window=35, depth=2, width=len(texts[0]), slices=1, post=Post(1))
     sent = search.nominate(block, search.merge_slice(search.sketch(block)))
-    assert 100 <= sum(len(arrays[0]) for _, arrays in opened(sent)) < 100 + 0.04 * 20_000
+    assert 100 <= sum(len(letters.fields[0]) for letters in opened(sent)) < 100 + 0.04 * 20_000

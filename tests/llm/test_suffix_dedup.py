@@ -93,6 +93,13 @@ def test_deliveries_against_a_saved_index_equal_one_run(documents, tmp_path):
         remove_repeats(documents(rows[:1]), 40, earlier=earlier)
 
 
+def test_more_blocks_than_tasks_and_regrouped_parcels_give_the_same_result(documents):
+    rows = list(enumerate(patchwork(random.Random(3), 90)))
+    cut = remove_repeats(documents(rows), 40, shards=11, block_bytes=400, fan_out=8)
+    found = cut.select("doc_id", "n_bytes", "spans", "kept_bytes").collect()
+    assert sorted(map(tuple, found)) == list(brute_force(rows, 40))
+
+
 def test_a_cut_through_a_character_leaves_valid_text(documents):
     shared = "0123456789abcdefghij"
     rows = [(1, f"é{shared}é"), (2, f"xĩ{shared}èy"), (3, None)]

@@ -1,29 +1,28 @@
-"""Shuffling billions of small items as compressed arrays instead of one row each.
+"""Dealing rows into numbered parts of bounded size, which tasks work on one at a time.
 
-Documents are dealt into numbered blocks of bounded size. A task that works on a block addresses a
-*parcel* of arrays to each part of some other key space, and Spark's shuffle delivers it. Replies
-come back the same way and are cogrouped with the block. Which documents a block holds follows from
-their values alone, so a task that runs again after a failure sends the same parcels.
+A part of the documents is a *block*. Which documents it holds follows from their values alone, so
+a task that runs again after a failure sees the same block, and gives the same answers.
 """
 
-import json
-from collections.abc import Iterable, Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wagemill.llm.frames import columns_except
 
-PARCELS = "part int, sender int, payload binary"
+_TASKS_PER_SHUFFLE_PARTITION = 16
 
 
 def by_part(rows: DataFrame, parts: int) -> GroupedData:
-    """Group rows by their ``part`` number, one part to a task."""
-    return rows.repartitionById(parts, "part").groupBy("part")
+    """Group rows by their ``part`` number, and deal the parts evenly to tasks.
+
+    The number of parts grows with the data, but that of tasks only as far as the cluster's size.
+    """
+    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(parts, _TASKS_PER_SHUFFLE_PARTITION * shuffle_partitions)
+    return rows.repartitionById(tasks, "part").groupBy("part")
 
 
 def part_for_id(ids: Column | np.ndarray, parts: int) -> Column | np.ndarray:
@@ -52,52 +51,6 @@ def rewritten_schema(blocks: DataFrame, added: str) -> StructType:
     return StructType([blocks.schema["row"], *StructType.fromDDL(added)])
 
 
-def pack(arrays: Sequence[np.ndarray]) -> bytes:
-    """Compress flat arrays. Bytes of equal significance go together, as they are most alike."""
-    compressor = zstandard.ZstdCompressor(level=3)
-    frames = [
-        compressor.compress(array[:, None].view(np.uint8).T.tobytes()) for array in arrays
-    ]
-    header = [(array.dtype.str, len(frame)) for array, frame in zip(arrays, frames)]
-    return b"".join([json.dumps(header).encode(), b"\n", *frames])
-
-
-def unpack(payload: bytes) -> list[np.ndarray]:
-    """The arrays that ``pack`` was given."""
-    arrays, at = [], payload.index(b"\n") + 1
-    for kind, size in json.loads(payload[:at]):
-        planes = np.frombuffer(zstandard.decompress(payload[at : at + size]), np.uint8)
-        arrays.append(planes.reshape(np.dtype(kind).itemsize, -1).T.ravel().view(kind))
-        at += size
-    return arrays
-
-
-def parcels(sender: int, contents: Iterable[tuple[int, Sequence[np.ndarray]]]) -> pa.Table:
-    """Rows that carry arrays from one part to each of the given parts."""
-    packed = [(int(part), pack(arrays)) for part, arrays in contents]
-    return pa.table(
-        {
-            "part": pa.array([part for part, _ in packed], pa.int32()),
-            "sender": pa.array([sender] * len(packed), pa.int32()),
-            "payload": pa.array([payload for _, payload in packed], pa.binary()),
-        }
-    )
-
-
-def opened(received: pa.Table) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """The sender and the arrays of each parcel, by ascending sender."""
-    senders = received["sender"].to_numpy()
-    for row in np.argsort(senders, kind="stable"):
-        yield int(senders[row]), unpack(received["payload"][row].as_py())
-
-
 def part_of(group: pa.Table) -> int:
     """The number of the part that these rows belong to."""
     return group["part"][0].as_py()
-
-
-def dealt(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each part that occurs, the positions of its items, in their order."""
-    order = np.argsort(parts, kind="stable")
-    numbers, firsts = np.unique(parts[order], return_index=True)
-    return zip(numbers.tolist(), np.split(order, firsts[1:]))

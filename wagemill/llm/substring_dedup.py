@@ -12,6 +12,7 @@ A block sends each counter and each fingerprint once, so the most common passage
 entry per block. Texts cross the network once.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wagemill.llm.arrays import (
     Texts,
@@ -30,18 +32,9 @@ from wagemill.llm.arrays import (
     ranges,
     run_heads,
 )
-from wagemill.llm.blocks import (
-    PARCELS,
-    by_part,
-    dealt,
-    in_blocks,
-    in_fixed_order,
-    opened,
-    parcels,
-    part_of,
-    rewritten_schema,
-)
+from wagemill.llm.blocks import by_part, in_blocks, in_fixed_order, part_of, rewritten_schema
 from wagemill.llm.frames import part_count, text_bytes, unkeyed
+from wagemill.llm.parcels import FAN_OUT, PARCELS, Letters, Post, gathered, opened
 
 # Two pairs of odd multipliers, one for each 64-bit half of a fingerprint.
 _MULTIPLIERS = np.array(
@@ -113,6 +106,7 @@ class WindowSearch:
     depth: int
     width: int
     slices: int
+    post: Post
 
     @property
     def slice_size(self) -> int:
@@ -126,24 +120,19 @@ class WindowSearch:
         return firsts, halves, counters.view(np.int64)
 
     def sketch(self, block: pa.Table) -> pa.Table:
-        """A block's sketch, slice by slice: the gaps between non-zero counters and their counts."""
+        """A block's sketch, slice by slice: the places of non-zero counters and their counts."""
         counters, counts = np.unique(self._windows(block)[2], return_counts=True)
         counts = np.minimum(counts, 2).astype(np.uint8)
         owners, places = np.divmod(counters, self.slice_size)
-        contents = (
-            (owner, [np.diff(places[some], prepend=0).astype(np.uint32), counts[some]])
-            for owner, some in dealt(owners)
-        )
-        return parcels(part_of(block), contents)
+        return self.post.send(Letters.of(part_of(block), owners, places.astype(np.uint32), counts))
 
     def merge_slice(self, sketches: pa.Table) -> pa.Table:
         """Add up one slice of all sketches, and tell each block which of its counters reach two."""
-        merged, asked = np.zeros(self.slice_size, np.uint8), {}
-        for block, (gaps, counts) in opened(sketches):
-            asked[block] = places = np.cumsum(gaps, dtype=np.uint32)
-            merged[places] = np.minimum(merged[places] + counts, 2)
-        replies = ((block, [np.packbits(merged[places] > 1)]) for block, places in asked.items())
-        return parcels(part_of(sketches), replies)
+        asked = gathered(sketches)
+        places, counts = asked.fields
+        merged = np.zeros(self.slice_size, np.uint32)
+        np.add.at(merged, places, counts.astype(np.uint32))
+        return self.post.send(asked.replies().with_field(merged[places] > 1, asked.sizes[0]))
 
     def nominate(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Send each distinct fingerprint that is estimated to repeat to the task that groups it.
@@ -151,41 +140,31 @@ class WindowSearch:
         Windows that repeat within the block need no verdict. They pass through one of these tasks.
         """
         if not len(replies):
-            return parcels(part_of(block), [])
+            return self.post.send(Letters.of(part_of(block), np.empty(0, np.int64)))
         firsts, halves, counters = self._windows(block)
-        distinct, inverse = np.unique(counters.ravel(), return_inverse=True)
-        sent = np.bincount(distinct // self.slice_size)
-        full = [np.unpackbits(bits, count=sent[owner]) for owner, (bits,) in opened(replies)]
-        likely = np.concatenate(full)[inverse].reshape(counters.shape).all(axis=0)
+        (full,) = gathered(replies).fields
+        inverse = np.unique(counters.ravel(), return_inverse=True)[1]
+        likely = full[inverse].reshape(counters.shape).all(axis=0)
         firsts, (high, low) = firsts[likely].astype(np.int32), halves[:, likely]
         stands_for, repeated = _equal_groups(high, low)
-        settled = np.diff(firsts[repeated], prepend=np.int32(0))
-        high, low, firsts = (a[stands_for] for a in (high, low, np.where(repeated, -1, firsts)))
-        routes = list(dealt(low % np.uint64(self.slices)))
-        contents = []
-        for at, (owner, some) in enumerate(routes):
-            passed_on = settled if at == part_of(block) % len(routes) else settled[:0]
-            contents.append((owner, [high[some], low[some], firsts[some], passed_on]))
-        return parcels(part_of(block), contents)
+        high, low, unsure = (a[stands_for] for a in (high, low, np.where(repeated, -1, firsts)))
+        letters = Letters.of(part_of(block), low % np.uint64(self.slices), high, low, unsure)
+        return self.post.send(letters.with_enclosure(firsts[repeated]))
 
     def confirm(self, nominations: pa.Table) -> pa.Table:
         """Group fingerprints exactly, and tell each block where its repeated windows start."""
-        senders, contents = zip(*opened(nominations))
-        high, low, firsts, settled = zip(*contents)
-        _, repeated = _equal_groups(np.concatenate(high), np.concatenate(low))
-        verdicts = np.split(repeated, np.cumsum([len(some) for some in firsts]))
-        replies = (
-            (block, [np.diff(asked[verdict & (asked >= 0)], prepend=np.int32(0)), known])
-            for block, asked, verdict, known in zip(senders, firsts, verdicts, settled)
-        )
-        return parcels(part_of(nominations), replies)
+        asked = gathered(nominations)
+        high, low, unsure, settled = asked.fields
+        confirmed = _equal_groups(high, low)[1] & (unsure >= 0)
+        replies = asked.replies().with_field(unsure[confirmed], asked.totals(confirmed))
+        return self.post.send(replies.with_field(settled, asked.sizes[-1]))
 
     def rewrite(self, block: pa.Table, replies: pa.Table) -> pa.Table:
         """Drop the words of the repeated windows."""
         block = in_fixed_order(block)
         texts = Texts.of(block["text"])
         words = texts.words()
-        found = (np.cumsum(gaps) for _, arrays in opened(replies) for gaps in arrays)
+        found = (field for letters in opened(replies) for field in letters.fields)
         firsts = np.concatenate([np.empty(0, np.int64), *found])
         kept = outside(*merged_spans(firsts, firsts + self.window), len(words.starts))
         left = texts.without(*_removed_bytes(texts, words, kept)).to_arrow()
@@ -205,6 +184,7 @@ def remove_repeated_windows(
     depth: int = 2,
     counters_per_byte: float = 1.0,
     block_bytes: int = 6 << 20,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each word in a run of ``window`` words that also starts anywhere else.
 
@@ -222,24 +202,24 @@ def remove_repeated_windows(
     total = text_bytes(docs)
     width = int(total * counters_per_byte) + 1
     slices = part_count(docs, max(depth * width, 2 * total), _SLICE_COUNTERS)
-    search = WindowSearch(window, depth, width, slices)
     count = part_count(docs, total, block_bytes)
+    post = Post(max(count, slices), fan_out)
+    search = WindowSearch(window, depth, width, slices, post)
 
     def blocks() -> DataFrame:
         return in_blocks(docs, count, F.xxhash64("doc_id", "text"))
 
+    def at_slices(sent: DataFrame, step: Callable) -> DataFrame:
+        return post.delivered(sent, slices).applyInArrow(lambda got: step(got), PARCELS)
+
+    def at_blocks(sent: DataFrame, step: Callable, schema: StructType | str) -> DataFrame:
+        together = by_part(blocks(), count).cogroup(post.delivered(sent, count))
+        return together.applyInArrow(lambda block, got: step(block, got), schema)
+
     sketches = by_part(blocks(), count).applyInArrow(lambda block: search.sketch(block), PARCELS)
-    estimates = by_part(sketches, slices).applyInArrow(lambda got: search.merge_slice(got), PARCELS)
-    nominations = (
-        by_part(blocks(), count)
-        .cogroup(by_part(estimates, count))
-        .applyInArrow(lambda block, got: search.nominate(block, got), PARCELS)
-    )
-    repeats = by_part(nominations, slices).applyInArrow(lambda got: search.confirm(got), PARCELS)
+    estimates = at_slices(sketches, search.merge_slice)
+    nominations = at_blocks(estimates, search.nominate, PARCELS)
+    repeats = at_slices(nominations, search.confirm)
     schema = rewritten_schema(blocks(), "text string, n_words long, n_removed long")
-    rewritten = (
-        by_part(blocks(), count)
-        .cogroup(by_part(repeats, count))
-        .applyInArrow(lambda block, got: search.rewrite(block, got), schema)
-    )
+    rewritten = at_blocks(repeats, search.rewrite, schema)
     return unkeyed(rewritten, **{name: F.col(name) for name in schema.names[1:]})

@@ -11,7 +11,7 @@ The levels can be saved, so that a later delivery is compared with all earlier o
 their texts again. See ``suffix_arrays`` for the arrays themselves.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,21 +24,16 @@ from pyspark.sql.types import StructType
 from wagemill.folders import folder_exists, make_folder, qualified, write_and_read
 from wagemill.llm.arrays import Texts, lists_of, merged_spans, run_heads
 from wagemill.llm.blocks import (
-    PARCELS,
     by_part,
-    dealt,
     in_blocks,
     in_fixed_order,
-    opened,
-    pack,
-    parcels,
     part_for_id,
     part_of,
     rewritten_schema,
-    unpack,
 )
 from wagemill.llm.files import attempt_name, create, open_file
 from wagemill.llm.frames import part_count, text_bytes, unkeyed
+from wagemill.llm.parcels import FAN_OUT, PARCELS, Letters, Post, opened, pack, parcels, unpack
 from wagemill.llm.suffix_arrays import (
     ANCHOR_BYTES,
     SLOT_BITS,
@@ -104,7 +99,7 @@ def _rewrite(block: pa.Table, received: pa.Table) -> pa.Table:
     """Cut the spans that the shards found out of a block's texts."""
     block = in_fixed_order(block)
     texts, ids, origins = _block_texts(block)
-    found = (np.column_stack(arrays) for _, arrays in opened(received))
+    found = (np.column_stack(letters.fields) for letters in opened(received))
     found = np.concatenate([np.empty((0, 3), np.int64), *found])
     # A scan may report a span of an earlier delivery once more.
     docs, starts, sizes = found[np.isin(found[:, 0], ids)].T
@@ -141,55 +136,57 @@ class _Search:
     blocks: int
     batch_suffixes: int
     folder: str | None
+    post: Post
 
     def index_block(self, block: pa.Table) -> pa.Table:
         """Sort a block's suffixes, and send each shard those that are no mere repeats.
 
-        The spans found on the way travel with the first parcel.
+        The spans found on the way travel with one of the letters.
         """
         shunned = np.zeros(1 << SLOT_BITS, bool)
         shunned[self.common] = True
         texts = _block_texts(in_fixed_order(block))
-
-        def contents() -> Iterator[tuple[int, list[np.ndarray]]]:
-            for suffixes in suffixes_of(*texts, self.length, shunned, _BLOCK_SUFFIXES):
-                array = suffix_array([suffixes])
-                spans, novel = find_repeats(array)
-                spans, rows = _joined_spans([spans]).ravel(), np.flatnonzero(novel)
-                routes = list(dealt(array.shards(self.shards)[rows]))
-                first = part_of(block) % len(routes)
-                for shard, some in routes[first:] + routes[:first]:
-                    yield shard, [spans, *array.take(rows[some]).to_arrays()]
-                    spans = spans[:0]
-
-        return parcels(part_of(block), contents())
+        sent = [self.post.send(Letters.of(part_of(block), np.empty(0, np.int64)))]
+        for suffixes in suffixes_of(*texts, self.length, shunned, _BLOCK_SUFFIXES):
+            array = suffix_array([suffixes])
+            spans, novel = find_repeats(array)
+            shards = array.shards(self.shards)
+            rows = np.flatnonzero(novel)[np.argsort(shards[novel], kind="stable")]
+            array = array.take(rows)
+            context, *columns = array.to_arrays()
+            letters = Letters.of(part_of(block), shards[rows], *columns)
+            letters = letters.with_field(context, letters.totals(array.behind + array.ahead))
+            sent.append(self.post.send(letters.with_enclosure(_joined_spans([spans]).ravel())))
+        return pa.concat_tables(sent)
 
     def scan_shard(self, received: pa.Table) -> pa.Table:
         """Add a shard's suffixes to its family batch by batch, and send the blocks their spans."""
-        family, found, waiting = IndexFamily(), [], []
-        for sender, arrays in opened(received):
-            if sender == _SAVED_LEVELS:
-                family = IndexFamily([self._load(path.tobytes().decode()) for path in arrays])
+        family, found, waiting, waiting_size = IndexFamily(), [], [], 0
+        for letters in opened(received):
+            if letters.senders[0] == _SAVED_LEVELS:
+                family = IndexFamily([self._load(bytes(path).decode()) for path in letters.fields])
                 continue
-            found.append(arrays[0].reshape(-1, 3))
-            waiting.append(Suffixes.from_arrays(arrays[1:], self.length))
-            if sum(part.size for part in waiting) >= self.batch_suffixes:
+            *columns, context, spans = letters.fields
+            found.append(spans.reshape(-1, 3))
+            waiting.append(Suffixes.from_arrays([context, *columns], self.length))
+            waiting_size += waiting[-1].size
+            if waiting_size >= self.batch_suffixes:
                 found.append(family.add(suffix_array(waiting)))
-                waiting = []
+                waiting, waiting_size = [], 0
         if waiting:
             found.append(family.add(suffix_array(waiting)))
 
         shard = part_of(received)
         docs, starts, ends = _joined_spans(found).T
-        contents = (
-            (block, [docs[some], starts[some], ends[some] - starts[some]])
-            for block, some in dealt(part_for_id(docs, self.blocks))
-        )
-        replies = parcels(shard, contents)
+        blocks = part_for_id(docs, self.blocks)
+        replies = self.post.send(Letters.of(shard, blocks, docs, starts, ends - starts))
         if self.folder is None:
             return replies
-        paths = [np.frombuffer(self._save(level).encode(), np.uint8) for level in family.levels]
-        return pa.concat_tables([replies, parcels(_SAVED_LEVELS, [(shard, paths)])])
+        listing = Letters.of(_SAVED_LEVELS, np.array([shard]))
+        for level in family.levels:
+            path = np.frombuffer(self._save(level).encode(), np.uint8)
+            listing = listing.with_field(path, np.array([len(path)]))
+        return pa.concat_tables([replies, parcels(listing, listing.receivers)])
 
     def _load(self, path: str) -> Level:
         with open_file(*path.rsplit("/", 1)) as source:
@@ -214,6 +211,7 @@ def remove_repeats(
     shards: int | None = None,
     block_bytes: int = 8 << 20,
     batch_suffixes: int = 1 << 15,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove each byte in a string of ``length`` bytes that also starts earlier in the corpus.
 
@@ -252,12 +250,13 @@ def remove_repeats(
             raise FileExistsError(f"{save_to} exists already")
         make_folder(spark, save_to)
 
-    search = _Search(length, shards, common, count, batch_suffixes, save_to)
+    post = Post(max(count, shards), fan_out)
+    search = _Search(length, shards, common, count, batch_suffixes, save_to, post)
     sent = by_part(blocks(), count).applyInArrow(lambda block: search.index_block(block), PARCELS)
     lists_levels = F.col("sender") == _SAVED_LEVELS
     if earlier is not None:
         sent = sent.unionByName(spark.read.parquet(f"{earlier}/shards").where(lists_levels))
-    spans = by_part(sent, shards).applyInArrow(lambda got: search.scan_shard(got), PARCELS)
+    spans = post.delivered(sent, shards).applyInArrow(lambda got: search.scan_shard(got), PARCELS)
     if save_to is not None:
         spans = write_and_read(spans, f"{save_to}/shards").where(~lists_levels)
         last_id = docs.agg(F.greatest(F.max(doc_id), F.lit(last_id))).first()[0]
@@ -268,5 +267,6 @@ def remove_repeats(
         blocks(),
         "text string, kept_bytes binary, n_bytes long, spans array<struct<start: long, end: long>>",
     )
-    cut = by_part(blocks(), count).cogroup(by_part(spans, count)).applyInArrow(_rewrite, schema)
+    together = by_part(blocks(), count).cogroup(post.delivered(spans, count))
+    cut = together.applyInArrow(_rewrite, schema)
     return unkeyed(cut, **{name: F.col(name) for name in schema.names[1:]})
