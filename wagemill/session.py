@@ -21,6 +21,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Jobs and streams repeat many small plans; by default only 100 classes stay compiled.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # No split is smaller than this. Bodies compress so well that 4 MB take seconds to decode.
+        "spark.sql.files.openCostInBytes": "512k",
     }
     builder = SparkSession.builder.appName("wagemill").config(map={**defaults, **(settings or {})})
     return configured(builder.getOrCreate())
