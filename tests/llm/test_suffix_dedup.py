@@ -73,14 +73,13 @@ def test_a_family_finds_all_repeats_in_any_order_of_batches(chance, length, vari
     assert marks == list(marks_of(texts, length))
 
 
-def test_deliveries_against_a_saved_index_equal_one_run(documents, tmp_path):
+@pytest.mark.parametrize("fan_out", [2, 100])
+def test_deliveries_against_a_saved_index_equal_one_run(documents, tmp_path, fan_out):
     rows = list(enumerate(patchwork(random.Random(2), 90)))
-    found, earlier = [], None
+    found, earlier, sizes = [], None, {"batch_suffixes": 20, "fan_out": fan_out}
     for number, delivery in enumerate((rows[:70], rows[70:72], rows[72:])):
         folder = str(tmp_path / f"index-{number}")
-        cut = remove_repeats(
-            documents(delivery), 40, earlier=earlier, save_to=folder, batch_suffixes=20
-        )
+        cut = remove_repeats(documents(delivery), 40, earlier=earlier, save_to=folder, **sizes)
         found += cut.select("doc_id", "n_bytes", "spans", "kept_bytes").collect()
         earlier = folder
     assert sorted(map(tuple, found)) == list(brute_force(rows, 40))

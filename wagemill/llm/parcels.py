@@ -182,12 +182,16 @@ class Post:
         reach = base**hop
         return parcels(letters, letters.senders // reach * reach + letters.receivers % reach)
 
-    def delivered(self, sent: DataFrame, receivers: int) -> GroupedData:
-        """Parcels from ``send``, grouped by the one of so many parts that they are meant for."""
+    def forwarded(self, sent: DataFrame) -> DataFrame:
+        """Parcels from ``send``, regrouped until each one's next stop is its letters' receiver."""
 
         def forward(hop: int) -> Callable[[pa.Table], pa.Table]:
             return lambda received: self.send(gathered(received), hop)
 
         for hop in range(2, self.hops + 1):
             sent = by_part(sent, self.parts).applyInArrow(forward(hop), PARCELS)
-        return by_part(sent, receivers)
+        return sent
+
+    def delivered(self, sent: DataFrame, receivers: int) -> GroupedData:
+        """Parcels from ``send``, grouped by the one of so many parts that they are meant for."""
+        return by_part(self.forwarded(sent), receivers)

@@ -253,10 +253,11 @@ def remove_repeats(
     post = Post(max(count, shards), fan_out)
     search = _Search(length, shards, common, count, batch_suffixes, save_to, post)
     sent = by_part(blocks(), count).applyInArrow(lambda block: search.index_block(block), PARCELS)
+    sent = post.forwarded(sent)
     lists_levels = F.col("sender") == _SAVED_LEVELS
     if earlier is not None:
         sent = sent.unionByName(spark.read.parquet(f"{earlier}/shards").where(lists_levels))
-    spans = post.delivered(sent, shards).applyInArrow(lambda got: search.scan_shard(got), PARCELS)
+    spans = by_part(sent, shards).applyInArrow(lambda got: search.scan_shard(got), PARCELS)
     if save_to is not None:
         spans = write_and_read(spans, f"{save_to}/shards").where(~lists_levels)
         last_id = docs.agg(F.greatest(F.max(doc_id), F.lit(last_id))).first()[0]
