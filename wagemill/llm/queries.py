@@ -6,11 +6,10 @@ They return counts and digests, so that two runs can be compared without keeping
 import hashlib
 import os
 import zlib
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill.folders import work_folder
@@ -23,7 +22,7 @@ from wagemill.llm.neighbour_graph import build_graph
 from wagemill.llm.simhash import near_duplicate_groups
 from wagemill.llm.substring_dedup import remove_repeated_windows
 from wagemill.llm.suffix_dedup import remove_repeats
-from wagemill.llm.token_files import read_token_files, write_token_files
+from wagemill.llm.token_files import map_token_files, write_token_files
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 WORD_TOKENIZER_FILE = "word_bpe_49k.json"
@@ -44,15 +43,23 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return _documents(spark, folder).select("doc_id", "text")
 
 
-def _digest_of_ids(digest: Callable[[np.ndarray], object], kind: str) -> Column:
-    """A digest of each row's ``ids``, taken as little-endian unsigned 32-bit integers."""
+def _id_rows(ids: pa.Array) -> list[np.ndarray]:
+    """Each list of ids as little-endian unsigned 32-bit integers, the form that is digested."""
+    values, lengths = flat(ids)
+    return np.split(values.astype("<u4"), np.cumsum(lengths))[:-1]
 
-    def digests(ids: pa.Array) -> pa.Array:
-        values, lengths = flat(ids)
-        rows = np.split(values.astype("<u4"), np.cumsum(lengths))[:-1]
-        return pa.array([digest(row) for row in rows])
 
-    return F.arrow_udf(digests, kind)("ids")
+def _sha256_of_ids(ids: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(row).hexdigest() for row in _id_rows(ids)], pa.string())
+
+
+def _checksummed(documents: pa.RecordBatch) -> pa.RecordBatch:
+    rows = _id_rows(documents["ids"])
+    return (
+        documents.drop_columns("ids")
+        .append_column("n_tokens", pa.array(map(len, rows), pa.int64()))
+        .append_column("ids_crc32", pa.array(map(zlib.crc32, rows), pa.int64()))
+    )
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,7 +68,7 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return byte_bpe.encode(_texts(spark, folder), vocabulary, and_decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
+        F.arrow_udf(_sha256_of_ids, "string")("ids").alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -71,12 +78,8 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     output = work_folder(spark, "token-files")
     tokenizer = tokenizer_path(WORD_TOKENIZER_FILE)
     write_token_files(_texts(spark, folder), output, tokenizer, END_ID, word_by_word=True)
-    return read_token_files(spark, output).select(
-        "doc_id",
-        "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest_of_ids(zlib.crc32, "long").alias("ids_crc32"),
-    )
+    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
+    return map_token_files(spark, output, _checksummed, schema)
 
 
 def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,7 @@ from wagemill.llm.files import attempt_name, create, open_file
 from wagemill.llm.frames import text_bytes, whole_text
 
 MANIFEST = "shard long, file string, n_sequences long, n_tokens long"
+DOCUMENTS = "doc_id long, start long, ids array<int>"
 
 _BATCH_BYTES = 6 << 20
 _TEXTS_PER_CALL = 2048
@@ -254,12 +255,25 @@ def _documents_in(source: pa.NativeFile, start: int) -> Iterator[pa.RecordBatch]
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document: ``doc_id``, the number of ids before it as ``start``, and ``ids``."""
+    return map_token_files(spark, folder, lambda documents: documents, DOCUMENTS)
+
+
+def map_token_files(
+    spark: SparkSession,
+    folder: str,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to each batch of stored ``DOCUMENTS``, in the task that reads their file.
+
+    Only its results, of the given schema, become Spark rows, so the ids need not be copied out.
+    """
     folder = qualified(spark, folder)
 
     def read_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in chain.from_iterable(batch.to_pylist() for batch in batches):
             with open_file(folder, shard["file"]) as source:
-                yield from _documents_in(source, shard["start"])
+                yield from map(function, _documents_in(source, shard["start"]))
 
     manifest = spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
     files_in_order = Window.orderBy("shard")
@@ -270,5 +284,5 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             (F.sum("n_tokens").over(files_in_order) - F.col("n_tokens")).alias("start"),
         )
         .repartitionById(max(manifest.count(), 1), "task")
-        .mapInArrow(read_shards, "doc_id long, start long, ids array<int>")
+        .mapInArrow(read_shards, schema)
     )
