@@ -1,5 +1,7 @@
 """Graph search finds nearly all true neighbours, with exact scores and a fixed order of ties."""
 
+import logging
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from wagemill.llm.graph_search import search
 from wagemill.llm.neighbour_graph import build_graph
+from wagemill.llm.recall import RecallAudit
 from wagemill.session import small_table
 
 
@@ -39,6 +42,20 @@ def test_recall_with_a_third_of_the_rows_as_copies_and_queries_from_outside(embe
     assert all(found[pair] == pytest.approx(true[pair], rel=1e-12) for pair in found.keys() & true)
 
 
+def test_beams_that_are_too_narrow_widen_until_the_measured_recall_is_met(embeddings, caplog):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(900, 24)).astype("f4").tolist()))
+    graph = build_graph(embeddings(rows), degree=12, settled_share=0.5)
+    with caplog.at_level(logging.INFO, "wagemill.llm.graph_search"):
+        found = search(graph, embeddings(rows[::10]), k=10, width=11, min_recall=0.95)
+    measured = [r.args[1] for r in caplog.records if r.name == "wagemill.llm.graph_search"]
+    true = {(query, vec_id) for query, _, vec_id, _ in brute_force(rows, rows[::10], 10)}
+    recall = len({(r.query_id, r.vec_id) for r in found.collect()} & true) / len(true)
+    assert measured[0] < 0.95 <= recall == pytest.approx(measured[-1])
+
+    queries = graph.rows.withColumnRenamed("vec_id", "query_id")
+    assert len(RecallAudit.of(graph, queries, k=10, sample=7).truth) == 7
+
+
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(embeddings):
     usable = [(0, [1.0, 0.0]), (-5, [1.0, 0.0]), (7, [1.0, 9.0]), (20, [-2.0, 2.0**100])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]

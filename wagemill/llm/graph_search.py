@@ -2,10 +2,11 @@
 
 Each query keeps a beam of the best nodes it has met. In one hop, the beam's new nodes are joined to
 their neighbours, the parts that hold those score them, and the better ones enter the beam. A query
-is done when a hop brings nothing new into the front of its beam. Nothing is broadcast, and no task
-holds more than a part of the graph.
+is done when a hop brings nothing new into the front of its beam. No task holds more than a part of
+the graph. Beams are widened until the measured recall is high enough.
 """
 
+import logging
 from collections.abc import Iterator
 from functools import reduce
 
@@ -18,6 +19,10 @@ from wagemill.folders import materialized
 from wagemill.llm.arrays import flat, lists_of, offsets_of, run_heads, slabs
 from wagemill.llm.blocks import by_part, part_for_id
 from wagemill.llm.neighbour_graph import NeighbourGraph, by_node, matrix, usable_vectors
+from wagemill.llm.recall import RecallAudit
+from wagemill.session import concurrently
+
+logger = logging.getLogger(__name__)
 
 _CANDIDATES_AT_ONCE = 1 << 12
 _ROUTED_AT_ONCE = 1 << 20
@@ -111,6 +116,12 @@ def _first_beams(probes: DataFrame, graph: NeighbourGraph, width: int) -> DataFr
     return _best(_scored(asked, graph, entries=4 * width), width)
 
 
+def _marked(beams: DataFrame, fresh: bool) -> DataFrame:
+    """The beams with all their nodes still to be visited, or with none."""
+    items = F.transform("beam", lambda item: item.withField("fresh", F.lit(fresh)))
+    return beams.select("query", items.alias("beam"))
+
+
 def _hop(beams: DataFrame, probes: DataFrame, graph: NeighbourGraph, width: int) -> DataFrame:
     """Visit the neighbours of the fresh nodes of each beam."""
     fresh = F.filter("beam", lambda item: item["fresh"])["node"]
@@ -127,31 +138,25 @@ def _hop(beams: DataFrame, probes: DataFrame, graph: NeighbourGraph, width: int)
         .join(probes, "query")
         .select("query", "vector", floor.alias("floor"), candidates.alias("candidates"))
     )
-    visited = F.transform("beam", lambda item: item.withField("fresh", F.lit(False)))
     found = _scored(_routed(asked, graph.parts), graph)
-    return _best(beams.select("query", visited.alias("beam")).union(found), width)
-
+    return _best(_marked(beams, fresh=False).union(found), width)
 
-def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, width: int = 128) -> DataFrame:
-    """The ``k`` rows found nearest to each query, by the largest inner product.
 
-    Queries are the ``usable_vectors`` among rows of ``vec_id`` and ``embedding``, indexed or not.
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. The row with the
-    query's own id is left out, ties go to the smaller id, and a query gets fewer rows only if
-    fewer can be reached. A wider beam finds more of the true neighbours and takes longer.
-    """
-    if not 0 < k < width:
-        raise ValueError("k must be positive and less than the width of the beam")
-    queries = usable_vectors(queries).withColumnRenamed("vec_id", "query_id")
-    probes = materialized(queries.groupBy("vector").agg(F.min("query_id").alias("query")), "probes")
-
-    front = F.slice("beam", 1, k + 1)
-    moving = F.exists(front, lambda item: item["fresh"])
-    hops = [_first_beams(probes, graph, width)]
+def _settled(
+    beams: DataFrame, probes: DataFrame, graph: NeighbourGraph, width: int, front: int
+) -> DataFrame:
+    """Hop until no beam has a fresh node among its ``front`` best."""
+    moving = F.exists(F.slice("beam", 1, front), lambda item: item["fresh"])
+    hops = [beams]
     while not (active := hops[-1].where(moving)).isEmpty():
         hops.append(_hop(active, probes, graph, width))
-    settled = reduce(DataFrame.union, hops).where(~moving)
+    return reduce(DataFrame.union, hops).where(~moving)
+
 
+def _ranked(
+    beams: DataFrame, queries: DataFrame, probes: DataFrame, graph: NeighbourGraph, k: int
+) -> DataFrame:
+    """Turn the best nodes of each beam into the ``k`` nearest rows of the queries that share it."""
     # Of equal vectors, only those with the least ids can be among any query's nearest.
     equal = Window.partitionBy("vector").orderBy("vec_id")
     rows = (
@@ -161,7 +166,7 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, width: int =
         .withColumnRenamed("vector", "found")
     )
     found = (
-        settled.select("query", F.explode(front["node"]).alias("node"))
+        beams.select("query", F.explode(F.slice("beam", 1, k + 1)["node"]).alias("node"))
         .join(rows, "node")
         .join(probes, "query")
         .select("query", "vec_id", inner_product("vector", "found").alias("score"))
@@ -175,3 +180,48 @@ def search(graph: NeighbourGraph, queries: DataFrame, k: int = 20, width: int =
         .select("query_id", F.row_number().over(nearest).alias("rank"), "vec_id", "score")
         .where(F.col("rank") <= k)
     )
+
+
+def search(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int = 20,
+    width: int = 128,
+    min_recall: float = 0.9,
+    audited_queries: int = 512,
+) -> DataFrame:
+    """The ``k`` rows found nearest to each query, by the largest inner product.
+
+    Queries are the ``usable_vectors`` among rows of ``vec_id`` and ``embedding``, indexed or not.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score``. The row with the
+    query's own id is left out, ties go to the smaller id, and a query gets fewer rows only if
+    fewer can be reached.
+
+    A larger graph needs a wider beam for the same recall. So recall is measured against brute force
+    on up to ``audited_queries`` queries, and is logged. Until it is safely at ``min_recall``, all
+    queries go on from where they stopped with beams twice as wide. If even beams that could hold
+    the whole graph fall short, the graph is in pieces; the rows found come with a warning.
+    """
+    if not 0 < k < width:
+        raise ValueError("k must be positive and less than the width of the beam")
+    if not 0 <= min_recall <= 1 or audited_queries < 1:
+        raise ValueError("the recall must be from 0 to 1, and be measured on at least one query")
+    queries = usable_vectors(queries).withColumnRenamed("vec_id", "query_id")
+    probes = materialized(queries.groupBy("vector").agg(F.min("query_id").alias("query")), "probes")
+    audit, beams = concurrently(
+        queries.sparkSession,
+        lambda: RecallAudit.of(graph, queries, k, audited_queries),
+        lambda: _first_beams(probes, graph, width),
+    )
+    front = k + 1
+    while True:
+        beams = _settled(beams, probes, graph, width, front)
+        found = _ranked(beams, queries, probes, graph, k)
+        recall = audit.recall(found)
+        logger.info("Recall with beams of %d: %.3f, standard error %.3f", width, *recall)
+        if max(recall.lower_bound, 0) >= min_recall:
+            return found
+        if front >= graph.size:
+            logger.warning("Recall stays at %.3f; build a graph of a higher degree", recall.mean)
+            return found
+        beams, width, front = _marked(beams, fresh=True), 2 * width, 2 * front

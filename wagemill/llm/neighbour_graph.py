@@ -159,11 +159,12 @@ class NeighbourGraph:
     """An index of vectors.
 
     ``rows`` has every indexed ``vec_id`` and ``vector``. ``nodes`` has each distinct ``vector``,
-    its least id as ``node``, and its ``neighbours`` in both directions.
+    its least id as ``node``, and its ``neighbours`` in both directions. There are ``size`` nodes.
     """
 
     rows: DataFrame
     nodes: DataFrame
+    size: int
     dimensions: int
     parts: int
 
@@ -228,4 +229,4 @@ def build_graph(
     both_ways = F.array_union("neighbours", F.coalesce("members", "neighbours"))
     nodes = graph.join(_admirers(graph, degree), F.col("node") == F.col("centre"), "left")
     nodes = nodes.select("node", "vector", both_ways.alias("neighbours"))
-    return NeighbourGraph(rows, materialized(nodes, "search-graph"), width, parts)
+    return NeighbourGraph(rows, materialized(nodes, "search-graph"), count, width, parts)
