@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from wagemill.llm.graph_search import search
 from wagemill.llm.neighbour_graph import build_graph
-from wagemill.llm.recall import RecallAudit
+from wagemill.llm.recall import recall_of_scores
 from wagemill.session import small_table
 
 
@@ -52,8 +52,19 @@ def test_beams_that_are_too_narrow_widen_until_the_measured_recall_is_met(embedd
     recall = len({(r.query_id, r.vec_id) for r in found.collect()} & true) / len(true)
     assert measured[0] < 0.95 <= recall == pytest.approx(measured[-1])
 
-    queries = graph.rows.withColumnRenamed("vec_id", "query_id")
-    assert len(RecallAudit.of(graph, queries, k=10, sample=7).truth) == 7
+
+@pytest.mark.parametrize(
+    ("found", "true", "expected"),
+    [
+        ([9, 5, 5, 5], [9, 5, 5, 5 + 1e-12], 1),
+        ([5, 5, 5, 5], [9, 8, 5, 5], 0.5),
+        ([9, 7, 6, -1], [9, 8, 7, 6], 0.75),
+        ([8, -np.inf, -np.inf], [9, 8, -np.inf], 0.5),
+        ([-np.inf], [-np.inf], 1),
+    ],
+)
+def test_ties_stand_in_only_for_each_other_and_empty_ranks_do_not_count(found, true, expected):
+    assert recall_of_scores(np.array([found], float), np.array([true], float)).mean == expected
 
 
 def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(embeddings):

@@ -19,8 +19,7 @@ from wagemill.folders import materialized
 from wagemill.llm.arrays import flat, lists_of, offsets_of, run_heads, slabs
 from wagemill.llm.blocks import by_part, part_for_id
 from wagemill.llm.neighbour_graph import NeighbourGraph, by_node, matrix, usable_vectors
-from wagemill.llm.recall import RecallAudit
-from wagemill.session import concurrently
+from wagemill.llm.recall import measure_recall
 
 logger = logging.getLogger(__name__)
 
@@ -208,18 +207,13 @@ def search(
         raise ValueError("the recall must be from 0 to 1, and be measured on at least one query")
     queries = usable_vectors(queries).withColumnRenamed("vec_id", "query_id")
     probes = materialized(queries.groupBy("vector").agg(F.min("query_id").alias("query")), "probes")
-    audit, beams = concurrently(
-        queries.sparkSession,
-        lambda: RecallAudit.of(graph, queries, k, audited_queries),
-        lambda: _first_beams(probes, graph, width),
-    )
-    front = k + 1
+    beams, front = _first_beams(probes, graph, width), k + 1
     while True:
         beams = _settled(beams, probes, graph, width, front)
         found = _ranked(beams, queries, probes, graph, k)
-        recall = audit.recall(found)
+        recall = measure_recall(graph, queries, found, k, audited_queries)
         logger.info("Recall with beams of %d: %.3f, standard error %.3f", width, *recall)
-        if max(recall.lower_bound, 0) >= min_recall:
+        if recall.lower_bound >= min_recall:
             return found
         if front >= graph.size:
             logger.warning("Recall stays at %.3f; build a graph of a higher degree", recall.mean)

@@ -1,12 +1,12 @@
 """The recall of a nearest-neighbour search, measured against brute force on some of its queries.
 
 The sampled queries are bounded in number and travel with the tasks. They are compared with all
-indexed rows, block by block, and each task returns only its best scores per query.
+indexed rows, block by block. A task returns only scores that beat the last row which the search
+found, so what is shuffled does not grow with the number of tasks.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wagemill.llm.neighbour_graph import NeighbourGraph, matrix
 
 _ROWS_AT_ONCE = 2048
-# Sums of the same products differ by about this share when they are added in another order.
+# Sums of the same products differ by less than this share when they are added in another order.
 _ROUNDING = 1e-9
 
 
@@ -29,11 +29,17 @@ class Recall(NamedTuple):
     @property
     def lower_bound(self) -> float:
         """What all queries reach, unless the sample is off by over three standard errors."""
-        return self.mean - 3 * self.error
+        return max(self.mean - 3 * self.error, 0)
 
 
-def _best_scores(graph: NeighbourGraph, queries: pa.Table, k: int) -> DataFrame:
-    """For each ``query_id``, a row per ``score`` among the ``k`` highest with any other row."""
+def _slack(scores: np.ndarray) -> np.ndarray:
+    return _ROUNDING * np.abs(np.nan_to_num(scores, neginf=0))
+
+
+def _better_scores(
+    graph: NeighbourGraph, queries: pa.Table, floors: np.ndarray, k: int
+) -> DataFrame:
+    """Each query's ``k`` highest scores with other rows, as far as they are above its floor."""
     ids, dimensions = queries["query_id"].to_numpy(), graph.dimensions
     probes = matrix(queries["vector"], dimensions).astype(np.float64)
 
@@ -45,7 +51,7 @@ def _best_scores(graph: NeighbourGraph, queries: pa.Table, k: int) -> DataFrame:
                 scores = probes @ matrix(block["vector"], dimensions).T
                 scores[ids[:, None] == block["vec_id"].to_numpy()] = -np.inf
                 best = np.partition(np.hstack([best, scores]), -k, axis=1)[:, -k:]
-        query, place = np.nonzero(best > -np.inf)
+        query, place = np.nonzero(best > floors + _slack(floors))
         yield pa.record_batch({"query_id": ids[query], "score": best[query, place]})
 
     scores = graph.rows.mapInArrow(compare_partition, "query_id long, score double")
@@ -53,30 +59,42 @@ def _best_scores(graph: NeighbourGraph, queries: pa.Table, k: int) -> DataFrame:
     return scores.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-@dataclass(frozen=True)
-class RecallAudit:
-    """For each sampled query that has neighbours: how many it has, and the score of the last."""
-
-    truth: dict[int, tuple[int, float]]
-
-    @classmethod
-    def of(cls, graph: NeighbourGraph, queries: DataFrame, k: int, sample: int) -> Self:
-        """Draw ``sample`` rows of ``query_id`` and ``vector`` by a hash, and search exactly."""
-        drawn = queries.orderBy(F.xxhash64("query_id"), "query_id").limit(sample).toArrow()
-        bars = _best_scores(graph, drawn, k).groupBy("query_id").agg(F.count("*"), F.min("score"))
-        return cls({query_id: (count, bar) for query_id, count, bar in bars.collect()})
-
-    def recall(self, found: DataFrame) -> Recall:
-        """Judge a search's rows. One that ties with the last true neighbour is as good as it.
-
-        With nothing to find, the recall is 1.
-        """
-        if not self.truth:
-            return Recall(1.0, 0.0)
-        hits = dict.fromkeys(self.truth, 0)
-        sampled = found.where(f"query_id IN ({', '.join(map(str, hits))})")
-        for query_id, score in sampled.select("query_id", "score").collect():
-            _, bar = self.truth[query_id]
-            hits[query_id] += score >= bar - _ROUNDING * abs(bar)
-        shares = np.array([hits[query_id] / count for query_id, (count, _) in self.truth.items()])
-        return Recall(float(shares.mean()), float(shares.std() / np.sqrt(len(shares))))
+def _score_matrix(ranked: DataFrame, ids: np.ndarray, k: int) -> np.ndarray:
+    """The scores of the queries with these sorted ids, by rank. An empty rank is minus infinity."""
+    wanted = ranked.where(f"query_id IN ({', '.join(map(str, ids))})")
+    query_ids, ranks, scores = wanted.select("query_id", "rank", "score").toArrow().columns
+    filled = np.full((len(ids), k), -np.inf)
+    filled[np.searchsorted(ids, query_ids.to_numpy()), ranks.to_numpy() - 1] = scores.to_numpy()
+    return filled
+
+
+def recall_of_scores(found: np.ndarray, true: np.ndarray) -> Recall:
+    """Compare the scores found with the true ones: a row per query, from the highest down.
+
+    Rows that tie with the last true neighbour stand in for each other, but for no better row.
+    Queries without any neighbour do not count, and with nothing to find the recall is 1.
+    """
+    last = true[:, -1:]
+    low, high = last - _slack(last), last + _slack(last)
+    ties = [((scores >= low) & (scores <= high)).sum(axis=1) for scores in (found, true)]
+    hits = (found > high).sum(axis=1) + np.minimum(*ties) * np.isfinite(true[:, -1])
+    wanted = np.isfinite(true).sum(axis=1)
+    if not wanted.any():
+        return Recall(1.0, 0.0)
+    shares = hits[wanted > 0] / wanted[wanted > 0]
+    return Recall(float(shares.mean()), float(shares.std() / np.sqrt(len(shares))))
+
+
+def measure_recall(
+    graph: NeighbourGraph, queries: DataFrame, found: DataFrame, k: int, sample: int
+) -> Recall:
+    """The recall of the rows ``found``, on ``sample`` of the ``query_id`` and ``vector`` rows."""
+    drawn = queries.orderBy(F.xxhash64("query_id"), "query_id").limit(sample).toArrow()
+    if not len(drawn):
+        return Recall(1.0, 0.0)
+    drawn = drawn.sort_by("query_id")
+    ids = drawn["query_id"].to_numpy()
+    reported = _score_matrix(found, ids, k)
+    floors = reported[:, -1:]
+    better = _score_matrix(_better_scores(graph, drawn, floors, k), ids, k)
+    return recall_of_scores(reported, np.maximum(better, floors))
