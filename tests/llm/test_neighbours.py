@@ -1,14 +1,18 @@
 """Graph search finds nearly all true neighbours, with exact scores and a fixed order of ties."""
 
 import logging
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wagemill.llm.graph_search import search
-from wagemill.llm.neighbour_graph import build_graph
+from wagemill.llm.arrays import lists_of
+from wagemill.llm.blocks import stream_past_parts
+from wagemill.llm.graph_search import _score_part, search
+from wagemill.llm.neighbour_graph import _adopt, build_graph
 from wagemill.llm.recall import recall_of_scores
 from wagemill.session import small_table
 
@@ -80,3 +84,55 @@ def test_unusable_rows_take_no_part_and_ties_go_to_the_smaller_id(embeddings):
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_without_candidates_nothing_is_found(embeddings, rows):
     assert search(build_graph(embeddings(rows)), embeddings([(0, [1.0])])).count() == 0
+
+
+def as_lists(rows):
+    return lists_of(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1])
+
+
+@pytest.fixture
+def peak_megabytes():
+    tracemalloc.start()
+    yield lambda: tracemalloc.get_traced_memory()[1] / 2**20
+    tracemalloc.stop()
+
+
+def test_a_part_meets_all_its_visitors_but_never_all_at_once(spark):
+    def tally(held, passing):
+        sizes = [len(batch) for batch in passing]
+        counts = {"held": len(held), "met": sum(sizes), "most": max(sizes, default=0)}
+        yield pa.RecordBatch.from_pylist([counts])
+
+    held = spark.range(36_001).selectExpr("id", "int(id % 3) AS part")
+    passing = spark.range(50_000).selectExpr("string(id) AS name", "int(id % 2) AS part")
+    found = stream_past_parts(held, passing, 2, tally, "held long, met long, most long").collect()
+    assert sorted(row[:2] for row in found) == [(12_000, 0), (12_000, 25_000), (12_001, 25_000)]
+    assert max(row.most for row in found) <= 10_000
+
+
+def test_scoring_takes_no_more_memory_for_more_queries(peak_megabytes):
+    held = pa.table({"node": np.arange(500), "vector": as_lists(np.arange(500.0)[:, None])})
+    queries = pa.record_batch(
+        {
+            "query": np.arange(2000),
+            "vector": as_lists(np.ones((2000, 1))),
+            "floor": np.full(2000, 497.0),
+            "candidates": as_lists(np.tile(np.arange(500), (2000, 1))),
+        }
+    )
+    found = sum(len(batch["beam"].flatten()) for batch in _score_part(held, [queries] * 8, 1, 0))
+    assert found == 8 * 2000 * 2
+    assert peak_megabytes() < 50
+
+
+def test_a_flood_of_proposals_is_cut_down_as_it_arrives(peak_megabytes):
+    def lists(neighbours):
+        rows = np.tile(neighbours, (100, 1))
+        return {"node": np.arange(100), "neighbours": as_lists(rows), "scores": as_lists(rows / 2)}
+
+    graph = pa.table({**lists([10**6, 19_999, 7]), "vector": as_lists(np.ones((100, 1)))})
+    proposals = (pa.record_batch(lists(np.arange(first, 20_000, 20))) for first in range(20))
+    (adopted,) = _adopt(graph, proposals, degree=4)
+    assert adopted["neighbours"].to_pylist() == [[10**6, 19_999, 19_998, 19_997]] * 100
+    assert adopted["gained"].to_pylist() == [2] * 100
+    assert peak_megabytes() < 50

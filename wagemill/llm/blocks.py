@@ -4,25 +4,73 @@ A part of the documents is a *block*. Which documents it holds follows from thei
 a task that runs again after a failure sees the same block, and gives the same answers.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain, groupby, pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from wagemill.llm.arrays import run_heads
 from wagemill.llm.frames import columns_except
 
 _TASKS_PER_SHUFFLE_PARTITION = 16
 
 
+def _dealt(rows: DataFrame, parts: int, part: Column) -> DataFrame:
+    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(parts, _TASKS_PER_SHUFFLE_PARTITION * shuffle_partitions), part)
+
+
 def by_part(rows: DataFrame, parts: int) -> GroupedData:
     """Group rows by their ``part`` number, and deal the parts evenly to tasks.
 
     The number of parts grows with the data, but that of tasks only as far as the cluster's size.
     """
-    shuffle_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(parts, _TASKS_PER_SHUFFLE_PARTITION * shuffle_partitions)
-    return rows.repartitionById(tasks, "part").groupBy("part")
+    return _dealt(rows, parts, F.col("part")).groupBy("part")
+
+
+def stream_past_parts(
+    held: DataFrame,
+    passing: DataFrame,
+    parts: int,
+    work: Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Give ``work`` each ``part`` of the ``held`` rows whole, and its ``passing`` rows in batches.
+
+    A cogroup would load both sides whole, in the JVM and again in Python, outside the memory that
+    Spark can spill. Parts that hold nothing are left out, and null lists arrive as empty ones.
+    """
+    names = [rows.drop("part").columns for rows in (held, passing)]
+
+    def turns_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            turns = batch["turn"].to_numpy()
+            for start, end in pairwise([*np.flatnonzero(run_heads(turns)).tolist(), len(turns)]):
+                yield turns[start], batch[start:end].select(names[turns[start] % 2])
+
+    def work_on_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, own in groupby(turns_of(batches), lambda run: run[0] // 2):
+            kept, rest = [], ()
+            for turn, batch in own:
+                if turn % 2:
+                    rest = chain([batch], (later for _, later in own))
+                    break
+                kept.append(batch)
+            if kept:
+                yield from work(pa.Table.from_batches(kept), rest)
+
+    first = held.withColumn("turn", F.col("part") * 2)
+    then = passing.withColumn("turn", F.col("part") * 2 + 1)
+    both = first.unionByName(then, allowMissingColumns=True).drop("part")
+    in_turn = _dealt(both, parts, F.shiftright("turn", 1)).sortWithinPartitions("turn")
+    # Converting a long run of null lists to Arrow takes far longer than one of empty lists.
+    lists = [column.name for column in both.schema if isinstance(column.dataType, ArrayType)]
+    filled = in_turn.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    return filled.mapInArrow(work_on_parts, schema)
 
 
 def part_for_id(ids: Column | np.ndarray, parts: int) -> Column | np.ndarray:

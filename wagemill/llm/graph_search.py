@@ -3,12 +3,12 @@
 Each query keeps a beam of the best nodes it has met. In one hop, the beam's new nodes are joined to
 their neighbours, the parts that hold those score them, and the better ones enter the beam. A query
 is done when a hop brings nothing new into the front of its beam. No task holds more than a part of
-the graph. Beams are widened until the measured recall is high enough.
+the graph and a batch of the queries. Beams are widened until the measured recall is high enough.
 """
 
 import logging
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 
 from wagemill.folders import materialized
 from wagemill.llm.arrays import flat, lists_of, offsets_of, run_heads, slabs
-from wagemill.llm.blocks import by_part, part_for_id
-from wagemill.llm.neighbour_graph import NeighbourGraph, by_node, matrix, usable_vectors
+from wagemill.llm.blocks import part_for_id, stream_past_parts
+from wagemill.llm.neighbour_graph import NeighbourGraph, matrix, usable_vectors, with_home
 from wagemill.llm.recall import measure_recall
 
 logger = logging.getLogger(__name__)
 
 _CANDIDATES_AT_ONCE = 1 << 12
-_ROUTED_AT_ONCE = 1 << 20
+_VALUES_AT_ONCE = 1 << 19
 
 
 def inner_product(left: Column | str, right: Column | str) -> Column:
@@ -38,7 +38,9 @@ def _routed(asked: DataFrame, parts: int) -> DataFrame:
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for some in slabs(flat(batch["candidates"])[1], _ROUTED_AT_ONCE):
+            counts, lengths = flat(batch["candidates"])[1], flat(batch["vector"])[1]
+            copied = np.minimum(counts, parts, dtype=np.int64) * lengths
+            for some in slabs(counts + copied, _VALUES_AT_ONCE):
                 nodes, sizes = flat(batch["candidates"][some])
                 routes = np.repeat(np.arange(len(sizes)), sizes) * parts + part_for_id(nodes, parts)
                 order = np.argsort(routes, kind="stable")
@@ -53,16 +55,18 @@ def _routed(asked: DataFrame, parts: int) -> DataFrame:
     return asked.mapInArrow(route, f"{carried}, candidates array<long>, part int")
 
 
-def _scored(asked: DataFrame, graph: NeighbourGraph, entries: int = 0) -> DataFrame:
-    """Score each query's candidates, and some ``entries`` of the part, where the vectors lie.
-
-    Those that beat the query's ``floor`` come back as ``beam`` items.
-    """
-    dimensions = graph.dimensions
-
-    def score_part(queries: pa.Table, held: pa.Table) -> pa.Table:
-        held = held.sort_by("node")
-        nodes, vectors = held["node"].to_numpy(), matrix(held["vector"], dimensions)
+def _score_part(
+    held: pa.Table, asked: Iterable[pa.RecordBatch], dimensions: int, entries: int
+) -> Iterator[pa.RecordBatch]:
+    """Score the candidates that one part holds, for some queries at a time."""
+    held = held.sort_by("node")
+    nodes, vectors = held["node"].to_numpy(), matrix(held["vector"], dimensions)
+    bounded = (
+        batch[some]
+        for batch in asked
+        for some in slabs(flat(batch["candidates"])[1] + entries + dimensions, _VALUES_AT_ONCE)
+    )
+    for queries in bounded:
         probes = matrix(queries["vector"], dimensions).astype(np.float64)
         candidates, sizes = flat(queries["candidates"])
         rows, places = np.repeat(np.arange(len(sizes)), sizes), np.searchsorted(nodes, candidates)
@@ -78,12 +82,19 @@ def _scored(asked: DataFrame, graph: NeighbourGraph, entries: int = 0) -> DataFr
             [-scores[better], nodes[places[better]], better[better]], ["cost", "node", "fresh"]
         )
         counts = np.bincount(rows[better], minlength=len(sizes))
-        found = pa.table({"query": queries["query"], "beam": lists_of(items, offsets_of(counts))})
-        return found.filter(counts > 0)
+        beams = lists_of(items, offsets_of(counts))
+        yield pa.record_batch({"query": queries["query"], "beam": beams}).filter(counts > 0)
 
-    held = by_node(graph.nodes.select("node", "vector"), "node", graph.parts)
+
+def _scored(asked: DataFrame, graph: NeighbourGraph, entries: int = 0) -> DataFrame:
+    """Score each query's candidates, and some ``entries`` of the part, where the vectors lie.
+
+    Those that beat the query's ``floor`` come back as ``beam`` items.
+    """
+    held = with_home(graph.nodes.select("node", "vector"), graph.parts)
+    score = partial(_score_part, dimensions=graph.dimensions, entries=entries)
     schema = "query long, beam array<struct<cost: double, node: long, fresh: boolean>>"
-    return by_part(asked, graph.parts).cogroup(held).applyInArrow(score_part, schema)
+    return stream_past_parts(held, asked, graph.parts, score, schema)
 
 
 def _best(items: DataFrame, width: int) -> DataFrame:

@@ -6,23 +6,29 @@ members of a circle are compared, and each keeps the best that it has met. Circl
 size however many nodes point at a hub, and equal vectors are one node.
 
 Nodes are dealt into parts of bounded size. A part receives each vector that its circles need once,
-and sends each node at most one list of proposals.
+and sends each node at most one list of proposals. Vectors and proposals arrive in batches, so a
+task holds one copy of the former, and only the best of the latter.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagemill.folders import materialized
 from wagemill.llm.arrays import flat, lists_of, one_array, ranges, run_heads
-from wagemill.llm.blocks import by_part, part_for_id
+from wagemill.llm.blocks import part_for_id, stream_past_parts
 
 _PART_VALUES = 600_000
 _CIRCLES_AT_ONCE = 64
 _PROPOSALS_PER_CIRCLE = 4
+_PAIRS_AT_ONCE = 1 << 18
+
+# Owners, the nodes that they have met, and the scores between them.
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -59,20 +65,41 @@ def _distinct_pairs(owners: np.ndarray, others: np.ndarray) -> np.ndarray:
     return np.unique(owners.astype(np.int64) << 32 | others, return_index=True)[1]
 
 
-def _compare_circles(
-    circles: pa.Table, members: pa.Table, width: int, degree: int, per_circle: int
-) -> pa.Table:
-    """Propose to each member the best it meets in these circles, if they beat its ``floor``."""
-    members = members.sort_by("node")
-    nodes, floors = members["node"].to_numpy(), members["floor"].to_numpy()
-    vectors = matrix(members["vector"], width)
+def _best_pairs(pairs: Iterable[Pairs], count: int) -> Pairs:
+    """Each owner's ``count`` best distinct pairs, by owner and from the highest score down."""
+    owners, others, scores = map(np.concatenate, zip(*pairs))
+    once = _distinct_pairs(owners, np.unique(others, return_inverse=True)[1])
+    chosen = once[best_per_owner(owners[once], scores[once], count)]
+    return owners[chosen], others[chosen], scores[chosen]
+
+
+def _seating(circles: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The members in order, and a row per circle of its places among them, padded with -1."""
     listed, sizes = flat(circles["members"])
     centres = np.repeat(np.unique(circles["centre"].to_numpy(), return_inverse=True)[1], sizes)
-    listed = np.searchsorted(nodes, listed)
+    nodes, listed = np.unique(listed, return_inverse=True)
     once = _distinct_pairs(centres, listed)
     sizes = np.bincount(centres[once])
     seats = np.full((len(sizes), sizes.max()), -1, np.int32)
     seats[centres[once], ranges(0, sizes)] = listed[once]
+    return nodes, seats
+
+
+def _meetings(
+    nodes: np.ndarray,
+    seats: np.ndarray,
+    members: Iterable[pa.RecordBatch],
+    width: int,
+    per_circle: int,
+) -> list[Pairs]:
+    """The best that each member meets in each of its circles, if they beat its ``floor``."""
+    vectors, floors = None, np.empty(len(nodes))
+    for batch in members:
+        arrived = matrix(batch["vector"], width)
+        if vectors is None:
+            vectors = np.zeros((len(nodes), width), arrived.dtype)
+        places = np.searchsorted(nodes, batch["node"].to_numpy())
+        vectors[places], floors[places] = arrived, batch["floor"].to_numpy()
 
     found, keep = [], min(per_circle, seats.shape[1])
     for at in range(0, len(seats), _CIRCLES_AT_ONCE):
@@ -89,47 +116,68 @@ def _compare_circles(
         row, rank = np.nonzero(scores > bar[circle, seat, None])
         pairs = some[circle[row], seat[row]], some[circle[row], best[row, rank]]
         found.append((*pairs, scores[row, rank]))
+    return found
 
-    owners, others, scores = map(np.concatenate, zip(*found))
-    once = _distinct_pairs(owners, others)
-    chosen = once[best_per_owner(owners[once], scores[once], degree)]
-    firsts = np.flatnonzero(run_heads(owners[chosen]))
-    offsets = np.append(firsts, len(chosen))
-    return pa.table(
-        {
-            "node": nodes[owners[chosen[firsts]]],
-            "neighbours": lists_of(nodes[others[chosen]], offsets),
-            "scores": lists_of(scores[chosen], offsets),
-        }
-    )
+
+def _compare_circles(
+    circles: pa.Table, members: Iterable[pa.RecordBatch], width: int, degree: int, per_circle: int
+) -> Iterator[pa.RecordBatch]:
+    """Propose to each member the best it meets in these circles, for some members at a time."""
+    nodes, seats = _seating(circles)
+    found = _meetings(nodes, seats, members, width, per_circle)
+    shares = -(-sum(len(owners) for owners, _, _ in found) // _PAIRS_AT_ONCE)
+    for share in range(shares):
+        masks = (owners % shares == share for owners, _, _ in found)
+        some = (tuple(column[mask] for column in pairs) for pairs, mask in zip(found, masks))
+        owners, others, scores = _best_pairs(some, degree)
+        firsts = np.flatnonzero(run_heads(owners))
+        offsets = np.append(firsts, len(owners))
+        yield pa.record_batch(
+            {
+                "node": nodes[owners[firsts]],
+                "neighbours": lists_of(nodes[others], offsets),
+                "scores": lists_of(scores, offsets),
+            }
+        )
 
 
-def _adopt(graph: pa.Table, proposals: pa.Table, degree: int) -> pa.Table:
+def _adopt(
+    graph: pa.Table, proposals: Iterable[pa.RecordBatch], degree: int
+) -> Iterator[pa.RecordBatch]:
     """Keep each node's best neighbours, old or proposed, and count those that it ``gained``."""
     graph = graph.sort_by("node")
-    both = [table.select(["node", "neighbours", "scores"]) for table in (graph, proposals)]
-    lists = pa.concat_tables(both, promote_options="permissive")
-    others, sizes = flat(lists["neighbours"])
-    scores, _ = flat(lists["scores"])
-    owners = np.repeat(np.searchsorted(graph["node"].to_numpy(), lists["node"].to_numpy()), sizes)
-    once = _distinct_pairs(owners, np.unique(others, return_inverse=True)[1])
-    chosen = once[best_per_owner(owners[once], scores[once], degree)]
-    offsets = np.searchsorted(owners[chosen], np.arange(len(graph) + 1))
-    proposed = chosen[chosen >= sizes[: len(graph)].sum()]
-    return pa.table(
+    nodes = graph["node"].to_numpy()
+
+    def pairs_of(lists: pa.Table | pa.RecordBatch) -> Pairs:
+        others, sizes = flat(lists["neighbours"])
+        owners = np.repeat(np.searchsorted(nodes, lists["node"].to_numpy()), sizes)
+        return owners, others, flat(lists["scores"])[0]
+
+    old = pairs_of(graph)
+    met, waiting = [old], 0
+    for batch in proposals:
+        met.append(pairs_of(batch))
+        if (waiting := waiting + len(met[-1][0])) >= _PAIRS_AT_ONCE:
+            met, waiting = [_best_pairs(met, degree)], 0
+    owners, others, scores = _best_pairs(met, degree)
+
+    all_owners, all_others = np.append(old[0], owners), np.append(old[1], others)
+    once = _distinct_pairs(all_owners, np.unique(all_others, return_inverse=True)[1])
+    offsets = np.searchsorted(owners, np.arange(len(graph) + 1))
+    yield pa.record_batch(
         {
-            "node": graph["node"],
+            "node": nodes,
             "vector": one_array(graph["vector"]),
-            "neighbours": lists_of(others[chosen], offsets),
-            "scores": lists_of(scores[chosen], offsets),
-            "gained": np.bincount(owners[proposed], minlength=len(graph)),
+            "neighbours": lists_of(others, offsets),
+            "scores": lists_of(scores, offsets),
+            "gained": np.bincount(all_owners[once[once >= len(old[0])]], minlength=len(graph)),
         }
     )
 
 
-def by_node(rows: DataFrame, node: str, parts: int) -> GroupedData:
-    """Group rows by the part that holds the node which a column names."""
-    return by_part(rows.withColumn("part", part_for_id(F.col(node), parts).cast("int")), parts)
+def with_home(rows: DataFrame, parts: int) -> DataFrame:
+    """Add the ``part`` that holds each row's ``node``."""
+    return rows.withColumn("part", part_for_id(F.col("node"), parts).cast("int"))
 
 
 def _admirers(graph: DataFrame, count: int) -> DataFrame:
@@ -205,18 +253,19 @@ def build_graph(
             .join(graph.select("node", "vector", floor.alias("floor")), "node")
             .withColumnRenamed("home", "part")
         )
-        proposals = (
-            by_part(circles, parts)
-            .cogroup(by_part(members, parts))
-            .applyInArrow(
-                lambda some, met: _compare_circles(some, met, width, degree, per_circle),
-                f"node long, {lists}",
-            )
+        proposals = stream_past_parts(
+            circles,
+            members,
+            parts,
+            lambda some, met: _compare_circles(some, met, width, degree, per_circle),
+            f"node long, {lists}",
         )
-        updated = (
-            by_node(graph, "node", parts)
-            .cogroup(by_node(proposals, "node", parts))
-            .applyInArrow(lambda old, new: _adopt(old, new, degree), f"{schema}, gained long")
+        updated = stream_past_parts(
+            with_home(graph.drop("gained"), parts),
+            with_home(proposals, parts),
+            parts,
+            lambda old, new: _adopt(old, new, degree),
+            f"{schema}, gained long",
         )
         return materialized(updated, "neighbour-graph")
 
