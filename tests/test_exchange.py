@@ -72,6 +72,13 @@ def test_an_export_without_changes_touches_no_file(make, tmp_path):
     assert listings[0] == listings[1]
 
 
+def test_a_value_that_moves_to_another_column_counts_as_a_change(spark, make, outside):
+    for row in (fact("a", 2024, 5), fact("a", 2024, mean_wage=5)):
+        exchange.export_tables(outside, make.catalog(), make.facts(row), make.log())
+    _, facts, _ = exchange.import_tables(spark, outside)
+    assert values(facts, "median_wage", "mean_wage") == [(None, 5)]
+
+
 @pytest.mark.parametrize("url", ["jdbc:made-up://db.invalid/w", "jdbc:derby:memory:never-created"])
 def test_a_failed_connection_is_not_taken_for_a_missing_table(spark, database, url):
     with pytest.raises(ConnectionError, match="cannot connect"):

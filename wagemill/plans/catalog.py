@@ -41,8 +41,7 @@ def _delete_rows(store: Store, table: Table, codes: DataFrame) -> None:
     by_partition = marked.groupBy(F.struct(*table.partition_columns))
     counts = by_partition.agg(F.count("doomed"), F.count("*")).collect()
     if shrinking := [values for values, doomed, total in counts if 0 < doomed < total]:
-        affected = store.read_partitions(table, shrinking)
-        store.replace_partitions(table, affected.join(codes, "occupation_code", "left_anti"))
+        store.replace_partitions(table, store.read_without(table, shrinking, codes))
     store.drop_partitions(table, [values for values, doomed, total in counts if doomed == total])
 
 

@@ -61,9 +61,9 @@ def upsert(store: Store, records: DataFrame, run_time: datetime, only_newer: boo
             written = written.union(inserted_facts(winners, first_id, run_time))
         merge = Merge(uuid.uuid4().hex, first_id)
         if changed:
-            kept = store.read_partitions(FACTS, changed).join(winners, list(FACT_KEY), "left_anti")
+            kept = store.read_without(FACTS, changed, winners.select(*FACT_KEY))
             stamped = written.withColumn("merge_id", F.lit(merge.merge_id))
-            store.replace_partitions(FACTS, kept.unionByName(stamped))
+            store.replace_partitions(FACTS, kept.unionByName(store.gathered(FACTS, stamped)))
     return merge
 
 

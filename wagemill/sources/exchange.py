@@ -10,15 +10,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from wagemill import schemas
 from wagemill.domain import FACT_KEY
 from wagemill.folders import folder_exists, materialized, read_note, write_note
 from wagemill.operators.facts import IDENTITY
+from wagemill.operators.sieves import possible_matches, without_keys
 from wagemill.sources.database import Database
 from wagemill.sources.inputs import declared_part
-from wagemill.sources.store import MissingTableError
+from wagemill.sources.store import COMPRESSION, MissingTableError
 
 
 @dataclass(frozen=True)
@@ -76,14 +77,15 @@ class Folder:
             raise ValueError(f"{table} was not made by an export, and cannot be updated safely")
 
         rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*key), F.lit(layout["buckets"])))
+        written = rows.hint("rebalance", "bucket")
         if not is_new:
             touched = [bucket for (bucket,) in rows.select("bucket").distinct().collect()]
             if not touched:
                 return
             there = self.scan(spark, name).filter(F.col("bucket").isin(touched))
-            rows = rows.unionByName(there.join(rows, list(key), "left_anti"))
-        writer = rows.hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(table)
+            written = written.unionByName(without_keys(there, rows.select(*key), ["bucket"]))
+        writer = written.write.partitionBy("bucket").mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(table, compression=COMPRESSION)
 
 
 Outside = Folder | Database
@@ -109,24 +111,43 @@ def _read(spark: SparkSession, source: Outside, name: str, schema: StructType) -
     return rows.select(*(F.col(column.name).cast(column.dataType) for column in declared))
 
 
+def _fingerprint(columns: Sequence[StructField]) -> Column:
+    """Two differently seeded 64-bit hashes of a row's values in these columns and types.
+
+    Spark's hashes pass over nulls, so which values are null is hashed too.
+    """
+    values = [F.col(column.name).cast(column.dataType) for column in columns]
+    hashed = [*map(F.isnull, values), *values]
+    return F.struct(*(F.xxhash64(F.lit(seed), *hashed).alias(seed) for seed in ("low", "high")))
+
+
 def changed_rows(there: DataFrame, exported: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows that an export adds or alters, as they will be.
 
     A matched row takes the exported values, even nulls, but keeps its identity and any columns
-    that are not exported.
+    that are not exported. Rows are compared by fingerprint, so that equal ones are not shuffled.
     """
     names = [name for name in there.columns if name not in key]
-    before = there.select(*key, F.struct(*names).alias("before"))
+    kept = [name for name in names if name in IDENTITY or name not in exported.columns]
+    fingerprint = _fingerprint([there.schema[name] for name in names if name not in kept])
+    old, new = (rows.select(*key, fingerprint.alias("fingerprint")) for rows in (there, exported))
+    differing = materialized(new.join(old, new.columns, "left_anti").select(*key), "differing")
+    if differing.isEmpty():
+        return there.limit(0)
 
     def after(name: str) -> Column:
-        kept = F.col("before")[name]
+        if name not in kept:
+            return F.col(name)
         if name not in exported.columns:
-            return kept.alias(name)
-        keeps = F.isnotnull("before") & F.lit(name in IDENTITY)
-        return F.when(keeps, kept).otherwise(F.col(name)).alias(name)
-
-    compared = exported.join(before, list(key), "left").select(*key, *map(after, names), "before")
-    return compared.filter(~F.struct(*names).eqNullSafe(F.col("before"))).select(*there.columns)
+            return F.col("before")[name].alias(name)
+        keeps = F.when(F.isnotnull("before"), F.col("before")[name])
+        return keeps.otherwise(F.col(name)).alias(name)
+
+    before = F.struct(*kept, fingerprint.alias("fingerprint")).alias("before")
+    earlier = possible_matches(there, differing).select(*key, before)
+    compared = possible_matches(exported, differing).join(earlier, list(key), "left")
+    changed = compared.filter(~fingerprint.eqNullSafe(F.col("before.fingerprint")))
+    return changed.select(*map(after, there.columns))
 
 
 def export_tables(

@@ -26,10 +26,14 @@ from pyspark.sql.types import StructType
 from wagemill import schemas
 from wagemill.folders import folder_exists, make_folder, qualified, read_note, write_note
 from wagemill.functions.clock import EXACT_TIMESTAMPS
+from wagemill.operators.sieves import without_keys
 from wagemill.session import configured
 
 BUCKET = "code_bucket"
 
+# Most of a fact is its archived JSON, which this codec packs far tighter than the default one.
+COMPRESSION = "zstd"
+
 
 class MissingTableError(LookupError):
     """A store has no table of the wanted name."""
@@ -128,7 +132,7 @@ class Store:
         columns = table.schema.toDDL() + f", {BUCKET} INT" * table.bucketed
         self.spark.sql(
             f"CREATE TABLE {self.name_of(table)} ({columns}) USING parquet "
-            "OPTIONS (partitionOverwriteMode 'dynamic') "
+            f"OPTIONS (partitionOverwriteMode 'dynamic', compression '{COMPRESSION}') "
             f"PARTITIONED BY ({', '.join(table.partition_columns)}) LOCATION :folder",
             args={"folder": f"{self.location}/{table.name}"},
         )
@@ -166,15 +170,21 @@ class Store:
         """The table's rows, with the columns in their declared order."""
         return self._scan(table).selectExpr(*table.schema.names)
 
-    def read_partitions(self, table: Table, wanted: Iterable[tuple]) -> DataFrame:
-        """The rows of the partitions with these values of the table's ``partition_columns``."""
+    def _scan_partitions(self, table: Table, wanted: Iterable[tuple]) -> DataFrame:
         inner = defaultdict(list)
         for values in wanted:
             inner[values[0]].append(values[-1])
         first, last = (F.col(table.partition_columns[at]) for at in (0, -1))
         chosen = ((first == outer) & last.isin(values) for outer, values in inner.items())
-        rows = self._scan(table).filter(reduce(or_, chosen, F.lit(False)))
-        return rows.selectExpr(*table.schema.names)
+        return self._scan(table).filter(reduce(or_, chosen, F.lit(False)))
+
+    def read_partitions(self, table: Table, wanted: Iterable[tuple]) -> DataFrame:
+        """The rows of the partitions with these values of the table's ``partition_columns``."""
+        return self._scan_partitions(table, wanted).selectExpr(*table.schema.names)
+
+    def read_without(self, table: Table, wanted: Iterable[tuple], keys: DataFrame) -> DataFrame:
+        """The rows of these partitions that match none of the ``keys``, already ``gathered``."""
+        return without_keys(self._scan_partitions(table, wanted), keys, table.partition_columns)
 
     def placed(self, table: Table, rows: DataFrame) -> DataFrame:
         """Rows for a table, with all its ``partition_columns``."""
@@ -183,6 +193,11 @@ class Store:
         buckets = F.lit(self._settings()["buckets"])
         return rows.withColumn(BUCKET, F.pmod(F.xxhash64("occupation_code"), buckets).cast("int"))
 
+    def gathered(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Rows ``placed`` and brought together, so that not every task writes to every bucket."""
+        rows = self.placed(table, rows)
+        return rows.hint("rebalance", *table.partition_columns) if table.bucketed else rows
+
     @property
     def catalog(self) -> DataFrame:
         """One row per occupation."""
@@ -208,17 +223,14 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> None:
         """Add rows to a table."""
-        self._insert(table, rows, overwrite=False)
+        self._insert(table, self.gathered(table, rows), overwrite=False)
 
     def replace_partitions(self, table: Table, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for. They may be read from the table."""
+        """Replace the partitions of these ``gathered`` rows, which may be read from the table."""
         self._insert(table, rows, overwrite=True)
 
     def _insert(self, table: Table, rows: DataFrame, overwrite: bool) -> None:
         rows = self.placed(table, rows).selectExpr(*table.data_columns, *table.partition_columns)
-        if table.bucketed:
-            # Otherwise every task would leave a small file in every bucket.
-            rows = rows.hint("rebalance", *table.partition_columns)
         rows.sortWithinPartitions(*table.partition_columns, table.sort_key).write.insertInto(
             self.name_of(table), overwrite=overwrite
         )
