@@ -1,5 +1,8 @@
 """Streams across batch boundaries, late arrivals, repeats and crashes."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from wagemill.plans.maintenance import fill_store
 from wagemill.sources.store import QUARANTINE
 from wagemill.streaming.ingest import FactRefresher, LevelSummary, SeriesPoints
 from wagemill.streaming.monitors import ExhaustedRequests, FailureWindows, FetchBursts
-from wagemill.streaming.runner import BatchTable, ReportTable, read_inbox
+from wagemill.streaming.runner import BatchTable, ReportTable, read_inbox, replay
 
 
 @pytest.fixture
@@ -89,6 +92,17 @@ def test_facts_give_way_only_to_newer_usable_responses(make, store, folder, deli
     assert values(store.read(QUARANTINE), "reasons") == [("median_range",)]
 
 
+def test_a_delivery_from_one_task_can_be_decoded_by_several(spark, make, store, folder):
+    fill_store(store, make.catalog(occupation("a")))
+    numbers = spark.range(60_000, numPartitions=1).toDF("response_id")
+    answer = make.responses(response("a", figures(median=5))).drop("response_id")
+    history = numbers.crossJoin(F.broadcast(answer))
+    facts = replay(history, "landed_at", FactRefresher(store, folder), deliveries=1)
+    assert values(facts, "response_id", "median_wage") == [(0, 5)]
+    files = Path(folder, "inbox.parquet").glob("*.parquet")
+    assert sum(pq.read_metadata(file).num_row_groups for file in files) >= 3
+
+
 def test_a_correction_takes_back_the_record_before_it(make, folder, deliver):
     job = LevelSummary(make.catalog(*map(occupation, "ab")), folder)
     shown = ("data_year", "occupation_count", "max_median_wage")

@@ -24,6 +24,9 @@ Trigger = Mapping[str, Any] | None
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Tasks cannot share a row group, and one of the default size can hold a whole delivery.
+_DELIVERY_OPTIONS = {"parquet.block.size": 2**20, "parquet.block.row.count.limit": 20_000}
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: StructType, max_batch_bytes: int = 2**38
@@ -203,6 +206,7 @@ def replay(history: DataFrame, arrival: str, job: StreamingJob, deliveries: int
     for begin, end in pairwise([first, *cuts[1:], last + 1] if cuts else []):
         edges = map(F.lit, (begin, end - 1))
         period = map(F.timestamp_micros, edges) if is_time else edges
-        history.filter(F.col(arrival).between(*period)).write.mode("append").parquet(inbox)
+        delivery = history.filter(F.col(arrival).between(*period))
+        delivery.write.mode("append").options(**_DELIVERY_OPTIONS).parquet(inbox)
         job.start(read_inbox(spark, inbox, history.schema)).awaitTermination()
     return job.read(spark)
