@@ -10,6 +10,8 @@ from wagemill.plans.catalog import delete_occupations
 from wagemill.plans.facts import merge_staged
 from wagemill.plans.maintenance import fill_store
 from wagemill.sources import exchange
+from wagemill.sources.landing import read_landing
+from wagemill.sources.service import Fetcher, Recording
 
 ROWS = 24_000
 NOISE_BYTES = ROWS * 512
@@ -82,3 +84,15 @@ def test_rows_without_keys_equal_an_anti_join(spark, tmp_path, monkeypatch, most
     keys = spark.range(300).selectExpr("nullif(id * 7 % 140, 0) k")
     expected = scan.join(keys, "k", "left_anti").select(scan.columns)
     assert values(sieves.without_keys(scan, keys, ["p"])) == values(expected)
+
+
+def test_a_rehearsal_shuffles_only_the_replies_that_it_asks_for(spark, tmp_path, shuffled_by):
+    columns = {"reply_id": F.col("id"), "payload": F.col("id").cast("string"), "body": noise()}
+    replies = spark.range(ROWS).withColumns({**columns, "attempt": F.lit(1)})
+    asked = replies.filter("id < 10")
+    years = ("2024 AS start_year", "2024 AS end_year")
+    requests = asked.selectExpr("payload", "payload AS occupation_code", *years)
+    fetcher, landing = Fetcher(Recording(replies), 1000, 1, 0), str(tmp_path / "landing")
+    assert shuffled_by(fetcher.land, requests, landing) < NOISE_BYTES / 10
+    landed = read_landing(spark, landing).filter("attempt = 1")
+    assert values(landed, "occupation_code", "body") == values(asked, "payload", "body")

@@ -37,7 +37,7 @@ from wagemill.plans import refresh_log
 from wagemill.plans.facts import Merge, upsert
 from wagemill.schemas import RESPONSES
 from wagemill.session import cached, concurrently, small_table
-from wagemill.sources.landing import read_landing
+from wagemill.sources.landing import read_requested
 from wagemill.sources.service import Fetcher
 from wagemill.sources.store import Store
 
@@ -264,8 +264,7 @@ def download(
         requested_at = requested_at or datetime.now(UTC)
         sweep = Sweep(load.occupation_set, load.year, load.year)
         fetcher.land(plan_requests(store.catalog, [sweep]), landing, requested_at)
-        landed = read_landing(store.spark, landing, quarantine_in=store)
-        responses = landed.filter(F.col("requested_at") == F.lit(requested_at))
+        responses = read_requested(store, landing, requested_at)
     batch.write_facts(responses)
     return batch.write_log()[0]
 

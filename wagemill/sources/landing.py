@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagemill import schemas
-from wagemill.folders import write_and_read
+from wagemill.folders import materialized, write_and_read
 from wagemill.functions.clock import EXACT_TIMESTAMPS
 from wagemill.operators.responses import computed_once, response_outcomes
 from wagemill.session import configured
@@ -62,6 +62,17 @@ def read_landing(spark: SparkSession, path: str, quarantine_in: Store | None = N
     return rows.filter(F.isnull("broken_line")).drop("broken_line")
 
 
+def read_requested(store: Store, folder: str, requested_at: datetime) -> DataFrame:
+    """The responses in a landing folder that were requested at one instant.
+
+    The folder is parsed once, both for them and for the broken lines, which are quarantined.
+    """
+    wanted = F.isnotnull("broken_line") | (F.col("requested_at") == F.lit(requested_at))
+    rows = materialized(parse_lines(store.spark.read.text(folder)).filter(wanted), "landed")
+    quarantine_broken_lines(store, rows)
+    return rows.filter(F.isnull("broken_line")).drop("broken_line")
+
+
 def ingest_landing(spark: SparkSession, landing: str, output: str) -> DataFrame:
     """Decode a landing folder once, and return one row per response with its outcome.
 

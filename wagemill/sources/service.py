@@ -24,6 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from wagemill.domain import MAX_ATTEMPTS, REQUEST_KEY
 from wagemill.folders import folder_exists, make_folder, materialized
 from wagemill.functions.bodies import SUCCEEDED
+from wagemill.operators.sieves import possible_matches
 from wagemill.schemas import RESPONSES, struct_of
 from wagemill.sources.landing import read_landing, write_landing
 
@@ -77,7 +78,8 @@ class Recording:
             F.min_by("body", F.when(F.col("attempt") == attempt, F.col("reply_id")))
             for attempt in range(1, MAX_ATTEMPTS + 1)
         )
-        recorded = self.replies.groupBy("payload").agg(F.array(*bodies).alias("recorded"))
+        wanted = possible_matches(self.replies, requests.select("payload"))
+        recorded = wanted.groupBy("payload").agg(F.array(*bodies).alias("recorded"))
         return requests.join(recorded, "payload", "left")
 
 
@@ -106,13 +108,17 @@ class Connection:
 
     def fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Turn the task's requests into one row per attempt."""
+        schema = to_arrow_schema(_ATTEMPTS)
+        outcome = pa.schema(column for column in schema if column.name not in REQUEST_KEY)
         for batch in batches:
-            rows = [
-                request | attempt
-                for request in batch.to_pylist()
-                for attempt in self.attempts(request["payload"], request.get("recorded"))
-            ]
-            yield pa.RecordBatch.from_pylist(rows, to_arrow_schema(_ATTEMPTS))
+            owners, made = [], []
+            for row, request in enumerate(batch.drop_columns(list(REQUEST_KEY)).to_pylist()):
+                for attempt in self.attempts(request["payload"], request.get("recorded")):
+                    owners.append(row)
+                    made.append(attempt)
+            keys = batch.select(list(REQUEST_KEY)).take(pa.array(owners, pa.int64()))
+            outcomes = pa.RecordBatch.from_pylist(made, outcome)
+            yield pa.RecordBatch.from_arrays([*keys.columns, *outcomes.columns], schema=schema)
 
     def attempts(self, payload: str, recorded: list[str | None] | None = None) -> Iterator[dict]:
         """Try a request until it succeeds or its attempts are used up."""
@@ -161,14 +167,16 @@ class Fetcher:
         Requests that have already landed there with this ``requested_at`` are not sent again.
         """
         spark, transport = requests.sparkSession, self.transport
-        asked = requests.withColumn("requested_at", F.lit(requested_at or datetime.now(UTC)))
+        requested_at = requested_at or datetime.now(UTC)
+        asked = requests.withColumn("requested_at", F.lit(requested_at))
         asked = asked.select(*REQUEST_KEY, "payload")
         if folder_exists(spark, folder):
-            landed = read_landing(spark, folder).select(*REQUEST_KEY).distinct()
+            landed = read_landing(spark, folder).select(*REQUEST_KEY)
+            landed = landed.filter(F.col("requested_at") == F.lit(requested_at)).distinct()
             asked = asked.join(landed, list(REQUEST_KEY), "left_anti")
         make_folder(spark, folder)
         if isinstance(transport, Recording):
-            asked, transport = transport.attached_to(asked), None
+            asked, transport = transport.attached_to(materialized(asked, "unsent")), None
         # Files sorted by lot let each chunk skip the row groups of the others.
         drawn = asked.withColumn("lot", F.pmod(F.xxhash64(*REQUEST_KEY), F.lit(_LOTS)))
         asked = materialized(drawn.sortWithinPartitions("lot"), "requests")
